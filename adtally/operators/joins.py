@@ -1,0 +1,26 @@
+"""Broadcasts behind a measured size, for the state of iterative jobs.
+
+Spark knows the size of files and of finished shuffles, but not that of a checkpoint. These
+helpers measure such a table once. One that is too large is joined by a shuffle instead, where
+adaptive execution splits the hot keys.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_LIMIT_BYTES = 64 * 2**20
+
+_ROW_OVERHEAD_BYTES = 96
+
+
+def table_bytes(*text_columns: str) -> Column:
+    """Aggregate an upper estimate of the size of rows with these texts and a few numbers."""
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in text_columns)
+    return F.coalesce(F.sum(sum(lengths, F.lit(_ROW_OVERHEAD_BYTES))), F.lit(0))
+
+
+def join_side(n_bytes: int, limit: int = BROADCAST_LIMIT_BYTES) -> Callable[[DataFrame], DataFrame]:
+    """The function that marks a table of ``n_bytes`` for a broadcast or for a shuffle join."""
+    return F.broadcast if n_bytes <= limit else lambda frame: frame.hint("merge")
