@@ -1,0 +1,62 @@
+"""Exact sums and distinct counts over a stream whose messages may come more than once."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from adtally.functions.decoding import decode_payloads
+from adtally.functions.measures import is_view, totals
+from adtally.schemas import MESSAGE_ID
+
+
+def topic_events(messages: DataFrame) -> DataFrame:
+    """The readable messages with their six event fields. Copies of a message are still there."""
+    return decode_payloads(messages).where(F.col("readable")).drop("payload", "readable")
+
+
+def running_tally(
+    events: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], distinct: tuple[str, Column]
+) -> DataFrame:
+    """Per group of ``keys``: sums over its different messages, and one named distinct count.
+
+    Spark has no distinct count on streams, and a set per group would put a hot group's members
+    into a single state row. So each event becomes two small facts, "this message adds so much"
+    and "this member was seen". One deduplication lets only new facts through, spread evenly over
+    the state store, and an ordinary aggregation adds them up. The work per micro-batch is
+    proportional to the micro-batch.
+
+    State is kept for good, so no event is too late, unless one of the keys carries a watermark.
+    """
+    count_name, member = distinct
+    message = F.struct(*MESSAGE_ID)
+    of_message = F.col("of_message")
+    facts = (
+        events.withColumn("of_message", F.explode(F.array(F.lit(True), F.lit(False))))
+        .where(of_message | member.isNotNull())
+        .select(
+            *keys,
+            F.when(of_message, message).alias("message"),
+            F.when(~of_message, member).alias("member"),
+            *(F.when(of_message, amount).alias(name) for name, amount in sums.items()),
+        )
+    )
+    return (
+        facts.dropDuplicates([*keys, "message", "member"])
+        .groupBy(*keys)
+        .agg(*totals(*sums), F.count("member").alias(count_name))
+    )
+
+
+def running_stats(
+    events: DataFrame, keys: Sequence[str], only: Column | None = None, **counts: Column
+) -> DataFrame:
+    """Running ``views``, ``clicks`` and ``distinct_users``, over the events where ``only`` holds.
+
+    Each further keyword counts the events, among all, that meet its condition.
+    """
+    counted = F.lit(True) if only is None else only
+    conditions = {"views": counted & is_view(), **counts}
+    sums = {name: test.eqNullSafe(True).cast("int") for name, test in conditions.items()}
+    sums["clicks"] = F.when(counted, F.col("event_type"))
+    return running_tally(events, keys, sums, ("distinct_users", F.when(counted, F.col("user_id"))))
