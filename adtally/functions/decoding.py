@@ -1,8 +1,11 @@
 """Strict decoding of untrusted CSV lines and JSON texts, with built-in expressions only."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from adtally.schemas import EVENT_FIELDS, EVENT_SCHEMA
 
@@ -28,22 +31,18 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     Fields bind by position. Empty or missing fields and invalid integers become null, and extra
     fields are dropped. ``fault`` is one of :data:`LINE_FAULTS`, or null for a sound line.
     """
-    line = F.col("line")
-    split = _evaluate_once(lines, _cells=_csv_cells(line))
-    cells = F.col("_cells")
-    values, bad_integer = [], F.lit(False)
-    for position, field in enumerate(EVENT_SCHEMA):
-        text = F.get(cells, position)
-        if field.dataType == IntegerType():
-            value = F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("int"))
-            bad_integer |= (text != "") & value.isNull()
-        else:
-            value = F.when(text != "", text)
-        values.append(value.alias(field.name))
-    width = F.size(cells)
-    tests = (F.trim(line) == "", width < len(EVENT_FIELDS), width > len(EVENT_FIELDS), bad_integer)
+    line, cells = F.col("line"), F.col("_cells")
+    texts = {name: F.get(cells, position) for position, name in enumerate(EVENT_FIELDS)}
+    values = [_typed_cell(texts[field.name], field).alias(field.name) for field in EVENT_SCHEMA]
+    unreadable = (
+        (texts[field.name] != "") & F.col(field.name).isNull()
+        for field in EVENT_SCHEMA
+        if not _is_text(field)
+    )
+    width, expected = F.size(cells), len(EVENT_FIELDS)
+    tests = (F.trim(line) == "", width < expected, width > expected, reduce(or_, unreadable))
     fault = F.coalesce(*(F.when(test, name) for test, name in zip(tests, LINE_FAULTS)))
-    return split.select(*lines.columns, *values, fault.alias("fault"))
+    return _split_cells(lines).select("*", *values).withColumn("fault", fault).drop("_cells")
 
 
 def decode_objects(frame: DataFrame, column: str, schema: StructType) -> DataFrame:
@@ -89,13 +88,26 @@ def _evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(row)))
 
 
-def _csv_cells(line: Column) -> Column:
-    """The line's fields: all six and at least one more if it is too long."""
-    names = [*EVENT_FIELDS, "extra"]
+def _split_cells(lines: DataFrame) -> DataFrame:
+    """Add ``_cells``: the fields of ``line``, with at least one extra if it has too many.
+
+    Only lines with quotes need the CSV parser. It pads short lines, so their width is counted
+    apart, from the commas outside quoted fields.
+    """
+    line, names = F.col("line"), [*EVENT_FIELDS, "extra"]
+    has_quotes = line.contains('"')
     parsed = F.from_csv(line, ", ".join(f"{name} string" for name in names), CSV_DIALECT)
-    cells = F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names)))[0]
     width = F.size(F.split(F.regexp_replace(line, _QUOTED_FIELD, ""), ","))
-    return F.when(line.contains('"'), F.slice(cells, 1, width)).otherwise(F.split(line, ","))
+    unquoted = F.slice(F.array(*(f"_quoted.{name}" for name in names)), 1, width)
+    cells = F.when(has_quotes, unquoted).otherwise(F.split(line, ","))
+    with_parsed = _evaluate_once(lines, _quoted=F.when(has_quotes, parsed))
+    return _evaluate_once(with_parsed, _cells=cells).drop("_quoted")
+
+
+def _typed_cell(text: Column, field: StructField) -> Column:
+    if _is_text(field):
+        return F.when(text != "", text)
+    return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast(field.dataType))
 
 
 def _parse_json(text: Column, schema: StructType) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adtally.schemas import CLICK, VIEW
+from adtally.schemas import CLICK, HOURLY, VIEW
 
 
 def is_view() -> Column:
@@ -42,6 +42,11 @@ def daily_measures(only: Column | None = None) -> list[Column]:
     return measures("n_views", "n_clicks", "distinct_users", only)
 
 
+def report_measures(batch_type: str) -> list[Column]:
+    """The aggregates of an hourly or a daily report."""
+    return hourly_measures() if batch_type == HOURLY else daily_measures()
+
+
 def totals(*names: str) -> list[Column]:
     """The sums of the named columns, each keeping its name."""
     return [F.sum(name).alias(name) for name in names]

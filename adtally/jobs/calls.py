@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adtally import log_texts
 from adtally.functions import clock
 from adtally.functions.batch_names import named_hour
-from adtally.functions.measures import daily_measures, hourly_measures
+from adtally.functions.measures import report_measures
 from adtally.jobs.output import LOG_DAYS, Output, hourly_period, with_period_columns
 from adtally.operators.batches import BATCHES_PER_DAY, rows_of_files
 from adtally.schemas import DAILY, ERROR, GROUPING_FIELDS, HOURLY, SUCCESS, WARNING
@@ -27,6 +27,7 @@ class ReportService:
     """Answers calls from the catalogue of deliveries (``files``) and their typed ``events``."""
 
     def __init__(self, files: DataFrame, events: DataFrame, output: Output):
+        self._spark = files.sparkSession
         self._files = files
         self._events = events
         self._output = output
@@ -45,18 +46,12 @@ class ReportService:
         The ``outcome`` is ``bad_field``, ``bad_name``, ``not_found`` or ``done``, and
         ``report_rows`` is the length of a done call's report.
         """
-        calls = materialize(self._judge_hourly(requests))
+        calls = materialize(self._judge_hourly(requests.where(F.col("batch_type") == HOURLY)))
         outcome = F.col("outcome")
         done = calls.where(outcome == "done")
-        version = ["file_id", *_REPORT]
-        reports = _reports(done, HOURLY)
-        with self._output.logging_failure(reports):
-            events = self._keyed_events(done.select(*version).distinct())
-            stats = materialize(events.groupBy(*version, "key_value").agg(*hourly_measures()))
-            latest = stats.join(_last_calls(done), version, "left_semi")
-            self._output.reports.publish(reports, with_period_columns(latest, HOURLY))
-        self._log(calls.withColumnRenamed("grouping_field", "grouping_id"))
-        return calls.join(stats.groupBy(*version).count(), version, "left").select(
+        lengths = self._publish(HOURLY, done, done.select("version", "grouping_field", "file_id"))
+        self._log(calls)
+        return calls.join(lengths, "version", "left").select(
             "request_id",
             "outcome",
             "status",
@@ -72,7 +67,7 @@ class ReportService:
         it saw 24 batches. A refused call has a bare ERROR row; the log holds the reason.
         """
         requests = requests.where(F.col("batch_type") == DAILY)
-        seen = materialize(
+        seen = (
             self._seen_by(requests, F.col("folder"))
             .groupBy("request_id", "file_name")
             .agg(F.max("file_id").alias("file_id"))
@@ -80,14 +75,9 @@ class ReportService:
         )
         calls = materialize(_judge_daily(requests, seen))
         accepted = calls.where(F.col("status") == SUCCESS)
-        batches = seen.where("is_batch")
-        reports = _reports(accepted, DAILY)
-        with self._output.logging_failure(reports):
-            published = batches.join(_last_calls(accepted), "request_id").select("file_id", *_REPORT)
-            stats = self._keyed_events(published).groupBy(*_REPORT, "key_value")
-            rows = materialize(stats.agg(*daily_measures()))
-            self._output.reports.publish(reports, with_period_columns(rows, DAILY))
-
+        batches = seen.where("is_batch").join(accepted, "request_id")
+        sources = batches.select("version", "grouping_field", "file_id")
+        lengths = self._publish(DAILY, accepted, sources)
         warnings = accepted.where(F.col("n_batches") != BATCHES_PER_DAY).withColumns(
             {
                 "status": F.lit(WARNING),
@@ -95,25 +85,26 @@ class ReportService:
                 "grouping_field": F.lit(None).cast("string"),
             }
         )
-        records = warnings.unionByName(calls).withColumnRenamed("grouping_field", "grouping_id")
+        records = warnings.unionByName(calls)
         self._log(records)
-
-        lengths = self._report_lengths(batches.join(accepted, "request_id"))
-        status, details = F.col("status"), ("message", "grouping_id", "batch_timestamp")
-        return records.join(lengths, "request_id", "left").select(
+        status = F.col("status")
+        return records.join(lengths, "version", "left").select(
             "request_id",
             "status",
-            *(F.when(status != ERROR, F.col(name)).alias(name) for name in details),
+            F.when(status != ERROR, F.col("message")).alias("message"),
+            F.when(status != ERROR, F.col("grouping_field")).alias("grouping_id"),
+            F.when(status != ERROR, F.col("batch_timestamp")).alias("batch_timestamp"),
             F.when(status == SUCCESS, F.coalesce("count", F.lit(0))).alias("report_rows"),
         )
 
     def _request(self, batch_type: str, path: str, field: str, log_day: str | None) -> DataFrame:
         request = (0, datetime.now(UTC).replace(tzinfo=None), batch_type, path, field, log_day)
-        return local_table(self._files.sparkSession, [request], REQUEST_SCHEMA)
+        return local_table(self._spark, [request], REQUEST_SCHEMA)
 
     def _log(self, records: DataFrame) -> None:
         """Log in the order of the calls, a call's warning before its success."""
-        self._output.log.append_frame(records.orderBy("requested_at", "request_id", F.desc("status")))
+        in_order = records.orderBy("requested_at", "request_id", F.desc("status"))
+        self._output.log.append_frame(in_order.withColumnRenamed("grouping_field", "grouping_id"))
 
     def _seen_by(self, requests: DataFrame, path: Column) -> DataFrame:
         """Each request with the deliveries at its input path that had arrived by its time."""
@@ -121,7 +112,6 @@ class ReportService:
         return requests.join(self._files, (F.col("input_path") == path) & in_time)
 
     def _judge_hourly(self, requests: DataFrame) -> DataFrame:
-        requests = requests.where(F.col("batch_type") == HOURLY)
         found = (
             self._seen_by(requests, F.concat_ws("/", "folder", "file_name"))
             .groupBy("request_id")
@@ -150,25 +140,41 @@ class ReportService:
             .withColumn("batch_timestamp", batch_timestamp)
             .select("*", hourly_period("batch_timestamp"))
             .select("*", F.inline(F.array(first_that_applies)))
+            .select("*", _version("file_id"))
         )
 
-    def _keyed_events(self, wanted: DataFrame) -> DataFrame:
-        """Join each wanted ``file_id`` and ``grouping_field`` with its events' ``key_value``."""
-        file_ids = [row.file_id for row in wanted.select("file_id").distinct().collect()]
-        chosen = (F.when(F.col("grouping_field") == name, F.col(name)) for name in GROUPING_FIELDS)
-        events = rows_of_files(self._events, file_ids).join(wanted, "file_id")
-        return events.withColumn("key_value", F.coalesce(*chosen))
+    def _publish(self, batch_type: str, calls: DataFrame, sources: DataFrame) -> DataFrame:
+        """Compute every version in one scan, publish the last ones and ``count`` each one's rows.
 
-    def _report_lengths(self, batches: DataFrame) -> DataFrame:
-        """Count each call's keys. Calls share deliveries, so each is reduced to its keys first."""
-        source = ["file_id", "grouping_field"]
-        keys = self._keyed_events(batches.select(*source).distinct()).select(*source, "key_value")
-        per_call = keys.distinct().join(batches, source).select("request_id", "key_value")
-        return per_call.distinct().groupBy("request_id").count()
+        ``sources`` names the deliveries and the grouping field of each version.
+        """
+        sources = sources.distinct()
+        listed = sources.collect()
+        last_calls = _last_calls(calls).select("version", *_REPORT, "batch_timestamp")
+        wanted = last_calls.collect()
+        reports = {
+            Report(batch_type, call.grouping_field, call.period): call.batch_timestamp
+            for call in wanted
+        }
+        chosen = (F.when(F.col("grouping_field") == name, F.col(name)) for name in GROUPING_FIELDS)
+        with self._output.logging_failure(reports):
+            stats = materialize(
+                rows_of_files(self._events, {source.file_id for source in listed})
+                .join(local_table(self._spark, listed, sources.schema), "file_id")
+                .groupBy("version", F.coalesce(*chosen).alias("key_value"))
+                .agg(*report_measures(batch_type))
+            )
+            latest = stats.join(local_table(self._spark, wanted, last_calls.schema), "version")
+            self._output.reports.publish(reports, with_period_columns(latest, batch_type))
+        return stats.groupBy("version").count()
 
 
 def _judge_daily(requests: DataFrame, seen: DataFrame) -> DataFrame:
-    n_batches = seen.groupBy("request_id").agg(F.count_if("is_batch").alias("n_batches"))
+    # A later call sees the same or a higher file id for every name, so equal sums mean equal files.
+    folders = seen.groupBy("request_id").agg(
+        F.count_if("is_batch").alias("n_batches"),
+        F.sum(F.when(F.col("is_batch"), F.col("file_id").cast("decimal(20)"))).alias("id_sum"),
+    )
     log_day = F.coalesce("log_day", F.lit("today"))
     shift = F.coalesce(*(F.when(log_day == name, days) for name, days in LOG_DAYS.items()))
     logged_day = clock.epoch_day(clock.epoch_seconds("requested_at")) + shift
@@ -177,7 +183,7 @@ def _judge_daily(requests: DataFrame, seen: DataFrame) -> DataFrame:
         .when(shift.isNull(), F.format_string(log_texts.UNKNOWN_LOG_DAY, "log_day"))
         .when(F.col("n_batches").isNull(), F.format_string(log_texts.FOLDER_NOT_FOUND, "input_path"))
     )
-    return requests.join(n_batches, "request_id", "left").withColumns(
+    judged = requests.join(folders, "request_id", "left").withColumns(
         {
             "period": F.col("input_path"),
             "batch_timestamp": clock.time_label(logged_day * clock.DAY),
@@ -185,6 +191,7 @@ def _judge_daily(requests: DataFrame, seen: DataFrame) -> DataFrame:
             "message": F.coalesce(refusal, F.format_string(log_texts.DONE[DAILY], "input_path")),
         }
     )
+    return judged.select("*", _version("n_batches", "id_sum"))
 
 
 def _has_known_field() -> Column:
@@ -196,7 +203,6 @@ def _last_calls(calls: DataFrame) -> DataFrame:
     return calls.withColumn("recency", F.row_number().over(last_first)).where("recency = 1")
 
 
-def _reports(calls: DataFrame, batch_type: str) -> dict[Report, str]:
-    """The reports that the calls ask for, each with the ``batch_timestamp`` of its last call."""
-    wanted = _last_calls(calls).select("grouping_field", "period", "batch_timestamp").collect()
-    return {Report(batch_type, field, period): logged_as for field, period, logged_as in wanted}
+def _version(*what_was_seen: str) -> Column:
+    """Calls that ask for the same report and see the same deliveries share one ``version``."""
+    return F.min("request_id").over(Window.partitionBy(*_REPORT, *what_was_seen)).alias("version")

@@ -1,5 +1,6 @@
 """Statistics that are kept current by merging increments, with exact distinct users."""
 
+from collections.abc import Collection
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from adtally.functions import clock
 from adtally.functions.measures import is_view, totals
 from adtally.schemas import check_grouping_field
-from adtally.sinks.serving_table import ServingTable
-from adtally.sources.tables import read_stored
-from adtally.workspace import materialize
+from adtally.sinks.serving_table import ServingTable, day_folder, day_folder_name
+from adtally.sources.tables import local_table
+from adtally.storage import Storage, literal_path, unique_name
 
 _FIGURES = ("views", "clicks", "distinct_users")
 
@@ -18,25 +19,33 @@ _FIGURES = ("views", "clicks", "distinct_users")
 class IncrementalStats:
     """Views, clicks and distinct users per ``field`` and ``hour`` or ``day`` of event time.
 
-    Distinct users do not add up, so the store also remembers who was seen in each group. A merge
-    appends the users that are new to a group and adds their number to its figures. It reads only
-    the days that the increment touches, and never an earlier increment's events.
+    Distinct users do not add up, so a merge first stores the increment's *contributions*: a row
+    per group and user, which names the user only if the group has not met them before. Their
+    sums are then added to the figures. A merge reads only the days that the increment touches,
+    and never an earlier increment's events.
 
-    Every event carries an ``arrival`` number that grows from one increment to the next. The
-    figures are committed last, together with the highest arrival that they include. Events up to
-    that mark are skipped and users remembered beyond it are ignored, so a merge can be repeated,
-    or broken off and redone with another cut.
+    Every event has an ``arrival`` number that grows from one increment to the next. The figures
+    are committed last, together with the highest arrival that they include. Events up to that
+    mark are skipped and contributions beyond it are ignored, so a merge can be repeated, or
+    broken off and redone with another cut.
     """
 
     def __init__(self, spark: SparkSession, root: str, field: str, period: Literal["hour", "day"]):
         self._spark = spark
         periods = ["hour", "day"] if period == "hour" else ["day"]
         self._keys = [check_grouping_field(field), *periods]
-        key_types = ", ".join([f"{field} string", *(f"{name} bigint" for name in periods)])
-        figure_types = ", ".join(f"{name} bigint" for name in (*_FIGURES, "last_arrival"))
-        self._figures = ServingTable(spark, f"{root}/figures", f"{key_types}, {figure_types}", self._keys)
-        self._users_path = f"{root}/users"
-        self._users_schema = f"{key_types}, user_id string, first_arrival bigint"
+        shared = ", ".join([f"{field} string", *(f"{name} bigint" for name in periods)])
+        shared += ", views bigint, clicks bigint"
+        self._figures = ServingTable(
+            spark,
+            f"{root}/figures",
+            f"{shared}, distinct_users bigint, last_arrival bigint",
+            self._keys,
+        )
+        self._contributions = Storage(spark, f"{root}/contributions")
+        self._contribution_schema = (
+            f"{shared}, new_user string, first_arrival bigint, last_arrival bigint, merge_id string"
+        )
 
     def read(self) -> DataFrame:
         """The keys, the three figures and the ``last_arrival`` that each group had a row in."""
@@ -45,59 +54,59 @@ class IncrementalStats:
     def merge(self, events: DataFrame, arrival: Column) -> None:
         """Add an increment. Events with the same ``arrival`` must come in the same increment."""
         mark = self._figures.version
+        events = events.select(
+            "*", clock.epoch_hour(), clock.epoch_day(), arrival.cast("bigint").alias("arrival")
+        )
         if mark is not None:
-            events = events.where(arrival > mark)
-        per_user = materialize(
-            events.select("*", clock.epoch_hour(), clock.epoch_day())
+            events = events.where(F.col("arrival") > mark)
+        last_arrivals = dict(events.groupBy("day").agg(F.max("arrival")).collect())
+        if not last_arrivals:
+            return
+        days, merge_id = last_arrivals.keys(), unique_name()
+
+        known = self._read_contributions(days).where(F.col("first_arrival") <= mark)
+        contributions = self._contributions_of(events, known).withColumn("merge_id", F.lit(merge_id))
+        contributions.select("*", day_folder()).write.parquet(
+            self._contributions.root, mode="append", partitionBy="of_day"
+        )
+        added = self._read_contributions(days).where(F.col("merge_id") == merge_id)
+        self._figures.upsert(self._changed_figures(added, days), max(last_arrivals.values()))
+
+    def _contributions_of(self, events: DataFrame, known: DataFrame) -> DataFrame:
+        """Known users meet the increment in its own aggregation, so one shuffle does both."""
+        known_users = known.dropna(subset="new_user").select(
+            *self._keys, F.col("new_user").alias("user_id"), F.lit(True).alias("known")
+        )
+        return (
+            events.unionByName(known_users, allowMissingColumns=True)
             .groupBy(*self._keys, "user_id")
             .agg(
                 F.count_if(is_view()).alias("views"),
                 F.sum("event_type").alias("clicks"),
-                F.min(arrival).cast("bigint").alias("first_arrival"),
-                F.max(arrival).cast("bigint").alias("last_arrival"),
+                F.when(F.count("known") == 0, F.col("user_id")).alias("new_user"),
+                F.min("arrival").alias("first_arrival"),
+                F.max("arrival").alias("last_arrival"),
             )
+            .dropna(subset="last_arrival")
+            .drop("user_id")
         )
-        touched = dict(per_user.groupBy("day").agg(F.max("last_arrival")).collect())
-        if not touched:
-            return
-        days = list(touched)
-        newcomers = self._newcomers(per_user, days, mark).persist()
-        try:
-            newcomers.hint("rebalance", "day").write.parquet(
-                self._users_path, mode="append", partitionBy="day"
-            )
-            changes = self._changed_figures(per_user, newcomers, days)
-            self._figures.upsert(changes, version=max(touched.values()))
-        finally:
-            newcomers.unpersist()
 
-    def _newcomers(self, per_user: DataFrame, days: list[int | None], mark: int | None) -> DataFrame:
-        """The increment's users whom their group has not counted yet."""
-        member = [*self._keys, "user_id"]
-        seen = per_user.dropna(subset="user_id").select(*member, "first_arrival")
-        if mark is None:
-            return seen
-        on_those_days = F.col("day").isin(days) | (F.col("day").isNull() & F.lit(None in days))
-        known = read_stored(self._spark, self._users_path, self._users_schema).where(
-            on_those_days & (F.col("first_arrival") <= mark)
-        )
-        return seen.join(known, [seen[name].eqNullSafe(known[name]) for name in member], "left_anti")
-
-    def _changed_figures(
-        self, per_user: DataFrame, newcomers: DataFrame, days: list[int | None]
-    ) -> DataFrame:
-        counts = per_user.withColumn("changed", F.lit(True))
-        users = newcomers.withColumn("distinct_users", F.lit(1))
+    def _changed_figures(self, added: DataFrame, days: Collection[int | None]) -> DataFrame:
         return (
-            self._figures.read(days)
-            .unionByName(counts, allowMissingColumns=True)
-            .unionByName(users, allowMissingColumns=True)
+            added.withColumn("distinct_users", F.col("new_user").isNotNull().cast("bigint"))
+            .unionByName(self._figures.read(days), allowMissingColumns=True)
             .groupBy(*self._keys)
             .agg(
                 *totals(*_FIGURES),
                 F.max("last_arrival").alias("last_arrival"),
-                F.bool_or("changed").alias("changed"),
+                F.count("merge_id").alias("n_added"),
             )
-            .where("changed")
-            .fillna(0, "distinct_users")
+            .where(F.col("n_added") > 0)
         )
+
+    def _read_contributions(self, days: Collection[int | None]) -> DataFrame:
+        folders = (f"{self._contributions.root}/of_day={day_folder_name(day)}" for day in days)
+        paths = [literal_path(folder) for folder in folders if self._contributions.exists(folder)]
+        if not paths:
+            return local_table(self._spark, [], self._contribution_schema)
+        return self._spark.read.schema(self._contribution_schema).parquet(*paths)

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from adtally import log_texts
 from adtally.functions.batch_names import parse_batch_name
 from adtally.functions.clock import TIME_FORMAT
-from adtally.functions.measures import daily_measures, hourly_measures
+from adtally.functions.measures import report_measures
 from adtally.jobs.output import HOURLY_PERIOD_FORMAT, LOG_DAYS, Output, with_period_columns
 from adtally.operators.batches import BATCHES_PER_DAY
 from adtally.operators.traffic import stats_per_field
@@ -28,7 +28,6 @@ from adtally.sources.landing import BAD_HEADER, BAD_NAME, LandedFile
 from adtally.storage import Storage
 from adtally.workspace import materialize
 
-_MEASURES = {HOURLY: hourly_measures, DAILY: daily_measures}
 _REJECTIONS = {BAD_NAME: log_texts.NOT_A_BATCH_NAME, BAD_HEADER: log_texts.NOT_THE_HEADER}
 
 
@@ -156,7 +155,7 @@ def _report(
     }
     with output.logging_outcome(reports):
         events = landing.read_batches(spark, periods)
-        stats = stats_per_field(events, fields, "period", _MEASURES[batch_type]())
+        stats = stats_per_field(events, fields, "period", report_measures(batch_type))
         if len(fields) > 1:
             stats = materialize(stats)
         output.reports.publish(reports, with_period_columns(stats, batch_type))

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import is_click, is_view, totals
-from adtally.operators.joins import BROADCAST_LIMIT_BYTES, join_side, table_bytes
-from adtally.workspace import checkpoint, materialize
+from adtally.operators.joins import BROADCAST_LIMIT_BYTES, join_side, spread_by, table_bytes
+from adtally.workspace import cached, checkpoint, materialize
 
 _SLOT = ["placement_id", "banner_id"]
 _FACTORS = {"placement_id": "placement", "banner_id": "banner", "page_id": "page"}
@@ -35,7 +35,10 @@ def click_rate_factors(
     )
     slots = checkpoint(_weigh_slots(cells.withColumns({"banner": F.lit(1.0), "page": F.lit(1.0)})))
     base, n_bytes = slots.agg(F.sum("click_events") / F.sum("views"), table_bytes(*_SLOT)).first()
-    side = join_side(n_bytes, broadcast_limit)
+    is_small = n_bytes <= broadcast_limit
+    if is_small:
+        # No page has more cells than there are slots, and the cells then never move again.
+        cells = spread_by(cells, "page_id", cells.count()).sortWithinPartitions("page_id")
 
     def refit(field: str, others: Column) -> Column:
         same_value = Window.partitionBy(field)
@@ -45,18 +48,27 @@ def click_rate_factors(
     placement = refit("placement_id", F.col("banner"))
     banner = refit("banner_id", F.col("placement"))
     page = refit("page_id", F.col("placement") * F.col("banner"))
-    for _ in range(sweeps):
-        fitted = slots.withColumn("placement", placement).withColumn("banner", banner)
-        factors = checkpoint(fitted.select(*_SLOT, "placement", "banner"))
-        fitted_cells = cells.join(side(factors), _SLOT).withColumn("page", page)
-        slots = _weigh_slots(fitted_cells)
+    with cached(cells):
+        for _ in range(sweeps):
+            slots = slots.coalesce(1) if is_small else slots
+            fitted = slots.withColumn("placement", placement).withColumn("banner", banner)
+            factors = checkpoint(fitted.select(*_SLOT, "placement", "banner"))
+            fitted_cells = cells.join(join_side(factors, is_small), _SLOT).withColumn("page", page)
+            slots = _weigh_slots(fitted_cells)
+        return materialize(_per_value(fitted_cells))
 
+
+def _per_value(cells: DataFrame) -> DataFrame:
     values = [
-        F.struct(F.lit(field).alias("field_name"), F.col(field).alias("key_value"), F.col(name).alias("factor"))
+        F.struct(
+            F.lit(field).alias("field_name"),
+            F.col(field).alias("key_value"),
+            F.col(name).alias("factor"),
+        )
         for field, name in _FACTORS.items()
     ]
     return (
-        fitted_cells.select(F.inline(F.array(*values)), "views", "click_events")
+        cells.select(F.inline(F.array(*values)), "views", "click_events")
         .groupBy("field_name", "key_value")
         .agg(*totals("views", "click_events"), F.max("factor").alias("factor"))
     )

@@ -50,7 +50,8 @@ def current_batches(files: DataFrame) -> DataFrame:
 
 def rows_of_files(rows: DataFrame, file_ids: Collection[int]) -> DataFrame:
     """Keep the rows of some deliveries. Unlike a join, this lets the scan skip all others."""
-    return rows.where(F.col("file_id").isin(sorted(file_ids)))
+    listed = ", ".join(f"{file_id:d}" for file_id in sorted(file_ids))
+    return rows.where(f"file_id IN ({listed})" if listed else "false")
 
 
 def newest_batch_stats(files: DataFrame, events: DataFrame, field: str) -> DataFrame:

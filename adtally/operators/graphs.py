@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import totals
-from adtally.operators.joins import BROADCAST_LIMIT_BYTES, join_side, table_bytes
-from adtally.workspace import checkpoint, materialize
+from adtally.operators.joins import BROADCAST_LIMIT_BYTES, join_side, spread_by, table_bytes
+from adtally.workspace import cached, checkpoint, materialize
 
 
 def rank_by_flow(
@@ -27,31 +27,35 @@ def rank_by_flow(
         .agg(*totals("weight_in", "weight_out"))
     )
     n_nodes, n_bytes = nodes.agg(F.count("*"), table_bytes("node")).first()
-    side = join_side(n_bytes, broadcast_limit)
+    is_small = n_bytes <= broadcast_limit
     even_share = 1 / max(n_nodes, 1)
 
     # A loop that carries nothing keeps every node in the aggregation, without a further join.
     loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    shares = checkpoint(
+    shares = (
         edges.where(F.col("weight") > 0)
-        .join(side(nodes), F.col("source") == F.col("node"))
+        .join(join_side(nodes, is_small), F.col("source") == F.col("node"))
         .select("node", "target", (F.col("weight") / F.col("weight_out")).alias("share"))
         .unionByName(loops)
     )
+    if is_small:
+        # No target has more edges than there are nodes, and a step then needs no shuffle at all.
+        shares = spread_by(shares, "target", edges.count())
     inflow = (F.sum(F.col("score") * F.col("share")) * damping).alias("inflow")
     scores = nodes.select("node", F.lit(even_share).alias("score"))
-    for _ in range(iterations if n_nodes else 0):
-        passed_on = Observation()
-        received = checkpoint(
-            shares.join(side(scores), "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(inflow)
-            .observe(passed_on, F.sum("inflow").alias("total"))
-        )
-        # Whatever did not travel along an edge is spread evenly.
-        floor = (1 - passed_on.get["total"]) * even_share
-        scores = received.select("node", (F.col("inflow") + floor).alias("score"))
-    return nodes.join(side(scores), "node")
+    with cached(shares):
+        for _ in range(iterations if n_nodes else 0):
+            passed_on = Observation()
+            received = checkpoint(
+                shares.join(join_side(scores, is_small), "node")
+                .groupBy(F.col("target").alias("node"))
+                .agg(inflow)
+                .observe(passed_on, F.sum("inflow").alias("total"))
+            )
+            # Whatever did not travel along an edge is spread evenly.
+            floor = (1 - passed_on.get["total"]) * even_share
+            scores = received.select("node", (F.col("inflow") + floor).alias("score"))
+    return nodes.join(join_side(scores, is_small), "node")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

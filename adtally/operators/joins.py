@@ -1,18 +1,18 @@
-"""Broadcasts behind a measured size, for the state of iterative jobs.
+"""The size check behind the broadcasts of iterative jobs.
 
-Spark knows the size of files and of finished shuffles, but not that of a checkpoint. These
-helpers measure such a table once. One that is too large is joined by a shuffle instead, where
+Spark knows the size of files and of finished shuffles, but not that of a checkpoint, so these
+jobs measure their state once. State that is too large is joined by a shuffle instead, where
 adaptive execution splits the hot keys.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 _ROW_OVERHEAD_BYTES = 96
+_MIN_ROWS_PER_TASK = 20_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
 
 def table_bytes(*text_columns: str) -> Column:
@@ -21,6 +21,13 @@ def table_bytes(*text_columns: str) -> Column:
     return F.coalesce(F.sum(sum(lengths, F.lit(_ROW_OVERHEAD_BYTES))), F.lit(0))
 
 
-def join_side(n_bytes: int, limit: int = BROADCAST_LIMIT_BYTES) -> Callable[[DataFrame], DataFrame]:
-    """The function that marks a table of ``n_bytes`` for a broadcast or for a shuffle join."""
-    return F.broadcast if n_bytes <= limit else lambda frame: frame.hint("merge")
+def join_side(frame: DataFrame, is_small: bool) -> DataFrame:
+    """Mark a measured table for a broadcast join or for a shuffle join."""
+    return frame.hint("broadcast" if is_small else "merge")
+
+
+def spread_by(frame: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Partition a table of ``n_rows`` by ``key``, into no more tasks than its size is worth."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), n_rows // _MAX_ROWS_PER_TASK, 1)
+    return frame.repartition(n_tasks, key)

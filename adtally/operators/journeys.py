@@ -69,7 +69,7 @@ def attribute_clicks(events: DataFrame, max_wait: int = MAX_PAUSE) -> DataFrame:
     # Views sort before the clicks of the same second.
     in_order = Window.partitionBy(*AD_IDS, "slice").orderBy("timestamp", "event_type")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    timeline = _in_slices(_ad_events(events), max_wait).select(
+    timeline = _in_slices(_near_clicks(_ad_events(events), max_wait).distinct(), max_wait).select(
         "*",
         F.max(F.when(is_view(), F.col("timestamp"))).over(so_far).alias("last_view"),
         F.lag(is_view()).over(in_order).alias("follows_view"),
@@ -92,7 +92,7 @@ def label_views(events: DataFrame, max_wait: int = MAX_PAUSE) -> DataFrame:
     from_now = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     next_click = F.min(F.when(is_click(), F.col("timestamp"))).over(from_now)
     return (
-        _in_slices(_ad_events(events), -max_wait)
+        _in_slices(_ad_events(events).distinct(), -max_wait)
         .withColumn("clicked", (next_click - F.col("timestamp") <= max_wait).eqNullSafe(True))
         .where(is_view() & _in_own_slice())
         .select(*AD_IDS, F.col("timestamp").alias("view_ts"), "clicked")
@@ -123,7 +123,18 @@ def page_moves(events: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
 
 def _ad_events(events: DataFrame) -> DataFrame:
     typed = events.where(is_view() | is_click())
-    return typed.select(*AD_IDS, "timestamp", "event_type").dropna().distinct()
+    return typed.select(*AD_IDS, "timestamp", "event_type").dropna()
+
+
+def _near_clicks(rows: DataFrame, max_wait: int) -> DataFrame:
+    """Spare the sort most views: those with no click in their bucket of time or in the next.
+
+    Only hashes are compared. A collision merely lets one more view through.
+    """
+    bucket = clock.whole_periods("timestamp", max_wait)
+    own, before = F.xxhash64(*AD_IDS, bucket), F.xxhash64(*AD_IDS, bucket - 1)
+    clicked = rows.where(is_click()).select(F.explode(F.array(own, before)).alias("near")).distinct()
+    return rows.join(clicked, own == F.col("near"), "left_semi")
 
 
 def _in_slices(rows: DataFrame, reach: int) -> DataFrame:

@@ -1,9 +1,11 @@
 """The streaming jobs run over the archives, and audits of the topic.
 
-An archive is replayed in several increments. The job is stopped after each and resumes from its
-checkpoint, as it would after a failure.
+An archive is replayed in several increments. The job stops after the first, resumes from its
+checkpoint, and then keeps running while the others arrive.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators import topic_audit
@@ -64,31 +66,20 @@ def stream_click_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hybrid_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly placement figures from the batches, and from the topic for hours without a batch."""
     job = HybridStats(spark, _root(spark), "placement_id")
-    _consume(job, data_dir)
     job.load_batches(batch_files(spark, data_dir), ad_events(spark, data_dir))
-    return job.read()
+    return _consume(job, data_dir)
 
 
 def live_provisional_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a running subscriber has published per placement and page once the topic is drained."""
-    job, spool = ProvisionalStats(spark, _root(spark)), new_folder(spark, "spool")
-    [query] = job.start(watch_spool(spark, spool), every="100 milliseconds")
-    try:
-        for _ in replay_messages(event_messages(spark, data_dir), spool):
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    job.catch_up(watch_spool(spark, spool))
-    return job.read()
+    return _consume(ProvisionalStats(spark, _root(spark)), data_dir)
 
 
 def batch_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly page figures kept current from CSV files as they land in a watched folder."""
-    job, folder = FolderStats(spark, _root(spark), "page_id"), new_folder(spark, "landing")
-    arrivals = landing.watch(spark, folder)
-    for _ in replay_deliveries(batch_files(spark, data_dir), batch_lines(spark, data_dir), folder):
-        job.catch_up(arrivals)
-    return job.read()
+    folder = new_folder(spark, "landing")
+    waves = replay_deliveries(batch_files(spark, data_dir), batch_lines(spark, data_dir), folder)
+    return _run(FolderStats(spark, _root(spark), "page_id"), landing.watch(spark, folder), waves)
 
 
 def stream_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +104,15 @@ def _root(spark: SparkSession) -> str:
 
 def _consume(job: StreamJob, data_dir: str) -> DataFrame:
     spool = new_folder(job.spark, "spool")
-    messages = watch_spool(job.spark, spool)
-    for _ in replay_messages(event_messages(job.spark, data_dir), spool):
-        job.catch_up(messages)
+    increments = replay_messages(event_messages(job.spark, data_dir), spool)
+    return _run(job, watch_spool(job.spark, spool), increments)
+
+
+def _run(job: StreamJob, source: DataFrame, increments: Iterator[int]) -> DataFrame:
+    next(increments, None)
+    job.catch_up(source)
+    with job.running(source, every="0 seconds") as queries:
+        for _ in increments:
+            for query in queries:
+                query.processAllAvailable()
     return job.read()

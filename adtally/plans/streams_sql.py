@@ -38,7 +38,8 @@ FROM timed GROUP BY ALL"""
 CLOSED_HOURS_STREAM = f"""
 WITH {_TIMED_MESSAGES}
 SELECT placement_id, {HOUR_COLUMNS}, {HOURLY_FIGURES} FROM timely
-WHERE closes_at + INTERVAL 600 SECONDS <= (SELECT max(least({TIME}, received_at)) FROM timely)
+WHERE closes_at + INTERVAL 600 SECONDS <= (
+    SELECT max(least(received_at, opens_at + INTERVAL 3599 SECONDS)) FROM timely)
 GROUP BY ALL"""
 
 LIVE_PROVISIONAL_STATS = f"""

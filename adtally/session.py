@@ -1,7 +1,7 @@
 """Spark sessions. Library functions work on any session and never stop one."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +27,8 @@ def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep all cores busy in a write whose cost lies in the number of its files, not their size."""
+    return fallback_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})

@@ -1,11 +1,13 @@
 """A plain Parquet table that can be loaded twice without holding anything twice."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adtally.session import many_small_files
 from adtally.sources.tables import read_stored
 from adtally.storage import Storage
 
@@ -32,15 +34,20 @@ class AppendTable:
 
     def add(self, rows: DataFrame) -> None:
         """Append the rows whose keys are not stored yet, which also completes a broken load."""
-        rows = rows.select(*self._schema.names)
-        if Storage(self._spark, self._path).exists(self._path):
-            rows = self._unknown(rows)
-        balanced = rows.hint("rebalance", *self._partition_by)
-        balanced.write.parquet(self._path, mode="append", partitionBy=self._partition_by)
-
-    def _unknown(self, rows: DataFrame) -> DataFrame:
-        """Compare with only those partitions and files of the table that the rows' range meets."""
-        bounded = [*self._partition_by, self._keys[0]]
+        rows = self.unknown(rows.select(*self._schema.names))
+        with many_small_files(self._spark) if self._partition_by else nullcontext():
+            self.append(rows.hint("rebalance", *self._partition_by))
+
+    def append(self, rows: DataFrame) -> None:
+        """Append rows without a check, for callers that applied :meth:`unknown` at an earlier step."""
+        writer = rows.select(*self._schema.names).write.partitionBy(*self._partition_by)
+        writer.parquet(self._path, mode="append")
+
+    def unknown(self, rows: DataFrame) -> DataFrame:
+        """The rows whose keys are not stored. Only files that their range meets are read."""
+        if not Storage(self._spark, self._path).exists(self._path):
+            return rows
+        bounded = [name for name in (*self._partition_by, self._keys[0]) if name in rows.columns]
         ranges = rows.agg(*(F.array(F.min(name), F.max(name)) for name in bounded)).first()
         stored = self.read()
         for name, (low, high) in zip(bounded, ranges):

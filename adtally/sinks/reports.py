@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.decoding import CSV_DIALECT
 from adtally.schemas import GROUPING_FIELDS, report_schema
+from adtally.session import many_small_files
 from adtally.sources.tables import local_table
 from adtally.storage import Storage, in_parallel, literal_path, safe_name, unique_name
 
@@ -100,7 +101,8 @@ class ReportFolder:
         name = F.concat(period, F.lit(REPORT_SUFFIX)).alias("report")
         rows = stats.select(*report_schema(batch_type, field).names, name)
         writer = rows.hint("rebalance", "report").write.partitionBy("report")
-        writer.options(**_CSV_OPTIONS).csv(folder)
+        with many_small_files(self._spark):
+            writer.options(**_CSV_OPTIONS).csv(folder)
         return {
             Report(batch_type, field, report.removesuffix(REPORT_SUFFIX)): draft
             for report, draft in self._storage.partitions(folder).items()

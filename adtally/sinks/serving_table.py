@@ -11,7 +11,7 @@ import json
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -31,6 +31,16 @@ class _Commit(NamedTuple):
     layers: _Layers
 
 
+def day_folder() -> Column:
+    """The partition column ``of_day``, which gives rows with a null ``day`` a folder too."""
+    return F.coalesce(F.col("day").cast("string"), F.lit(_NO_DAY)).alias("of_day")
+
+
+def day_folder_name(day: int | None) -> str:
+    """The value of :func:`day_folder` for one day."""
+    return _NO_DAY if day is None else str(day)
+
+
 class ServingTable:
     """``schema`` has a column ``day`` (an epoch day or null) that follows from the ``keys``."""
 
@@ -49,7 +59,7 @@ class ServingTable:
         """The current rows of all days, or of the given ones without touching the others."""
         layers = self._last_commit().layers
         if days is not None:
-            wanted = {_NO_DAY if day is None else str(day) for day in days}
+            wanted = {day_folder_name(day) for day in days}
             layers = {day: folders for day, folders in layers.items() if day in wanted}
         return self._current_rows(layers)
 
@@ -87,7 +97,7 @@ class ServingTable:
             rows.select(
                 *(F.col(field.name).cast(field.dataType) for field in self._schema),
                 F.lit(version).cast("bigint").alias("version"),
-                F.coalesce(F.col("day").cast("string"), F.lit(_NO_DAY)).alias("of_day"),
+                day_folder(),
             )
             .hint("rebalance", "of_day")
             .write.parquet(path, partitionBy="of_day")

@@ -11,24 +11,31 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from adtally.functions import clock
+from adtally.session import many_small_files
 from adtally.sources.tables import local_table
 from adtally.storage import Storage, in_parallel, safe_name, unique_name
 
 # About 128 MB of text. A longer delivery lands as a folder of parts, written by several tasks.
 LINES_PER_PART = 2_500_000
 
+MIN_MESSAGES_PER_FILE = 10_000
+
 
 def replay_messages(messages: DataFrame, spool: str, increments: int = 3) -> Iterator[int]:
     """Add the messages to a spool folder in order of receipt, pausing after each increment."""
     received = clock.epoch_seconds("received_at")
     ends = (clock.epoch_seconds(end("received_at")) for end in (F.min, F.max))
-    first, last = messages.agg(*ends).first()
-    if first is None:
+    first, last, n_messages = messages.agg(*ends, F.count("*")).first()
+    if not n_messages:
         return
+    # Several files per core and increment, so that reading an increment keeps all cores busy.
+    n_files = 2 * increments * messages.sparkSession.sparkContext.defaultParallelism
+    per_file = max(n_messages // n_files, MIN_MESSAGES_PER_FILE)
     increment = clock.whole_periods((received - first) * increments, last - first + 1)
     storage = Storage(messages.sparkSession, spool)
     with storage.staging() as staging:
-        messages.withColumn("increment", increment).write.parquet(staging, partitionBy="increment")
+        writer = messages.withColumn("increment", increment).write.partitionBy("increment")
+        writer.option("maxRecordsPerFile", per_file).parquet(staging)
         folders = storage.partitions(staging)
         for number in sorted(map(int, folders)):
             storage.move(folders[str(number)], f"{storage.root}/{unique_name()}")
@@ -94,13 +101,13 @@ def _write_parts(deliveries: DataFrame, lines: DataFrame, folder: str) -> None:
     body = lines.join(deliveries, "file_id").select(
         "file_id", F.pmod(F.xxhash64("line_id"), "n_parts").alias("part"), "line", "line_id"
     )
-    (
+    parts = (
         body.unionByName(headers, allowMissingColumns=True)
         .withColumn("part", F.concat_ws(".", "file_id", "part"))
         .repartition("part")
         .sortWithinPartitions("part", F.asc_nulls_first("line_id"))
         .select("part", "line")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("part")
-        .text(folder, compression="none")
     )
+    writer = parts.write.option("maxRecordsPerFile", 0).partitionBy("part")
+    with many_small_files(lines.sparkSession):
+        writer.text(folder, compression="none")

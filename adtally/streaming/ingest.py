@@ -1,43 +1,50 @@
-"""Consume the event topic into typed tables, each message exactly once."""
+"""Consume the event topic into a typed table, each message exactly once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from adtally.functions.decoding import decode_payloads
 from adtally.schemas import EVENT_FIELDS, EVENT_SCHEMA, MESSAGE_ID, MESSAGE_SCHEMA, ddl
-from adtally.sources.tables import read_stored
+from adtally.sinks.append_table import AppendTable
 from adtally.streaming.job import StreamJob
 
 
 class TopicIngest(StreamJob):
     """Stores events under ``readable=true`` and raw unreadable payloads under ``readable=false``.
 
-    Both are folders of one file sink, so a micro-batch is committed to the two of them at once.
+    The job keeps no state: the table itself tells which messages it holds. A copy has the time of
+    receipt of its original, so a micro-batch is compared only with the stored ids of its own span
+    of time. The same comparison absorbs a micro-batch that is repeated after a failure.
     """
 
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        messages = decode_payloads(source.dropDuplicates(list(MESSAGE_ID))).withColumns(
-            {
-                "payload": F.when(~F.col("readable"), F.col("payload")),
-                "received_on": F.col("received_at").cast("date"),
-            }
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._table = AppendTable(
+            spark,
+            f"{root}/messages",
+            f"{ddl(MESSAGE_SCHEMA)}, {ddl(EVENT_SCHEMA)}, readable boolean, received_on date",
+            keys=["received_at", *MESSAGE_ID],
+            partition_by=["readable", "received_on"],
         )
-        writer = messages.writeStream.format("parquet").partitionBy("readable", "received_on")
-        return {"messages": writer.option("path", f"{self.root}/messages")}
+
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"messages": source.writeStream.foreachBatch(self._store)}
 
     def read(self) -> DataFrame:
         """Every consumed message, with ``readable`` and its event's fields."""
-        return self._stored().select(*MESSAGE_ID, "readable", *EVENT_FIELDS)
+        return self._table.read().select(*MESSAGE_ID, "readable", *EVENT_FIELDS)
 
     def events(self) -> DataFrame:
         """The readable events."""
-        return self._stored().where(F.col("readable")).drop("payload", "readable")
+        return self._table.read().where(F.col("readable")).drop("payload", "readable")
 
     def quarantine(self) -> DataFrame:
         """The unreadable messages, as they came."""
-        return self._stored().where(~F.col("readable")).select(*MESSAGE_SCHEMA.names)
+        return self._table.read().where(~F.col("readable")).select(*MESSAGE_SCHEMA.names)
 
-    def _stored(self) -> DataFrame:
-        schema = f"{ddl(MESSAGE_SCHEMA)}, {ddl(EVENT_SCHEMA)}, readable boolean, received_on date"
-        return read_stored(self.spark, f"{self.root}/messages", schema)
+    def _store(self, messages: DataFrame, _number: int) -> None:
+        dated = messages.withColumn("received_on", F.col("received_at").cast("date"))
+        decoded = decode_payloads(self._table.unknown(dated).distinct())
+        raw_if_unreadable = F.when(~F.col("readable"), F.col("payload"))
+        self._table.append(decoded.withColumn("payload", raw_if_unreadable))

@@ -1,6 +1,8 @@
 """What all streaming jobs share: a folder, checkpoints in it, and two ways to run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -34,30 +36,37 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """What the job has stored so far. It may be called while the job runs."""
 
-    def start(self, source: DataFrame, every: str = "5 seconds") -> list[StreamingQuery]:
-        """Run in the background until the queries are stopped."""
-        return self._start(source, processingTime=every)
+    def running(
+        self, source: DataFrame, every: str = "5 seconds"
+    ) -> AbstractContextManager[list[StreamingQuery]]:
+        """Keep the job's queries running in the background for the length of a block."""
+        return self._running(source, processingTime=every)
 
     def catch_up(self, source: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
-        queries = self._start(source, availableNow=True)
-        try:
+        with self._running(source, availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()
+
+    @contextmanager
+    def _running(self, source: DataFrame, **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
+        queries = []
+        try:
+            with fallback_settings(self.spark, self._settings()):
+                for name, writer in self.writers(source).items():
+                    location = f"{self.root}/checkpoints/{name}"
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=location))
+            yield queries
         finally:
             for query in queries:
                 query.stop()
 
-    def _start(self, source: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
-        settings = dict(_STATE_SETTINGS)
-        if is_local(self.spark):
-            # Each partition opens a store of its own; one machine has no use for 200 of them.
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with fallback_settings(self.spark, settings):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoints/{name}")
-                for name, writer in self.writers(source).items()
-            ]
+    def _settings(self) -> dict[str, str]:
+        if not is_local(self.spark):
+            return _STATE_SETTINGS
+        # Each shuffle partition opens stores of its own; one machine has no use for 200 of them.
+        cores = self.spark.sparkContext.defaultParallelism
+        return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
 
 
 class UpsertJob(StreamJob):

@@ -72,8 +72,10 @@ class ClosedHours(StreamJob):
         self._path = f"{root}/figures"
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        # A clock that is fast within its hour must not close the hour before either.
-        event_time = F.timestamp_seconds(F.least("timestamp", clock.epoch_seconds("received_at")))
+        # The client's clock chooses the hour. Within the hour the broker's clock stands in for it,
+        # so that neither a fast clock nor a slow network moves an event against the watermark.
+        last_second = (F.col("hour") + 1) * clock.HOUR - 1
+        event_time = F.timestamp_seconds(F.least(clock.epoch_seconds("received_at"), last_second))
         views, clicks, _ = hourly_measures()
         start = F.unix_seconds("window.start")
         closed = (

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,3 +49,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = new_folder(frame.sparkSession, "table")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[None]:
+    """Keep ``frame`` on the executors during a block. A lost part is computed again."""
+    frame.persist()
+    try:
+        yield
+    finally:
+        frame.unpersist()
