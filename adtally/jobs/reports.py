@@ -31,25 +31,28 @@ from adtally.workspace import materialize
 _REJECTIONS = {BAD_NAME: log_texts.NOT_A_BATCH_NAME, BAD_HEADER: log_texts.NOT_THE_HEADER}
 
 
+class CallRefused(ValueError):
+    """A job was called with a bad argument or a missing input. The run log holds the reason."""
+
+
 def run_hourly(spark: SparkSession, input_file: str, field: str, output: Output) -> Report:
     """Publish the report of one batch file by ``field``.
 
-    A bad field, name or header raises ``ValueError`` and a missing file ``FileNotFoundError``,
-    each after an ERROR record.
+    A bad field, name or header and a missing file raise :class:`CallRefused`.
     """
     hour = parse_batch_name(posixpath.basename(input_file))
     batch_timestamp = hour and hour.strftime(TIME_FORMAT)
     refuse = partial(_refuse, output, HOURLY, field, batch_timestamp)
     if field not in GROUPING_FIELDS:
-        refuse(ValueError(log_texts.UNKNOWN_FIELD % field))
+        refuse(log_texts.UNKNOWN_FIELD % field)
     if hour is None:
-        refuse(ValueError(log_texts.NOT_A_BATCH_NAME % input_file))
+        refuse(log_texts.NOT_A_BATCH_NAME % input_file)
     storage = Storage(spark, input_file)
     if not storage.exists(input_file):
-        refuse(FileNotFoundError(log_texts.FILE_NOT_FOUND % input_file))
+        refuse(log_texts.FILE_NOT_FOUND % input_file)
     batch = landing.inspect(storage, storage.describe(input_file))
     if batch.fault:
-        refuse(ValueError(_REJECTIONS[batch.fault] % input_file))
+        refuse(_REJECTIONS[batch.fault] % input_file)
     return _report_hours(spark, [batch], [field], output)[0]
 
 
@@ -59,19 +62,18 @@ def run_daily(
     """Publish the report of all batches in one folder by ``field``, logged under ``log_day``.
 
     The report's date is the folder's name. If that is no date, it is the day that most of the
-    batches are named for. Bad arguments raise ``ValueError`` and a missing folder
-    ``FileNotFoundError``, each after an ERROR record.
+    batches are named for. Bad arguments and a missing folder raise :class:`CallRefused`.
     """
     if log_day not in LOG_DAYS:
-        _refuse(output, DAILY, field, None, ValueError(log_texts.UNKNOWN_LOG_DAY % log_day))
+        _refuse(output, DAILY, field, None, log_texts.UNKNOWN_LOG_DAY % log_day)
     logged_day = datetime.now(UTC).date() + timedelta(days=LOG_DAYS[log_day])
     batch_timestamp = logged_day.strftime(TIME_FORMAT)
     refuse = partial(_refuse, output, DAILY, field, batch_timestamp)
     if field not in GROUPING_FIELDS:
-        refuse(ValueError(log_texts.UNKNOWN_FIELD % field))
+        refuse(log_texts.UNKNOWN_FIELD % field)
     storage = Storage(spark, input_folder)
     if not (input_folder and storage.exists(input_folder)):
-        refuse(FileNotFoundError(log_texts.FOLDER_NOT_FOUND % input_folder))
+        refuse(log_texts.FOLDER_NOT_FOUND % input_folder)
     files = landing.list_day_folder(storage, input_folder)
     day = storage.describe(input_folder).name
     named_days = Counter(file.hour.date().isoformat() for file in files if not file.fault)
@@ -163,10 +165,10 @@ def _report(
 
 
 def _refuse(
-    output: Output, batch_type: str, field: str, batch_timestamp: str | None, error: Exception
+    output: Output, batch_type: str, field: str, batch_timestamp: str | None, reason: str
 ) -> NoReturn:
-    output.log.append([LogRecord(ERROR, str(error), batch_type, field, batch_timestamp)])
-    raise error
+    output.log.append([LogRecord(ERROR, reason, batch_type, field, batch_timestamp)])
+    raise CallRefused(reason)
 
 
 def _midnight(day: str) -> str | None:
