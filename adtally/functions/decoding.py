@@ -49,37 +49,19 @@ def decode_objects(frame: DataFrame, column: str, schema: StructType) -> DataFra
     """Add ``readable`` and the members that ``schema`` declares for the JSON text in ``column``.
 
     A text is readable if it is exactly one JSON object. A member that is absent or of another
-    JSON type than declared is null, and does not spoil the others.
+    JSON type than declared is null, and does not spoil the others. Most texts match the schema
+    to the letter and are spared the costlier checks.
     """
-    parsed = _evaluate_once(frame, _parsed=_parse_json(F.col(column), schema))
-    record = _whole_object(F.col("_parsed"))
-    members = [_typed_member(record, field).alias(field.name) for field in schema]
-    return parsed.select(*frame.columns, record.isNotNull().alias("readable"), *members)
+    text = F.col(column)
+    record = F.when(text.rlike(_exact_form(schema)), F.from_json(text, schema))
+    parsed = _evaluate_once(frame, _record=record.otherwise(_checked_record(text, schema)))
+    readable = F.col("_record").isNotNull().alias("readable")
+    return parsed.select(*frame.columns, readable, "_record.*")
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
-    """:func:`decode_objects` for the events in ``payload``, about three times as fast.
-
-    Nearly all payloads hold the six members in order, without spaces or escapes. Those are
-    recognised by a pattern and cut at their commas; only the rest goes through the JSON parser.
-    """
-    payload = F.col("payload")
-    compact = r"\A\{" + ",".join(_compact_pattern(field) for field in EVENT_SCHEMA) + r"\}\z"
-    cut = F.when(payload.rlike(compact), F.split(payload, ","))
-    pieces = F.col("_pieces")
-    parsed = _evaluate_once(
-        _evaluate_once(messages, _pieces=cut),
-        _parsed=F.when(pieces.isNull(), _parse_json(payload, EVENT_SCHEMA)),
-    )
-    is_compact, record = pieces.isNotNull(), _whole_object(F.col("_parsed"))
-    members = [
-        F.when(is_compact, _compact_member(F.get(pieces, position), field))
-        .otherwise(_typed_member(record, field))
-        .alias(field.name)
-        for position, field in enumerate(EVENT_SCHEMA)
-    ]
-    readable = is_compact | record.isNotNull()
-    return parsed.select(*messages.columns, readable.alias("readable"), *members)
+    """:func:`decode_objects` for the events in ``payload``."""
+    return decode_objects(messages, "payload", EVENT_SCHEMA)
 
 
 def _evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -110,8 +92,18 @@ def _typed_cell(text: Column, field: StructField) -> Column:
     return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast(field.dataType))
 
 
-def _parse_json(text: Column, schema: StructType) -> Column:
-    """Parse ``[text, end mark]``.
+def _exact_form(schema: StructType) -> str:
+    """The pattern of an object with just the declared members, in order, without escapes."""
+
+    def member(field: StructField) -> str:
+        value = r'"[^"\\\x00-\x1f]*+"' if _is_text(field) else r"-?(?:0|[1-9]\d{0,9})"
+        return f'"{field.name}": ?(?:{value}|null)'
+
+    return r"\A\{" + ", ?".join(map(member, schema)) + r"\}\z"
+
+
+def _checked_record(text: Column, schema: StructType) -> Column:
+    """Parse ``[text, end mark]`` and take the record out of it.
 
     Spark stops reading after the first value of a text. Reaching the mark in second place proves
     that the text was one whole value. Strings are read as variants because Spark would otherwise
@@ -123,33 +115,21 @@ def _parse_json(text: Column, schema: StructType) -> Column:
     ]
     layout = f"array<struct<{', '.join(members)}, {_END_MARK}: boolean>>"
     marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    return F.from_json(marked, layout, _STRICT_JSON)
 
+    def record_in(values: Column) -> Column:
+        first, second = F.get(values, 0), F.get(values, 1)
+        is_whole = (F.size(values) == 2) & first.isNotNull() & second[_END_MARK]
+        typed = (_typed_member(first[field.name], field).alias(field.name) for field in schema)
+        return F.when(is_whole, F.struct(*typed))
 
-def _whole_object(parsed: Column) -> Column:
-    return F.when((F.size(parsed) == 2) & F.get(parsed, 1)[_END_MARK], F.get(parsed, 0))
+    return F.transform(F.array(F.from_json(marked, layout, _STRICT_JSON)), record_in)[0]
 
 
-def _typed_member(record: Column, field: StructField) -> Column:
-    member = record[field.name]
+def _typed_member(member: Column, field: StructField) -> Column:
     if _is_text(field):
         return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
     return member
 
 
-def _compact_pattern(field: StructField) -> str:
-    value = r'"[^"\\,\x00-\x1f]*+"' if _is_text(field) else r"-?(?:0|[1-9]\d*+)"
-    return f'"{field.name}":(?:{value}|null)'
-
-
-def _compact_member(piece: Column, field: StructField) -> Column:
-    """The value of one ``"name":value`` piece of a compact payload."""
-    if _is_text(field):
-        between_last_quotes = F.substring_index(F.substring_index(piece, '"', 4), '"', -1)
-        return F.when(piece.startswith(f'"{field.name}":"'), between_last_quotes)
-    digits = F.substring_index(piece, ":", -1)
-    return F.when(~piece.endswith("null"), digits.try_cast(field.dataType))
-
-
 def _is_text(field: StructField) -> bool:
     return field.dataType == StringType()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import is_click, is_view, totals
-from adtally.operators.joins import BROADCAST_LIMIT_BYTES, join_side, spread_by, table_bytes
+from adtally.operators.sizing import BROADCAST_LIMIT_BYTES, join_side, spread_by, table_bytes
 from adtally.workspace import cached, checkpoint, materialize
 
 _SLOT = ["placement_id", "banner_id"]

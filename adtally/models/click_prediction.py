@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.measures import totals
 from adtally.operators.journeys import label_views
 from adtally.workspace import materialize
 
@@ -35,12 +36,20 @@ class ClickModel:
     def fit(
         cls, examples: DataFrame, effects: Mapping[tuple[str, ...], float] = EFFECTS
     ) -> "ClickModel":
-        """Learn from views with a boolean column ``clicked``; one aggregation per effect."""
-        model = cls(examples.agg(F.avg(F.col("clicked").cast("int"))).first()[0] or 0.0)
+        """Learn from views with a boolean column ``clicked``.
+
+        Effects that do not involve the user are fitted on a summary, without a further scan.
+        """
+        counted = examples.withColumns({"views": F.lit(1), "clicks": F.col("clicked").cast("int")})
+        ad_fields = sorted({field for fields in effects for field in fields} - {"user_id"})
+        summary = materialize(counted.groupBy(*ad_fields).agg(*totals("views", "clicks")))
+        model = cls(summary.agg(F.sum("clicks") / F.sum("views")).first()[0] or 0.0)
+        expected = F.sum(F.col("views") * F.col("probability"))
         for fields, prior in effects.items():
-            ratio = (F.count_if("clicked") + prior) / (F.sum("probability") + prior)
-            factor = model.score(examples).groupBy(*fields).agg(ratio.alias("factor"))
-            model = cls(model.base_rate, (*model.factors, materialize(factor)))
+            scored = model.score(counted if "user_id" in fields else summary)
+            ratio = (F.sum("clicks") + prior) / (expected + prior)
+            factor = materialize(scored.groupBy(*fields).agg(ratio.alias("factor")))
+            model = cls(model.base_rate, (*model.factors, factor))
         return model
 
     def score(self, views: DataFrame) -> DataFrame:

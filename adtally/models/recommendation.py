@@ -34,37 +34,24 @@ def recommend_banners(events: DataFrame, train_until: int, places: int = 3) -> D
     )
     # Users who clicked the same banners get the same advice, which is worked out once.
     users = materialize(
-        clicked.groupBy("user_id").agg(F.sort_array(F.collect_list("banner_id")).alias("taste"))
+        clicked.groupBy("user_id")
+        .agg(F.sort_array(F.collect_list("banner_id")).alias("banners"))
+        .withColumn("taste", F.unhex(F.sha2(F.to_json("banners"), 256)))
     )
-    tastes = users.select("taste").distinct()
+    tastes = users.select("taste", "banners").distinct()
+    liked = tastes.select("taste", F.explode("banners").alias("liked"))
     popularity = clicked.groupBy("banner_id").agg(F.log(F.count("*")).alias("popularity"))
 
-    related = (
-        tastes.withColumn("liked", F.explode("taste"))
-        .join(_lifts(clicked), "liked")
-        .select("taste", "banner_id", "lift")
-    )
-    widest = users.agg(F.max(F.size("taste"))).first()[0] or 0
-    by_popularity = (F.desc("popularity"), "banner_id")
-    charts = (
-        popularity.orderBy(*by_popularity)
-        .limit(widest + places)
-        .agg(F.sort_array(F.collect_list(F.struct(-F.col("popularity"), "banner_id"))).alias("top"))
-        .select(F.posexplode("top.banner_id").alias("position", "banner_id"))
-    )
-    popular = (
-        tastes.withColumn("position", F.explode(F.sequence(F.lit(0), F.size("taste") + places - 1)))
-        .join(charts, "position")
-        .select("taste", "banner_id", F.lit(0.0).alias("lift"))
-    )
-
+    related = liked.join(_lifts(clicked), "liked").drop("liked")
+    own = liked.select("taste", F.col("liked").alias("banner_id"), F.lit(True).alias("is_own"))
+    candidates = related.unionByName(_most_popular(tastes, popularity, places))
     score = F.col("lift") + F.col("popularity")
     best_first = Window.partitionBy("taste").orderBy(score.desc(), "banner_id")
     advice = (
-        related.unionByName(popular)
-        .where(~F.array_contains("taste", F.col("banner_id")))
+        candidates.unionByName(own, allowMissingColumns=True)
         .groupBy("taste", "banner_id")
-        .agg(F.sum("lift").alias("lift"))
+        .agg(F.sum("lift").alias("lift"), F.count("is_own").alias("own_clicks"))
+        .where(F.col("own_clicks") == 0)
         .join(popularity, "banner_id")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
@@ -72,11 +59,29 @@ def recommend_banners(events: DataFrame, train_until: int, places: int = 3) -> D
     return users.join(advice, "taste").select("user_id", "place", "banner_id")
 
 
+def _most_popular(tastes: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
+    """For each taste, enough top banners to fill ``places`` after its own are taken out."""
+    widest = tastes.agg(F.max(F.size("banners"))).first()[0] or 0
+    charts = (
+        popularity.orderBy(F.desc("popularity"), "banner_id")
+        .limit(widest + places)
+        .agg(F.sort_array(F.collect_list(F.struct(-F.col("popularity"), "banner_id"))).alias("top"))
+        .select(F.posexplode("top.banner_id").alias("position", "banner_id"))
+    )
+    positions = F.sequence(F.lit(0), F.size("banners") + (places - 1))
+    return (
+        tastes.select("taste", F.explode(positions).alias("position"))
+        .join(charts, "position")
+        .select("taste", "banner_id", F.lit(0.0).alias("lift"))
+    )
+
+
 def _lifts(clicked: DataFrame) -> DataFrame:
     """The positive log lift of each ``banner_id`` among the clickers of ``liked``."""
     in_order = Window.partitionBy("user_id").orderBy("first_click", "banner_id")
+    following = F.collect_list("banner_id").over(in_order.rowsBetween(1, CONTEXT))
     together = materialize(
-        clicked.withColumn("next", F.collect_list("banner_id").over(in_order.rowsBetween(1, CONTEXT)))
+        clicked.withColumn("next", following)
         .withColumn("next", F.explode("next"))
         .select(F.expr("stack(2, banner_id, next, next, banner_id)").alias("liked", "banner_id"))
         .groupBy("liked", "banner_id")

@@ -29,14 +29,13 @@ def top_pages(events: DataFrame, places: int = 10) -> DataFrame:
     )
     standing = F.struct(-F.col("distinct_users"), -F.col("n_views"), "page_id")
     place = F.row_number().over(Window.partitionBy("day").orderBy(standing))
-    leaders = pages.withColumn("place", place).where(F.col("place") <= places)
+    leaders = materialize(pages.withColumn("place", place).where(F.col("place") <= places))
 
     day_before = pages.select((F.col("day") + 1).alias("day"), "page_id", standing.alias("own"))
     rivals = day_before.select("day", F.col("own").alias("rival"))
-    # There are at most ``places`` leaders for each of the 50,000 days that event times can span.
-    probes = day_before.join(F.broadcast(leaders), ["day", "page_id"], "left_semi")
+    probes = day_before.join(leaders, ["day", "page_id"], "left_semi")
     previous = (
-        rivals.join(F.broadcast(probes), "day")
+        rivals.join(probes, "day")
         .groupBy("day", "page_id")
         .agg(F.count_if(F.col("rival") <= F.col("own")).cast("int").alias("previous_place"))
     )

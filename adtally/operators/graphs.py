@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import totals
-from adtally.operators.joins import BROADCAST_LIMIT_BYTES, join_side, spread_by, table_bytes
+from adtally.operators.sizing import BROADCAST_LIMIT_BYTES, join_side, spread_by, table_bytes
 from adtally.workspace import cached, checkpoint, materialize
 
 

@@ -1,7 +1,8 @@
 """What users do over time: visits, clicks and the views behind them, moves between pages.
 
-A crawler may hold a large share of all events, so no window here spans a user's raw history.
-Windows run over slices of time, or over one summary row per half hour.
+A crawler may hold a large share of all events, so no window here spans a busy user's raw rows.
+Those are first reduced to one row per second or per half hour. Everyone else's rows skip that
+extra shuffle and go straight to the window.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions import clock
 from adtally.functions.measures import is_click, is_view, totals
+from adtally.operators.sizing import HOT_KEY_ROWS, split_hot_keys
 
 # How long a user may pause within a visit, and how long after a view a click is credited to it.
 MAX_PAUSE = 1800
@@ -16,48 +18,25 @@ MAX_PAUSE = 1800
 # The fields that tie a click to a view.
 AD_IDS = ("user_id", "banner_id", "placement_id", "page_id")
 
-SLICE_SECONDS = 6 * clock.HOUR
+SLICE_SECONDS = 12 * clock.HOUR
 
 
-def user_sessions(events: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
+def user_sessions(
+    events: DataFrame, max_pause: int = MAX_PAUSE, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Cut each user's events into numbered visits at pauses of more than ``max_pause`` seconds.
 
-    Events in one bucket of ``max_pause`` seconds always share a visit, so visits are found among
-    the buckets' first and last times.
+    Events in one bucket of ``max_pause`` seconds always share a visit, so a busy user's visits
+    are found among the buckets' first and last times and then joined back to the events.
     """
-    timed = events.dropna(subset=["user_id", "timestamp"]).withColumns(
-        {
-            "timestamp": F.col("timestamp").cast("bigint"),
-            "bucket": clock.whole_periods("timestamp", max_pause),
-        }
-    )
-    in_order = Window.partitionBy("user_id").orderBy("bucket")
-    after_pause = F.col("start_ts") - F.lag("end_ts").over(in_order) > max_pause
-    numbered = (
-        timed.groupBy("user_id", "bucket")
-        .agg(F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"))
-        .withColumn("after_pause", after_pause)
-        .select("user_id", "bucket", (F.count_if("after_pause").over(in_order) + 1).alias("session_no"))
-    )
-    pages = (
-        timed.join(numbered, ["user_id", "bucket"])
-        .groupBy("user_id", "session_no", "page_id")
-        .agg(
-            F.min("timestamp").alias("start_ts"),
-            F.max("timestamp").alias("end_ts"),
-            F.count("*").alias("n_events"),
-            F.count_if(is_view()).alias("views"),
-            F.count_if(is_click()).alias("click_events"),
-        )
-    )
-    entry = F.min(F.when(F.col("page_id").isNotNull(), F.struct("start_ts", "page_id")))
-    return pages.groupBy("user_id", "session_no").agg(
-        F.min("start_ts").alias("start_ts"),
-        F.max("end_ts").alias("end_ts"),
-        *totals("n_events", "views", "click_events"),
-        F.count("page_id").alias("n_pages"),
-        entry["page_id"].alias("entry_page"),
+    time = F.col("timestamp").cast("bigint")
+    spans = events.dropna(subset=["user_id", "timestamp"]).withColumns(
+        {"start_ts": time, "end_ts": time, "bucket": clock.whole_periods(time, max_pause)}
     )
+    usual, busy = split_hot_keys(spans, "user_id", hot_rows)
+    buckets = _number_visits(busy.groupBy("user_id", "bucket").agg(*_extent()), max_pause)
+    busy = busy.join(buckets.drop("start_ts", "end_ts"), ["user_id", "bucket"])
+    return _summarise_visits(_number_visits(usual, max_pause)).unionByName(_summarise_visits(busy))
 
 
 def attribute_clicks(events: DataFrame, max_wait: int = MAX_PAUSE) -> DataFrame:
@@ -86,41 +65,89 @@ def attribute_clicks(events: DataFrame, max_wait: int = MAX_PAUSE) -> DataFrame:
     )
 
 
-def label_views(events: DataFrame, max_wait: int = MAX_PAUSE) -> DataFrame:
-    """The different views, each ``clicked`` if the same ad is within ``max_wait`` seconds after."""
-    backwards = Window.partitionBy(*AD_IDS, "slice").orderBy(F.desc("timestamp"), F.desc("event_type"))
+def label_views(
+    events: DataFrame, max_wait: int = MAX_PAUSE, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """The different views, each ``clicked`` if a click on it follows within ``max_wait``."""
+    usual, busy = split_hot_keys(_ad_events(events), "user_id", hot_rows)
+    time, kind = F.col("timestamp"), F.col("event_type")
+    backwards = Window.partitionBy(*AD_IDS, "slice").orderBy(time.desc(), kind.desc())
     from_now = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    next_click = F.min(F.when(is_click(), F.col("timestamp"))).over(from_now)
-    return (
-        _in_slices(_ad_events(events).distinct(), -max_wait)
-        .withColumn("clicked", (next_click - F.col("timestamp") <= max_wait).eqNullSafe(True))
-        .where(is_view() & _in_own_slice())
-        .select(*AD_IDS, F.col("timestamp").alias("view_ts"), "clicked")
+    next_click = F.min(F.when(is_click(), time)).over(from_now)
+    timeline = _in_slices(usual.unionByName(busy.distinct()), -max_wait).withColumns(
+        {
+            "clicked": (next_click - time <= max_wait).eqNullSafe(True),
+            "is_copy": F.lead(time).over(backwards).eqNullSafe(time),
+        }
     )
+    views = timeline.where(is_view() & ~F.col("is_copy") & _in_own_slice())
+    return views.select(*AD_IDS, time.alias("view_ts"), "clicked")
 
 
-def page_moves(events: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
+def page_moves(
+    events: DataFrame, max_pause: int = MAX_PAUSE, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """The graph of moves between pages: ``source``, ``target`` and the ``weight`` in moves.
 
     A move is two successive views of a user on different pages, at most ``max_pause`` seconds
-    apart. A view that ends no move gives its page a loop of weight 0, so that every viewed page
-    is a target.
+    apart; the views of one second follow each other by page. A view that ends no move gives its
+    page a loop of weight 0, so that every viewed page is a target.
     """
-    views = (
-        events.where(is_view()).select("user_id", "timestamp", "page_id").dropna().distinct()
+    views = events.where(is_view()).select("user_id", "timestamp", "page_id").dropna()
+    usual, busy = split_hot_keys(views, "user_id", hot_rows)
+    page, second = F.col("page_id"), ["user_id", "timestamp"]
+
+    inside_seconds = (
+        busy.distinct()
+        .select(F.lag(page).over(Window.partitionBy(*second).orderBy(page)).alias("source"), page)
+        .dropna()
     )
-    in_order = Window.partitionBy("user_id", "slice").orderBy("timestamp", "page_id")
-    page = F.col("page_id")
+    seconds = busy.groupBy(*second).agg(F.min(page).alias("page_id"), F.max(page).alias("last_page"))
+    stops = usual.unionByName(seconds, allowMissingColumns=True)
+
+    in_order = Window.partitionBy("user_id", "slice").orderBy("timestamp", page)
     is_recent = F.col("timestamp") - F.lag("timestamp").over(in_order) <= max_pause
+    page_before = F.lag(F.coalesce("last_page", page)).over(in_order)
     return (
-        _in_slices(views, max_pause)
-        .withColumn("source", F.when(is_recent, F.lag(page).over(in_order)).otherwise(page))
+        _in_slices(stops, max_pause)
+        .withColumn("source", F.when(is_recent, page_before).otherwise(page))
         .where(_in_own_slice())
+        .select("source", page)
+        .unionByName(inside_seconds)
         .groupBy("source", page.alias("target"))
         .agg(F.count_if(F.col("source") != page).alias("weight"))
     )
 
 
+def _extent() -> list[Column]:
+    return [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")]
+
+
+def _number_visits(spans: DataFrame, max_pause: int) -> DataFrame:
+    """Add ``session_no`` to a user's spans of time, none of which lies inside another."""
+    in_order = Window.partitionBy("user_id").orderBy("start_ts")
+    pause = F.col("start_ts") - F.lag("end_ts").over(in_order)
+    pauses_so_far = F.count_if("after_pause").over(in_order)
+    marked = spans.withColumn("after_pause", pause > max_pause)
+    return marked.withColumn("session_no", pauses_so_far + 1)
+
+
+def _summarise_visits(events: DataFrame) -> DataFrame:
+    pages = events.groupBy("user_id", "session_no", "page_id").agg(
+        *_extent(),
+        F.count("*").alias("n_events"),
+        F.count_if(is_view()).alias("views"),
+        F.count_if(is_click()).alias("click_events"),
+    )
+    entry = F.min(F.when(F.col("page_id").isNotNull(), F.struct("start_ts", "page_id")))
+    return pages.groupBy("user_id", "session_no").agg(
+        *_extent(),
+        *totals("n_events", "views", "click_events"),
+        F.count("page_id").alias("n_pages"),
+        entry["page_id"].alias("entry_page"),
+    )
+
+
 def _ad_events(events: DataFrame) -> DataFrame:
     typed = events.where(is_view() | is_click())
     return typed.select(*AD_IDS, "timestamp", "event_type").dropna()
@@ -133,8 +160,8 @@ def _near_clicks(rows: DataFrame, max_wait: int) -> DataFrame:
     """
     bucket = clock.whole_periods("timestamp", max_wait)
     own, before = F.xxhash64(*AD_IDS, bucket), F.xxhash64(*AD_IDS, bucket - 1)
-    clicked = rows.where(is_click()).select(F.explode(F.array(own, before)).alias("near")).distinct()
-    return rows.join(clicked, own == F.col("near"), "left_semi")
+    clicked = rows.where(is_click()).select(F.explode(F.array(own, before)).alias("near"))
+    return rows.join(clicked.distinct(), own == F.col("near"), "left_semi")
 
 
 def _in_slices(rows: DataFrame, reach: int) -> DataFrame:

@@ -3,123 +3,123 @@
 A *spot* is a banner on a page in one minute. Two users are linked if they clicked in at least
 three of the same spots, and a ring is a connected set of linked users.
 
-Pairing all users of a spot would explode on popular spots. The search stays exact and avoids it:
-
-* spots with one user, and users with fewer than three remaining spots, are dropped;
-* users with the same spots form one *troop*, which is searched once and counted by its size;
-* two troops are compared only if they share *two* spots, neither of which is their most crowded
-  one. Of any three shared spots, the two least crowded always qualify;
-* users with so many spots that listing their pairs of spots would cost more are matched spot by
-  spot, and never gathered into an array.
+Pairing all users of a spot would explode on popular spots, so links are counted without being
+listed. Spots are ordered from quiet to crowded, and a user's *tail* at a spot is that spot with
+the user's more crowded ones. Two linked users have exactly one spot at which their tails have
+just three spots in common. Users with equal tails are therefore merged and weighed by their
+number, which collapses the crowded spots, and two tails are compared only if they share two spots.
+
+Tails cover a user's most crowded spots up to a fixed length. A busy user's further, quieter spots
+are matched one by one, so the result is exact for any length.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions import clock
-from adtally.functions.measures import is_click
+from adtally.functions.measures import is_click, totals
 from adtally.operators.graphs import connected_components
 from adtally.workspace import materialize
 
 SHARED_SPOTS = 3
 
 
-def click_rings(events: DataFrame, many_spots: int = 64) -> DataFrame:
-    """One row per linked user, with the ring's smallest user, its size and the user's links.
-
-    ``many_spots`` only chooses how a user is matched; the result does not depend on it.
-    """
+def click_rings(events: DataFrame, longest_tail: int = 32) -> DataFrame:
+    """One row per linked user, with the ring's smallest user, its size and the user's links."""
+    if longest_tail < SHARED_SPOTS:
+        raise ValueError(f"longest_tail must be at least {SHARED_SPOTS}")
     clicks = _clicks_in_company(events)
-    troops = _troops(clicks, many_spots)
-    links = materialize(_links_by_spot_pairs(troops).unionByName(_links_of_busy_users(troops, clicks)))
-
-    sizes = troops.groupBy("troop").agg(F.count("*").alias("size"))
-    neighbours = (
-        links.select(F.expr("stack(2, a, b, b, a)").alias("node", "troop"))
-        .join(sizes, "troop")
-        .groupBy(F.col("node").alias("troop"))
-        .agg(F.sum("size").alias("outside_links"))
-    )
-    linked = materialize(
-        sizes.join(neighbours, "troop", "left")
-        .withColumn("n_links", F.col("size") - 1 + F.coalesce("outside_links", F.lit(0)))
-        .where(F.col("n_links") > 0)
-        .join(connected_components(links), F.col("troop") == F.col("node"), "left")
-        .select("troop", "size", "n_links", F.coalesce("component", "troop").alias("ring_id"))
-    )
-    rings = linked.groupBy("ring_id").agg(F.sum("size").alias("ring_size"))
-    return troops.join(linked.join(rings, "ring_id"), "troop").select(
-        "user_id", "ring_id", "ring_size", "n_links"
+    lists = _crowded_spots(clicks, longest_tail)
+    # A tie joins user ``a`` to a member ``b`` of its ring, and stands for ``n_links`` links of a.
+    ties = materialize(_ties_by_tails(lists).unionByName(_ties_by_quiet_spots(clicks, lists)))
+    links = ties.groupBy(F.col("a").alias("user_id")).agg(*totals("n_links"))
+    members = connected_components(ties).toDF("user_id", "ring_id")
+    sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
+    return (
+        members.join(sizes, "ring_id")
+        .join(links, "user_id")
+        .select("user_id", "ring_id", "ring_size", "n_links")
     )
 
 
 def _clicks_in_company(events: DataFrame) -> DataFrame:
-    """Each user's spots that have other users too. Spots sort by how crowded they are."""
+    """Each user's spots that have other users too, as numbers that grow with the spot's crowd."""
     place = ["banner_id", "page_id", "minute"]
-    clicks = (
+    clicks = materialize(
         events.where(is_click())
         .withColumn("minute", clock.whole_periods("timestamp", clock.MINUTE))
         .select("user_id", *place)
         .dropna()
         .distinct()
     )
-    crowds = clicks.groupBy(*place).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    return materialize(
-        clicks.join(crowds, place).select("user_id", F.struct("crowd", *place).alias("spot"))
+    spots = materialize(
+        clicks.groupBy(*place)
+        .count()
+        .where(F.col("count") > 1)
+        .orderBy("count", *place)
+        .withColumn("spot", F.monotonically_increasing_id())
     )
+    return clicks.join(spots, place).select("user_id", "spot")
 
 
-def _troops(clicks: DataFrame, many_spots: int) -> DataFrame:
-    """Each user who can have a link, with their ``troop`` (its smallest user).
-
-    ``spots`` is sorted; it is null for busy users, each of whom is a troop alone.
-    """
-    activity = clicks.groupBy("user_id").count()
-    usual = activity.where(F.col("count").between(SHARED_SPOTS, many_spots))
-    lists = (
-        clicks.join(usual, "user_id", "left_semi")
+def _crowded_spots(clicks: DataFrame, length: int) -> DataFrame:
+    """For each user who can have a link, the sorted list of their most crowded ``spots``."""
+    crowded_first = Window.partitionBy("user_id").orderBy(F.desc("spot"))
+    return materialize(
+        clicks.withColumn("rank", F.row_number().over(crowded_first))
+        # Spark applies this limit before the shuffle too, so no task gets all spots of a crawler.
+        .where(F.col("rank") <= length)
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("spot")).alias("spots"))
+        .where(F.size("spots") >= SHARED_SPOTS)
     )
-    leaders = lists.groupBy("spots").agg(F.min("user_id").alias("troop"))
-    busy = activity.where(F.col("count") > many_spots).select(
-        "user_id", F.col("user_id").alias("troop")
-    )
-    return materialize(lists.join(leaders, "spots").unionByName(busy, allowMissingColumns=True))
 
 
-def _links_by_spot_pairs(troops: DataFrame) -> DataFrame:
-    """The links among troops whose spots are listed."""
-    spots = F.col("spots")
-    later_spots = F.slice(spots, F.col("position") + 2, F.size(spots) - F.col("position") - 2)
-    signed = (
-        troops.where(F.col("user_id") == F.col("troop"))
-        .select("*", F.posexplode(F.slice(spots, 1, F.size(spots) - 2)).alias("position", "first"))
-        .select("troop", "spots", "first", F.explode(later_spots).alias("second"))
+def _ties_by_tails(lists: DataFrame) -> DataFrame:
+    """The links between users whose lists have three or more spots in common."""
+    spots, tail = F.col("spots"), F.col("tail")
+    starts = F.sequence(F.lit(1), F.size(spots) - (SHARED_SPOTS - 1))
+    tails = lists.withColumn("start", F.explode(starts)).select(
+        "user_id", F.slice(spots, "start", F.size(spots)).alias("tail")
     )
-    shared = F.array_intersect("one.spots", "other.spots")
-    return (
+    groups = tails.groupBy(tail).agg(F.min("user_id").alias("leader"), F.count("*").alias("size"))
+
+    signed = groups.select(
+        "*", tail[0].alias("first"), F.explode(F.slice(tail, 2, F.size(tail) - 2)).alias("second")
+    )
+    shared = F.array_intersect("one.tail", "other.tail")
+    between_groups = (
         signed.alias("one")
         .join(signed.alias("other").hint("merge"), ["first", "second"])
-        .where((F.col("one.troop") < F.col("other.troop")) & (F.size(shared) >= SHARED_SPOTS))
-        .select(F.col("one.troop").alias("a"), F.col("other.troop").alias("b"))
-        .distinct()
+        .where(F.col("one.leader") != F.col("other.leader"))
+        .where((F.size(shared) == SHARED_SPOTS) & (F.get(shared, 1) == F.col("second")))
+        .selectExpr("one.tail", "one.leader AS a", "other.leader AS b", "other.size AS n_links")
     )
-
-
-def _links_of_busy_users(troops: DataFrame, clicks: DataFrame) -> DataFrame:
-    """The links with a busy user at one end or both."""
-    leaders = troops.where(F.col("user_id") == F.col("troop")).select(
-        "user_id", F.col("spots").isNull().alias("is_busy")
+    shortest = groups.where((F.size(tail) == SHARED_SPOTS) & (F.col("size") > 1))
+    within_groups = shortest.selectExpr("tail", "leader AS a", "leader AS b", "size - 1 AS n_links")
+    matches = materialize(between_groups.unionByName(within_groups))
+
+    per_tail = matches.groupBy(tail, F.col("a").alias("b")).agg(*totals("n_links"))
+    of_members = tails.join(per_tail, "tail").selectExpr("user_id AS a", "b", "n_links")
+    return of_members.unionByName(matches.select("a", "b", F.lit(0).alias("n_links")))
+
+
+def _ties_by_quiet_spots(clicks: DataFrame, lists: DataFrame) -> DataFrame:
+    """The links that exist only thanks to spots which did not fit into a user's list."""
+    present = clicks.join(lists.selectExpr("user_id", "spots[0] AS first_listed"), "user_id")
+    is_unlisted = F.col("spot") < F.col("first_listed")
+    unlisted = present.where(is_unlisted).select("spot", F.col("user_id").alias("busy_user"))
+    ends = ("busy_user", "user_id")
+    pairs = (
+        present.join(unlisted, "spot")
+        .where(~is_unlisted | (F.col("busy_user") < F.col("user_id")))
+        .groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        .count()
     )
-    present = clicks.join(leaders, "user_id")
-    busy = present.where("is_busy").select("spot", F.col("user_id").alias("a"))
+    in_both_lists = F.size(F.array_intersect("low_spots", "high_spots"))
     return (
-        present.withColumnRenamed("user_id", "b")
-        .join(busy, "spot")
-        .where(~F.col("is_busy") | (F.col("a") < F.col("b")))
-        .groupBy("a", "b")
-        .count()
-        .where(F.col("count") >= SHARED_SPOTS)
-        .select("a", "b")
+        pairs.join(lists.toDF("low", "low_spots"), "low")
+        .join(lists.toDF("high", "high_spots"), "high")
+        .where(in_both_lists.between(SHARED_SPOTS - F.col("count"), SHARED_SPOTS - 1))
+        .selectExpr("stack(2, low, high, high, low) AS (a, b)", "1 AS n_links")
     )

@@ -1,20 +1,31 @@
-"""The size check behind the broadcasts of iterative jobs.
+"""Choices that follow from measured sizes: which keys are hot, and what may be broadcast.
 
-Spark knows the size of files and of finished shuffles, but not that of a checkpoint, so these
+Spark knows the size of files and of finished shuffles, but not that of a checkpoint, so iterative
 jobs measure their state once. State that is too large is joined by a shuffle instead, where
-adaptive execution splits the hot keys.
+adaptive execution splits the hot keys. No result depends on any of the limits here.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.workspace import materialize
+
 BROADCAST_LIMIT_BYTES = 64 * 2**20
+HOT_KEY_ROWS = 100_000
 
 _ROW_OVERHEAD_BYTES = 96
-_MIN_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 100_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
+def split_hot_keys(rows: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` has at most ``hot_rows`` rows and so fits a task, and all others."""
+    hot = materialize(rows.groupBy(key).count().where(F.col("count") > hot_rows))
+    if hot.isEmpty():
+        return rows, rows.limit(0)
+    return rows.join(hot, key, "left_anti"), rows.join(hot, key, "left_semi")
+
+
 def table_bytes(*text_columns: str) -> Column:
     """Aggregate an upper estimate of the size of rows with these texts and a few numbers."""
     lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in text_columns)
@@ -29,5 +40,5 @@ def join_side(frame: DataFrame, is_small: bool) -> DataFrame:
 def spread_by(frame: DataFrame, key: str, n_rows: int) -> DataFrame:
     """Partition a table of ``n_rows`` by ``key``, into no more tasks than its size is worth."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), n_rows // _MAX_ROWS_PER_TASK, 1)
+    n_tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), n_rows // _MAX_ROWS_PER_TASK, 2)
     return frame.repartition(n_tasks, key)

@@ -80,13 +80,26 @@ def traffic_cube(events: DataFrame) -> DataFrame:
 
     ``level`` adds 4, 2 and 1 for leaving out the day, the placement and the banner, which tells
     subtotals from groups whose key is null in the data.
+
+    ``DataFrame.cube`` would shuffle every user once per level. Here events are reduced to a row
+    per user and finest group, a user's rows are brought together, and the eight levels are
+    deduplicated where they lie. A crawler has no more such rows than the result has.
     """
-    cube = (
+    flags = {"day": 4, "placement_id": 2, "banner_id": 1}
+    level = F.col("level")
+    kept = {name: F.when(level.bitwiseAND(flag) == 0, F.col(name)) for name, flag in flags.items()}
+    views, clicks, users = daily_measures()
+    return (
         events.select("*", clock.epoch_day())
-        .cube("day", "placement_id", "banner_id")
-        .agg(*daily_measures(), F.grouping_id().cast("int").alias("level"))
+        .groupBy("user_id", *flags)
+        .agg(views, clicks)
+        .repartition("user_id")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(sum(flags.values())))))
+        .withColumns(kept)
+        .groupBy(level, *flags)
+        .agg(*totals("n_views", "n_clicks"), users)
+        .transform(clock.label_days)
     )
-    return clock.label_days(cube.select("level", *cube.columns[:-1]))
 
 
 def reconcile_reports(hourly: DataFrame, daily: DataFrame, field: str) -> DataFrame:

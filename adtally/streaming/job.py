@@ -20,6 +20,16 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Hadoop already keeps a checksum of every local file, and Spark's default checkpoint writer starts
+# several processes for each local rename. Together they nearly double the time of a micro-batch.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and checkpoints in ``root``, and resumes from there."""
@@ -65,8 +75,8 @@ class StreamJob(ABC):
         if not is_local(self.spark):
             return _STATE_SETTINGS
         # Each shuffle partition opens stores of its own; one machine has no use for 200 of them.
-        cores = self.spark.sparkContext.defaultParallelism
-        return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        return _STATE_SETTINGS | _LOCAL_DISK_SETTINGS | {"spark.sql.shuffle.partitions": cores}
 
 
 class UpsertJob(StreamJob):
