@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions import clock
-from adtally.functions.measures import daily_measures, hourly_measures, is_click, is_view
+from adtally.functions.measures import daily_measures, hourly_measures, is_click, is_view, totals
 from adtally.schemas import GROUPING_FIELDS, check_grouping_field
 
 WHOLE_SITE = "all"
