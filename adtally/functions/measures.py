@@ -5,15 +5,25 @@ from pyspark.sql import functions as F
 
 from adtally.schemas import CLICK, HOURLY, VIEW
 
+# What daily reports call the figures whose hourly names differ.
+DAILY_NAMES = {"views": "n_views", "clicks": "n_clicks"}
+
 
 def is_view() -> Column:
+    """Whether an event is a view; null if it has no type."""
     return F.col("event_type") == VIEW
 
 
 def is_click() -> Column:
+    """Whether an event is a click; null if it has no type."""
     return F.col("event_type") == CLICK
 
 
+def one_if(condition: Column) -> Column:
+    """1 where the condition holds and 0 elsewhere, so that a sum counts and is never null."""
+    return F.when(condition, 1).otherwise(0)
+
+
 def measures(views: str, clicks: str, users: str, only: Column | None = None) -> list[Column]:
     """The three aggregates under the given names, over all rows or those where ``only`` holds.
 

@@ -1,112 +1,110 @@
 """Statistics that are kept current by merging increments, with exact distinct users."""
 
-from collections.abc import Collection
-from typing import Literal
+from collections.abc import Callable, Sequence
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions import clock
-from adtally.functions.measures import is_view, totals
+from adtally.functions.measures import DAILY_NAMES, is_view, one_if, totals
 from adtally.schemas import check_grouping_field
-from adtally.sinks.serving_table import ServingTable, day_folder, day_folder_name
-from adtally.sources.tables import local_table
-from adtally.storage import Storage, literal_path, unique_name
+from adtally.sinks.journal import Journal
+from adtally.sinks.serving_table import ServingTable
 
-_FIGURES = ("views", "clicks", "distinct_users")
+type Period = Literal["hour", "day"]
+
+
+class Figure(NamedTuple):
+    """A whole number per group, which ``combine`` makes of its events' ``amount`` in any steps."""
+
+    name: str
+    amount: Column
+    combine: Callable[[Column | str], Column] = F.sum
+
+
+def group_columns(field: str, period: Period) -> str:
+    """The key columns of a table of figures per ``field`` and epoch hour or day."""
+    hour = ["hour bigint"] if period == "hour" else []
+    return ", ".join([f"{check_grouping_field(field)} string", *hour, "day bigint"])
 
 
 class IncrementalStats:
-    """Views, clicks and distinct users per ``field`` and ``hour`` or ``day`` of event time.
+    """``views``, ``clicks`` and ``distinct_users`` per ``field`` and period of event time.
 
-    Distinct users do not add up, so a merge first stores the increment's *contributions*: a row
-    per group and user, which names the user only if the group has not met them before. Their
-    sums are then added to the figures. A merge reads only the days that the increment touches,
-    and never an earlier increment's events.
+    They cover the events where ``counted`` holds (by default all), and ``extras`` cover all.
 
-    Every event has an ``arrival`` number that grows from one increment to the next. The figures
-    are committed last, together with the highest arrival that they include. Events up to that
-    mark are skipped and contributions beyond it are ignored, so a merge can be repeated, or
-    broken off and redone with another cut.
+    Distinct users do not add up, so a merge first stores the increment as a row per group and
+    user. Those rows are added to the figures, less the users whom their group has met before.
+    A merge reads only the days that it touches, and never an earlier increment's events.
+
+    The figures are committed last, and users stored beyond their version are ignored. So a merge
+    can be repeated, or broken off and redone, without counting anything twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str, field: str, period: Literal["hour", "day"]):
-        self._spark = spark
-        periods = ["hour", "day"] if period == "hour" else ["day"]
-        self._keys = [check_grouping_field(field), *periods]
-        shared = ", ".join([f"{field} string", *(f"{name} bigint" for name in periods)])
-        shared += ", views bigint, clicks bigint"
-        self._figures = ServingTable(
-            spark,
-            f"{root}/figures",
-            f"{shared}, distinct_users bigint, last_arrival bigint",
-            self._keys,
-        )
-        self._contributions = Storage(spark, f"{root}/contributions")
-        self._contribution_schema = (
-            f"{shared}, new_user string, first_arrival bigint, last_arrival bigint, merge_id string"
-        )
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        field: str,
+        period: Period,
+        counted: Column | None = None,
+        extras: Sequence[Figure] = (),
+    ):
+        self._counted = F.lit(True) if counted is None else counted
+        self._figures = [
+            Figure("views", one_if(self._counted & is_view())),
+            Figure("clicks", F.when(self._counted, F.col("event_type"))),
+            *extras,
+        ]
+        names = ["views", "clicks", "distinct_users", *(extra.name for extra in extras)]
+        columns = ", ".join(f"{name} bigint" for name in names)
+        self.table = ServingTable(spark, f"{root}/figures", group_columns(field, period), columns)
+        self._users = Journal(spark, f"{root}/users")
 
-    def read(self) -> DataFrame:
-        """The keys, the three figures and the ``last_arrival`` that each group had a row in."""
-        return self._figures.read()
-
-    def merge(self, events: DataFrame, arrival: Column) -> None:
-        """Add an increment. Events with the same ``arrival`` must come in the same increment."""
-        mark = self._figures.version
-        events = events.select(
-            "*", clock.epoch_hour(), clock.epoch_day(), arrival.cast("bigint").alias("arrival")
-        )
-        if mark is not None:
-            events = events.where(F.col("arrival") > mark)
-        last_arrivals = dict(events.groupBy("day").agg(F.max("arrival")).collect())
-        if not last_arrivals:
+    def merge(self, events: DataFrame, version: int) -> None:
+        """Add an increment. Versions ascend; one that the table has reached changes nothing."""
+        if self.table.has_reached(version):
             return
-        days, merge_id = last_arrivals.keys(), unique_name()
+        added, days, earlier = self._users.append(self._per_user(events), version)
+        known = earlier.where(F.col("version") <= self.table.version)
+        everyone = added.withColumn("distinct_users", one_if(F.col("user_id").isNotNull()))
+        returning = self._users_in_both(known, added).withColumn("distinct_users", F.lit(-1))
+        combine = [figure.combine(figure.name).alias(figure.name) for figure in self._figures]
+        changes = everyone.unionByName(returning, allowMissingColumns=True)
+        self.table.upsert(changes, days, [*combine, *totals("distinct_users")], version)
 
-        known = self._read_contributions(days).where(F.col("first_arrival") <= mark)
-        contributions = self._contributions_of(events, known).withColumn("merge_id", F.lit(merge_id))
-        contributions.select("*", day_folder()).write.parquet(
-            self._contributions.root, mode="append", partitionBy="of_day"
-        )
-        added = self._read_contributions(days).where(F.col("merge_id") == merge_id)
-        self._figures.upsert(self._changed_figures(added, days), max(last_arrivals.values()))
-
-    def _contributions_of(self, events: DataFrame, known: DataFrame) -> DataFrame:
-        """Known users meet the increment in its own aggregation, so one shuffle does both."""
-        known_users = known.dropna(subset="new_user").select(
-            *self._keys, F.col("new_user").alias("user_id"), F.lit(True).alias("known")
-        )
+    def _per_user(self, events: DataFrame) -> DataFrame:
+        user = F.when(self._counted, F.col("user_id")).alias("user_id")
         return (
-            events.unionByName(known_users, allowMissingColumns=True)
-            .groupBy(*self._keys, "user_id")
-            .agg(
-                F.count_if(is_view()).alias("views"),
-                F.sum("event_type").alias("clicks"),
-                F.when(F.count("known") == 0, F.col("user_id")).alias("new_user"),
-                F.min("arrival").alias("first_arrival"),
-                F.max("arrival").alias("last_arrival"),
-            )
-            .dropna(subset="last_arrival")
-            .drop("user_id")
+            events.select("*", clock.epoch_hour(), clock.epoch_day())
+            .groupBy(*self.table.keys, user)
+            .agg(*(figure.combine(figure.amount).alias(figure.name) for figure in self._figures))
         )
 
-    def _changed_figures(self, added: DataFrame, days: Collection[int | None]) -> DataFrame:
-        return (
-            added.withColumn("distinct_users", F.col("new_user").isNotNull().cast("bigint"))
-            .unionByName(self._figures.read(days), allowMissingColumns=True)
-            .groupBy(*self._keys)
-            .agg(
-                *totals(*_FIGURES),
-                F.max("last_arrival").alias("last_arrival"),
-                F.count("merge_id").alias("n_added"),
-            )
-            .where(F.col("n_added") > 0)
-        )
+    def _users_in_both(self, known: DataFrame, added: DataFrame) -> DataFrame:
+        """Spark sees the increment's size; if it is small, known users are not even shuffled."""
+        same = [known[key].eqNullSafe(added[key]) for key in self.table.keys]
+        met_again = known.join(added, [*same, known.user_id == added.user_id], "left_semi")
+        return met_again.select(*self.table.keys, "user_id").distinct()
 
-    def _read_contributions(self, days: Collection[int | None]) -> DataFrame:
-        folders = (f"{self._contributions.root}/of_day={day_folder_name(day)}" for day in days)
-        paths = [literal_path(folder) for folder in folders if self._contributions.exists(folder)]
-        if not paths:
-            return local_table(self._spark, [], self._contribution_schema)
-        return self._spark.read.schema(self._contribution_schema).parquet(*paths)
+
+class DeliveredDailyStats:
+    """A daily table that takes in whole deliveries, in the order of their ``file_id``."""
+
+    def __init__(self, spark: SparkSession, root: str, field: str):
+        last_file = Figure("last_file_id", F.col("file_id"), F.max)
+        self._stats = IncrementalStats(spark, root, field, "day", extras=[last_file])
+
+    def merge(self, events: DataFrame) -> None:
+        """Add the deliveries among ``events`` that come after the last merged one."""
+        merged_up_to = self._stats.table.version
+        if merged_up_to is not None:
+            events = events.where(F.col("file_id") > merged_up_to)
+        [last_file_id] = events.agg(F.max("file_id")).first()
+        if last_file_id is not None:
+            self._stats.merge(events, last_file_id)
+
+    def read(self) -> DataFrame:
+        """The daily report's columns, and the last delivery that each row has events from."""
+        return clock.label_days(self._stats.table.read()).withColumnsRenamed(DAILY_NAMES)

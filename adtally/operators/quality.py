@@ -1,6 +1,6 @@
 """Data quality of events: missing fields, broken conventions, repeats and silent hours."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions import clock
@@ -18,21 +18,20 @@ CONVENTIONS = {
 }
 
 
-def drop_incomplete(events: DataFrame, field: str) -> DataFrame:
-    """Drop the events without a user or without the grouping field. Only null is missing."""
-    return events.dropna(subset=["user_id", check_grouping_field(field)])
+def is_complete(field: str) -> Column:
+    """Whether an event has a user and the grouping ``field``. Only null is missing."""
+    return F.col("user_id").isNotNull() & F.col(check_grouping_field(field)).isNotNull()
 
 
 def hourly_survival(events: DataFrame) -> DataFrame:
-    """Per hour and grouping field, how many events :func:`drop_incomplete` keeps."""
-    no_user = F.col("user_id").isNull()
+    """Per hour and grouping field, how many events pass :func:`is_complete`."""
     per_field = [
         F.struct(
             F.lit(field).alias("grouping_field"),
             F.count("*").alias("n_events"),
-            F.count_if(no_user).alias("missing_user"),
+            F.count_if(F.col("user_id").isNull()).alias("missing_user"),
             F.count_if(F.col(field).isNull()).alias("missing_key"),
-            F.count_if(~no_user & F.col(field).isNotNull()).alias("n_kept"),
+            F.count_if(is_complete(field)).alias("n_kept"),
         )
         for field in GROUPING_FIELDS
     ]

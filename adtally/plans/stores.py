@@ -5,8 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions import clock
-from adtally.jobs.incremental import IncrementalStats
+from adtally.jobs.incremental import DeliveredDailyStats
 from adtally.jobs.ingest import EventStore, LogStore
 from adtally.jobs.upkeep import list_removable
 from adtally.operators.run_history import report_states
@@ -26,15 +25,13 @@ def batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into a daily placement table, in increments, and return that table."""
     events, file_id = ad_events(spark, data_dir), F.col("file_id")
-    table = IncrementalStats(spark, new_folder(spark, "daily-stats"), "placement_id", "day")
+    table = DeliveredDailyStats(spark, new_folder(spark, "daily-stats"), "placement_id")
     first, last = events.agg(F.min(file_id), F.max(file_id)).first()
     if first is not None:
         cuts = [first + (last - first + 1) * step // INCREMENTS for step in range(INCREMENTS + 1)]
         for start, end in pairwise(cuts):
-            table.merge(events.where(file_id.between(start, end - 1)), arrival=file_id)
-    return clock.label_days(table.read()).withColumnsRenamed(
-        {"views": "n_views", "clicks": "n_clicks", "last_arrival": "last_file_id"}
-    )
+            table.merge(events.where(file_id.between(start, end - 1)))
+    return table.read()
 
 
 def run_log_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from adtally.sources import landing
 from adtally.sources.replay import replay_deliveries, replay_messages
 from adtally.sources.tables import ad_events, batch_files, batch_lines, event_messages
 from adtally.sources.topic import watch_spool
+from adtally.streaming.bursts import ClickBursts
 from adtally.streaming.folder import FolderStats
 from adtally.streaming.hybrid import HybridStats
 from adtally.streaming.ingest import TopicIngest
@@ -20,7 +21,6 @@ from adtally.streaming.job import StreamJob
 from adtally.streaming.live import ClosedHours, ProvisionalStats
 from adtally.streaming.stats import (
     ApproxHourlyStats,
-    ClickBursts,
     FilteredDailyStats,
     HourlyStats,
     HourlyStatsWithCutoff,

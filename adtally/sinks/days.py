@@ -1,0 +1,37 @@
+"""Parquet folders by day, so that a job reads and rewrites only the days that it touches.
+
+Rows have a column ``day``, which is an epoch day or null. A day is known by its folder's name.
+"""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from adtally.sources.tables import local_table
+from adtally.storage import Storage, literal_path
+
+_NO_DAY = "none"
+
+
+def days_in(rows: DataFrame) -> list[str]:
+    """The names of the days on which there are rows."""
+    return [row.of_day for row in rows.select(_day_name()).distinct().collect()]
+
+
+def write_days(rows: DataFrame, folder: str) -> dict[str, str]:
+    """Write rows to the new ``folder`` and return the path of each day in it, by name."""
+    rows.select("*", _day_name()).write.parquet(folder, partitionBy="of_day")
+    return Storage(rows.sparkSession, folder).partitions(folder)
+
+
+def read_days(spark: SparkSession, paths: Collection[str], schema: StructType) -> DataFrame:
+    """The rows under ``paths``, of which there may be none."""
+    if not paths:
+        return local_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*map(literal_path, paths), recursiveFileLookup=True)
+
+
+def _day_name() -> Column:
+    return F.coalesce(F.col("day").cast("string"), F.lit(_NO_DAY)).alias("of_day")

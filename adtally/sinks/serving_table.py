@@ -1,120 +1,82 @@
-"""A Parquet table of figures per key and day that takes upserts exactly once.
+"""A Parquet table of figures per key and day that takes each upsert whole and exactly once.
 
-An upsert writes only the changed rows, as a new layer on the days they belong to, and then one
-small commit file that lists every day's layers. Readers follow the last commit, so they see an
-upsert whole or not at all. A day that has gathered too many layers is rewritten as one.
-
-There must be one writer at a time. No file is ever changed or deleted.
+Overwriting partitions in place would lose a day if the job stopped midway, and would not tell
+whether an upsert was applied. So the touched days are written to a new folder, followed by one
+small commit file that names every day's current folder. There must be one writer at a time.
 """
 
 import json
+import posixpath
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from adtally.sources.tables import local_table
-from adtally.storage import Storage, literal_path, unique_name
-
-MAX_LAYERS = 8
-
-_NO_DAY = "none"
+from pyspark.sql.types import StructType
 
-type _Layers = dict[str, list[str]]
+from adtally.sinks.days import read_days, write_days
+from adtally.storage import Storage, unique_name
 
 
 class _Commit(NamedTuple):
     number: int
     version: int | None
-    layers: _Layers
-
-
-def day_folder() -> Column:
-    """The partition column ``of_day``, which gives rows with a null ``day`` a folder too."""
-    return F.coalesce(F.col("day").cast("string"), F.lit(_NO_DAY)).alias("of_day")
-
-
-def day_folder_name(day: int | None) -> str:
-    """The value of :func:`day_folder` for one day."""
-    return _NO_DAY if day is None else str(day)
+    folders: dict[str, str]
 
 
 class ServingTable:
-    """``schema`` has a column ``day`` (an epoch day or null) that follows from the ``keys``."""
+    """``keys`` and ``figures`` declare the columns; one key is ``day``, an epoch day or null."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: str, figures: str):
         self._spark = spark
         self._storage = Storage(spark, path)
-        self._schema = StructType.fromDDL(schema)
-        self._keys = list(keys)
+        self._schema = StructType.fromDDL(f"{keys}, {figures}")
+        self.keys = StructType.fromDDL(keys).names
 
     @property
     def version(self) -> int | None:
         """The version of the last upsert; None before the first."""
         return self._last_commit().version
 
-    def read(self, days: Collection[int | None] | None = None) -> DataFrame:
-        """The current rows of all days, or of the given ones without touching the others."""
-        layers = self._last_commit().layers
-        if days is not None:
-            wanted = {day_folder_name(day) for day in days}
-            layers = {day: folders for day, folders in layers.items() if day in wanted}
-        return self._current_rows(layers)
-
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace ``rows`` by key, unless the table has reached ``version`` already.
-
-        The signature fits ``foreachBatch``, which repeats a batch number after a failure.
+    def has_reached(self, version: int) -> bool:
+        """Whether the upsert ``version`` has been applied already."""
+        reached = self.version
+        return reached is not None and version <= reached
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The current rows of all days, or of the named ones without touching the others."""
+        paths = [
+            f"{self._storage.root}/{folder}"
+            for day, folder in self._last_commit().folders.items()
+            if days is None or day in days
+        ]
+        return read_days(self._spark, paths, self._schema)
+
+    def upsert(
+        self, changes: DataFrame, days: Collection[str], combine: Sequence[Column], version: int
+    ) -> None:
+        """Merge ``changes``, which lie on ``days``, unless the table has reached ``version``.
+
+        The aggregates ``combine`` make a key's new figures of its stored row and its changes.
         """
-        last = self._last_commit()
-        if last.version is not None and version <= last.version:
-            # Spark saves the state behind a repeated batch only if the batch is read to its end.
-            rows.write.format("noop").mode("append").save()
-            return
-        layers = dict(last.layers)
-        for day, folders in self._write(rows, version).items():
-            layers[day] = layers.get(day, []) + folders
-        deep = {day: folders for day, folders in layers.items() if len(folders) > MAX_LAYERS}
-        if deep:
-            layers |= self._write(self._current_rows(deep), version)
-        self._commit(_Commit(last.number + 1, version, layers))
+        if not self.has_reached(version):
+            both = self.read(days).unionByName(changes, allowMissingColumns=True)
+            written = self._write(both.groupBy(*self.keys).agg(*combine))
+            self._commit(self._last_commit().folders | written, version)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, as its next version."""
-        last = self._last_commit()
-        version = 0 if last.version is None else last.version + 1
-        self._commit(_Commit(last.number + 1, version, self._write(rows, version)))
+        """Make ``rows`` the whole table."""
+        self._commit(self._write(rows), self.version)
 
-    def _commit(self, commit: _Commit) -> None:
-        self._storage.write_text(self._commit_path(commit.number), json.dumps(commit._asdict()))
-
-    def _write(self, rows: DataFrame, version: int) -> _Layers:
+    def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{unique_name()}"
-        path = f"{self._storage.root}/{folder}"
-        (
-            rows.select(
-                *(F.col(field.name).cast(field.dataType) for field in self._schema),
-                F.lit(version).cast("bigint").alias("version"),
-                day_folder(),
-            )
-            .hint("rebalance", "of_day")
-            .write.parquet(path, partitionBy="of_day")
-        )
-        return {day: [f"{folder}/of_day={day}"] for day in self._storage.partitions(path)}
-
-    def _current_rows(self, layers: _Layers) -> DataFrame:
-        if not layers:
-            return local_table(self._spark, [], self._schema)
-        root = literal_path(self._storage.root)
-        paths = [f"{root}/{folder}" for folders in layers.values() for folder in folders]
-        schema = StructType([*self._schema, StructField("version", LongType())])
-        rows = self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-        if len(paths) > len(layers):
-            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("version"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows.select(*self._schema.names)
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+        written = write_days(typed, f"{self._storage.root}/{folder}")
+        return {day: f"{folder}/{posixpath.basename(path)}" for day, path in written.items()}
+
+    def _commit(self, folders: dict[str, str], version: int | None) -> None:
+        commit = _Commit(self._last_commit().number + 1, version, folders)
+        self._storage.write_text(self._commit_path(commit.number), json.dumps(commit._asdict()))
 
     def _last_commit(self) -> _Commit:
         """Commits are numbered without gaps, so the last is found by doubling and halving."""

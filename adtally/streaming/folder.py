@@ -3,7 +3,6 @@
 from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from adtally.functions import clock
@@ -30,7 +29,7 @@ class FolderStats(StreamJob):
         return {"files": source.writeStream.foreachBatch(self._merge_files)}
 
     def read(self) -> DataFrame:
-        return clock.label_hours(self._stats.read().drop("day", "last_arrival"))
+        return clock.label_hours(self._stats.table.read().drop("day"))
 
     def _merge_files(self, arrivals: DataFrame, number: int) -> None:
         paths = [row.path for row in arrivals.collect() if _belongs_to_batch(row.path)]
@@ -39,7 +38,7 @@ class FolderStats(StreamJob):
         storage = Storage(self.spark, paths[0])
         sound = in_parallel(lambda path: starts_with_header(storage, path), paths)
         events = read_events(self.spark, list(compress(paths, sound)))
-        self._stats.merge(events, arrival=F.lit(number))
+        self._stats.merge(events, number)
 
 
 def _belongs_to_batch(path: str) -> bool:

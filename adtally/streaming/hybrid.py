@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from adtally.functions import clock
 from adtally.functions.measures import hourly_measures
+from adtally.jobs.incremental import group_columns
 from adtally.operators.batches import current_batches
 from adtally.sinks.serving_table import ServingTable
-from adtally.streaming.stats import HOURLY_FIGURES, HourlyStats
+from adtally.streaming.stats import HourlyStats
 
 
 class HybridStats(HourlyStats):
@@ -18,8 +19,12 @@ class HybridStats(HourlyStats):
 
     def __init__(self, spark: SparkSession, root: str, field: str):
         super().__init__(spark, root, field)
-        schema = f"{field} string, {HOURLY_FIGURES}"
-        self._batch_figures = ServingTable(spark, f"{root}/batch_figures", schema, self.keys)
+        self._batch_figures = ServingTable(
+            spark,
+            f"{root}/batch_figures",
+            keys=group_columns(field, "hour"),
+            figures="views bigint, clicks bigint, distinct_users bigint",
+        )
 
     def load_batches(self, files: DataFrame, events: DataFrame) -> None:
         """Rebuild the batch figures from the latest delivery of every batch name.
@@ -30,17 +35,17 @@ class HybridStats(HourlyStats):
         covered = batches.join(events.select("file_id").distinct(), "file_id").select("hour")
         figures = (
             events.join(batches, "file_id", "left_semi")
-            .select("*", clock.epoch_hour())
-            .groupBy(*self.keys)
+            .groupBy(self.field, clock.epoch_hour())
             .agg(*hourly_measures())
         )
         # A covered hour without events keeps one row without figures, which marks it as covered.
-        self._batch_figures.replace(covered.join(figures, "hour", "left").select("*", clock.day_of_hour()))
+        rows = covered.join(figures, "hour", "left")
+        self._batch_figures.replace(rows.select("*", clock.day_of_hour()))
 
     def read(self) -> DataFrame:
         """The served table, with the ``source`` of each row: ``batch`` or ``stream``."""
         batch = self._batch_figures.read()
-        stream = self.table.read().join(batch.select("hour").distinct(), "hour", "left_anti")
+        stream = self.stats.table.read().join(batch.select("hour").distinct(), "hour", "left_anti")
         served = (
             batch.dropna(subset="views")
             .withColumn("source", F.lit("batch"))

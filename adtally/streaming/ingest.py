@@ -45,6 +45,6 @@ class TopicIngest(StreamJob):
 
     def _store(self, messages: DataFrame, _number: int) -> None:
         dated = messages.withColumn("received_on", F.col("received_at").cast("date"))
-        decoded = decode_payloads(self._table.unknown(dated).distinct())
+        decoded = decode_payloads(self._table.unknown(dated.distinct()))
         raw_if_unreadable = F.when(~F.col("readable"), F.col("payload"))
         self._table.append(decoded.withColumn("payload", raw_if_unreadable))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adtally.session import fallback_settings, is_local
-from adtally.sinks.serving_table import ServingTable
 
 # State is kept on the executors' disks instead of their heaps, and each micro-batch uploads only
 # its changes to the checkpoint. A session that sets any of these keeps its own value.
@@ -77,19 +76,3 @@ class StreamJob(ABC):
         # Each shuffle partition opens stores of its own; one machine has no use for 200 of them.
         cores = str(self.spark.sparkContext.defaultParallelism)
         return _STATE_SETTINGS | _LOCAL_DISK_SETTINGS | {"spark.sql.shuffle.partitions": cores}
-
-
-class UpsertJob(StreamJob):
-    """A streaming aggregation whose changed rows are upserted into a serving table."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str]):
-        super().__init__(spark, root)
-        self.table = ServingTable(spark, f"{root}/figures", schema, keys)
-
-    @abstractmethod
-    def changes(self, source: DataFrame) -> DataFrame:
-        """The streaming aggregation, with the table's columns."""
-
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        changes = self.changes(source).writeStream.outputMode("update")
-        return {"figures": changes.foreachBatch(self.table.upsert)}

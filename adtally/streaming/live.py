@@ -1,4 +1,4 @@
-"""Statistics from the event topic in bounded state, for jobs that run for ever.
+"""Statistics from the event topic within seconds, in bounded state.
 
 Only events that the broker received during their own hour, or within the grace period after it,
 take part. No wrong client clock can therefore run ahead of the broker's, which makes a watermark
@@ -13,45 +13,55 @@ from adtally.functions import clock
 from adtally.functions.measures import hourly_measures, totals
 from adtally.schemas import GROUPING_FIELDS, MESSAGE_ID, check_grouping_field
 from adtally.sources.tables import read_stored
-from adtally.streaming.job import StreamJob, UpsertJob
-from adtally.streaming.stats import GRACE, HOURLY_FIGURES, after_closing, hourly_events
-from adtally.streaming.tally import running_stats
+from adtally.streaming.events import GRACE, after_closing, received_from, timed_events
+from adtally.streaming.job import StreamJob
 
 # By how many seconds one partition of the topic may be read behind another without losing events.
 READ_LAG = 600
 
-
-def _timely_events(messages: DataFrame, grace: int) -> DataFrame:
-    has_begun = F.col("received_at") >= clock.clock_time(F.col("hour") * clock.HOUR)
-    return hourly_events(messages).where(has_begun & ~after_closing(grace))
+_FIGURES = ("views", "clicks", "distinct_users")
+_HOURLY_COLUMNS = ", ".join(f"{name} bigint" for name in ("hour", "day", *_FIGURES))
 
 
-class ProvisionalStats(UpsertJob):
+class ProvisionalStats(StreamJob):
     """Figures by placement and by page for the running hour, published with every micro-batch.
 
-    Past hours keep their last figures, until the batch reports give the final ones.
+    Only the changed rows are appended, and readers take each key's newest. Past hours keep their
+    last figures, until the batch reports give the final ones.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grace: int = GRACE, read_lag: int = READ_LAG):
+    def __init__(
+        self, spark: SparkSession, root: str, grace: int = GRACE, read_lag: int = READ_LAG
+    ):
+        super().__init__(spark, root)
         self._grace = grace
         self._open_for = clock.HOUR + grace + read_lag
-        schema = f"grouping_field string, key_value string, {HOURLY_FIGURES}"
-        super().__init__(spark, root, schema, ["grouping_field", "key_value", "hour"])
+        self._path = f"{root}/figures"
 
-    def changes(self, source: DataFrame) -> DataFrame:
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         keys = F.create_map(*(part for name in GROUPING_FIELDS for part in (F.lit(name), name)))
         events = (
             _timely_events(source, self._grace)
             .select("*", F.explode(keys).alias("grouping_field", "key_value"))
-            .withColumn("hour_start", F.timestamp_seconds(F.col("hour") * clock.HOUR))
+            .withColumn("hour_start", F.timestamp_seconds(clock.epoch_hour() * clock.HOUR))
             .withWatermark("hour_start", f"{self._open_for} seconds")
         )
-        stats = running_stats(events, ["grouping_field", "key_value", "hour_start"])
+        stats = _running_stats(events, ["grouping_field", "key_value", "hour_start"])
         start = F.unix_seconds("hour_start")
-        return stats.select("*", clock.epoch_hour(start), clock.epoch_day(start))
+        rows = stats.select("*", clock.epoch_hour(start), clock.epoch_day(start)).drop("hour_start")
+        return {"figures": rows.writeStream.outputMode("update").foreachBatch(self._publish)}
 
     def read(self) -> DataFrame:
-        return clock.label_hours(self.table.read().drop("day"))
+        schema = f"grouping_field string, key_value string, {_HOURLY_COLUMNS}, version bigint"
+        return clock.label_hours(
+            read_stored(self.spark, self._path, schema)
+            .groupBy("grouping_field", "key_value", "hour")
+            .agg(*(F.max_by(name, "version").alias(name) for name in _FIGURES))
+        )
+
+    def _publish(self, changed: DataFrame, number: int) -> None:
+        rows = changed.withColumn("version", F.lit(number).cast("bigint"))
+        rows.write.parquet(self._path, mode="append", partitionBy="day")
 
 
 class ClosedHours(StreamJob):
@@ -63,7 +73,12 @@ class ClosedHours(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, field: str, grace: int = GRACE, read_lag: int = READ_LAG
+        self,
+        spark: SparkSession,
+        root: str,
+        field: str,
+        grace: int = GRACE,
+        read_lag: int = READ_LAG,
     ):
         super().__init__(spark, root)
         self._field = check_grouping_field(field)
@@ -74,7 +89,7 @@ class ClosedHours(StreamJob):
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         # The client's clock chooses the hour. Within the hour the broker's clock stands in for it,
         # so that neither a fast clock nor a slow network moves an event against the watermark.
-        last_second = (F.col("hour") + 1) * clock.HOUR - 1
+        last_second = (clock.epoch_hour() + 1) * clock.HOUR - 1
         event_time = F.timestamp_seconds(F.least(clock.epoch_seconds("received_at"), last_second))
         views, clicks, _ = hourly_measures()
         start = F.unix_seconds("window.start")
@@ -94,5 +109,35 @@ class ClosedHours(StreamJob):
         return {"figures": writer.option("path", self._path)}
 
     def read(self) -> DataFrame:
-        stored = read_stored(self.spark, self._path, f"{self._field} string, {HOURLY_FIGURES}")
+        stored = read_stored(self.spark, self._path, f"{self._field} string, {_HOURLY_COLUMNS}")
         return clock.label_hours(stored.drop("day"))
+
+
+def _timely_events(messages: DataFrame, grace: int) -> DataFrame:
+    return timed_events(messages).where(received_from(0) & ~after_closing(grace))
+
+
+def _running_stats(events: DataFrame, keys: list[str]) -> DataFrame:
+    """The three figures per group of ``keys`` over a stream in which messages may come twice.
+
+    Spark has no distinct count on streams, and a set per group would put a hot group's users
+    into a single state row. So each event becomes two small facts, "this message has this type"
+    and "this user was seen". One deduplication lets only new facts through, spread evenly over
+    the state store, and an ordinary aggregation adds them up.
+    """
+    of_message = F.col("of_message")
+    facts = (
+        events.withColumn("of_message", F.explode(F.array(F.lit(True), F.lit(False))))
+        .where(of_message | F.col("user_id").isNotNull())
+        .select(
+            *keys,
+            *(F.when(of_message, F.col(name)).alias(name) for name in (*MESSAGE_ID, "event_type")),
+            F.when(~of_message, F.col("user_id")).alias("user_id"),
+        )
+    )
+    views, clicks, _ = hourly_measures()
+    return (
+        facts.dropDuplicates([*keys, *MESSAGE_ID, "user_id"])
+        .groupBy(*keys)
+        .agg(views, clicks, F.count("user_id").alias("distinct_users"))
+    )

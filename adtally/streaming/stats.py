@@ -1,156 +1,153 @@
 """Statistics from the event topic that count every message once, however late it comes.
 
 These jobs set no watermark: one on event time would let a single far-future clock close every
-open hour, and would make results depend on how the stream is cut. The price is state that grows
-with the history. :mod:`adtally.streaming.live` has the jobs that forget.
+open hour, and would make results depend on how the stream is cut. Nor do they keep state on the
+executors, which would grow with the history. Each micro-batch is aggregated like a batch and
+merged into tables by day. :mod:`adtally.streaming.live` has the jobs that answer within seconds.
 """
 
+from abc import abstractmethod
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from adtally.functions import clock
-from adtally.functions.measures import hourly_measures, is_click
+from adtally.functions.measures import DAILY_NAMES, hourly_measures, one_if, totals
 from adtally.functions.sketches import user_summary
-from adtally.schemas import (
-    EVENT_SCHEMA,
-    MESSAGE_ID,
-    MESSAGE_SCHEMA,
-    check_grouping_field,
-    ddl,
-)
-from adtally.sources.tables import read_stored
-from adtally.streaming.job import UpsertJob
-from adtally.streaming.tally import running_stats, running_tally, topic_events
+from adtally.jobs.incremental import Figure, IncrementalStats, group_columns
+from adtally.operators.quality import is_complete
+from adtally.schemas import EVENT_SCHEMA, MESSAGE_ID, MESSAGE_SCHEMA, check_grouping_field, ddl
+from adtally.sinks.append_table import AppendTable
+from adtally.sinks.days import days_in
+from adtally.sinks.serving_table import ServingTable
+from adtally.streaming.events import GRACE, after_closing, timed_events, topic_events
+from adtally.streaming.job import StreamJob
+from adtally.streaming.ledger import OffsetLedger
+from adtally.workspace import cached
 
-# How many seconds after its end an hour is closed, where a job closes hours at all.
-GRACE = 600
 
-HOURLY_FIGURES = "hour bigint, day bigint, views bigint, clicks bigint, distinct_users bigint"
+class TopicStats(StreamJob):
+    """A job with figures by ``field`` that is handed every readable message exactly once."""
 
+    def __init__(self, spark: SparkSession, root: str, field: str):
+        super().__init__(spark, root)
+        self.field = check_grouping_field(field)
+        self._ledger = OffsetLedger(spark, f"{root}/offsets")
 
-def hourly_events(messages: DataFrame) -> DataFrame:
-    """The topic's events that have a time, with their epoch ``hour``."""
-    return topic_events(messages).dropna(subset="timestamp").select("*", clock.epoch_hour())
+    @abstractmethod
+    def merge(self, events: DataFrame, number: int) -> None:
+        """Add the new events of a micro-batch, which may be offered again after a failure."""
 
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"figures": source.writeStream.foreachBatch(self._consume)}
 
-def after_closing(grace: int) -> Column:
-    """Whether the broker received an event ``grace`` or more seconds after its hour ended."""
-    return F.col("received_at") >= clock.clock_time((F.col("hour") + 1) * clock.HOUR + grace)
+    def _consume(self, messages: DataFrame, number: int) -> None:
+        events = topic_events(messages).select(
+            *MESSAGE_ID, "received_at", "timestamp", "event_type", self.field, "user_id"
+        )
+        self.merge(self._ledger.admit(messages, events, number), number)
 
 
-class HourlyStats(UpsertJob):
+class HourlyStats(TopicStats):
     """Views, clicks and exact distinct users per ``field`` and hour."""
 
-    figures = HOURLY_FIGURES
-
-    def __init__(self, spark: SparkSession, root: str, field: str):
-        self.keys = [check_grouping_field(field), "hour"]
-        super().__init__(spark, root, f"{field} string, {self.figures}", self.keys)
-
-    def aggregate(self, events: DataFrame) -> DataFrame:
-        return running_stats(events, self.keys)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        field: str,
+        counted: Column | None = None,
+        extras: Sequence[Figure] = (),
+    ):
+        super().__init__(spark, root, field)
+        self.stats = IncrementalStats(spark, root, field, "hour", counted, extras)
 
-    def changes(self, source: DataFrame) -> DataFrame:
-        return self.aggregate(hourly_events(source)).select("*", clock.day_of_hour())
+    def merge(self, events: DataFrame, number: int) -> None:
+        self.stats.merge(events.dropna(subset="timestamp"), number)
 
     def read(self) -> DataFrame:
-        return clock.label_hours(self.table.read().drop("day"))
+        return clock.label_hours(self.stats.table.read().drop("day"))
 
 
 class HourlyStatsWithCutoff(HourlyStats):
     """Hourly statistics that stop changing ``grace`` seconds after the hour, by the broker's clock.
 
-    Events received later are counted in ``late_events`` and kept in a side table.
+    Events received later are counted in ``late_events`` and kept in the side table ``late``.
     """
 
-    figures = f"{HOURLY_FIGURES}, late_events bigint"
-
     def __init__(self, spark: SparkSession, root: str, field: str, grace: int = GRACE):
-        super().__init__(spark, root, field)
         self._is_late = after_closing(grace)
-        self._late_path = f"{root}/late"
-
-    def aggregate(self, events: DataFrame) -> DataFrame:
-        return running_stats(events, self.keys, only=~self._is_late, late_events=self._is_late)
+        late_events = Figure("late_events", one_if(self._is_late))
+        super().__init__(spark, root, field, ~self._is_late, [late_events])
+        self.late = AppendTable(
+            spark,
+            f"{root}/late",
+            f"{ddl(MESSAGE_SCHEMA[:-1])}, {ddl(EVENT_SCHEMA)}, received_on date",
+            keys=["received_at", *MESSAGE_ID],
+            partition_by=["received_on"],
+        )
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        late = hourly_events(source).where(self._is_late).dropDuplicates(list(MESSAGE_ID))
-        side_output = late.drop("hour").writeStream.format("parquet").option("path", self._late_path)
-        return {**super().writers(source), "late": side_output}
+        late = timed_events(source).where(self._is_late)
+        return {**super().writers(source), "late": late.writeStream.foreachBatch(self._set_aside)}
 
-    def late_events(self) -> DataFrame:
-        """Each event that missed its hour, once."""
-        schema = f"{ddl(MESSAGE_SCHEMA[:-1])}, {ddl(EVENT_SCHEMA)}"
-        return read_stored(self.spark, self._late_path, schema)
+    def _set_aside(self, late: DataFrame, _number: int) -> None:
+        dated = late.withColumn("received_on", F.col("received_at").cast("date"))
+        with cached(dated):
+            self.late.add(dated.distinct())
 
 
-class ApproxHourlyStats(HourlyStats):
+class ApproxHourlyStats(TopicStats):
     """Exact views and clicks, and users estimated from one bounded sketch per key and hour."""
 
-    figures = "hour bigint, day bigint, views bigint, clicks bigint, approx_users bigint"
+    def __init__(self, spark: SparkSession, root: str, field: str):
+        super().__init__(spark, root, field)
+        figures = "views bigint, clicks bigint, users binary"
+        self.table = ServingTable(spark, f"{root}/figures", group_columns(field, "hour"), figures)
 
-    def aggregate(self, events: DataFrame) -> DataFrame:
+    def merge(self, events: DataFrame, number: int) -> None:
         views, clicks, _ = hourly_measures()
-        users = F.hll_sketch_estimate(user_summary()).alias("approx_users")
-        return events.dropDuplicates(list(MESSAGE_ID)).groupBy(*self.keys).agg(views, clicks, users)
+        changes = (
+            events.dropna(subset="timestamp")
+            .groupBy(self.field, clock.epoch_hour(), clock.epoch_day())
+            .agg(views, clicks, user_summary().alias("users"))
+        )
+        combine = [*totals("views", "clicks"), F.hll_union_agg("users").alias("users")]
+        with cached(changes):
+            self.table.upsert(changes, days_in(changes), combine, number)
 
     def read(self) -> DataFrame:
-        return super().read().drop("end_time_utc")
+        return self.table.read().select(
+            self.field,
+            clock.hour_label().alias("start_time_utc"),
+            "views",
+            "clicks",
+            F.hll_sketch_estimate("users").alias("approx_users"),
+        )
 
 
-class FilteredDailyStats(UpsertJob):
+class FilteredDailyStats(TopicStats):
     """Daily statistics over the events that have a user and a key, with their share of all."""
 
     def __init__(self, spark: SparkSession, root: str, field: str):
-        self._field = check_grouping_field(field)
-        schema = (
-            f"{field} string, day bigint, n_events bigint, survival_rate double,"
-            " n_views bigint, n_clicks bigint, distinct_users bigint"
-        )
-        super().__init__(spark, root, schema, [field, "day"])
-
-    def changes(self, source: DataFrame) -> DataFrame:
-        events = topic_events(source).select("*", clock.epoch_day())
-        kept = F.col("user_id").isNotNull() & F.col(self._field).isNotNull()
-        return (
-            running_stats(events, [self._field, "day"], kept, n_events=F.lit(True), n_kept=kept)
-            .withColumn("survival_rate", F.col("n_kept") / F.col("n_events"))
-            .withColumnsRenamed({"views": "n_views", "clicks": "n_clicks"})
-        )
-
-    def read(self) -> DataFrame:
-        return clock.label_days(self.table.read())
-
-
-class ClickBursts(UpsertJob):
-    """One alert per user and sliding window of ``minutes`` with at least ``min_clicks`` clicks.
+        super().__init__(spark, root, field)
+        kept = is_complete(field)
+        extras = [Figure("n_events", F.lit(1)), Figure("n_kept", one_if(kept))]
+        self.stats = IncrementalStats(spark, root, field, "day", kept, extras)
 
-    A window starts at every minute. Counts only grow, so an alert is updated but never withdrawn.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, minutes: int = 5, min_clicks: int = 5):
-        self._minutes = minutes
-        self._min_clicks = min_clicks
-        schema = "user_id string, start bigint, day bigint, click_events bigint, n_banners bigint"
-        super().__init__(spark, root, schema, ["user_id", "start"])
-
-    def changes(self, source: DataFrame) -> DataFrame:
-        minute = clock.whole_periods("timestamp", clock.MINUTE)
-        clicks = (
-            topic_events(source)
-            .where(is_click())
-            .dropna(subset=["timestamp", "user_id"])
-            .withColumn("first_minute", F.explode(F.sequence(minute - (self._minutes - 1), minute)))
-            .withColumn("start", F.col("first_minute") * clock.MINUTE)
-        )
-        windows = running_tally(
-            clicks, ["user_id", "start"], {"click_events": F.lit(1)}, ("n_banners", F.col("banner_id"))
-        )
-        alerts = windows.where(F.col("click_events") >= self._min_clicks)
-        return alerts.select("*", clock.epoch_day("start"))
+    def merge(self, events: DataFrame, number: int) -> None:
+        self.stats.merge(events, number)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(
-            "user_id", clock.time_label("start").alias("window_start"), "click_events", "n_banners"
+        figures = self.stats.table.read().select(
+            self.field,
+            clock.date_label().alias("date"),
+            "n_events",
+            (F.col("n_kept") / F.col("n_events")).alias("survival_rate"),
+            "views",
+            "clicks",
+            "distinct_users",
         )
+        return figures.withColumnsRenamed(DAILY_NAMES)
