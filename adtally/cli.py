@@ -1,4 +1,4 @@
-"""The command line: the two report jobs, the standing jobs and the ready-made queries."""
+"""The command line: the report jobs, the standing jobs and the ready-made queries."""
 
 import logging
 from argparse import ArgumentParser, Namespace
@@ -7,20 +7,32 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.jobs.output import LOG_DAYS, Output
-from adtally.jobs.reports import CallRefused, run_daily, run_hourly
+from adtally.jobs.reports import CallRefused, ReportJobs
+from adtally.operators.run_history import report_states
 from adtally.plans.catalogue import all_queries
-from adtally.schemas import GROUPING_FIELDS
+from adtally.schemas import GROUPING_FIELDS, SUCCESS
 from adtally.session import build_session
 from adtally.sinks.reports import Report
 from adtally.sources import landing, topic
+from adtally.streaming import live, stats
+from adtally.streaming.bursts import ClickBursts
 from adtally.streaming.folder import FolderStats
+from adtally.streaming.ingest import TopicIngest
 from adtally.streaming.job import StreamJob
-from adtally.streaming.live import ProvisionalStats
 
 logger = logging.getLogger(__name__)
 
 EXIT_REFUSED = 2
 
+_TOPIC_JOBS = {"provisional": live.ProvisionalStats, "bursts": ClickBursts, "ingest": TopicIngest}
+_TOPIC_JOBS_BY_FIELD = {
+    "closed": live.ClosedHours,
+    "hourly": stats.HourlyStats,
+    "cutoff": stats.HourlyStatsWithCutoff,
+    "approx": stats.ApproxHourlyStats,
+    "daily": stats.FilteredDailyStats,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -36,26 +48,43 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _hourly(spark: SparkSession, arguments: Namespace) -> None:
     output = Output(spark, arguments.output)
-    _preview(output, run_hourly(spark, arguments.input, arguments.grouping_field, output))
+    jobs = ReportJobs(spark, output, arguments.drop_incomplete)
+    _preview(output, jobs.hourly(arguments.input, arguments.grouping_field))
 
 
 def _daily(spark: SparkSession, arguments: Namespace) -> None:
     output = Output(spark, arguments.output)
-    field, log_day = arguments.grouping_field, arguments.log_day
-    _preview(output, run_daily(spark, arguments.input, field, output, log_day))
+    jobs = ReportJobs(spark, output, arguments.drop_incomplete)
+    _preview(output, jobs.daily(arguments.input, arguments.grouping_field, arguments.log_day))
+
+
+def _backfill(spark: SparkSession, arguments: Namespace) -> None:
+    jobs = ReportJobs(spark, Output(spark, arguments.output), arguments.drop_incomplete)
+    reports = jobs.every_batch(arguments.input) + jobs.every_day(arguments.input)
+    logger.info("Published %d reports in %s", len(reports), arguments.output)
+
+
+def _failures(spark: SparkSession, arguments: Namespace) -> None:
+    states = report_states(Output(spark, arguments.output).log.lines())
+    failing = states.where(states.last_status != SUCCESS).drop("last_line_id", "recovered")
+    failing.orderBy(failing.batch_timestamp.desc()).show(truncate=False)
 
 
 def _watch(spark: SparkSession, arguments: Namespace) -> None:
     job = FolderStats(spark, arguments.output, arguments.grouping_field)
-    _keep_current(job, landing.watch(spark, arguments.input), arguments.once)
+    _keep_current(job, landing.watch(spark, arguments.input), arguments)
 
 
-def _live(spark: SparkSession, arguments: Namespace) -> None:
+def _topic(spark: SparkSession, arguments: Namespace) -> None:
     if arguments.spool:
         messages = topic.watch_spool(spark, arguments.spool)
     else:
         messages = topic.subscribe(spark, arguments.servers, arguments.topic)
-    _keep_current(ProvisionalStats(spark, arguments.output), messages, arguments.once)
+    if arguments.job in _TOPIC_JOBS:
+        job = _TOPIC_JOBS[arguments.job](spark, arguments.output)
+    else:
+        job = _TOPIC_JOBS_BY_FIELD[arguments.job](spark, arguments.output, arguments.grouping_field)
+    _keep_current(job, messages, arguments)
 
 
 def _query(spark: SparkSession, arguments: Namespace) -> None:
@@ -71,12 +100,12 @@ def _preview(output: Output, report: Report) -> None:
     output.reports.read_report(report).show()
 
 
-def _keep_current(job: StreamJob, source: DataFrame, once: bool) -> None:
-    if once:
+def _keep_current(job: StreamJob, source: DataFrame, arguments: Namespace) -> None:
+    if arguments.once:
         job.catch_up(source)
         job.read().show()
     else:
-        with job.running(source):
+        with job.running(source, arguments.every):
             job.spark.streams.awaitAnyTermination()
 
 
@@ -89,32 +118,48 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
+    _add_report_commands(add_command)
+    _add_stream_commands(add_command)
+    query = add_command("query", _query, "run a ready-made query")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("-i", "--input", required=True, help="the folder of Parquet tables")
+    query.add_argument("-o", "--output", help="a new folder for the result (default: show it)")
+    return parser
+
+
+def _add_report_commands(add_command: Callable[..., ArgumentParser]) -> None:
     hourly = add_command("hourly", _hourly, "publish the report of one CSV batch")
     hourly.add_argument("-i", "--input", required=True, help="the batch file")
     daily = add_command("daily", _daily, "publish the report of one day's CSV batches")
     daily.add_argument("-i", "--input", required=True, help="the day folder")
+    backfill = add_command("backfill", _backfill, "publish all reports of a landing folder")
+    backfill.add_argument("-i", "--input", required=True, help="the folder of day folders")
+    failures = add_command("failures", _failures, "show the reports whose last run failed")
+
+    # The jobs check these arguments themselves, so that a bad call reaches the run log.
     daily.add_argument("-t", "--log-day", default="today", help=" or ".join(LOG_DAYS))
     for command in (hourly, daily):
-        # The jobs check their arguments themselves, so that a bad call reaches the run log.
-        command.add_argument(
-            "-g", "--grouping-field", required=True, help=" or ".join(GROUPING_FIELDS)
-        )
-        command.add_argument("-o", "--output", default="data", help="the folder for stats and logs")
+        fields = " or ".join(GROUPING_FIELDS)
+        command.add_argument("-g", "--grouping-field", required=True, help=fields)
+    for command in (hourly, daily, backfill):
+        effect = "leave out events without user or key, and log the share that is kept"
+        command.add_argument("--drop-incomplete", action="store_true", help=effect)
+    for command in (hourly, daily, backfill, failures):
+        command.add_argument("-o", "--output", default="data", help="the folder of stats and logs")
 
+
+def _add_stream_commands(add_command: Callable[..., ArgumentParser]) -> None:
     watch = add_command("watch", _watch, "keep hourly statistics current as CSV batches land")
     watch.add_argument("-i", "--input", required=True, help="the landing folder")
-    watch.add_argument("-g", "--grouping-field", required=True, choices=GROUPING_FIELDS)
-    live = add_command("live", _live, "publish provisional figures for the running hour")
-    source = live.add_mutually_exclusive_group(required=True)
+    consume = add_command("topic", _topic, "run a job on the event topic")
+    consume.add_argument("job", choices=[*_TOPIC_JOBS, *_TOPIC_JOBS_BY_FIELD])
+    source = consume.add_mutually_exclusive_group(required=True)
     source.add_argument("--servers", help="the Kafka brokers, as host:port,...")
     source.add_argument("--spool", help="a folder to which Parquet files of messages are added")
-    live.add_argument("--topic", default="ad_events", help="the Kafka topic")
-    for command in (watch, live):
+    consume.add_argument("--topic", default="ad_events", help="the Kafka topic")
+    for command in (watch, consume):
+        fields = GROUPING_FIELDS
+        command.add_argument("-g", "--grouping-field", choices=fields, default=fields[0])
         command.add_argument("-o", "--output", required=True, help="the job's own folder")
+        command.add_argument("--every", help="the time between micro-batches, such as '1 minute'")
         command.add_argument("--once", action="store_true", help="catch up, then stop")
-
-    query = add_command("query", _query, "run a ready-made query")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
-    query.add_argument("-i", "--input", required=True, help="the folder of Parquet tables")
-    query.add_argument("-o", "--output", help="a new folder for the result (default: show it)")
-    return parser

@@ -42,9 +42,9 @@ def measures(views: str, clicks: str, users: str, only: Column | None = None) ->
     ]
 
 
-def hourly_measures() -> list[Column]:
+def hourly_measures(only: Column | None = None) -> list[Column]:
     """The aggregates under the names that hourly reports use."""
-    return measures("views", "clicks", "distinct_users")
+    return measures("views", "clicks", "distinct_users", only)
 
 
 def daily_measures(only: Column | None = None) -> list[Column]:
@@ -52,9 +52,9 @@ def daily_measures(only: Column | None = None) -> list[Column]:
     return measures("n_views", "n_clicks", "distinct_users", only)
 
 
-def report_measures(batch_type: str) -> list[Column]:
+def report_measures(batch_type: str, only: Column | None = None) -> list[Column]:
     """The aggregates of an hourly or a daily report."""
-    return hourly_measures() if batch_type == HOURLY else daily_measures()
+    return hourly_measures(only) if batch_type == HOURLY else daily_measures(only)
 
 
 def totals(*names: str) -> list[Column]:

@@ -178,10 +178,11 @@ def _judge_daily(requests: DataFrame, seen: DataFrame) -> DataFrame:
     log_day = F.coalesce("log_day", F.lit("today"))
     shift = F.coalesce(*(F.when(log_day == name, days) for name, days in LOG_DAYS.items()))
     logged_day = clock.epoch_day(clock.epoch_seconds("requested_at")) + shift
+    no_folder = F.col("n_batches").isNull()
     refusal = (
         F.when(~_has_known_field(), F.format_string(log_texts.UNKNOWN_FIELD, "grouping_field"))
         .when(shift.isNull(), F.format_string(log_texts.UNKNOWN_LOG_DAY, "log_day"))
-        .when(F.col("n_batches").isNull(), F.format_string(log_texts.FOLDER_NOT_FOUND, "input_path"))
+        .when(no_folder, F.format_string(log_texts.FOLDER_NOT_FOUND, "input_path"))
     )
     judged = requests.join(folders, "request_id", "left").withColumns(
         {

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally import log_texts
-from adtally.schemas import DAILY, ERROR, SUCCESS
+from adtally.schemas import DAILY, ERROR, SUCCESS, WARNING
 from adtally.sinks.reports import Report, ReportFolder
 from adtally.sinks.run_log import LogRecord, RunLog
 
@@ -18,6 +18,9 @@ HOURLY_PERIOD_FORMAT = "%Y-%m-%dT%H-%M-%S"
 # The date under which a daily call is logged, in days after the day of the call.
 LOG_DAYS = {"yesterday": -1, "today": 0, "tomorrow": 1}
 
+# Reports, each with the batch_timestamp of its log records.
+type LoggedReports = Mapping[Report, str | None]
+
 
 class Output:
     """The published reports and the log that accounts for them."""
@@ -27,11 +30,8 @@ class Output:
         self.log = RunLog(spark, f"{root}/logs")
 
     @contextmanager
-    def logging_failure(self, reports: Mapping[Report, str | None]) -> Iterator[None]:
-        """If the block fails, log the traceback for each report and let the failure through.
-
-        ``reports`` maps each report to the ``batch_timestamp`` of its records.
-        """
+    def logging_failure(self, reports: LoggedReports) -> Iterator[None]:
+        """If the block fails, log the traceback for each report and let the failure through."""
         try:
             yield
         except Exception:
@@ -39,14 +39,18 @@ class Output:
             raise
 
     @contextmanager
-    def logging_outcome(self, reports: Mapping[Report, str | None]) -> Iterator[None]:
+    def logging_outcome(self, reports: LoggedReports) -> Iterator[None]:
         """:meth:`logging_failure`, and a SUCCESS record per report once the block has ended."""
         with self.logging_failure(reports):
             yield
         self._log_each(reports, SUCCESS, log_texts.DONE)
 
+    def log_empty(self, reports: LoggedReports) -> None:
+        """Warn of reports without rows: they are valid, but a busy site is seldom silent."""
+        self._log_each(reports, WARNING, log_texts.EMPTY)
+
     def _log_each(
-        self, reports: Mapping[Report, str | None], status: str, texts: dict[str, str], *details: str
+        self, reports: LoggedReports, status: str, texts: dict[str, str], *details: str
     ) -> None:
         self.log.append(
             LogRecord(

@@ -11,13 +11,16 @@ from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from typing import NoReturn
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally import log_texts
 from adtally.functions.batch_names import parse_batch_name
 from adtally.functions.clock import TIME_FORMAT
 from adtally.functions.measures import report_measures
 from adtally.jobs.output import HOURLY_PERIOD_FORMAT, LOG_DAYS, Output, with_period_columns
+from adtally.jobs.upkeep import survival_records
+from adtally.operators import quality
 from adtally.operators.batches import BATCHES_PER_DAY
 from adtally.operators.traffic import stats_per_field
 from adtally.schemas import DAILY, ERROR, GROUPING_FIELDS, HOURLY, WARNING
@@ -25,155 +28,162 @@ from adtally.sinks.reports import Report
 from adtally.sinks.run_log import LogRecord
 from adtally.sources import landing
 from adtally.sources.landing import BAD_HEADER, BAD_NAME, LandedFile
+from adtally.sources.tables import local_table
 from adtally.storage import Storage
 from adtally.workspace import materialize
 
 _REJECTIONS = {BAD_NAME: log_texts.NOT_A_BATCH_NAME, BAD_HEADER: log_texts.NOT_THE_HEADER}
 
+# For each period that is reported, the batch_timestamp of its log records.
+type _LoggedAs = Mapping[str, str | None]
+
 
 class CallRefused(ValueError):
     """A job was called with a bad argument or a missing input. The run log holds the reason."""
 
 
-def run_hourly(spark: SparkSession, input_file: str, field: str, output: Output) -> Report:
-    """Publish the report of one batch file by ``field``.
+class ReportJobs:
+    """Makes reports of CSV batches in ``output``.
 
-    A bad field, name or header and a missing file raise :class:`CallRefused`.
-    """
-    hour = parse_batch_name(posixpath.basename(input_file))
-    batch_timestamp = hour and hour.strftime(TIME_FORMAT)
-    refuse = partial(_refuse, output, HOURLY, field, batch_timestamp)
-    if field not in GROUPING_FIELDS:
-        refuse(log_texts.UNKNOWN_FIELD % field)
-    if hour is None:
-        refuse(log_texts.NOT_A_BATCH_NAME % input_file)
-    storage = Storage(spark, input_file)
-    if not storage.exists(input_file):
-        refuse(log_texts.FILE_NOT_FOUND % input_file)
-    batch = landing.inspect(storage, storage.describe(input_file))
-    if batch.fault:
-        refuse(_REJECTIONS[batch.fault] % input_file)
-    return _report_hours(spark, [batch], [field], output)[0]
-
-
-def run_daily(
-    spark: SparkSession, input_folder: str, field: str, output: Output, log_day: str = "today"
-) -> Report:
-    """Publish the report of all batches in one folder by ``field``, logged under ``log_day``.
-
-    The report's date is the folder's name. If that is no date, it is the day that most of the
-    batches are named for. Bad arguments and a missing folder raise :class:`CallRefused`.
+    With ``drop_incomplete``, events without a user or without the grouping field are left out,
+    and the share that survived is logged for each report.
     """
-    if log_day not in LOG_DAYS:
-        _refuse(output, DAILY, field, None, log_texts.UNKNOWN_LOG_DAY % log_day)
-    logged_day = datetime.now(UTC).date() + timedelta(days=LOG_DAYS[log_day])
-    batch_timestamp = logged_day.strftime(TIME_FORMAT)
-    refuse = partial(_refuse, output, DAILY, field, batch_timestamp)
-    if field not in GROUPING_FIELDS:
-        refuse(log_texts.UNKNOWN_FIELD % field)
-    storage = Storage(spark, input_folder)
-    if not (input_folder and storage.exists(input_folder)):
-        refuse(log_texts.FOLDER_NOT_FOUND % input_folder)
-    files = landing.list_day_folder(storage, input_folder)
-    day = storage.describe(input_folder).name
-    named_days = Counter(file.hour.date().isoformat() for file in files if not file.fault)
-    if named_days and _midnight(day) is None:
-        [(day, _)] = named_days.most_common(1)
-    return _report_days(spark, {day: files}, {day: batch_timestamp}, [field], output)[0]
-
-
-def report_every_batch(
-    spark: SparkSession, root: str, output: Output, fields: Sequence[str] = GROUPING_FIELDS
-) -> list[Report]:
-    """Publish hourly reports of all batches in a landing folder; log an ERROR for other files."""
-    files = [file for folder in landing.list_landing(spark, root).values() for file in folder]
-    output.log.append(
-        LogRecord(
-            ERROR,
-            _REJECTIONS[file.fault] % file.label,
-            HOURLY,
-            batch_timestamp=file.hour and file.hour.strftime(TIME_FORMAT),
-        )
-        for file in files
-        if file.fault
-    )
-    return _report_hours(spark, [file for file in files if not file.fault], fields, output)
-
-
-def report_every_day(
-    spark: SparkSession, root: str, output: Output, fields: Sequence[str] = GROUPING_FIELDS
-) -> list[Report]:
-    """Publish daily reports of all day folders in a landing folder, each logged under its day."""
-    folders = landing.list_landing(spark, root)
-    return _report_days(spark, folders, {day: _midnight(day) for day in folders}, fields, output)
-
-
-def _report_hours(
-    spark: SparkSession, batches: Sequence[LandedFile], fields: Sequence[str], output: Output
-) -> list[Report]:
-    # Of two batches with one name, the one in the later day folder was delivered later.
-    by_hour = {batch.hour: batch for batch in batches}
-    periods = {batch: hour.strftime(HOURLY_PERIOD_FORMAT) for hour, batch in by_hour.items()}
-    logged_as = {period: batch.hour.strftime(TIME_FORMAT) for batch, period in periods.items()}
-    return _report(spark, HOURLY, periods, logged_as, fields, output)
-
-
-def _report_days(
-    spark: SparkSession,
-    folders: Mapping[str, Sequence[LandedFile]],
-    logged_as: Mapping[str, str | None],
-    fields: Sequence[str],
-    output: Output,
-) -> list[Report]:
-    """Stray files are ignored. Bad headers and incomplete days are logged, and the job goes on."""
-    periods, findings = {}, []
-    for day, files in folders.items():
-        finding = partial(LogRecord, batch_type=DAILY, batch_timestamp=logged_as[day])
-        batches = [file for file in files if not file.fault]
-        periods |= dict.fromkeys(batches, day)
-        findings += [
-            finding(ERROR, log_texts.NOT_THE_HEADER % file.label)
+
+    def __init__(self, spark: SparkSession, output: Output, drop_incomplete: bool = False):
+        self._spark = spark
+        self._output = output
+        self._drop_incomplete = drop_incomplete
+
+    def hourly(self, input_file: str, field: str) -> Report:
+        """Publish the report of one batch file by ``field``.
+
+        A bad field, name or header and a missing file raise :class:`CallRefused`.
+        """
+        hour = parse_batch_name(posixpath.basename(input_file))
+        refuse = partial(self._refuse, HOURLY, field, _time_text(hour))
+        if field not in GROUPING_FIELDS:
+            refuse(log_texts.UNKNOWN_FIELD % field)
+        if hour is None:
+            refuse(log_texts.NOT_A_BATCH_NAME % input_file)
+        storage = Storage(self._spark, input_file)
+        if not storage.exists(input_file):
+            refuse(log_texts.FILE_NOT_FOUND % input_file)
+        batch = landing.inspect(storage, storage.describe(input_file))
+        if batch.fault:
+            refuse(_REJECTIONS[batch.fault] % input_file)
+        return self._report_hours([batch], [field])[0]
+
+    def daily(self, input_folder: str, field: str, log_day: str = "today") -> Report:
+        """Publish the report of all batches in one folder by ``field``, logged under ``log_day``.
+
+        The report's date is the folder's name. If that is no date, it is the day that most of the
+        batches are named for. Bad arguments and a missing folder raise :class:`CallRefused`.
+        """
+        if log_day not in LOG_DAYS:
+            self._refuse(DAILY, field, None, log_texts.UNKNOWN_LOG_DAY % log_day)
+        batch_timestamp = _time_text(datetime.now(UTC).date() + timedelta(days=LOG_DAYS[log_day]))
+        refuse = partial(self._refuse, DAILY, field, batch_timestamp)
+        if field not in GROUPING_FIELDS:
+            refuse(log_texts.UNKNOWN_FIELD % field)
+        storage = Storage(self._spark, input_folder)
+        if not (input_folder and storage.exists(input_folder)):
+            refuse(log_texts.FOLDER_NOT_FOUND % input_folder)
+        files = landing.list_day_folder(storage, input_folder)
+        day = storage.describe(input_folder).name
+        named_days = Counter(file.hour.date().isoformat() for file in files if not file.fault)
+        if named_days and _midnight(day) is None:
+            [(day, _)] = named_days.most_common(1)
+        return self._report_days({day: files}, {day: batch_timestamp}, [field])[0]
+
+    def every_batch(self, root: str, fields: Sequence[str] = GROUPING_FIELDS) -> list[Report]:
+        """Publish hourly reports of all batches in a landing folder; other files are logged."""
+        folders = landing.list_landing(self._spark, root)
+        files = [file for folder in folders.values() for file in folder]
+        rejection = partial(LogRecord, ERROR, batch_type=HOURLY)
+        self._output.log.append(
+            rejection(_REJECTIONS[file.fault] % file.label, batch_timestamp=_time_text(file.hour))
             for file in files
-            if file.fault == BAD_HEADER
-        ]
-        if len(batches) != BATCHES_PER_DAY:
-            findings.append(finding(WARNING, log_texts.INCOMPLETE_DAY % len(batches)))
-    output.log.append(findings)
-    return _report(spark, DAILY, periods, logged_as, fields, output)
-
-
-def _report(
-    spark: SparkSession,
-    batch_type: str,
-    periods: Mapping[LandedFile, str],
-    logged_as: Mapping[str, str | None],
-    fields: Sequence[str],
-    output: Output,
-) -> list[Report]:
-    reports = {
-        Report(batch_type, field, period): batch_timestamp
-        for period, batch_timestamp in logged_as.items()
-        for field in fields
-    }
-    with output.logging_outcome(reports):
-        events = landing.read_batches(spark, periods)
-        stats = stats_per_field(events, fields, "period", report_measures(batch_type))
-        if len(fields) > 1:
-            stats = materialize(stats)
-        output.reports.publish(reports, with_period_columns(stats, batch_type))
-    return list(reports)
-
-
-def _refuse(
-    output: Output, batch_type: str, field: str, batch_timestamp: str | None, reason: str
-) -> NoReturn:
-    output.log.append([LogRecord(ERROR, reason, batch_type, field, batch_timestamp)])
-    raise CallRefused(reason)
+            if file.fault
+        )
+        return self._report_hours([file for file in files if not file.fault], fields)
+
+    def every_day(self, root: str, fields: Sequence[str] = GROUPING_FIELDS) -> list[Report]:
+        """Publish daily reports of all folders in a landing folder, each logged under its day."""
+        folders = landing.list_landing(self._spark, root)
+        return self._report_days(folders, {day: _midnight(day) for day in folders}, fields)
+
+    def _report_hours(self, batches: Sequence[LandedFile], fields: Sequence[str]) -> list[Report]:
+        # Of two batches with one name, the one in the later day folder was delivered later.
+        by_hour = {batch.hour: batch for batch in batches}
+        periods = {batch: hour.strftime(HOURLY_PERIOD_FORMAT) for hour, batch in by_hour.items()}
+        logged_as = {period: _time_text(batch.hour) for batch, period in periods.items()}
+        return self._report(HOURLY, periods, logged_as, fields)
+
+    def _report_days(
+        self, folders: Mapping[str, list[LandedFile]], logged_as: _LoggedAs, fields: Sequence[str]
+    ) -> list[Report]:
+        """Strays are ignored. Bad headers and incomplete days are logged, and the job goes on."""
+        periods, findings = {}, []
+        for day, files in folders.items():
+            finding = partial(LogRecord, batch_type=DAILY, batch_timestamp=logged_as[day])
+            batches = [file for file in files if not file.fault]
+            periods |= dict.fromkeys(batches, day)
+            findings += [
+                finding(ERROR, log_texts.NOT_THE_HEADER % file.label)
+                for file in files
+                if file.fault == BAD_HEADER
+            ]
+            if len(batches) != BATCHES_PER_DAY:
+                findings.append(finding(WARNING, log_texts.INCOMPLETE_DAY % len(batches)))
+        self._output.log.append(findings)
+        return self._report(DAILY, periods, logged_as, fields)
+
+    def _report(
+        self,
+        batch_type: str,
+        periods: Mapping[LandedFile, str],
+        logged_as: _LoggedAs,
+        fields: Sequence[str],
+    ) -> list[Report]:
+        reports = {
+            Report(batch_type, field, period): batch_timestamp
+            for period, batch_timestamp in logged_as.items()
+            for field in fields
+        }
+        with self._output.logging_outcome(reports):
+            events = landing.read_batches(self._spark, periods)
+            if self._drop_incomplete:
+                stats = self._stats_of_survivors(events, batch_type, logged_as, fields)
+            else:
+                stats = stats_per_field(events, fields, "period", report_measures(batch_type))
+                stats = materialize(stats) if len(fields) > 1 else stats
+            empty = self._output.reports.publish(reports, with_period_columns(stats, batch_type))
+            self._output.log_empty({report: reports[report] for report in empty})
+        return list(reports)
+
+    def _stats_of_survivors(
+        self, events: DataFrame, batch_type: str, logged_as: _LoggedAs, fields: Sequence[str]
+    ) -> DataFrame:
+        stats = materialize(quality.stats_with_survival(events, fields, "period", batch_type))
+        times = local_table(self._spark, logged_as.items(), "period string, batch_timestamp string")
+        survival = quality.survival_per_field(stats, "period").join(times, "period")
+        self._output.log.append_frame(survival_records(survival, batch_type))
+        return stats.where(F.col("n_kept") > 0)
+
+    def _refuse(
+        self, batch_type: str, field: str, batch_timestamp: str | None, reason: str
+    ) -> NoReturn:
+        self._output.log.append([LogRecord(ERROR, reason, batch_type, field, batch_timestamp)])
+        raise CallRefused(reason)
+
+
+def _time_text(time: date | None) -> str | None:
+    return None if time is None else time.strftime(TIME_FORMAT)
 
 
 def _midnight(day: str) -> str | None:
     """The start of the date ``yyyy-MM-dd``; None if the text is no date."""
     try:
-        return date.fromisoformat(day).strftime(TIME_FORMAT)
+        return _time_text(date.fromisoformat(day))
     except ValueError:
         return None

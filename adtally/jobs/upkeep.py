@@ -15,20 +15,26 @@ from adtally.workspace import materialize
 def log_survival(events: DataFrame, log: RunLog) -> DataFrame:
     """Log how many events of each hour survive the missing-field filter; return the figures."""
     survival = materialize(hourly_survival(events))
+    per_batch = survival.withColumnRenamed("start_time_utc", "batch_timestamp")
+    log.append_frame(survival_records(per_batch, HOURLY))
+    return survival
+
+
+def survival_records(survival: DataFrame, batch_type: str) -> DataFrame:
+    """An INFO record for the survival figures of each grouping field and ``batch_timestamp``."""
     message = F.format_string(log_texts.SURVIVAL, "survival_rate", "n_kept", "n_events")
-    log.append_frame(
-        survival.select(
-            F.lit(INFO).alias("status"),
-            message.alias("message"),
-            F.lit(HOURLY).alias("batch_type"),
-            F.col("grouping_field").alias("grouping_id"),
-            F.col("start_time_utc").alias("batch_timestamp"),
-        )
+    return survival.select(
+        F.lit(INFO).alias("status"),
+        message.alias("message"),
+        F.lit(batch_type).alias("batch_type"),
+        F.col("grouping_field").alias("grouping_id"),
+        "batch_timestamp",
     )
-    return survival
 
 
-def list_removable(files: DataFrame, log_lines: DataFrame, events: DataFrame, path: str) -> DataFrame:
+def list_removable(
+    files: DataFrame, log_lines: DataFrame, events: DataFrame, path: str
+) -> DataFrame:
     """Write the deliveries that may be removed as CSV to the new folder ``path``.
 
     Returns the verdict on every delivery. Removing the files is left to their owner.

@@ -13,6 +13,10 @@ CRASHED = {
     HOURLY: "Hourly report for %s: failed with traceback:\n%s",
     DAILY: "Daily report for %s: failed with traceback:\n%s",
 }
+EMPTY = {
+    HOURLY: "Hourly report for %s: no events",
+    DAILY: "Daily report for %s: no events",
+}
 INCOMPLETE_DAY = "%d/24 batch files found"
 FILE_NOT_FOUND = "Batch file %s not found"
 FOLDER_NOT_FOUND = "Batch folder %s not found"

@@ -60,7 +60,8 @@ class ClickModel:
             fields = [name for name in table.columns if name != "factor"]
             scored = scored.join(table, fields, "left").withColumn("probability", adjusted)
             scored = scored.drop("factor")
-        return scored.select(*views.columns, F.least("probability", F.lit(1.0)).alias("probability"))
+        probability = F.least("probability", F.lit(1.0)).alias("probability")
+        return scored.select(*views.columns, probability)
 
 
 def predict_later_views(events: DataFrame, train_until: int) -> DataFrame:

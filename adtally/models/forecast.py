@@ -22,7 +22,9 @@ SHARE_PRIOR_VIEWS = 2000
 _SATURDAY = 5
 
 
-def forecast_views(events: DataFrame, start: date, training_days: int, horizon_days: int) -> DataFrame:
+def forecast_views(
+    events: DataFrame, start: date, training_days: int, horizon_days: int
+) -> DataFrame:
     """Forecast ``horizon_days`` from ``start`` on, using only the ``training_days`` before it.
 
     One row per placement with a training view and hour, with the actual ``views`` next to the

@@ -41,7 +41,9 @@ def roll_up_reach(summaries: DataFrame, field: str) -> DataFrame:
         for name, start in starts.items()
     ]
     return (
-        summaries.select(field, "users", F.inline(F.array(*periods)))
+        summaries.groupBy(field, "hour")
+        .agg(F.hll_union_agg("users").alias("users"))
+        .select(field, "users", F.inline(F.array(*periods)))
         .groupBy(field, "period", "period_start")
         .agg(
             F.count("*").alias("n_hours"),

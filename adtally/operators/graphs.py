@@ -1,12 +1,17 @@
-"""Graph algorithms on edge tables. Each step is a join and an aggregation, then a checkpoint."""
+"""Graph algorithms on edge tables. Each step is a join and an aggregation."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import totals
 from adtally.operators.sizing import BROADCAST_LIMIT_BYTES, join_side, spread_by, table_bytes
 from adtally.workspace import cached, checkpoint, materialize
 
+_STEPS_PER_CHECKPOINT = 5
+
+# The id of the extra node that stands for all nodes without a way out.
+_DEAD_ENDS = -1
+
 
 def rank_by_flow(
     edges: DataFrame,
@@ -17,45 +22,66 @@ def rank_by_flow(
     """Weighted PageRank of the graph (``source``, ``target``, ``weight``).
 
     Returns ``node``, ``weight_in``, ``weight_out`` and ``score``; the scores add up to 1. A node
-    without outgoing weight hands its score to all nodes evenly.
+    without outgoing weight hands its score to all nodes evenly. The steps work on numeric ids.
     """
     edges = materialize(edges)
     ends = F.expr("stack(2, target, weight, 0L, source, 0L, weight)")
     nodes = materialize(
         edges.select(ends.alias("node", "weight_in", "weight_out"))
         .groupBy("node")
-        .agg(*totals("weight_in", "weight_out"))
+        .agg(*totals("weight_in", "weight_out"), F.count("*").alias("degree"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    n_nodes, n_bytes = nodes.agg(F.count("*"), table_bytes("node")).first()
-    is_small = n_bytes <= broadcast_limit
-    even_share = 1 / max(n_nodes, 1)
+    n_nodes, n_dead_ends, n_ends, n_bytes = nodes.agg(
+        F.count("*"), F.count_if(F.col("weight_out") == 0), F.sum("degree"), table_bytes()
+    ).first()
+    result = ["node", "weight_in", "weight_out", "score"]
+    if not n_nodes:
+        return nodes.withColumn("score", F.lit(0.0)).select(*result)
 
-    # A loop that carries nothing keeps every node in the aggregation, without a further join.
-    loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    shares = (
-        edges.where(F.col("weight") > 0)
-        .join(join_side(nodes, is_small), F.col("source") == F.col("node"))
-        .select("node", "target", (F.col("weight") / F.col("weight_out")).alias("share"))
-        .unionByName(loops)
-    )
+    dead_ends = nodes.sparkSession.range(1).select(F.lit(_DEAD_ENDS), F.lit(n_dead_ends / n_nodes))
+    scores = nodes.select("id", F.lit(1 / n_nodes).alias("score")).union(dead_ends)
+    shares = _shares(edges, nodes, even_scores=scores)
+    is_small = n_bytes <= broadcast_limit
     if is_small:
         # No target has more edges than there are nodes, and a step then needs no shuffle at all.
-        shares = spread_by(shares, "target", edges.count())
-    inflow = (F.sum(F.col("score") * F.col("share")) * damping).alias("inflow")
-    scores = nodes.select("node", F.lit(even_share).alias("score"))
+        shares = spread_by(shares, "target", n_ends // 2)
+    handed_over = F.col("share") * F.when(
+        F.col("id") == _DEAD_ENDS, F.col("score") * damping + (1 - damping)
+    ).otherwise(F.col("score") * damping)
     with cached(shares):
-        for _ in range(iterations if n_nodes else 0):
-            passed_on = Observation()
-            received = checkpoint(
-                shares.join(join_side(scores, is_small), "node")
-                .groupBy(F.col("target").alias("node"))
-                .agg(inflow)
-                .observe(passed_on, F.sum("inflow").alias("total"))
+        for step in range(1, iterations + 1):
+            scores = (
+                shares.join(join_side(scores, is_small), "id")
+                .groupBy(F.col("target").alias("id"))
+                .agg(F.sum(handed_over).alias("score"))
             )
-            # Whatever did not travel along an edge is spread evenly.
-            floor = (1 - passed_on.get["total"]) * even_share
-            scores = received.select("node", (F.col("inflow") + floor).alias("score"))
-    return nodes.join(join_side(scores, is_small), "node")
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
+                scores = checkpoint(scores)
+    return nodes.join(join_side(scores, is_small), "id").select(*result)
+
+
+def _shares(edges: DataFrame, nodes: DataFrame, even_scores: DataFrame) -> DataFrame:
+    """The ``share`` of its score that the node ``id`` hands to each ``target``.
+
+    The dead ends are lumped into one more node, as in Ipsen and Selee, "PageRank Computation,
+    with Special Attention to Dangling Nodes" (2007). It receives what they receive and hands it
+    out evenly, together with the undamped part. A step thus needs no global sum.
+    """
+    sources = nodes.select(F.col("node").alias("source"), "id", "weight_out")
+    targets = nodes.selectExpr("node AS target", "id AS target_id", "weight_out = 0 AS is_dead_end")
+    moves = (
+        edges.where(F.col("weight") > 0)
+        .join(sources, "source")
+        .join(targets, "target")
+        .withColumn("share", F.col("weight") / F.col("weight_out"))
+    )
+    into_dead_ends = moves.where("is_dead_end").groupBy("id").agg(*totals("share"))
+    return (
+        moves.select("id", F.col("target_id").alias("target"), "share")
+        .union(into_dead_ends.select("id", F.lit(_DEAD_ENDS), "share"))
+        .union(even_scores.select(F.lit(_DEAD_ENDS), "id", "score"))
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -99,5 +125,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node with a smaller neighbour has any other neighbour."""
     ends = links.select(F.expr("stack(2, high, true, low, false)").alias("node", "is_high"))
-    degrees = ends.groupBy("node").agg(F.bool_or("is_high").alias("is_high"), F.count("*").alias("n"))
-    return degrees.where(F.col("is_high") & (F.col("n") > 1)).isEmpty()
+    is_inner = (F.bool_or("is_high") & (F.count("*") > 1)).alias("is_inner")
+    return ends.groupBy("node").agg(is_inner).where("is_inner").isEmpty()

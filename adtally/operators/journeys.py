@@ -102,7 +102,9 @@ def page_moves(
         .select(F.lag(page).over(Window.partitionBy(*second).orderBy(page)).alias("source"), page)
         .dropna()
     )
-    seconds = busy.groupBy(*second).agg(F.min(page).alias("page_id"), F.max(page).alias("last_page"))
+    seconds = busy.groupBy(*second).agg(
+        F.min(page).alias("page_id"), F.max(page).alias("last_page")
+    )
     stops = usual.unionByName(seconds, allowMissingColumns=True)
 
     in_order = Window.partitionBy("user_id", "slice").orderBy("timestamp", page)

@@ -1,12 +1,14 @@
 """Data quality of events: missing fields, broken conventions, repeats and silent hours."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions import clock
-from adtally.functions.measures import daily_measures, is_view
+from adtally.functions.measures import is_view, report_measures, totals
 from adtally.operators.traffic import stats_per_field
-from adtally.schemas import EVENT_FIELDS, GROUPING_FIELDS, check_grouping_field
+from adtally.schemas import DAILY, EVENT_FIELDS, GROUPING_FIELDS, check_grouping_field
 
 # What each field looks like when upstream behaves.
 CONVENTIONS = {
@@ -23,6 +25,11 @@ def is_complete(field: str) -> Column:
     return F.col("user_id").isNotNull() & F.col(check_grouping_field(field)).isNotNull()
 
 
+def survival_rate() -> Column:
+    """The share of ``n_kept`` in ``n_events``."""
+    return (F.col("n_kept") / F.col("n_events")).alias("survival_rate")
+
+
 def hourly_survival(events: DataFrame) -> DataFrame:
     """Per hour and grouping field, how many events pass :func:`is_complete`."""
     per_field = [
@@ -39,16 +46,39 @@ def hourly_survival(events: DataFrame) -> DataFrame:
         events.groupBy(clock.epoch_hour())
         .agg(F.array(*per_field).alias("per_field"))
         .select(clock.hour_label().alias("start_time_utc"), F.inline("per_field"))
-        .withColumn("survival_rate", F.col("n_kept") / F.col("n_events"))
+        .select("*", survival_rate())
     )
 
 
+def stats_with_survival(
+    events: DataFrame, fields: Sequence[str], period: str, batch_type: str
+) -> DataFrame:
+    """Per field, key and ``period``: a report's figures over the complete events, in one scan.
+
+    ``n_events`` counts all events and ``n_kept`` the complete ones. Rows in which none is kept
+    serve only for these two counts.
+    """
+    has_user = F.col("user_id").isNotNull()
+    counts = [F.count("*").alias("n_events"), F.count_if(has_user).alias("n_kept")]
+    stats = stats_per_field(events, fields, period, report_measures(batch_type, has_user) + counts)
+    return stats.withColumn("n_kept", F.nvl2("key_value", "n_kept", F.lit(0)))
+
+
+def survival_per_field(stats: DataFrame, period: str) -> DataFrame:
+    """Add :func:`stats_with_survival` up over the keys of each grouping field and ``period``."""
+    counts = stats.groupBy("grouping_field", period).agg(*totals("n_events", "n_kept"))
+    return counts.select("*", survival_rate())
+
+
 def filtered_daily_stats(events: DataFrame) -> DataFrame:
     """Daily statistics for both fields over the complete events, with the share that was kept."""
-    kept = F.col("user_id").isNotNull()
-    aggregates = [*daily_measures(kept), (F.count_if(kept) / F.count("*")).alias("survival_rate")]
-    stats = stats_per_field(events.select("*", clock.epoch_day()), GROUPING_FIELDS, "day", aggregates)
-    return clock.label_days(stats.dropna(subset="key_value").where(F.col("distinct_users") > 0))
+    return (
+        stats_with_survival(events.select("*", clock.epoch_day()), GROUPING_FIELDS, "day", DAILY)
+        .where(F.col("n_kept") > 0)
+        .select("*", survival_rate())
+        .drop("n_events", "n_kept")
+        .transform(clock.label_days)
+    )
 
 
 def profile_fields(events: DataFrame) -> DataFrame:

@@ -94,10 +94,11 @@ def delay_quantiles(messages: DataFrame, tolerated: int = 600, accuracy: int = 2
     ``1 / accuracy`` of the messages.
     """
     received = clock.epoch_seconds("received_at")
+    delay = (received - F.col("timestamp")).alias("delay")
     delays = (
         decode_payloads(messages)
         .dropna(subset="timestamp")
-        .select(*MESSAGE_ID, clock.epoch_day(received), (received - F.col("timestamp")).alias("delay"))
+        .select(*MESSAGE_ID, clock.epoch_day(received), delay)
         .distinct()
     )
     percents = (50, 90, 99)

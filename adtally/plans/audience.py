@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.jobs.reach import ReachStore
 from adtally.operators import audience, estimates
 from adtally.sources.tables import ad_events
-from adtally.workspace import materialize
+from adtally.workspace import new_folder
 
 
 def top_pages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +45,9 @@ def daily_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reach_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per placement by day, week and overall, from stored hourly sketches alone."""
-    summaries = estimates.hourly_user_summaries(ad_events(spark, data_dir), "placement_id")
-    return estimates.roll_up_reach(materialize(summaries), "placement_id")
+    store = ReachStore(spark, new_folder(spark, "reach"), "placement_id")
+    store.add(ad_events(spark, data_dir))
+    return store.read()
 
 
 def banner_overlap_approx(spark: SparkSession, data_dir: str) -> DataFrame:

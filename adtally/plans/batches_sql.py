@@ -27,7 +27,8 @@ WITH entries AS (
     SELECT folder, file_name, max(file_id) AS file_id,
         CASE WHEN file_name[:10] = folder THEN hour({named_time("file_name")}) END AS hour
     FROM batch_files GROUP BY folder, file_name),
-filled AS (SELECT file_id, true AS has_rows FROM ad_events UNION SELECT file_id, true FROM batch_lines),
+filled AS (
+    SELECT file_id, true AS has_rows FROM ad_events UNION SELECT file_id, true FROM batch_lines),
 folders AS (
     SELECT folder, count(*) AS n_entries, count(hour) AS n_batches,
         count(hour) FILTER (has_rows IS NULL) AS n_empty, list(coalesce(hour, -1)) AS hours

@@ -7,7 +7,8 @@ TIME = "make_timestamp(timestamp::BIGINT * 1000000)"
 DAY = f"{TIME}::DATE"
 DATE = f"strftime({TIME}, '%Y-%m-%d')"
 HOUR_START = f"strftime({TIME}, '%Y-%m-%dT%H:00:00')"
-HOUR_COLUMNS = f"{HOUR_START} AS start_time_utc, strftime({TIME}, '%Y-%m-%dT%H:59:59') AS end_time_utc"
+HOUR_END = f"strftime({TIME}, '%Y-%m-%dT%H:59:59')"
+HOUR_COLUMNS = f"{HOUR_START} AS start_time_utc, {HOUR_END} AS end_time_utc"
 
 
 def figures(views: str, clicks: str, users: str = "distinct_users", where: str = "true") -> str:

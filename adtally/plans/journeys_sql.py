@@ -2,7 +2,8 @@
 
 USER_SESSIONS = """
 WITH pauses AS (
-    SELECT *, timestamp::BIGINT - lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp) AS pause
+    SELECT *,
+        timestamp::BIGINT - lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp) AS pause
     FROM ad_events WHERE user_id IS NOT NULL AND timestamp IS NOT NULL),
 numbered AS (
     SELECT *, 1 + count(*) FILTER (pause > 1800)
@@ -34,7 +35,8 @@ WITH RECURSIVE spots AS (
     SELECT DISTINCT user_id, banner_id, page_id, floor(timestamp / 60) AS minute
     FROM ad_events WHERE event_type = 1),
 links AS (
-    SELECT a.user_id, b.user_id AS partner FROM spots a JOIN spots b USING (banner_id, page_id, minute)
+    SELECT a.user_id, b.user_id AS partner
+    FROM spots a JOIN spots b USING (banner_id, page_id, minute)
     WHERE a.user_id <> b.user_id GROUP BY ALL HAVING count(*) >= 3),
 reached (user_id, member) AS (
     SELECT user_id, partner FROM links

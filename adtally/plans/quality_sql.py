@@ -50,6 +50,7 @@ missing AS (
     FROM active WHERE placement_id IS NOT NULL
     EXCEPT SELECT * FROM active)
 SELECT *, NOT EXISTS (
-    SELECT 1 FROM active WHERE active.date = missing.date AND active.hour_of_day = missing.hour_of_day
+    SELECT 1 FROM active
+    WHERE active.date = missing.date AND active.hour_of_day = missing.hour_of_day
 ) AS site_silent
 FROM missing"""

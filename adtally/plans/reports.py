@@ -8,7 +8,7 @@ from adtally.jobs.calls import ReportService
 from adtally.jobs.history import publish_history
 from adtally.jobs.output import Output
 from adtally.jobs.redelivery import BatchReports
-from adtally.jobs.reports import report_every_batch, report_every_day
+from adtally.jobs.reports import ReportJobs
 from adtally.jobs.restart import restart_hourly
 from adtally.operators.batches import latest_deliveries
 from adtally.operators.run_history import clean_records
@@ -23,26 +23,25 @@ from adtally.workspace import new_folder
 def hourly_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly job on every raw CSV batch and return the published rows."""
     output = _new_output(spark)
-    report_every_batch(spark, _restore_landing(spark, data_dir), output)
+    ReportJobs(spark, output).every_batch(_restore_landing(spark, data_dir))
     rows = output.reports.read_all_fields(HOURLY)
     return rows.select(batch_name("start_time_utc").alias("file_name"), "*")
 
 
 def daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on every day folder of raw CSV batches and return the published rows."""
-    output = _new_output(spark)
-    report_every_day(spark, _restore_landing(spark, data_dir), output)
-    rows = output.reports.read_all_fields(DAILY)
-    return rows.select("date", *rows.drop("date").columns)
+    return _daily_rows(_run_daily_job(spark, data_dir))
+
+
+def filtered_daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job without the events that lack a user or key; survival rates are logged."""
+    return _daily_rows(_run_daily_job(spark, data_dir, drop_incomplete=True))
 
 
 def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on the raw CSV batches and return what it logged, without the log time."""
-    output = _new_output(spark)
-    report_every_day(spark, _restore_landing(spark, data_dir), output)
-    return clean_records(output.log.lines()).select(
-        "status", "message", "batch_type", "grouping_id", "batch_timestamp"
-    )
+    records = clean_records(_run_daily_job(spark, data_dir).log.lines())
+    return records.select("status", "message", "batch_type", "grouping_id", "batch_timestamp")
 
 
 def csv_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +91,17 @@ def _new_output(spark: SparkSession) -> Output:
     return Output(spark, new_folder(spark, "reports"))
 
 
+def _run_daily_job(spark: SparkSession, data_dir: str, drop_incomplete: bool = False) -> Output:
+    output = _new_output(spark)
+    ReportJobs(spark, output, drop_incomplete).every_day(_restore_landing(spark, data_dir))
+    return output
+
+
+def _daily_rows(output: Output) -> DataFrame:
+    rows = output.reports.read_all_fields(DAILY)
+    return rows.select("date", *rows.drop("date").columns)
+
+
 def _service(spark: SparkSession, data_dir: str) -> ReportService:
     files, events = batch_files(spark, data_dir), ad_events(spark, data_dir)
     return ReportService(files, events, _new_output(spark))

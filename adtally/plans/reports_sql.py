@@ -15,10 +15,12 @@ from adtally.plans.common_sql import (
 
 _ACCEPTED_ROWS = f"""{BATCHES}, {CSV_ROWS},
 accepted AS (
-    SELECT * FROM csv_rows JOIN batches USING (file_id) WHERE is_current AND header_line = {HEADER})"""
+    SELECT * FROM csv_rows JOIN batches USING (file_id)
+    WHERE is_current AND header_line = {HEADER})"""
 
 _FILE_KEYS = f"""
-file_keys AS (SELECT DISTINCT file_id, grouping_field, key_value FROM {by_both_fields("ad_events")})"""
+file_keys AS (
+    SELECT DISTINCT file_id, grouping_field, key_value FROM {by_both_fields("ad_events")})"""
 
 HOURLY_REPORT_JOB = f"""
 WITH {_ACCEPTED_ROWS}
@@ -32,8 +34,14 @@ WITH {_ACCEPTED_ROWS}
 SELECT folder AS date, grouping_field, key_value, {DAILY_FIGURES}
 FROM {by_both_fields("accepted")} GROUP BY ALL"""
 
+FILTERED_DAILY_REPORT_JOB = f"""
+WITH {_ACCEPTED_ROWS}
+SELECT folder AS date, grouping_field, key_value, {DAILY_FIGURES}
+FROM {by_both_fields("accepted")}
+WHERE user_id IS NOT NULL AND key_value IS NOT NULL GROUP BY ALL"""
+
 RUN_LOG = f"""
-WITH {BATCHES},
+WITH {_ACCEPTED_ROWS},
 landed AS (
     SELECT folder, file_id FROM batches WHERE is_current
     UNION ALL SELECT folder, max(file_id) FROM batch_files ANTI JOIN batches USING (file_id)
@@ -48,6 +56,8 @@ records (folder, status, message, grouping_id) AS (
     FROM days
     UNION ALL SELECT folder, 'WARNING', count(*) FILTER (sound) || '/24 batch files found', NULL
     FROM checked GROUP BY folder HAVING count(*) FILTER (sound) <> 24
+    UNION ALL SELECT folder, 'WARNING', 'Daily report for ' || folder || ': no events', NULL
+    FROM days ANTI JOIN accepted USING (folder)
     UNION ALL SELECT folder, 'ERROR',
         'Batch file ' || folder || '/' || file_name || ' rejected: not the standard header', NULL
     FROM checked WHERE NOT sound AND file_name IS NOT NULL)
@@ -85,7 +95,8 @@ FROM judged"""
 DAILY_ENTRY_POINT = f"""
 WITH {_FILE_KEYS},
 calls AS (
-    SELECT *, list_position(['yesterday', 'today', 'tomorrow'], coalesce(log_day, 'today')) - 2 AS shift
+    SELECT *,
+        list_position(['yesterday', 'today', 'tomorrow'], coalesce(log_day, 'today')) - 2 AS shift
     FROM run_requests WHERE batch_type = 'daily'),
 seen AS (
     SELECT request_id, grouping_field, file_name, max(file_id) AS file_id

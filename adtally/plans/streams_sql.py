@@ -86,7 +86,8 @@ compared AS (
     UNION ALL SELECT *, 'batch' FROM (FROM filed EXCEPT FROM streamed)
     UNION ALL SELECT *, 'stream' FROM (FROM streamed EXCEPT FROM filed))
 SELECT {HOUR_START} AS start_time_utc, placement_id, count(*) FILTER (road = 'both') AS in_both,
-    count(*) FILTER (road = 'batch') AS only_batch, count(*) FILTER (road = 'stream') AS only_stream,
+    count(*) FILTER (road = 'batch') AS only_batch,
+    count(*) FILTER (road = 'stream') AS only_stream,
     only_batch / nullif(in_both + only_batch, 0) AS stream_loss_rate
 FROM compared WHERE {DAY} IN (SELECT received_at::DATE FROM event_messages)
 GROUP BY start_time_utc, placement_id"""

@@ -30,6 +30,7 @@ class AppendTable:
         self._partition_by = list(partition_by)
 
     def read(self) -> DataFrame:
+        """All stored rows."""
         return read_stored(self._spark, self._path, self._schema)
 
     def add(self, rows: DataFrame) -> None:
@@ -39,7 +40,7 @@ class AppendTable:
             self.append(rows.hint("rebalance", *self._partition_by))
 
     def append(self, rows: DataFrame) -> None:
-        """Append rows without a check, for callers that applied :meth:`unknown` at an earlier step."""
+        """Append rows without a check, for callers that have applied :meth:`unknown` already."""
         writer = rows.select(*self._schema.names).write.partitionBy(*self._partition_by)
         writer.parquet(self._path, mode="append")
 

@@ -43,10 +43,11 @@ class ReportFolder:
         self._storage = Storage(spark, root)
 
     def path(self, report: Report) -> str:
+        """Where the report lies once it is published."""
         return f"{self._storage.root}/{_relative_path(report)}"
 
-    def publish(self, reports: Collection[Report], rows: DataFrame) -> None:
-        """Replace ``reports``, and no others, with their ``rows``.
+    def publish(self, reports: Collection[Report], rows: DataFrame) -> list[Report]:
+        """Replace ``reports``, and no others, with their ``rows``. Returns those that have none.
 
         The rows hold ``period``, ``grouping_field``, ``key_value`` and the report's figures, and
         are computed once per grouping field. A report without rows is a header alone.
@@ -59,8 +60,11 @@ class ReportFolder:
                 own = own.withColumnRenamed("key_value", field)
                 drafts |= self._write_drafts(batch_type, field, own, F.col("period"), staging)
             self._put_in_place({report: drafts.get(report) for report in reports})
+        return [report for report in reports if report not in drafts]
 
-    def publish_periods(self, batch_type: str, field: str, stats: DataFrame, period: Column) -> None:
+    def publish_periods(
+        self, batch_type: str, field: str, stats: DataFrame, period: Column
+    ) -> None:
         """Publish ``stats``, which have a report's columns, as one report per ``period``."""
         with self._storage.staging() as staging:
             self._put_in_place(self._write_drafts(batch_type, field, stats, period, staging))
@@ -73,6 +77,7 @@ class ReportFolder:
         return self._read(folder, batch_type, field)
 
     def read_report(self, report: Report) -> DataFrame:
+        """The rows of one published report."""
         return self._read(self.path(report), report.batch_type, report.grouping_field)
 
     def read_all_fields(self, batch_type: str) -> DataFrame:

@@ -48,7 +48,9 @@ def land_deliveries(files: DataFrame, lines: DataFrame, root: str) -> None:
         pass
 
 
-def replay_deliveries(files: DataFrame, lines: DataFrame, root: str, waves: int = 3) -> Iterator[int]:
+def replay_deliveries(
+    files: DataFrame, lines: DataFrame, root: str, waves: int = 3
+) -> Iterator[int]:
     """Land deliveries in their order, pausing after each wave.
 
     Each lands at ``<root>/<folder>/<file id>/<file name>``, so that a second delivery of a name
@@ -75,7 +77,8 @@ def _land(
         written = storage.partitions(staging)
 
         def land(delivery: Row) -> None:
-            target = "/".join([storage.root, *(safe_name(str(delivery[name])) for name in segments)])
+            names = (safe_name(str(delivery[segment])) for segment in segments)
+            target = "/".join([storage.root, *names])
             parts = [written[f"{delivery.file_id}.{part}"] for part in range(delivery.n_parts)]
             if len(parts) == 1:
                 storage.move_parts(parts[0], target)

@@ -13,8 +13,9 @@ def subscribe(spark: SparkSession, servers: str, topic: str, **options: str) ->
 
     ``options`` go to Spark's Kafka source, for example ``maxOffsetsPerTrigger``.
     """
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return from_kafka_records(spark.readStream.format("kafka").options(**settings | options).load())
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    reader = reader.options(subscribe=topic, startingOffsets="earliest").options(**options)
+    return from_kafka_records(reader.load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -121,6 +121,13 @@ class Storage:
         finally:
             self._files.delete(self._path(folder), True)
 
+    def temporary_folder(self) -> str:
+        """Make a new folder under the root, which is removed when the application ends."""
+        folder = f"{self.root}/table-{unique_name()}"
+        self._files.mkdirs(self._path(folder))
+        self._files.deleteOnExit(self._path(folder))
+        return folder
+
     def partitions(self, folder: str) -> dict[str, str]:
         """The folders that a ``partitionBy`` write made in ``folder``, by partition value."""
         return {

@@ -33,6 +33,9 @@ _LOCAL_DISK_SETTINGS = {
 class StreamJob(ABC):
     """A job that keeps its tables and checkpoints in ``root``, and resumes from there."""
 
+    # The usual time between micro-batches. Jobs that merge into tables work best on larger ones.
+    interval = "5 minutes"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -46,10 +49,10 @@ class StreamJob(ABC):
         """What the job has stored so far. It may be called while the job runs."""
 
     def running(
-        self, source: DataFrame, every: str = "5 seconds"
+        self, source: DataFrame, every: str | None = None
     ) -> AbstractContextManager[list[StreamingQuery]]:
         """Keep the job's queries running in the background for the length of a block."""
-        return self._running(source, processingTime=every)
+        return self._running(source, processingTime=every or self.interval)
 
     def catch_up(self, source: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""

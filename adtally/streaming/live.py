@@ -30,6 +30,8 @@ class ProvisionalStats(StreamJob):
     last figures, until the batch reports give the final ones.
     """
 
+    interval = "5 seconds"
+
     def __init__(
         self, spark: SparkSession, root: str, grace: int = GRACE, read_lag: int = READ_LAG
     ):
@@ -72,6 +74,8 @@ class ClosedHours(StreamJob):
     and show in the query's ``numRowsDroppedByWatermark``.
     """
 
+    interval = "5 seconds"
+
     def __init__(
         self,
         spark: SparkSession,

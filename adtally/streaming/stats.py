@@ -17,7 +17,7 @@ from adtally.functions import clock
 from adtally.functions.measures import DAILY_NAMES, hourly_measures, one_if, totals
 from adtally.functions.sketches import user_summary
 from adtally.jobs.incremental import Figure, IncrementalStats, group_columns
-from adtally.operators.quality import is_complete
+from adtally.operators.quality import is_complete, survival_rate
 from adtally.schemas import EVENT_SCHEMA, MESSAGE_ID, MESSAGE_SCHEMA, check_grouping_field, ddl
 from adtally.sinks.append_table import AppendTable
 from adtally.sinks.days import days_in
@@ -145,7 +145,7 @@ class FilteredDailyStats(TopicStats):
             self.field,
             clock.date_label().alias("date"),
             "n_events",
-            (F.col("n_kept") / F.col("n_events")).alias("survival_rate"),
+            survival_rate(),
             "views",
             "clicks",
             "distinct_users",

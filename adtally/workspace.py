@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.session import is_local
+from adtally.storage import Storage, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -44,11 +45,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now into a Parquet table. Meant for results that are read several times.
 
     Unlike a checkpoint, the table can be read column by column, and Spark knows its real size
-    when it chooses a join strategy.
+    when it chooses a join strategy. It lasts as long as the application.
     """
-    path = new_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = Storage(spark, shared_root(spark)).temporary_folder()
+    frame.write.parquet(path, mode="append")
+    return spark.read.schema(frame.schema).parquet(literal_path(path))
 
 
 @contextmanager
