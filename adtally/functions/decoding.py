@@ -103,26 +103,29 @@ def _exact_form(schema: StructType) -> str:
 
 
 def _checked_record(text: Column, schema: StructType) -> Column:
-    """Parse ``[text, end mark]`` and take the record out of it.
-
-    Spark stops reading after the first value of a text. Reaching the mark in second place proves
-    that the text was one whole value. Strings are read as variants because Spark would otherwise
-    turn numbers and nested values into strings.
-    """
-    members = [
-        f"{field.name}: {'variant' if _is_text(field) else field.dataType.simpleString()}"
+    """Strings are read as variants, or Spark would turn numbers and objects into strings."""
+    layout = ", ".join(
+        f"{field.name} {'variant' if _is_text(field) else field.dataType.simpleString()}"
         for field in schema
-    ]
-    layout = f"array<struct<{', '.join(members)}, {_END_MARK}: boolean>>"
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    )
+
+    def typed(members: Column) -> Column:
+        return F.struct(*(_typed_member(members[f.name], f).alias(f.name) for f in schema))
 
-    def record_in(values: Column) -> Column:
-        first, second = F.get(values, 0), F.get(values, 1)
-        is_whole = (F.size(values) == 2) & first.isNotNull() & second[_END_MARK]
-        typed = (_typed_member(first[field.name], field).alias(field.name) for field in schema)
-        return F.when(is_whole, F.struct(*typed))
+    record = F.transform(F.array(F.from_json(text, layout)), typed)[0]
+    return F.when(_is_one_object(text), record)
 
-    return F.transform(F.array(F.from_json(marked, layout, _STRICT_JSON)), record_in)[0]
+
+def _is_one_object(text: Column) -> Column:
+    """Parse ``[text, end mark]``; reaching the mark in second place proves one whole value.
+
+    On its own, Spark stops reading after the first value of a text. It also forgives bad syntax
+    inside the members that it is asked for, so this check asks for none of them.
+    """
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    values = F.from_json(marked, f"array<struct<{_END_MARK}: boolean>>", _STRICT_JSON)
+    marks = (F.lit(mark).cast("boolean").alias(_END_MARK) for mark in (None, True))
+    return values == F.array(*map(F.struct, marks))
 
 
 def _typed_member(member: Column, field: StructField) -> Column:

@@ -49,9 +49,11 @@ class AppendTable:
         if not Storage(self._spark, self._path).exists(self._path):
             return rows
         bounded = [name for name in (*self._partition_by, self._keys[0]) if name in rows.columns]
-        ranges = rows.agg(*(F.array(F.min(name), F.max(name)) for name in bounded)).first()
+        # The bounds travel as text, because Python would give a zoneless time a zone on its way.
+        bounds = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in bounded)
         stored = self.read()
-        for name, (low, high) in zip(bounded, ranges):
+        for name, texts in zip(bounded, rows.agg(*bounds).first()):
+            low, high = (F.lit(text).cast(self._schema[name].dataType) for text in texts)
             stored = stored.where(F.col(name).between(low, high))
         same_key = [rows[key].eqNullSafe(stored[key]) for key in self._keys]
         return rows.join(stored, same_key, "left_anti")

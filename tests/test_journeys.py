@@ -29,7 +29,8 @@ def test_sessions_of_busy_users(awkward_events, awkward_dir, hot_rows):
 def test_click_is_tied_to_a_view_of_the_last_half_hour(spark):
     view = NOON - 900
     clicks = [Event(view + wait, 1) for wait in (-1, 0, 0, 1800, 1801)]
-    tied = journeys.attribute_clicks(events_frame(spark, [Event(view - 5000), Event(view), *clicks]))
+    events = events_frame(spark, [Event(view - 5000), Event(view), *clicks])
+    tied = journeys.attribute_clicks(events)
     assert rows_of(tied, "click_ts", "view_ts", "verdict") == bag(
         [(view - 1, None, "no_view"), (view, view, "first")]
         + [(view + 1800, view, "repeat"), (view + 1801, None, "no_view")]

@@ -90,7 +90,7 @@ def test_segments_are_tight_and_settled(spark, data_dir):
 
 
 def test_segments_of_fewer_users_than_segments(spark):
-    times = {"owl": [-1, 0], "twin": [86399, 21599], "lark": [21600, None], "none": [None], None: [0]}
+    times = {"owl": [-1, 0], "twin": [86399, 21599], "lark": [21600, None], "x": [None], None: [0]}
     events = [Event(time, user_id=user) for user in times for time in times[user]]
     users = {row.user_id: row[1:] for row in segment_users(events_frame(spark, events)).collect()}
     assert users.keys() == {"owl", "twin", "lark"}
@@ -120,8 +120,8 @@ def assert_three_new_banners_each(rows, clicked):
 
 def test_recommendations_beat_popularity(spark, data_dir):
     database = connect(data_dir)
-    clicks = database.sql("SELECT timestamp, user_id, banner_id FROM ad_events WHERE event_type = 1")
-    before, after = banners_by_user(clicks.fetchall())
+    clicks = "SELECT timestamp, user_id, banner_id FROM ad_events WHERE event_type = 1"
+    before, after = banners_by_user(database.sql(clicks).fetchall())
     clickers = Counter(banner for banners in before.values() for banner in banners)
     charts = sorted(clickers, key=lambda banner: (-clickers[banner], banner))
     popular_hits = sum(

@@ -165,10 +165,10 @@ def test_incomplete_events_can_be_dropped_with_their_share_logged(spark, output,
     )
 
 
-def test_long_delivery_lands_in_parts_that_form_one_batch(spark, jobs, output, landing, monkeypatch):
+def test_long_delivery_lands_in_parts_of_one_batch(spark, jobs, output, landing, monkeypatch):
     monkeypatch.setattr(replay, "LINES_PER_PART", 10)
     files = frame(spark, "batch_files", [delivery(1), delivery(2, MIDNIGHT)])
-    lines = frame(spark, "batch_lines", [(number, 1 if number else 2, VIEW) for number in range(36)])
+    lines = frame(spark, "batch_lines", [(line, 1 if line else 2, VIEW) for line in range(36)])
     replay.land_deliveries(files, lines, str(landing))
     assert len(list((landing / "2024-03-01" / batch_name(NOON)).glob("part-*"))) == 4
     jobs.every_batch(str(landing), ["page_id"])

@@ -96,7 +96,8 @@ def test_second_delivery_replaces_a_report_whole_or_not_at_all(spark, files, eve
     store.publish(files.where("file_id < 3"), events)
     with stopped_at(redelivery, "local_table"):
         store.publish(files, events)
-    assert rows_of(store.read(), "page_id", "file_id") == bag([("old", 1), ("kept", 1), ("next", 2)])
+    first_reports = bag([("old", 1), ("kept", 1), ("next", 2)])
+    assert rows_of(store.read(), "page_id", "file_id") == first_reports
     store.publish(files, events)
     assert rows_of(store.read(), "page_id", "file_id") == bag([("kept", 3), ("next", 2)])
     store.publish(frame(spark, "batch_files", [delivery(4)]), events)

@@ -164,7 +164,8 @@ def test_closed_hour_is_written_once_and_never_changes(spark, topic, root):
     assert job.read().isEmpty()
     topic.feed(job, message(0, Event()), message(2, Event(NOON + 7200)))
     topic.feed(job, message(3, Event(user_id="read too late")), message(4, Event(NOON + 7201)))
-    assert rows_of(job.read(), "start_time_utc", *FIGURES) == bag([("2024-03-01T12:00:00", 1, 1, 1)])
+    closed = rows_of(job.read(), "start_time_utc", *FIGURES)
+    assert closed == bag([("2024-03-01T12:00:00", 1, 1, 1)])
 
 
 def test_watched_folder_takes_each_sound_batch_once(spark, tmp_path, root):
