@@ -45,18 +45,30 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     return _split_cells(lines).select("*", *values).withColumn("fault", fault).drop("_cells")
 
 
+def is_plainly_sound(line: Column) -> Column:
+    """A quick test that most CSV lines pass, and that no line with a ``fault`` does."""
+    return line.rlike(r'\A1?\d{0,9},\d?(?:,[^,"]*+){4}\z')
+
+
 def decode_objects(frame: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Add ``readable`` and the members that ``schema`` declares for the JSON text in ``column``.
 
     A text is readable if it is exactly one JSON object. A member that is absent or of another
-    JSON type than declared is null, and does not spoil the others. Most texts match the schema
-    to the letter and are spared the costlier checks.
+    JSON type than declared is null, and does not spoil the others. Most texts are plain: they
+    match the schema to the letter and can be cut at their commas, which is cheaper than parsing.
     """
-    text = F.col(column)
-    record = F.when(text.rlike(_exact_form(schema)), F.from_json(text, schema))
-    parsed = _evaluate_once(frame, _record=record.otherwise(_checked_record(text, schema)))
-    readable = F.col("_record").isNotNull().alias("readable")
-    return parsed.select(*frame.columns, readable, "_record.*")
+    text, pieces, parsed = F.col(column), F.col("_pieces"), F.col("_parsed")
+    cut = _evaluate_once(frame, _pieces=F.when(text.rlike(_plain_form(schema)), F.split(text, ",")))
+    is_plain = pieces.isNotNull()
+    members = (
+        F.when(is_plain, _plain_member(pieces[position], field))
+        .otherwise(parsed[field.name])
+        .alias(field.name)
+        for position, field in enumerate(schema)
+    )
+    return _evaluate_once(cut, _parsed=F.when(~is_plain, _checked_record(text, schema))).select(
+        *frame.columns, (is_plain | parsed.isNotNull()).alias("readable"), *members
+    )
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
@@ -92,16 +104,23 @@ def _typed_cell(text: Column, field: StructField) -> Column:
     return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast(field.dataType))
 
 
-def _exact_form(schema: StructType) -> str:
-    """The pattern of an object with just the declared members, in order, without escapes."""
+def _plain_form(schema: StructType) -> str:
+    """The pattern of an object with just the declared members, in order, each a single word."""
 
     def member(field: StructField) -> str:
-        value = r'"[^"\\\x00-\x1f]*+"' if _is_text(field) else r"-?(?:0|[1-9]\d{0,9})"
+        value = r'"\w*+"' if _is_text(field) else r"0|-?[1-9]\d{0,9}+"
         return f'"{field.name}": ?(?:{value}|null)'
 
     return r"\A\{" + ", ?".join(map(member, schema)) + r"\}\z"
 
 
+def _plain_member(piece: Column, field: StructField) -> Column:
+    value = F.ltrim(F.substring_index(F.substring_index(piece, ":", -1), "}", 1))
+    if _is_text(field):
+        return F.when(piece.endswith('"') | piece.endswith('"}'), F.replace(value, F.lit('"')))
+    return value.try_cast(field.dataType)
+
+
 def _checked_record(text: Column, schema: StructType) -> Column:
     """Strings are read as variants, or Spark would turn numbers and objects into strings."""
     layout = ", ".join(

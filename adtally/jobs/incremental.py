@@ -83,10 +83,10 @@ class IncrementalStats:
         )
 
     def _users_in_both(self, known: DataFrame, added: DataFrame) -> DataFrame:
-        """Spark sees the increment's size; if it is small, known users are not even shuffled."""
+        """Both sides are files, so Spark sees their size and spares the shuffle if one is small."""
         same = [known[key].eqNullSafe(added[key]) for key in self.table.keys]
-        met_again = known.join(added, [*same, known.user_id == added.user_id], "left_semi")
-        return met_again.select(*self.table.keys, "user_id").distinct()
+        met_again = added.join(known, [*same, known.user_id == added.user_id])
+        return met_again.select(*(added[key] for key in self.table.keys), added.user_id).distinct()
 
 
 class DeliveredDailyStats:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions import clock
 from adtally.functions.batch_names import named_hour
-from adtally.functions.decoding import decode_lines
+from adtally.functions.decoding import decode_lines, is_plainly_sound
 from adtally.operators.batches import has_standard_header
 from adtally.operators.run_history import clean_records
 from adtally.schemas import EVENT_SCHEMA, LOG_SCHEMA, ddl
@@ -50,13 +50,14 @@ class EventStore:
             clock.date_label(clock.day_of_hour()).alias("batch_date"),
             clock.hour_of_day(),
         )
-        decoded = decode_lines(lines.join(checked, "file_id"))
         fault, rejection = F.col("fault"), F.col("rejection")
         is_blank = fault.eqNullSafe("blank")
-        self.events.add(
-            decoded.where(rejection.isNull() & ~is_blank).withColumn("malformed", fault.isNotNull())
-        )
-        bad_lines = decoded.withColumn("reason", F.coalesce(rejection, F.when(~is_blank, fault)))
+        filed = lines.join(checked, "file_id")
+        accepted = decode_lines(filed.where(rejection.isNull()))
+        self.events.add(accepted.where(~is_blank).withColumn("malformed", fault.isNotNull()))
+
+        suspects = decode_lines(filed.where(rejection.isNotNull() | ~is_plainly_sound(filed.line)))
+        bad_lines = suspects.withColumn("reason", F.coalesce(rejection, F.when(~is_blank, fault)))
         bad_files = checked.withColumns({"line": F.col("header_line"), "reason": rejection})
         self.quarantine.add(
             bad_lines.unionByName(bad_files, allowMissingColumns=True).dropna(subset="reason")

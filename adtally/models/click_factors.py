@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.measures import is_click, is_view, totals
 from adtally.operators.sizing import BROADCAST_LIMIT_BYTES, join_side, spread_by, table_bytes
-from adtally.workspace import cached, checkpoint, materialize
+from adtally.workspace import cached, checkpoint, checkpoint_now_and_then, materialize
 
 _SLOT = ["placement_id", "banner_id"]
 _FACTORS = {"placement_id": "placement", "banner_id": "banner", "page_id": "page"}
@@ -49,10 +49,10 @@ def click_rate_factors(
     banner = refit("banner_id", F.col("placement"))
     page = refit("page_id", F.col("placement") * F.col("banner"))
     with cached(cells):
-        for _ in range(sweeps):
+        for sweeps_left in reversed(range(sweeps)):
             slots = slots.coalesce(1) if is_small else slots
             fitted = slots.withColumn("placement", placement).withColumn("banner", banner)
-            factors = checkpoint(fitted.select(*_SLOT, "placement", "banner"))
+            factors = checkpoint_now_and_then(fitted.drop("views", "click_events"), sweeps_left)
             fitted_cells = cells.join(join_side(factors, is_small), _SLOT).withColumn("page", page)
             slots = _weigh_slots(fitted_cells)
         return materialize(_per_value(fitted_cells))

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.measures import totals
 from adtally.operators.sizing import BROADCAST_LIMIT_BYTES, join_side, spread_by, table_bytes
-from adtally.workspace import cached, checkpoint, materialize
-
-_STEPS_PER_CHECKPOINT = 5
+from adtally.workspace import cached, checkpoint_now_and_then, materialize
 
 # The id of the extra node that stands for all nodes without a way out.
 _DEAD_ENDS = -1
@@ -29,36 +27,32 @@ def rank_by_flow(
     nodes = materialize(
         edges.select(ends.alias("node", "weight_in", "weight_out"))
         .groupBy("node")
-        .agg(*totals("weight_in", "weight_out"), F.count("*").alias("degree"))
+        .agg(*totals("weight_in", "weight_out"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    n_nodes, n_dead_ends, n_ends, n_bytes = nodes.agg(
-        F.count("*"), F.count_if(F.col("weight_out") == 0), F.sum("degree"), table_bytes()
-    ).first()
-    result = ["node", "weight_in", "weight_out", "score"]
-    if not n_nodes:
-        return nodes.withColumn("score", F.lit(0.0)).select(*result)
-
-    dead_ends = nodes.sparkSession.range(1).select(F.lit(_DEAD_ENDS), F.lit(n_dead_ends / n_nodes))
-    scores = nodes.select("id", F.lit(1 / n_nodes).alias("score")).union(dead_ends)
+    sizes = nodes.agg(F.count("*"), F.count_if(F.col("weight_out") == 0), table_bytes())
+    n_nodes, n_dead_ends, n_bytes = sizes.first()
+    even_share, is_small = 1 / max(n_nodes, 1), n_bytes <= broadcast_limit
+
+    scores = nodes.select("id", F.lit(even_share).alias("score"))
+    lump = local_table(nodes.sparkSession, [(_DEAD_ENDS, n_dead_ends * even_share)], scores.schema)
+    scores = scores.union(lump)
     shares = _shares(edges, nodes, even_scores=scores)
-    is_small = n_bytes <= broadcast_limit
     if is_small:
         # No target has more edges than there are nodes, and a step then needs no shuffle at all.
-        shares = spread_by(shares, "target", n_ends // 2)
-    handed_over = F.col("share") * F.when(
-        F.col("id") == _DEAD_ENDS, F.col("score") * damping + (1 - damping)
-    ).otherwise(F.col("score") * damping)
+        shares = spread_by(shares, "target", edges.count())
+    undamped = F.when(F.col("id") == _DEAD_ENDS, 1 - damping).otherwise(0)
+    handed_over = (F.col("score") * damping + undamped) * F.col("share")
     with cached(shares):
-        for step in range(1, iterations + 1):
-            scores = (
+        for steps_left in reversed(range(iterations)):
+            received = (
                 shares.join(join_side(scores, is_small), "id")
                 .groupBy(F.col("target").alias("id"))
                 .agg(F.sum(handed_over).alias("score"))
             )
-            if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
-                scores = checkpoint(scores)
-    return nodes.join(join_side(scores, is_small), "id").select(*result)
+            scores = checkpoint_now_and_then(received, steps_left)
+    ranked = nodes.join(join_side(scores, is_small), "id")
+    return ranked.select("node", "weight_in", "weight_out", "score")
 
 
 def _shares(edges: DataFrame, nodes: DataFrame, even_scores: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Those are first reduced to one row per second or per half hour. Everyone else's
 extra shuffle and go straight to the window.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adtally.functions import clock
@@ -46,7 +46,7 @@ def attribute_clicks(events: DataFrame, max_wait: int = MAX_PAUSE) -> DataFrame:
     ``no_view`` for a click that has none. Repeated rows count once.
     """
     # Views sort before the clicks of the same second.
-    in_order = Window.partitionBy(*AD_IDS, "slice").orderBy("timestamp", "event_type")
+    in_order = _per_slice(*AD_IDS).orderBy("timestamp", "event_type")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     timeline = _in_slices(_near_clicks(_ad_events(events), max_wait).distinct(), max_wait).select(
         "*",
@@ -71,7 +71,7 @@ def label_views(
     """The different views, each ``clicked`` if a click on it follows within ``max_wait``."""
     usual, busy = split_hot_keys(_ad_events(events), "user_id", hot_rows)
     time, kind = F.col("timestamp"), F.col("event_type")
-    backwards = Window.partitionBy(*AD_IDS, "slice").orderBy(time.desc(), kind.desc())
+    backwards = _per_slice(*AD_IDS).orderBy(time.desc(), kind.desc())
     from_now = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     next_click = F.min(F.when(is_click(), time)).over(from_now)
     timeline = _in_slices(usual.unionByName(busy.distinct()), -max_wait).withColumns(
@@ -107,7 +107,7 @@ def page_moves(
     )
     stops = usual.unionByName(seconds, allowMissingColumns=True)
 
-    in_order = Window.partitionBy("user_id", "slice").orderBy("timestamp", page)
+    in_order = _per_slice("user_id").orderBy("timestamp", page)
     is_recent = F.col("timestamp") - F.lag("timestamp").over(in_order) <= max_pause
     page_before = F.lag(F.coalesce("last_page", page)).over(in_order)
     return (
@@ -177,5 +177,10 @@ def _in_slices(rows: DataFrame, reach: int) -> DataFrame:
     return rows.withColumn("timestamp", time).withColumn("slice", F.explode(F.sequence(*ends)))
 
 
+def _per_slice(*ids: str) -> WindowSpec:
+    """A window per ids and slice. Its sort compares the leading hash far faster than texts."""
+    return Window.partitionBy(F.xxhash64(*ids, "slice"), *ids, "slice")
+
+
 def _in_own_slice() -> Column:
     return F.col("slice") == clock.whole_periods("timestamp", SLICE_SECONDS)

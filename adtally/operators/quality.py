@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions import clock
-from adtally.functions.measures import is_view, report_measures, totals
+from adtally.functions.measures import is_view, one_if, report_measures, totals
 from adtally.operators.traffic import stats_per_field
 from adtally.schemas import DAILY, EVENT_FIELDS, GROUPING_FIELDS, check_grouping_field
+from adtally.workspace import materialize
 
 # What each field looks like when upstream behaves.
 CONVENTIONS = {
@@ -111,22 +112,37 @@ def audit_repeats(events: DataFrame, field: str) -> DataFrame:
 
     There is no event id, so rows that agree in all six fields are taken for one event. Repeats
     are split into those inside a delivery (``file_id``) and those across deliveries.
+
+    Nearly all rows are unique. A count of hashes finds the few that may not be, and only those
+    are grouped by their fields; a collision merely sends one more row there.
     """
-    distinct_events = events.groupBy(*EVENT_FIELDS).agg(
-        F.count("*").alias("copies"), F.count_distinct("file_id").alias("files")
+    fingerprint = F.xxhash64(*EVENT_FIELDS)
+    shared = materialize(events.groupBy(fingerprint.alias("shared")).count().where("count > 1"))
+    copies, files = F.count("*"), F.count_distinct("file_id")
+    repeats = (
+        events.join(shared, fingerprint == F.col("shared"), "left_semi")
+        .groupBy(*EVENT_FIELDS)
+        .agg((copies - files).alias("repeats_in_file"), (files - 1).alias("repeats_across_files"))
     )
-    copies, files = F.col("copies"), F.col("files")
-    audit = distinct_events.groupBy(check_grouping_field(field), clock.epoch_day()).agg(
-        F.sum(copies).alias("n_rows"),
-        F.count("*").alias("n_events"),
-        F.sum(copies - files).alias("repeats_in_file"),
-        F.sum(files - 1).alias("repeats_across_files"),
-        F.sum(F.when(is_view(), copies).otherwise(0)).alias("n_views"),
-        F.sum(copies * F.col("event_type")).alias("n_clicks"),
-        F.count_if(is_view()).alias("views_once"),
-        F.sum("event_type").alias("clicks_once"),
+    counts = ["n_rows", "repeats_in_file", "repeats_across_files"]
+    rows, in_file, across_files = map(F.col, counts)
+    once = rows - in_file - across_files
+    return (
+        events.withColumn("n_rows", F.lit(1).cast("bigint"))
+        .unionByName(repeats, allowMissingColumns=True)
+        .fillna(0, counts)
+        .groupBy(check_grouping_field(field), clock.epoch_day())
+        .agg(
+            *totals("n_rows"),
+            F.sum(once).alias("n_events"),
+            *totals("repeats_in_file", "repeats_across_files"),
+            F.sum(rows * one_if(is_view())).alias("n_views"),
+            F.sum(rows * F.col("event_type")).alias("n_clicks"),
+            F.sum(once * one_if(is_view())).alias("views_once"),
+            F.sum(once * F.col("event_type")).alias("clicks_once"),
+        )
+        .transform(clock.label_days)
     )
-    return clock.label_days(audit)
 
 
 def missing_hours(events: DataFrame) -> DataFrame:

@@ -105,13 +105,22 @@ def _ties_by_tails(lists: DataFrame) -> DataFrame:
 
 
 def _ties_by_quiet_spots(clicks: DataFrame, lists: DataFrame) -> DataFrame:
-    """The links that exist only thanks to spots which did not fit into a user's list."""
-    present = clicks.join(lists.selectExpr("user_id", "spots[0] AS first_listed"), "user_id")
+    """The links that exist only thanks to spots which did not fit into a user's list.
+
+    Users of one *camp* agree in their three most crowded spots and are linked already, so a farm
+    of accounts that click everything in step is never paired here.
+    """
+    camp = F.slice("spots", -SHARED_SPOTS, SHARED_SPOTS).alias("camp")
+    users = lists.select("user_id", F.col("spots")[0].alias("first_listed"), camp)
+    present = materialize(clicks.join(users, "user_id"))
     is_unlisted = F.col("spot") < F.col("first_listed")
-    unlisted = present.where(is_unlisted).select("spot", F.col("user_id").alias("busy_user"))
     ends = ("busy_user", "user_id")
     pairs = (
-        present.join(unlisted, "spot")
+        present.where(is_unlisted)
+        .selectExpr("spot", "user_id AS busy_user", "camp AS own_camp")
+        .join(present.select("spot", "camp").distinct(), "spot")
+        .where(F.col("camp") != F.col("own_camp"))
+        .join(present, ["spot", "camp"])
         .where(~is_unlisted | (F.col("busy_user") < F.col("user_id")))
         .groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
         .count()

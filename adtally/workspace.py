@@ -12,6 +12,8 @@ from adtally.storage import Storage, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STEPS_PER_CHECKPOINT = 4
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -41,6 +43,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_now_and_then(state: DataFrame, steps_left: int) -> DataFrame:
+    """:func:`checkpoint` an iteration's state every few steps, and after the last one."""
+    return state if steps_left % _STEPS_PER_CHECKPOINT else checkpoint(state)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now into a Parquet table. Meant for results that are read several times.
 

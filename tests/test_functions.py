@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions import clock
 from adtally.functions.batch_names import named_hour, parse_batch_name
-from adtally.functions.decoding import decode_lines, decode_payloads
+from adtally.functions.decoding import decode_lines, decode_payloads, is_plainly_sound
 from adtally.schemas import EVENT_FIELDS, EVENT_HEADER
 from tests.support.awkward import ODD_PAYLOADS
 from tests.support.tables import Event, clock_time, seconds
@@ -103,6 +103,11 @@ def test_lines_are_read_by_position_and_classified(spark):
     assert {row.line: row[1:] for row in decoded.collect()} == LINES
 
 
+def test_quick_test_passes_no_faulty_line(spark):
+    passed = column_of(spark, "line string", LINES).where(is_plainly_sound(F.col("line")))
+    assert {LINES[row.line][-1] for row in passed.collect()} == {None}
+
+
 def strict_event(payload):
     try:
         members = json.loads(payload)
@@ -119,6 +124,8 @@ def test_payloads_are_decoded_like_a_strict_json_parser(spark):
     # Sound payloads, corrupted on purpose at random places.
     random, sound = Random(3), Event().payload()
     payloads = [*ODD_PAYLOADS, sound + sound, f"{sound},{sound}", sound + "]", f"[{sound}]"]
+    for text in ("", " ", "user_id", "user_id:", "a,b}", "null", None):
+        payloads.append(Event(-(2**31), None, text, text, text, text).payload().replace(": ", ":"))
     for _ in range(3000):
         start = random.randrange(len(sound))
         patch = random.choice(["", *'{}[]",:\\ -0.e\t\'é', "null", '"x"', "\\n", "NaN"])

@@ -75,11 +75,12 @@ def test_rings_with_crowded_spots_and_busy_users(spark, seed, longest_tail):
     assert rows_of(rings) == bag(brute_force.click_rings(clicks))
 
 
-def test_huge_ring_is_counted_without_listing_its_pairs(spark):
-    size = 50_000
+@pytest.mark.parametrize(("size", "n_spots"), [(50_000, 3), (10_000, 50)])
+def test_huge_ring_is_counted_without_listing_its_pairs(spark, size, n_spots):
+    everyone, with_neighbour = f"sequence(0, {n_spots * 60 - 1}, 60)", "-60 - 60 * int(id / 2)"
     clicks = spark.range(size).selectExpr(
         "format_string('user%05d', id) AS user_id",
-        "explode(array(0, 60, 120, 180 + 60 * int(id / 2))) AS timestamp",
+        f"explode(array_append({everyone}, {with_neighbour})) AS timestamp",
         "1 AS event_type",
         "'banner0' AS banner_id",
         "'page0' AS page_id",
