@@ -47,6 +47,11 @@ def epoch_day(seconds: Column | str = "timestamp") -> Column:
     return whole_periods(seconds, DAY).alias("day")
 
 
+def within_days(first: int, last: int) -> Column:
+    """Whether ``timestamp`` lies in a range of epoch days, in a form that scans can skip by."""
+    return F.col("timestamp").between(first * DAY, (last + 1) * DAY - 1)
+
+
 def day_of_hour(hour: Column | str = "hour") -> Column:
     """The day that holds an epoch hour, as a column named ``day``."""
     return whole_periods(hour, HOURS_PER_DAY).alias("day")

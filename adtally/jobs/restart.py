@@ -1,37 +1,59 @@
-"""Catch up on hourly reports after the service has stood still."""
+"""Catch up on reports after the service has stood still.
+
+The output's own log tells what is due. Successes are logged, so a second restart does nothing.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from adtally.functions.measures import hourly_measures
+from adtally.functions.measures import report_measures
 from adtally.jobs.output import Output, hourly_period, with_period_columns
 from adtally.operators.batches import rows_of_files
-from adtally.operators.run_history import unreported_batches
+from adtally.operators.run_history import batches_of_unsettled_days, unreported_batches
 from adtally.operators.traffic import stats_per_field
-from adtally.schemas import HOURLY
+from adtally.schemas import DAILY, HOURLY
 from adtally.sinks.reports import Report
 from adtally.sources.tables import local_table
 from adtally.workspace import materialize
 
 
 def restart_hourly(files: DataFrame, events: DataFrame, field: str, output: Output) -> DataFrame:
-    """Make the reports by ``field`` that the output's log does not show as finished.
+    """Make the hourly reports by ``field`` that the log does not show as finished.
 
-    Returns their rows, each with its ``file_name`` and the ``reason`` it was due. The successes
-    are logged, so a second restart finds nothing to do.
+    Returns their rows, each with its ``file_name`` and the ``reason`` it was due.
     """
     due = unreported_batches(files, output.log.lines(), field)
     due = due.select("*", hourly_period("batch_timestamp"))
-    # The list of batches is fixed here, because the log that it comes from is about to change.
-    batches = due.orderBy("hour").collect()
-    due = local_table(files.sparkSession, batches, due.schema)
+    rows = _make_reports(HOURLY, due, events, field, output)
+    return rows.select("file_name", field, "reason", "views", "clicks", "distinct_users")
+
+
+def restart_daily(files: DataFrame, events: DataFrame, field: str, output: Output) -> DataFrame:
+    """Make the daily reports by ``field`` that are unfinished or older than one of their batches.
+
+    Returns their rows, each with the ``reason`` it was due. A day stays due while none of its
+    events is loaded, since a success would make its files removable.
+    """
+    loaded = files.join(events.select("file_id").distinct(), "file_id")
+    files = files.join(loaded, "folder", "left_semi")
+    due = batches_of_unsettled_days(files, output.log.lines(), field)
+    rows = _make_reports(DAILY, due.withColumnRenamed("folder", "period"), events, field, output)
+    date = F.col("period").alias("date")
+    return rows.select(date, field, "reason", "n_views", "n_clicks", "distinct_users")
+
+
+def _make_reports(
+    batch_type: str, due: DataFrame, events: DataFrame, field: str, output: Output
+) -> DataFrame:
+    """``due`` has a row per delivery to read, with its ``period`` and ``batch_timestamp``."""
+    # The list of deliveries is fixed here, because the log that it comes from is about to change.
+    batches = due.orderBy("period").collect()
+    due = local_table(events.sparkSession, batches, due.schema)
 
-    reports = {Report(HOURLY, field, batch.period): batch.batch_timestamp for batch in batches}
+    reports = {Report(batch_type, field, batch.period): batch.batch_timestamp for batch in batches}
     with output.logging_outcome(reports):
         rows = rows_of_files(events, [batch.file_id for batch in batches]).join(due, "file_id")
-        stats = materialize(stats_per_field(rows, [field], "period", hourly_measures()))
-        output.reports.publish(reports, with_period_columns(stats, HOURLY))
-    return (
-        stats.join(due, "period")
-        .withColumnRenamed("key_value", field)
-        .select("file_name", field, "reason", "views", "clicks", "distinct_users")
-    )
+        stats = materialize(stats_per_field(rows, [field], "period", report_measures(batch_type)))
+        output.reports.publish(reports, with_period_columns(stats, batch_type))
+    periods = due.drop("file_id").distinct()
+    return stats.join(periods, "period").withColumnRenamed("key_value", field)

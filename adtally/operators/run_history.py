@@ -3,13 +3,13 @@
 ``lines`` holds the raw log: ``line`` and a ``line_id`` of any type that sorts in log order.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions import clock
 from adtally.functions.batch_names import named_hour
 from adtally.functions.decoding import decode_objects
-from adtally.operators.batches import current_batches
+from adtally.operators.batches import current_batches, latest_deliveries, named_batches
 from adtally.schemas import (
     DAILY,
     ERROR,
@@ -62,14 +62,32 @@ def unreported_batches(files: DataFrame, lines: DataFrame, field: str) -> DataFr
     ``reason`` is ``failed``, or ``never_run`` for a batch that the log does not mention.
     """
     last = _last_outcomes(lines, HOURLY).where(F.col("grouping_id") == check_grouping_field(field))
-    status = F.col("status")
     return (
         current_batches(files)
         .withColumn("batch_timestamp", clock.hour_label())
         .join(last, "batch_timestamp", "left")
-        .where(~status.eqNullSafe(SUCCESS))
-        .withColumn("reason", F.when(status.isNull(), "never_run").otherwise("failed"))
-        .select("file_id", "file_name", "hour", "batch_timestamp", "reason")
+        .withColumn("reason", _why_unfinished())
+        .dropna(subset="reason")
+        .select("file_id", "file_name", "batch_timestamp", "reason")
+    )
+
+
+def batches_of_unsettled_days(files: DataFrame, lines: DataFrame, field: str) -> DataFrame:
+    """The current batches of the day folders whose daily report by ``field`` must be made again.
+
+    ``reason`` is ``never_run``, ``failed``, or ``outdated`` if the last success is not known to
+    have come after the folder's last batch.
+    """
+    last = _last_outcomes(lines, DAILY).where(F.col("grouping_id") == check_grouping_field(field))
+    last_arrival = F.max("arrived_at").over(Window.partitionBy("folder"))
+    is_current = (clock.parse_time("log_timestamp") >= last_arrival).eqNullSafe(True)
+    return (
+        latest_deliveries(named_batches(files), "folder", "file_name")
+        .withColumn("batch_timestamp", _start_of_folder())
+        .join(last, "batch_timestamp", "left")
+        .withColumn("reason", _why_unfinished().when(~is_current, "outdated"))
+        .dropna(subset="reason")
+        .select("file_id", "folder", "batch_timestamp", "reason")
     )
 
 
@@ -94,7 +112,7 @@ def removal_verdicts(files: DataFrame, lines: DataFrame, events: DataFrame) -> D
         .otherwise("removable")
     )
     return (
-        files.withColumn("batch_timestamp", F.concat("folder", F.lit("T00:00:00")))
+        files.withColumn("batch_timestamp", _start_of_folder())
         .join(closed_days, "batch_timestamp", "left")
         .join(events.groupBy("file_id").count(), "file_id", "left")
         .select(
@@ -107,6 +125,15 @@ def removal_verdicts(files: DataFrame, lines: DataFrame, events: DataFrame) -> D
     )
 
 
+def _start_of_folder() -> Column:
+    return F.concat("folder", F.lit("T00:00:00"))
+
+
+def _why_unfinished() -> Column:
+    status = F.col("status")
+    return F.when(status.isNull(), "never_run").when(status != SUCCESS, "failed")
+
+
 def _outcomes(lines: DataFrame) -> DataFrame:
     records = decode_objects(lines, "line", LOG_SCHEMA)
     return records.where(F.col("status").isin(SUCCESS, ERROR, FAILED))

@@ -20,8 +20,8 @@ def reconcile_with_batches(messages: DataFrame, events: DataFrame) -> DataFrame:
     """
     received = messages.select(F.unix_date(F.col("received_at").cast("date")).alias("day"))
     days = [row.day for row in received.where(F.abs("day") <= _EVENT_DAYS).distinct().collect()]
-    first, last = min(days, default=0) * clock.DAY, (max(days, default=0) + 1) * clock.DAY - 1
-    compared = F.col("timestamp").between(first, last) & clock.epoch_day().isin(days)
+    in_range = clock.within_days(min(days, default=0), max(days, default=0))
+    compared = in_range & clock.epoch_day().isin(days)
 
     from_batch = events.select(*EVENT_FIELDS, F.lit(True).alias("batch"))
     from_stream = decode_payloads(messages).select(*EVENT_FIELDS, F.lit(False).alias("batch"))

@@ -9,7 +9,7 @@ from adtally.jobs.history import publish_history
 from adtally.jobs.output import Output
 from adtally.jobs.redelivery import BatchReports
 from adtally.jobs.reports import ReportJobs
-from adtally.jobs.restart import restart_hourly
+from adtally.jobs.restart import restart_daily, restart_hourly
 from adtally.operators.batches import latest_deliveries
 from adtally.operators.run_history import clean_records
 from adtally.operators.traffic import daily_stats, reconcile_reports
@@ -64,10 +64,14 @@ def daily_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the hourly placement reports that the log of earlier runs shows to be missing."""
-    output = _new_output(spark)
-    output.log.import_lines(run_log_lines(spark, data_dir))
     files, events = batch_files(spark, data_dir), ad_events(spark, data_dir)
-    return restart_hourly(files, events, "placement_id", output)
+    return restart_hourly(files, events, "placement_id", _output_with_old_log(spark, data_dir))
+
+
+def daily_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the daily page reports that are missing or that a late batch has outdated."""
+    files, events = batch_files(spark, data_dir), ad_events(spark, data_dir)
+    return restart_daily(files, events, "page_id", _output_with_old_log(spark, data_dir))
 
 
 def redelivered_batch_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +95,12 @@ def _new_output(spark: SparkSession) -> Output:
     return Output(spark, new_folder(spark, "reports"))
 
 
+def _output_with_old_log(spark: SparkSession, data_dir: str) -> Output:
+    output = _new_output(spark)
+    output.log.import_lines(run_log_lines(spark, data_dir))
+    return output
+
+
 def _run_daily_job(spark: SparkSession, data_dir: str, drop_incomplete: bool = False) -> Output:
     output = _new_output(spark)
     ReportJobs(spark, output, drop_incomplete).every_day(_restore_landing(spark, data_dir))

@@ -10,6 +10,7 @@ from adtally.plans.common_sql import (
     HOURLY_FIGURES,
     LAST_OUTCOMES,
     by_both_fields,
+    logged_time,
     named_time,
 )
 
@@ -128,6 +129,20 @@ LEFT JOIN last_outcomes ON batch_type = 'hourly' AND grouping_id = 'placement_id
     AND batch_timestamp = strftime(named_at, '%Y-%m-%dT%H:00:00')
 WHERE is_current AND status IS DISTINCT FROM 'SUCCESS' GROUP BY ALL"""
 
+DAILY_REPORT_RESTART = f"""
+WITH {BATCHES}, {LAST_OUTCOMES},
+days AS (
+    SELECT folder, CASE WHEN status IS NULL THEN 'never_run' WHEN status <> 'SUCCESS' THEN 'failed'
+        WHEN ({logged_time("log_timestamp")} >= last_arrival) IS NOT TRUE THEN 'outdated'
+        END AS reason
+    FROM (SELECT folder, max(arrived_at) AS last_arrival FROM batches GROUP BY ALL)
+    LEFT JOIN last_outcomes ON batch_type = 'daily' AND grouping_id = 'page_id'
+        AND batch_timestamp = folder || 'T00:00:00'),
+latest AS (SELECT folder, max(file_id) AS file_id FROM batches GROUP BY folder, file_name)
+SELECT folder AS date, page_id, reason, {DAILY_FIGURES}
+FROM ad_events JOIN latest USING (file_id) JOIN days USING (folder)
+WHERE reason IS NOT NULL GROUP BY ALL"""
+
 REDELIVERED_BATCH_REPLACE = f"""
 WITH {BATCHES},
 latest AS (

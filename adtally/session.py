@@ -8,7 +8,12 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str) -> SparkSession:
     """A session for the command line. Master and resources are left to the launcher."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -33,7 +33,7 @@ class Report:
 
 
 class ReportFolder:
-    """Reports are written aside and moved into place whole, so a failed job changes none.
+    """Reports are written aside and moved into place whole, so a failure damages none.
 
     A report that is replaced moves to ``<root>/replaced``; nothing published is ever deleted.
     """
@@ -118,13 +118,12 @@ class ReportFolder:
 
         def put(report: Report) -> None:
             target = self.path(report)
-            if self._storage.exists(target):
-                self._storage.move(target, f"{archive}/{_relative_path(report)}")
-            if draft := drafts[report]:
-                self._storage.move_parts(draft, target)
-            else:
-                header = report_schema(report.batch_type, report.grouping_field).names
-                self._storage.write_text(target, ",".join(header) + "\n")
+            with self._storage.set_aside(target, f"{archive}/{_relative_path(report)}"):
+                if draft := drafts[report]:
+                    self._storage.move_parts(draft, target)
+                else:
+                    header = report_schema(report.batch_type, report.grouping_field).names
+                    self._storage.write_text(target, ",".join(header) + "\n")
 
         in_parallel(put, drafts)
 

@@ -64,9 +64,11 @@ class ServingTable:
             written = self._write(both.groupBy(*self.keys).agg(*combine))
             self._commit(self._last_commit().folders | written, version)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(self._write(rows), self.version)
+    def replace(self, rows: DataFrame, days: Collection[str] | None = None) -> None:
+        """Put ``rows`` in place of the whole table, or of the named days."""
+        folders = self._last_commit().folders
+        kept = {} if days is None else {day: folders[day] for day in folders.keys() - set(days)}
+        self._commit(kept | self._write(rows), self.version)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{unique_name()}"

@@ -73,9 +73,11 @@ class Storage:
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
     def describe(self, path: str) -> Entry:
+        """The file or folder at ``path``, which must exist."""
         return _entry(self._files.getFileStatus(self._path(path)))
 
     def entries(self, folder: str) -> list[Entry]:
@@ -83,10 +85,12 @@ class Storage:
         return sorted(_entry(status) for status in self._files.listStatus(self._path(folder)))
 
     def make_folder(self, folder: str) -> None:
+        """Create ``folder`` and its parents, unless it exists."""
         if not self.exists(folder):
             self._files.mkdirs(self._path(folder))
 
     def read_text(self, path: str, max_bytes: int | None = None) -> str:
+        """The text of a short file, or the first ``max_bytes`` of a long one."""
         stream = self._files.open(self._path(path))
         try:
             content = stream.readAllBytes() if max_bytes is None else stream.readNBytes(max_bytes)
@@ -112,6 +116,19 @@ class Storage:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
+    @contextmanager
+    def set_aside(self, path: str, aside: str) -> Iterator[None]:
+        """Move what is at ``path``, if anything, to ``aside``; move it back if the block fails."""
+        was_there = self.exists(path)
+        if was_there:
+            self.move(path, aside)
+        try:
+            yield
+        except Exception:
+            if was_there:
+                self.move(aside, path)
+            raise
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """A new hidden folder under the root. What is left in it after the block is removed."""

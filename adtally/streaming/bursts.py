@@ -59,9 +59,10 @@ class ClickBursts(StreamJob):
 
     def _raise_alerts(self, clicks: DataFrame, number: int) -> None:
         added, days, earlier = self._clicks.append(clicks.distinct(), number)
+        touched = added.select("day", "user_id").distinct()
         starts = F.sequence("first_start", "last_start", F.lit(clock.MINUTE))
         alerts = (
-            earlier.join(added, ["day", "user_id"], "left_semi")
+            earlier.join(touched, touched.columns, "left_semi")
             .unionByName(added)
             .drop("version")
             .distinct()

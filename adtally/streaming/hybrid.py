@@ -1,5 +1,7 @@
 """One hourly table from both roads: the topic is fast, the batch files are the authority."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +28,22 @@ class HybridStats(HourlyStats):
             figures="views bigint, clicks bigint, distinct_users bigint",
         )
 
-    def load_batches(self, files: DataFrame, events: DataFrame) -> None:
+    def load_batches(
+        self, files: DataFrame, events: DataFrame, dates: tuple[date, date] | None = None
+    ) -> None:
         """Rebuild the batch figures from the latest delivery of every batch name.
 
         A covered hour takes its events from all batches, so rows that were filed late count.
+        Given the first and last of some ``dates``, only those days are rebuilt.
         """
         batches = current_batches(files).select("file_id", "hour")
         covered = batches.join(events.select("file_id").distinct(), "file_id").select("hour")
+        days = None
+        if dates:
+            first, last = map(clock.day_number, dates)
+            days = [str(day) for day in range(first, last + 1)]
+            covered = covered.where(clock.day_of_hour().between(first, last))
+            events = events.where(clock.within_days(first, last))
         figures = (
             events.join(batches, "file_id", "left_semi")
             .groupBy(self.field, clock.epoch_hour())
@@ -40,7 +51,7 @@ class HybridStats(HourlyStats):
         )
         # A covered hour without events keeps one row without figures, which marks it as covered.
         rows = covered.join(figures, "hour", "left")
-        self._batch_figures.replace(rows.select("*", clock.day_of_hour()))
+        self._batch_figures.replace(rows.select("*", clock.day_of_hour()), days)
 
     def read(self) -> DataFrame:
         """The served table, with the ``source`` of each row: ``batch`` or ``stream``."""

@@ -53,13 +53,14 @@ class ProvisionalStats(StreamJob):
         rows = stats.select("*", clock.epoch_hour(start), clock.epoch_day(start)).drop("hour_start")
         return {"figures": rows.writeStream.outputMode("update").foreachBatch(self._publish)}
 
-    def read(self) -> DataFrame:
+    def read(self, hour: int | None = None) -> DataFrame:
+        """The newest figures of all hours, or of one epoch ``hour`` without reading other days."""
         schema = f"grouping_field string, key_value string, {_HOURLY_COLUMNS}, version bigint"
-        return clock.label_hours(
-            read_stored(self.spark, self._path, schema)
-            .groupBy("grouping_field", "key_value", "hour")
-            .agg(*(F.max_by(name, "version").alias(name) for name in _FIGURES))
-        )
+        rows = read_stored(self.spark, self._path, schema)
+        if hour is not None:
+            rows = rows.where((rows.day == hour // clock.HOURS_PER_DAY) & (rows.hour == hour))
+        newest = (F.max_by(name, "version").alias(name) for name in _FIGURES)
+        return clock.label_hours(rows.groupBy("grouping_field", "key_value", "hour").agg(*newest))
 
     def _publish(self, changed: DataFrame, number: int) -> None:
         rows = changed.withColumn("version", F.lit(number).cast("bigint"))

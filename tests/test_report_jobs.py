@@ -10,8 +10,8 @@ from adtally import cli
 from adtally.jobs.output import Output
 from adtally.jobs.reports import CallRefused, ReportJobs
 from adtally.schemas import EVENT_HEADER, LOG_FIELDS
-from adtally.sinks.reports import ReportFolder
 from adtally.sources import replay
+from adtally.storage import Storage
 from tests.support.failures import stopped_at
 from tests.support.tables import NOON, bag, batch_name, delivery, frame, rows_of
 
@@ -121,7 +121,7 @@ def test_bad_calls_are_logged_and_publish_nothing(jobs, output, land, landing, r
 
 def test_failed_write_logs_its_traceback_and_keeps_the_old_report(jobs, output, land):
     report = jobs.hourly(land([VIEW]), "page_id")
-    with stopped_at(ReportFolder, "_put_in_place"):
+    with stopped_at(Storage, "move_parts"):
         jobs.hourly(land([VIEW, VIEW]), "page_id")
     _, (status, message) = logged(output, "status", "message")
     assert status == "ERROR"

@@ -8,9 +8,10 @@ from adtally.jobs import redelivery
 from adtally.jobs.calls import ReportService
 from adtally.jobs.history import publish_history
 from adtally.jobs.output import Output
-from adtally.jobs.restart import restart_hourly
+from adtally.jobs.restart import restart_daily, restart_hourly
 from adtally.jobs.upkeep import list_removable, log_survival
 from adtally.operators.run_history import clean_records
+from adtally.sinks.run_log import LogRecord
 from adtally.sources.tables import batch_files, run_log_lines
 from tests.support.awkward import ODD_IDS
 from tests.support.failures import stopped_at
@@ -91,6 +92,17 @@ def test_restart_makes_what_is_missing_and_then_nothing(spark, files, events, ou
     assert statuses(output) == ["SUCCESS", "SUCCESS", "ERROR", "SUCCESS"]
 
 
+def test_daily_restart_redoes_an_outdated_day_and_waits_for_an_unloaded_one(spark, events, output):
+    midnight, between_deliveries = "2024-03-01T00:00:00", "2024-03-01T14:30:00"
+    output.log.append([LogRecord("SUCCESS", "", "daily", "page_id", midnight, between_deliveries)])
+    deliveries = [delivery(1), delivery(3, delay=7200), delivery(9, NOON + 86400)]
+    files = frame(spark, "batch_files", deliveries)
+    made = restart_daily(files, events, "page_id", output)
+    assert rows_of(made) == bag([("2024-03-01", "kept", "outdated", 1, 0, 1)])
+    assert restart_daily(files, events, "page_id", output).isEmpty()
+    assert statuses(output) == ["SUCCESS", "SUCCESS"]
+
+
 def test_second_delivery_replaces_a_report_whole_or_not_at_all(spark, files, events, root):
     store = redelivery.BatchReports(spark, root, "page_id")
     store.publish(files.where("file_id < 3"), events)

@@ -1,7 +1,7 @@
 """The streaming jobs under disorder, copies, stops and failures."""
 
 import uuid
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -141,6 +141,19 @@ def test_batch_replaces_all_stream_rows_of_its_hour(spark, topic, root):
     )
 
 
+def test_batch_figures_can_be_rebuilt_for_some_days(spark, root):
+    job = HybridStats(spark, root, "page_id")
+    noons = [NOON + day * 86400 for day in range(3)]
+    files = frame(spark, "batch_files", [delivery(*pair) for pair in enumerate(noons)])
+    filed = [Event(noon, file_id=file_id) for file_id, noon in enumerate(noons)]
+    job.load_batches(files, events_frame(spark, filed))
+    doubled_without_last = events_frame(spark, filed[:2] * 2)
+    job.load_batches(files, doubled_without_last, (date(2024, 3, 2), date(2024, 3, 3)))
+    assert rows_of(job.read(), "start_time_utc", "views") == bag(
+        [("2024-03-01T12:00:00", 1), ("2024-03-02T12:00:00", 2)]
+    )
+
+
 def test_provisional_figures_appear_while_the_job_runs_and_state_is_dropped(spark, topic, root):
     job = ProvisionalStats(spark, root)
     with job.running(topic.stream, every="0 seconds") as [query]:
@@ -156,6 +169,8 @@ def test_provisional_figures_appear_while_the_job_runs_and_state_is_dropped(spar
         assert published_after(message(3, Event(NOON + 4 * 3600))) == bag([(1, 1, 1), (1, 0, 1)])
         states = [state for progress in query.recentProgress for state in progress.stateOperators]
         assert sum(state.numRowsRemoved for state in states) > 0
+    noon = job.read(hour=NOON // 3600)
+    assert rows_of(noon, "key_value", "clicks") == bag([("placement0", 1), ("page0", 1)])
 
 
 def test_closed_hour_is_written_once_and_never_changes(spark, topic, root):
