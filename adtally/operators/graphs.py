@@ -38,7 +38,7 @@ def rank_by_flow(
     scores = nodes.select("id", F.lit(even_share).alias("score"))
     lump = local_table(nodes.sparkSession, [(_DEAD_ENDS, n_dead_ends * even_share)], scores.schema)
     scores = scores.union(lump)
-    shares = _shares(edges, nodes, even_scores=scores)
+    shares = materialize(_shares(edges, nodes, even_scores=scores))
     if is_small:
         # No target has more edges than there are nodes, and a step then needs no shuffle at all.
         shares = spread_by(shares, "target", edges.count())

@@ -1,19 +1,15 @@
 """Loading into stored tables, and reading the log of earlier runs."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adtally.jobs.incremental import DeliveredDailyStats
 from adtally.jobs.ingest import EventStore, LogStore
 from adtally.jobs.upkeep import list_removable
 from adtally.operators.run_history import report_states
+from adtally.sources.replay import replay_events
 from adtally.sources.tables import ad_events, batch_files, batch_lines, run_log_lines
 from adtally.workspace import new_folder
 
-INCREMENTS = 3
-
 
 def batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw deliveries into a typed store by batch day and hour, and return its rows."""
@@ -24,13 +20,9 @@ def batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into a daily placement table, in increments, and return that table."""
-    events, file_id = ad_events(spark, data_dir), F.col("file_id")
     table = DeliveredDailyStats(spark, new_folder(spark, "daily-stats"), "placement_id")
-    first, last = events.agg(F.min(file_id), F.max(file_id)).first()
-    if first is not None:
-        cuts = [first + (last - first + 1) * step // INCREMENTS for step in range(INCREMENTS + 1)]
-        for start, end in pairwise(cuts):
-            table.merge(events.where(file_id.between(start, end - 1)))
+    for increment in replay_events(ad_events(spark, data_dir)):
+        table.merge(increment)
     return table.read()
 
 

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,13 +104,13 @@ class ReportFolder:
     ) -> dict[Report, str]:
         """Rebalancing gathers a small report in one task and spreads a large one over many."""
         folder = f"{staging}/{batch_type}/{field}"
-        name = F.concat(period, F.lit(REPORT_SUFFIX)).alias("report")
+        name = F.concat(F.url_encode(period), F.lit(REPORT_SUFFIX)).alias("report")
         rows = stats.select(*report_schema(batch_type, field).names, name)
         writer = rows.hint("rebalance", "report").write.partitionBy("report")
         with many_small_files(self._spark):
             writer.options(**_CSV_OPTIONS).csv(folder)
         return {
-            Report(batch_type, field, report.removesuffix(REPORT_SUFFIX)): draft
+            Report(batch_type, field, unquote_plus(report.removesuffix(REPORT_SUFFIX))): draft
             for report, draft in self._storage.partitions(folder).items()
         }
 

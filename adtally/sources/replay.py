@@ -6,11 +6,13 @@ left out, since its files would wrongly land as empty ones.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from adtally.functions import clock
+from adtally.functions.measures import one_if
 from adtally.session import many_small_files
 from adtally.sources.tables import local_table
 from adtally.storage import Storage, in_parallel, safe_name, unique_name
@@ -19,19 +21,27 @@ from adtally.storage import Storage, in_parallel, safe_name, unique_name
 LINES_PER_PART = 2_500_000
 
 MIN_MESSAGES_PER_FILE = 10_000
+INCREMENTS = 3
 
 
-def replay_messages(messages: DataFrame, spool: str, increments: int = 3) -> Iterator[int]:
+def replay_events(events: DataFrame, increments: int = INCREMENTS) -> Iterator[DataFrame]:
+    """Loaded events in increments of whole deliveries, in the order of their ``file_id``."""
+    file_ids = sorted(row.file_id for row in events.select("file_id").distinct().collect())
+    for group in filter(None, _cut(file_ids, increments)):
+        yield events.where(F.col("file_id").between(group[0], group[-1]))
+
+
+def replay_messages(messages: DataFrame, spool: str, increments: int = INCREMENTS) -> Iterator[int]:
     """Add the messages to a spool folder in order of receipt, pausing after each increment."""
     received = clock.epoch_seconds("received_at")
-    ends = (clock.epoch_seconds(end("received_at")) for end in (F.min, F.max))
-    first, last, n_messages = messages.agg(*ends, F.count("*")).first()
+    shares = [step / increments for step in range(increments)]
+    starts, n_messages = messages.agg(F.percentile_approx(received, shares), F.count("*")).first()
     if not n_messages:
         return
     # Several files per core and increment, so that reading an increment keeps all cores busy.
     n_files = 2 * increments * messages.sparkSession.sparkContext.defaultParallelism
     per_file = max(n_messages // n_files, MIN_MESSAGES_PER_FILE)
-    increment = clock.whole_periods((received - first) * increments, last - first + 1)
+    increment = sum(one_if(F.col("received_at") >= clock.clock_time(F.lit(at))) for at in starts)
     storage = Storage(messages.sparkSession, spool)
     with storage.staging() as staging:
         writer = messages.withColumn("increment", increment).write.partitionBy("increment")
@@ -49,7 +59,7 @@ def land_deliveries(files: DataFrame, lines: DataFrame, root: str) -> None:
 
 
 def replay_deliveries(
-    files: DataFrame, lines: DataFrame, root: str, waves: int = 3
+    files: DataFrame, lines: DataFrame, root: str, waves: int = INCREMENTS
 ) -> Iterator[int]:
     """Land deliveries in their order, pausing after each wave.
 
@@ -88,10 +98,15 @@ def _land(
                 storage.move_parts(part, f"{gathered}/part-{number:05d}.csv")
             storage.move(gathered, target)
 
-        for wave in range(waves):
-            start, end = (len(deliveries) * number // waves for number in (wave, wave + 1))
-            in_parallel(land, deliveries[start:end])
-            yield wave
+        for number, wave in enumerate(_cut(deliveries, waves)):
+            in_parallel(land, wave)
+            yield number
+
+
+def _cut[Item](items: list[Item], n_groups: int) -> list[list[Item]]:
+    """Successive groups of nearly equal length."""
+    bounds = (len(items) * number // n_groups for number in range(n_groups + 1))
+    return [items[start:end] for start, end in pairwise(bounds)]
 
 
 def _write_parts(deliveries: DataFrame, lines: DataFrame, folder: str) -> None:

@@ -72,6 +72,7 @@ def _files(random):
     hours += [RAW_DAY + 3600 * hour for hour in (0, 1, 2, 3, 23, 24, 1, 2)]
     delays = [-1.5, 5, 5.9, 6, 155, 156, 90_000]
     files = [delivery(0, hour, random.choice(delays))[1:] for hour in hours]
+    files.append(("_old/é 50%+", *delivery(0, RAW_DAY + 9 * 3600)[2:]))
     files += [
         ("2024-03-10", name, clock_time(RAW_DAY + 80_000), header)
         for name, header in [
