@@ -1,6 +1,6 @@
 """Strict decoding of untrusted CSV lines and JSON texts, with built-in expressions only."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -57,18 +57,8 @@ def decode_objects(frame: DataFrame, column: str, schema: StructType) -> DataFra
     JSON type than declared is null, and does not spoil the others. Most texts are plain: they
     match the schema to the letter and can be cut at their commas, which is cheaper than parsing.
     """
-    text, pieces, parsed = F.col(column), F.col("_pieces"), F.col("_parsed")
-    cut = _evaluate_once(frame, _pieces=F.when(text.rlike(_plain_form(schema)), F.split(text, ",")))
-    is_plain = pieces.isNotNull()
-    members = (
-        F.when(is_plain, _plain_member(pieces[position], field))
-        .otherwise(parsed[field.name])
-        .alias(field.name)
-        for position, field in enumerate(schema)
-    )
-    return _evaluate_once(cut, _parsed=F.when(~is_plain, _checked_record(text, schema))).select(
-        *frame.columns, (is_plain | parsed.isNotNull()).alias("readable"), *members
-    )
+    pieces, parsed, results = _object_steps(column, schema)
+    return frame.select("*", pieces).select("*", parsed).select(*frame.columns, *results)
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
@@ -76,10 +66,9 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     return decode_objects(messages, "payload", EVENT_SCHEMA)
 
 
-def _evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a generator, so that later filters cannot copy their work."""
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select("*", F.inline(F.array(row)))
+def _evaluated_once(column: Column, name: str) -> Column:
+    """Pass a costly column through a generator, so that later filters cannot copy its work."""
+    return F.inline(F.array(F.struct(column.alias(name))))
 
 
 def _split_cells(lines: DataFrame) -> DataFrame:
@@ -94,8 +83,8 @@ def _split_cells(lines: DataFrame) -> DataFrame:
     width = F.size(F.split(F.regexp_replace(line, _QUOTED_FIELD, ""), ","))
     unquoted = F.slice(F.array(*(f"_quoted.{name}" for name in names)), 1, width)
     cells = F.when(has_quotes, unquoted).otherwise(F.split(line, ","))
-    with_parsed = _evaluate_once(lines, _quoted=F.when(has_quotes, parsed))
-    return _evaluate_once(with_parsed, _cells=cells).drop("_quoted")
+    with_parsed = lines.select("*", _evaluated_once(F.when(has_quotes, parsed), "_quoted"))
+    return with_parsed.select("*", _evaluated_once(cells, "_cells")).drop("_quoted")
 
 
 def _typed_cell(text: Column, field: StructField) -> Column:
@@ -104,6 +93,24 @@ def _typed_cell(text: Column, field: StructField) -> Column:
     return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast(field.dataType))
 
 
+@cache
+def _object_steps(column: str, schema: StructType) -> tuple[Column, Column, list[Column]]:
+    """The expressions of :func:`decode_objects`, built once instead of for every micro-batch."""
+    text, pieces, parsed = F.col(column), F.col("_pieces"), F.col("_parsed")
+    is_plain = pieces.isNotNull()
+    members = (
+        F.when(is_plain, _plain_member(pieces[position], field))
+        .otherwise(parsed[field.name])
+        .alias(field.name)
+        for position, field in enumerate(schema)
+    )
+    return (
+        _evaluated_once(F.when(text.rlike(_plain_form(schema)), F.split(text, ",")), "_pieces"),
+        _evaluated_once(F.when(~is_plain, _checked_record(text, schema)), "_parsed"),
+        [(is_plain | parsed.isNotNull()).alias("readable"), *members],
+    )
+
+
 def _plain_form(schema: StructType) -> str:
     """The pattern of an object with just the declared members, in order, each a single word."""
 

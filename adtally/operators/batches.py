@@ -28,6 +28,7 @@ BATCHES_PER_DAY = 24
 
 
 def has_standard_header() -> Column:
+    """Whether a delivery's first line names exactly the six event fields, in order."""
     return F.col("header_line").eqNullSafe(EVENT_HEADER)
 
 

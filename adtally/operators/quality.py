@@ -124,6 +124,7 @@ def audit_repeats(events: DataFrame, field: str) -> DataFrame:
         .groupBy(*EVENT_FIELDS)
         .agg((copies - files).alias("repeats_in_file"), (files - 1).alias("repeats_across_files"))
     )
+    # Every row adds one to its group, and every repeated event takes its repeats off again.
     counts = ["n_rows", "repeats_in_file", "repeats_across_files"]
     rows, in_file, across_files = map(F.col, counts)
     once = rows - in_file - across_files

@@ -1,7 +1,7 @@
 """The streaming jobs run over the archives, and audits of the topic.
 
-An archive is replayed in several increments. The job stops after the first, resumes from its
-checkpoint, and then keeps running while the others arrive.
+An archive is replayed in several increments. A job that merges into tables stops after each one
+and resumes from its checkpoint; a job that answers within seconds keeps running as they arrive.
 """
 
 from collections.abc import Iterator
@@ -45,7 +45,7 @@ def hourly_stats_stream_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_hours_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly placement figures in bounded state, appended once the watermark closes the hour."""
-    return _consume(ClosedHours(spark, _root(spark), "placement_id"), data_dir)
+    return _follow(ClosedHours(spark, _root(spark), "placement_id"), data_dir)
 
 
 def daily_stats_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +72,15 @@ def hybrid_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_provisional_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a running subscriber has published per placement and page once the topic is drained."""
-    return _consume(ProvisionalStats(spark, _root(spark)), data_dir)
+    return _follow(ProvisionalStats(spark, _root(spark)), data_dir)
 
 
 def batch_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly page figures kept current from CSV files as they land in a watched folder."""
     folder = new_folder(spark, "landing")
     waves = replay_deliveries(batch_files(spark, data_dir), batch_lines(spark, data_dir), folder)
-    return _run(FolderStats(spark, _root(spark), "page_id"), landing.watch(spark, folder), waves)
+    job = FolderStats(spark, _root(spark), "page_id")
+    return _catch_up_after_each(job, landing.watch(spark, folder), waves)
 
 
 def stream_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,17 +103,25 @@ def _root(spark: SparkSession) -> str:
     return new_folder(spark, "stream")
 
 
+def _replay_topic(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Iterator[int]]:
+    """A stream of messages, and an iterator whose every step adds an increment to it."""
+    spool = new_folder(spark, "spool")
+    return watch_spool(spark, spool), replay_messages(event_messages(spark, data_dir), spool)
+
+
 def _consume(job: StreamJob, data_dir: str) -> DataFrame:
-    spool = new_folder(job.spark, "spool")
-    increments = replay_messages(event_messages(job.spark, data_dir), spool)
-    return _run(job, watch_spool(job.spark, spool), increments)
+    return _catch_up_after_each(job, *_replay_topic(job.spark, data_dir))
+
+
+def _catch_up_after_each(job: StreamJob, source: DataFrame, increments: Iterator[int]) -> DataFrame:
+    for _ in increments:
+        job.catch_up(source)
+    return job.read()
 
 
-def _run(job: StreamJob, source: DataFrame, increments: Iterator[int]) -> DataFrame:
-    next(increments, None)
-    job.catch_up(source)
-    with job.running(source, every="0 seconds") as queries:
+def _follow(job: StreamJob, data_dir: str) -> DataFrame:
+    messages, increments = _replay_topic(job.spark, data_dir)
+    with job.running(messages, every="100 milliseconds") as [query]:
         for _ in increments:
-            for query in queries:
-                query.processAllAvailable()
+            query.processAllAvailable()
     return job.read()

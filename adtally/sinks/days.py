@@ -23,7 +23,8 @@ def days_in(rows: DataFrame) -> list[str]:
 def write_days(rows: DataFrame, folder: str) -> dict[str, str]:
     """Write rows to the new ``folder`` and return the path of each day in it, by name."""
     rows.select("*", _day_name()).write.parquet(folder, partitionBy="of_day")
-    return Storage(rows.sparkSession, folder).partitions(folder)
+    partitions = Storage(rows.sparkSession, folder).partitions(folder)
+    return {day: partition.folder for day, partition in partitions.items()}
 
 
 def read_days(spark: SparkSession, paths: Collection[str], schema: StructType) -> DataFrame:

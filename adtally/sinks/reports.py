@@ -110,7 +110,7 @@ class ReportFolder:
         with many_small_files(self._spark):
             writer.options(**_CSV_OPTIONS).csv(folder)
         return {
-            Report(batch_type, field, unquote_plus(report.removesuffix(REPORT_SUFFIX))): draft
+            Report(batch_type, field, unquote_plus(report.removesuffix(REPORT_SUFFIX))): draft.whole
             for report, draft in self._storage.partitions(folder).items()
         }
 
@@ -121,7 +121,7 @@ class ReportFolder:
             target = self.path(report)
             with self._storage.set_aside(target, f"{archive}/{_relative_path(report)}"):
                 if draft := drafts[report]:
-                    self._storage.move_parts(draft, target)
+                    self._storage.move(draft, target)
                 else:
                     header = report_schema(report.batch_type, report.grouping_field).names
                     self._storage.write_text(target, ",".join(header) + "\n")

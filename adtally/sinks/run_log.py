@@ -34,6 +34,7 @@ class LogRecord:
     log_timestamp: str = field(default_factory=_now)
 
     def to_json(self) -> str:
+        """The record as one line of the log."""
         return json.dumps({name: getattr(self, name) for name in LOG_FIELDS}, separators=(",", ":"))
 
 

@@ -46,9 +46,9 @@ def replay_messages(messages: DataFrame, spool: str, increments: int = INCREMENT
     with storage.staging() as staging:
         writer = messages.withColumn("increment", increment).write.partitionBy("increment")
         writer.option("maxRecordsPerFile", per_file).parquet(staging)
-        folders = storage.partitions(staging)
-        for number in sorted(map(int, folders)):
-            storage.move(folders[str(number)], f"{storage.root}/{unique_name()}")
+        written = storage.partitions(staging)
+        for number in sorted(map(int, written)):
+            storage.move(written[str(number)].folder, f"{storage.root}/{unique_name()}")
             yield number
 
 
@@ -91,11 +91,11 @@ def _land(
             target = "/".join([storage.root, *names])
             parts = [written[f"{delivery.file_id}.{part}"] for part in range(delivery.n_parts)]
             if len(parts) == 1:
-                storage.move_parts(parts[0], target)
+                storage.move(parts[0].whole, target)
                 return
             gathered = f"{staging}/{delivery.file_id}"
             for number, part in enumerate(parts):
-                storage.move_parts(part, f"{gathered}/part-{number:05d}.csv")
+                storage.move(part.whole, f"{gathered}/part-{number:05d}.csv")
             storage.move(gathered, target)
 
         for number, wave in enumerate(_cut(deliveries, waves)):

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -35,6 +36,18 @@ class Entry(NamedTuple):
         return posixpath.basename(self.path)
 
 
+class Partition(NamedTuple):
+    """A folder that Spark has written, and its part files."""
+
+    folder: str
+    parts: list[str]
+
+    @property
+    def whole(self) -> str:
+        """The smallest path that holds all rows: a lone part, or else the folder."""
+        return self.parts[0] if len(self.parts) == 1 else self.folder
+
+
 def safe_name(text: str) -> str:
     """Encode any text as one path segment that Spark does not take for a hidden file."""
     name = quote(text, safe="") or _EMPTY_NAME
@@ -71,6 +84,7 @@ class Storage:
         self.root = root.rstrip("/") or "/"
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._known_folders = set()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -86,8 +100,9 @@ class Storage:
 
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents, unless it exists."""
-        if not self.exists(folder):
+        if folder not in self._known_folders and not self.exists(folder):
             self._files.mkdirs(self._path(folder))
+        self._known_folders.add(folder)
 
     def read_text(self, path: str, max_bytes: int | None = None) -> str:
         """The text of a short file, or the first ``max_bytes`` of a long one."""
@@ -145,19 +160,15 @@ class Storage:
         self._files.deleteOnExit(self._path(folder))
         return folder
 
-    def partitions(self, folder: str) -> dict[str, str]:
-        """The folders that a ``partitionBy`` write made in ``folder``, by partition value."""
+    def partitions(self, folder: str) -> dict[str, Partition]:
+        """What a ``partitionBy`` write has made in ``folder``, by partition value."""
+        statuses = self._files.globStatus(self._path(f"{literal_path(folder)}/*=*/part-*"))
+        files = sorted(status.getPath().toString() for status in statuses)
         return {
-            unquote(entry.name.partition("=")[2]): entry.path
-            for entry in self.entries(folder)
-            if entry.is_folder
+            unquote(parent.rpartition("=")[2]): Partition(parent, list(parts))
+            for parent, parts in groupby(files, posixpath.dirname)
         }
 
-    def move_parts(self, folder: str, target: str) -> None:
-        """Move a folder of part files to ``target``; a lone part becomes a plain file."""
-        parts = self.entries(folder)
-        self.move(parts[0].path if len(parts) == 1 else folder, target)
-
 
 def _entry(status) -> Entry:
     return Entry(status.getPath().toUri().toString(), status.isDirectory())

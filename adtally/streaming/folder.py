@@ -1,10 +1,13 @@
 """Process each CSV batch as soon as it appears in the landing folder."""
 
+import logging
+from functools import partial
 from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from adtally import log_texts
 from adtally.functions import clock
 from adtally.functions.batch_names import parse_batch_name
 from adtally.jobs.incremental import IncrementalStats
@@ -12,6 +15,8 @@ from adtally.sources.landing import read_events, starts_with_header
 from adtally.storage import Storage, in_parallel
 from adtally.streaming.job import StreamJob
 
+logger = logging.getLogger(__name__)
+
 
 class FolderStats(StreamJob):
     """Hourly statistics by ``field`` over a stream of :func:`adtally.sources.landing.watch`.
@@ -32,15 +37,16 @@ class FolderStats(StreamJob):
         return clock.label_hours(self._stats.table.read().drop("day"))
 
     def _merge_files(self, arrivals: DataFrame, number: int) -> None:
-        paths = [row.path for row in arrivals.collect() if _belongs_to_batch(row.path)]
-        if not paths:
-            return
-        storage = Storage(self.spark, paths[0])
-        sound = in_parallel(lambda path: starts_with_header(storage, path), paths)
-        events = read_events(self.spark, list(compress(paths, sound)))
-        self._stats.merge(events, number)
-
-
-def _belongs_to_batch(path: str) -> bool:
-    """Whether the file, or the folder of parts that it lies in, has a batch name."""
-    return any(parse_batch_name(name) for name in path.split("/")[-2:])
+        paths = [row.path for row in arrivals.collect()]
+        if paths:
+            accepted = in_parallel(partial(_accepts, Storage(self.spark, paths[0])), paths)
+            self._stats.merge(read_events(self.spark, list(compress(paths, accepted))), number)
+
+
+def _accepts(storage: Storage, path: str) -> bool:
+    """Whether a file has the standard header, and it or its folder of parts a batch name."""
+    is_named = any(parse_batch_name(name) for name in path.split("/")[-2:])
+    if is_named and starts_with_header(storage, path):
+        return True
+    logger.warning(log_texts.NOT_THE_HEADER if is_named else log_texts.NOT_A_BATCH_NAME, path)
+    return False

@@ -7,9 +7,14 @@ import pytest
 
 
 @contextmanager
-def stopped_at(owner, method):
-    """Make ``owner.method`` fail during the block, which must fail because of it."""
-    failure = OSError("made-up outage")
-    with patch.object(owner, method, side_effect=failure):
-        with pytest.raises(Exception, match="made-up outage"):
-            yield
+def stopped_at(owner, method, only_if=lambda *arguments: True):
+    """Make calls of ``owner.method`` fail during the block, which must fail because of it."""
+    working = getattr(owner, method)
+
+    def failing(*arguments):
+        if only_if(*arguments):
+            raise OSError("made-up outage")
+        return working(*arguments)
+
+    with patch.object(owner, method, failing), pytest.raises(Exception, match="made-up outage"):
+        yield

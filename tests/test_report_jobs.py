@@ -121,7 +121,7 @@ def test_bad_calls_are_logged_and_publish_nothing(jobs, output, land, landing, r
 
 def test_failed_write_logs_its_traceback_and_keeps_the_old_report(jobs, output, land):
     report = jobs.hourly(land([VIEW]), "page_id")
-    with stopped_at(Storage, "move_parts"):
+    with stopped_at(Storage, "move", only_if=lambda _, source, target: "/_staging" in source):
         jobs.hourly(land([VIEW, VIEW]), "page_id")
     _, (status, message) = logged(output, "status", "message")
     assert status == "ERROR"
