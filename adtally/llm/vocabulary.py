@@ -1,24 +1,28 @@
 """A ``tokenizers`` file as a task uses it: whole batches in and out, each word encoded once."""
 
 import os
+from array import array
+from collections.abc import Iterable
 from functools import cached_property
-from itertools import batched, chain
+from itertools import batched
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from adtally.llm.arrays import Ragged, offsets_of
+from adtally.llm.arrays import Ragged
 from adtally.llm.words import WHITE_SPACE, hash_spans
 
 ID_TYPE = np.dtype("<u4")
 MEMO_BYTES = 64 * 2**20
 
 _MEMO_SLOTS = 2**23
-_TEXTS_PER_CALL = 2048
-_PROBE_WORDS = ("Of", "the", "it's", "42", "7", "(naïve),", "日本語", "!", "?")
+_TEXTS_PER_CALL = 64
+_MARKS = ".,;:!?"
+_PROBE_WORDS = ("Of", "the", "It's", "42", "7", "(naïve),", "日本語", "!", "?")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,7 +31,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Vocabulary:
-    """A tokenizer without truncation and padding. Only the submitting machine needs its file."""
+    """A tokenizer without truncation and padding. Only the submitting machine needs its file.
+
+    Each short cut is taken only if the tokenizer gives the same ids with it on a set of probes.
+    """
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
@@ -43,20 +50,24 @@ class Vocabulary:
             return self.encode_directly(texts.to_pylist())
         if self._memo is None or self._memo.n_bytes > MEMO_BYTES:
             self._memo = _WordMemo()
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        texts = _in_plain_form(texts) if self._ignores_form else texts.cast(pa.string())
+        split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         ids = self._memo.ids_of(words.dictionary, self).take(words.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[split.offsets.to_numpy()])
 
     def encode_directly(self, texts: list[str]) -> Ragged:
         """The ids of each text, straight from the tokenizer."""
-        ids = [
-            encoding.ids
-            for some in batched(texts, _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
-        return Ragged(np.fromiter(chain.from_iterable(ids), ID_TYPE, offsets[-1]), offsets)
+        return _encode(self._tokenizer, texts)
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """The binary ids of each word. Those of a to z alone need no normalising or splitting."""
+        is_bare = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        words = words.to_numpy(zero_copy_only=False)
+        others = _encode(self._tokenizer, words[~is_bare])
+        bare = _encode(self._for_bare_words, words[is_bare])
+        places = np.where(is_bare, len(others) + is_bare.cumsum(), (~is_bare).cumsum()) - 1
+        return pa.concat_arrays([others.to_binary(), bare.to_binary()]).take(places)
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The text of each id sequence. Ids outside the vocabulary are left out."""
@@ -80,6 +91,12 @@ class Vocabulary:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _for_bare_words(self) -> Tokenizer:
+        model, probe = Tokenizer(self._tokenizer.model), ["a", "the", ascii_lowercase * 9]
+        both = (_encode(tokenizer, probe).values for tokenizer in (model, self._tokenizer))
+        return model if self._ignores_form and np.array_equal(*both) else self._tokenizer
+
     @cached_property
     def _tokens(self) -> pa.Array:
         size = self._tokenizer.get_vocab_size()
@@ -97,6 +114,40 @@ class Vocabulary:
         spaced = [space.join(["", *_PROBE_WORDS, ""]) for space in [*WHITE_SPACE, WHITE_SPACE]]
         return all(np.array_equal(ids, apart) for ids in self.encode_directly(spaced))
 
+    @cached_property
+    def _ignores_form(self) -> bool:
+        if any(token[0].isalpha() or set(token) & set(_MARKS) for token in self._special_tokens):
+            return False
+        probe = pa.array([f" {word}{mark} " for word in _PROBE_WORDS for mark in _MARKS])
+        both = (self.encode_directly(texts.to_pylist()) for texts in (probe, _in_plain_form(probe)))
+        return np.array_equal(*(ids.values for ids in both))
+
+
+def _encode(tokenizer: Tokenizer, texts: Iterable[str]) -> Ragged:
+    ids, offsets = array("I"), array("q", [0])
+    for some in batched(texts, _TEXTS_PER_CALL):
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            offsets.append(len(ids))
+    return Ragged(np.array(ids, ID_TYPE), np.array(offsets))
+
+
+def _in_plain_form(texts: pa.Array) -> pa.Array:
+    """Lower the capital that starts a word, and set off the mark that follows one.
+
+    "Word", "word," and "word." then cost the tokenizer one call instead of three.
+    """
+    closed = pc.binary_join_element_wise("", texts.cast(pa.string()), "", " ")
+    raw = Ragged.from_binary(closed, np.uint8)
+    data, case_bit = raw.values.copy(), ord("a") - ord("A")
+    is_letter, is_space = (data | case_bit) - ord("a") < 26, data == ord(" ")
+    is_space |= data == ord("\n")
+    data[1:-1] |= (is_space[:-2] & is_letter[1:-1] & is_letter[2:]).view(np.uint8) * case_bit
+    marks = 1 + np.flatnonzero(is_letter[:-2] & ~is_letter[1:-1] & is_space[2:])
+    marks = marks[np.isin(data[marks], list(_MARKS.encode()))]
+    offsets = raw.offsets + np.searchsorted(marks, raw.offsets)
+    return Ragged(np.insert(data, marks, ord(" ")), offsets).to_binary().view(pa.string())
+
 
 class _WordMemo:
     """The ids of words met so far. A hash finds an entry, and the stored word confirms it."""
@@ -117,8 +168,7 @@ class _WordMemo:
         is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
         new = words.filter(is_new)
         entries[is_new] = len(self._words) + np.arange(len(new))
-        new_ids = vocabulary.encode_directly(new.to_numpy(zero_copy_only=False).tolist())
-        self._ids = pa.concat_arrays([self._ids, new_ids.to_binary()])
+        self._ids = pa.concat_arrays([self._ids, vocabulary.encode_words(new)])
         self._words = pa.concat_arrays([self._words, new])
         self._slots[slots[is_new]] = entries[is_new]
         return Ragged.from_binary(self._ids.take(entries), ID_TYPE)

@@ -17,6 +17,7 @@ from tests.llm.support import docs_of, in_order, prose
 NAMES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 # Made-up scraps whose encoding depends on their neighbours.
 SCRAPS = (
+    *(" The", " I", " J\u030c", "\nÉ", ". ", ",\n", "... ", "<|ENDOFTEXT|>"),
     *("a", "aaaaaaaaaaaaaaaaaaaaaaa", "the", "ing", "'", "'re", "s", "!", "?!", "7", "2024"),
     *(" ", " " * 40, "\n", "\t", "\v", "\x1c", "\x85", "\xa0", "\0", "ΟΔΟΣ", "İ", "日本", "𝄞"),
     *("e", "\u0301", "\u0316" * 40, "\u1100", "\u1161", "<|endoftext|>", "<|endof", "text|>"),
