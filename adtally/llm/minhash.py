@@ -58,6 +58,18 @@ class MinHash:
     def shingles(self, texts: pa.Array) -> Ragged:
         return shingles(spaced_words(texts), self.shingle_words)
 
+    def signatures(self, hashed: Ragged) -> np.ndarray:
+        """A row of half-bands for each sequence of shingles."""
+        has_words = hashed.lengths > 0
+        starts = hashed.offsets[:-1][has_words]
+        seeds = np.arange(1, self.half_bands * self.rows_per_half + 1, dtype=np.uint64)
+        halves = np.zeros((len(hashed), self.half_bands), np.uint64)
+        for half, factors in enumerate((scramble(seeds) | 1).reshape(self.half_bands, -1)):
+            for factor in factors:
+                minima = np.minimum.reduceat(hashed.values * factor, starts)
+                halves[has_words, half] = extend(halves[has_words, half], scramble(minima))
+        return halves.view(np.int64)
+
     def is_link(self, total_size: np.ndarray, n_different: np.ndarray) -> np.ndarray:
         """Decide by the sum of two sets' sizes and the size of their symmetric difference."""
         return 100 * (total_size - n_different) >= self.percent * (total_size + n_different)
@@ -145,7 +157,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     entries = (
         collections.select("*", F.posexplode("halves").alias("place", "first"))
         .select("node", "first", F.explode(later).alias("second"))
-        .select(F.xxhash64("first", "second").alias("bucket"), "node")
+        .select(F.col("first").bitwiseXOR(F.col("second")).alias("bucket"), "node")
     )
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("n_members"), F.min("node").alias("pivot")
@@ -179,30 +191,18 @@ def _pairs_across(
     )
     settled = (F.col("component") == F.col("largest")).alias("settled")
     open_members = labelled.join(mixed, "bucket").select("bucket", "node", "component", settled)
-    sketches = map_batches(
-        texts, partial(_sketch, minhash=minhash), "node bigint, size bigint, sketch binary"
-    )
+    schema = "node bigint, size bigint, sketch binary, halves binary"
+    sketches = map_batches(texts, partial(_sketch, minhash=minhash), schema)
     dealt = deal_into_tiles(materialize(open_members), "node", minhash.tile_side)
-    tiles = gather_tiles(
-        dealt.join(sketches, "node"), F.struct("node", "component", "size", "sketch")
-    )
-    compare = partial(_compare_tiles, minhash=minhash)
-    return map_partitions(tiles, compare, "a bigint, b bigint").distinct()
+    tiles = gather_tiles(dealt.join(sketches, "node"), F.struct("component", *sketches.columns))
+    return map_partitions(tiles, partial(_compare_tiles, minhash=minhash), "a bigint, b bigint")
 
 
 def _sign(batch: pa.RecordBatch, minhash: MinHash) -> list:
     hashed = minhash.shingles(batch["text"])
-    sets = _sets(hashed)
+    sets, halves = _sets(hashed), minhash.signatures(hashed)
     digests = [xxhash.xxh3_128_digest(one) if len(one) else None for one in sets]
-    has_words = hashed.lengths > 0
-    starts = hashed.offsets[:-1][has_words]
-    seeds = np.arange(1, minhash.half_bands * minhash.rows_per_half + 1, dtype=np.uint64)
-    halves = np.zeros((len(hashed), minhash.half_bands), np.uint64)
-    for half, factors in enumerate((scramble(seeds) | 1).reshape(minhash.half_bands, -1)):
-        for factor in factors:
-            minima = np.minimum.reduceat(hashed.values * factor, starts)
-            halves[has_words, half] = extend(halves[has_words, half], scramble(minima))
-    half_bands = pa.FixedSizeListArray.from_arrays(halves.view(np.int64).ravel(), halves.shape[1])
+    half_bands = pa.FixedSizeListArray.from_arrays(halves.ravel(), minhash.half_bands)
     return [batch["key"], list(map(len, sets)), digests, half_bands]
 
 
@@ -225,30 +225,43 @@ def _sketch(batch: pa.RecordBatch, minhash: MinHash) -> list:
     See Sandes et al., "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise
     Operations" (2020). Widths are powers of two, so that a wide sketch folds into a narrow one.
     """
-    sets, sketches = _sets(minhash.shingles(batch["text"])), []
+    hashed = minhash.shingles(batch["text"])
+    sets, sketches = _sets(hashed), []
     for one in sets:
         n_bits = max(64, 1 << (_SKETCH_BITS_PER_SHINGLE * len(one) - 1).bit_length())
         flips = np.bincount((one % n_bits).view(np.int64), minlength=n_bits)
         sketches.append(np.packbits(flips & 1).tobytes())
-    return [batch["node"], list(map(len, sets)), sketches]
+    halves = list(map(bytes, minhash.signatures(hashed).astype(np.uint32)))
+    return [batch["node"], list(map(len, sets)), sketches, halves]
 
 
 def _compare_tiles(batches: Iterable[pa.RecordBatch], minhash: MinHash) -> Iterator[list]:
-    for batch in batches:
-        for left, right in zip(batch["left"], batch["right"], strict=True):
-            blocks = [left.values, right.values] if right.is_valid else [left.values]
-            *numbers, sketches = pa.concat_arrays(blocks).flatten()
-            nodes, components, sizes = (column.to_numpy() for column in numbers)
-            skipped = len(left) if right.is_valid else 0
-            first, second = np.nonzero(components[: len(left), None] != components[skipped:])
-            second += skipped
-            totals, gaps = sizes[first] + sizes[second], np.abs(sizes[first] - sizes[second])
-            fit = (first < second) & minhash.is_link(totals, gaps)
-            first, second, totals = first[fit], second[fit], totals[fit]
-            fit = minhash.is_link(totals, _sketch_distances(sketches, first, second))
-            if fit.any():
-                ends = nodes[first[fit]], nodes[second[fit]]
-                yield [np.maximum(*ends), np.minimum(*ends)]
+    for bucket, left, right in (tile for batch in batches for tile in zip(*batch.columns)):
+        blocks = [left.values, right.values] if right.is_valid else [left.values]
+        *numbers, sketches, halves = pa.concat_arrays(blocks).flatten()
+        components, nodes, sizes = (column.to_numpy() for column in numbers)
+        skipped = len(left) if right.is_valid else 0
+        first, second = np.nonzero(components[: len(left), None] != components[skipped:])
+        second += skipped
+        fit = minhash.is_link(sizes[first] + sizes[second], np.abs(sizes[first] - sizes[second]))
+        fit &= first < second
+        fit[fit] = _first_buckets(halves, first[fit], second[fit]) == bucket.as_py() % 2**32
+        if fit.any():
+            first, second = first[fit], second[fit]
+            distances = _sketch_distances(sketches, first, second)
+            fit = minhash.is_link(sizes[first] + sizes[second], distances)
+        if fit.any():
+            ends = nodes[first[fit]], nodes[second[fit]]
+            yield [np.maximum(*ends), np.minimum(*ends)]
+
+
+def _first_buckets(halves: pa.Array, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The low bits of the first of the many buckets that a pair may share. Only that one counts."""
+    halves = Ragged.from_binary(halves, np.uint32).values.reshape(len(halves), -1)
+    is_shared = halves[first] == halves[second]
+    earliest = is_shared.argmax(axis=1)
+    is_shared[np.arange(len(first)), earliest] = False
+    return halves[first, earliest] ^ halves[first, is_shared.argmax(axis=1)]
 
 
 def _sketch_distances(sketches: pa.Array, first: np.ndarray, second: np.ndarray) -> np.ndarray:
