@@ -99,9 +99,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours over to its smallest neighbour."""
+    """Hand each node's larger neighbours over to its smallest neighbour.
+
+    Both sides of the join are stored, so that Spark may split the links of a very large star.
+    """
     smallest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
-    return links.join(smallest, "low", "left").select(
+    return links.join(materialize(smallest), "low", "left").select(
         "high", F.coalesce("smallest", "low").alias("low")
     )
 
