@@ -36,10 +36,12 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``position`` in the order of ``docs``, ``n_tokens`` and ``ids`` of every row."""
+    """``doc_id``, ``position`` in the order of ``docs``, ``n_tokens`` and ``ids`` of every row.
+
+    The ids are binary, as :func:`adtally.llm.bpe.decode` and the token files take them.
+    """
     rows = tables.numbered(docs, "position")
-    tokens = bpe.encode(rows, tokenizer_file(TOKENIZER), keep=("doc_id", "position"))
-    return tokens.withColumn("ids", bpe.id_array("ids"))
+    return bpe.encode(rows, tokenizer_file(TOKENIZER), keep=("doc_id", "position"))
 
 
 STAGES = [
