@@ -1,5 +1,6 @@
 """Each stage's decisions reach the token ids. The corpus is made up."""
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -43,7 +44,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, data_dir):
 
     tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
     expected = [
-        (doc_id, position, len(ids), ids)
+        (doc_id, position, len(ids), bytes(np.array(ids, "<u4")))
         for position, (doc_id, text, _) in enumerate(rows["mixing"])
         for ids in [tokenizer.encode(text, add_special_tokens=False).ids]
     ]
