@@ -21,8 +21,12 @@ CSV_DIALECT = {
 LINE_FAULTS = ("blank", "short", "long", "bad_integer")
 
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
+_ANY_FIELD = rf"(?:{_QUOTED_FIELD})?+[^,]*+"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "adtally_end_of_text"
+_END_MARK = "end"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# Starts every string of a tagged JSON text, and no other JSON value and not the end mark.
+_STRING_TAG = "s"
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
@@ -75,12 +79,14 @@ def _split_cells(lines: DataFrame) -> DataFrame:
     """Add ``_cells``: the fields of ``line``, with at least one extra if it has too many.
 
     Only lines with quotes need the CSV parser. It pads short lines, so their width is counted
-    apart, from the commas outside quoted fields.
+    apart, from the commas outside quoted fields. It refuses very wide ones, so it sees one extra
+    field at most.
     """
     line, names = F.col("line"), [*EVENT_FIELDS, "extra"]
     has_quotes = line.contains('"')
-    parsed = F.from_csv(line, ", ".join(f"{name} string" for name in names), CSV_DIALECT)
-    width = F.size(F.split(F.regexp_replace(line, _QUOTED_FIELD, ""), ","))
+    start = F.regexp_extract(line, rf"\A(?:{_ANY_FIELD},){{0,{len(EVENT_FIELDS)}}}{_ANY_FIELD}", 0)
+    parsed = F.from_csv(start, ", ".join(f"{name} string" for name in names), CSV_DIALECT)
+    width = F.size(F.split(F.regexp_replace(start, _QUOTED_FIELD, ""), ","))
     unquoted = F.slice(F.array(*(f"_quoted.{name}" for name in names)), 1, width)
     cells = F.when(has_quotes, unquoted).otherwise(F.split(line, ","))
     with_parsed = lines.select("*", _evaluated_once(F.when(has_quotes, parsed), "_quoted"))
@@ -129,17 +135,23 @@ def _plain_member(piece: Column, field: StructField) -> Column:
 
 
 def _checked_record(text: Column, schema: StructType) -> Column:
-    """Strings are read as variants, or Spark would turn numbers and objects into strings."""
-    layout = ", ".join(
-        f"{field.name} {'variant' if _is_text(field) else field.dataType.simpleString()}"
-        for field in schema
-    )
+    """Every member is read as text, which cannot fail and so cannot spoil its neighbours.
+
+    Strings are tagged first. That tells them from numbers and objects afterwards, and keeps any
+    key from passing for the end mark.
+    """
+    layout = ", ".join(f"{_STRING_TAG}{name} string" for name in schema.names)
 
     def typed(members: Column) -> Column:
-        return F.struct(*(_typed_member(members[f.name], f).alias(f.name) for f in schema))
+        values = (_typed_member(members[_STRING_TAG + field.name], field) for field in schema)
+        return F.struct(*(value.alias(name) for value, name in zip(values, schema.names)))
+
+    def checked(tagged: Column) -> Column:
+        record = F.transform(F.array(F.from_json(tagged, layout)), typed)[0]
+        return F.when(_is_one_object(tagged), record)
 
-    record = F.transform(F.array(F.from_json(text, layout)), typed)[0]
-    return F.when(_is_one_object(text), record)
+    tagged = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_TAG}$1"')
+    return F.transform(F.array(tagged), checked)[0]
 
 
 def _is_one_object(text: Column) -> Column:
@@ -156,8 +168,8 @@ def _is_one_object(text: Column) -> Column:
 
 def _typed_member(member: Column, field: StructField) -> Column:
     if _is_text(field):
-        return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
-    return member
+        return F.when(member.startswith(_STRING_TAG), F.substr(member, F.lit(2)))
+    return _typed_cell(member, field)
 
 
 def _is_text(field: StructField) -> bool:

@@ -43,6 +43,10 @@ LINES = {
     '5,1,"b,c,d,e"': (5, 1, "b,c,d,e", None, None, None, "short"),
     "5,1,b,s,p,u,": (5, 1, "b", "s", "p", "u", "long"),
     '5,1,"b",s,p,u,,,': (5, 1, "b", "s", "p", "u", "long"),
+    '5,1,"b",s,p,u' + "," * 21_000: (5, 1, "b", "s", "p", "u", "long"),
+    "\t": (None, None, None, None, None, None, "short"),
+    "5,1,b,s\rt,p,u": (5, 1, "b", "s\rt", "p", "u", None),
+    "5,\N{ARABIC-INDIC DIGIT ONE},b,s,p,u": (5, None, "b", "s", "p", "u", "bad_integer"),
     "": (None, None, None, None, None, None, "blank"),
     "  ": (None, None, None, None, None, None, "blank"),
 }
@@ -124,6 +128,12 @@ def test_payloads_are_decoded_like_a_strict_json_parser(spark):
     # Sound payloads, corrupted on purpose at random places.
     random, sound = Random(3), Event().payload()
     payloads = [*ODD_PAYLOADS, sound + sound, f"{sound},{sound}", sound + "]", f"[{sound}]"]
+    payloads += [
+        '{"user_id":{"a":{"b":1,"b":2},"page_id":"inner"},"timestamp":1,"page_id":"p"}',
+        '{"timestamp":{"page_id":"inner"},"event_type":"1","page_id":true,"user_id":"\\u0073"}',
+        '{"end":true,"timestamp":1}',
+        '{"timestamp":1},{"end":true}] forged',
+    ]
     for text in ("", " ", "user_id", "user_id:", "a,b}", "null", None):
         payloads.append(Event(-(2**31), None, text, text, text, text).payload().replace(": ", ":"))
     for _ in range(3000):
