@@ -1,7 +1,7 @@
 """Which banners to show each known clicker next.
 
 A banner's score for a user is the log of its number of clickers, plus the log *lift* it gets from
-each banner the user has clicked: how much more often the two are clicked close together than
+each banner the user has clicked: how much more often the two share a clicker than
 their popularity explains. Only lifts above 1 are kept. So a banner either is related to one of
 the user's banners or scores by popularity alone, and the best are always among the related and
 the most popular ones; no user is scored against the whole catalogue.
@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from adtally.functions.measures import is_click
 from adtally.workspace import materialize
 
-# Two banners are clicked close together if at most this many steps lie between them in the order
-# in which a user first clicked them. Training is thereby linear in the clicks.
-CONTEXT = 8
-
 # Pseudo-observations that keep the lift of rare pairs near 1.
 LIFT_PRIOR = 3.0
 
@@ -29,8 +25,8 @@ def recommend_banners(events: DataFrame, train_until: int, places: int = 3) -> D
     clicked = materialize(
         events.where(is_click() & (F.col("timestamp") < train_until))
         .dropna(subset=["user_id", "banner_id"])
-        .groupBy("user_id", "banner_id")
-        .agg(F.min("timestamp").alias("first_click"))
+        .select("user_id", "banner_id")
+        .distinct()
     )
     # Users who clicked the same banners get the same advice, which is worked out once.
     users = materialize(
@@ -38,11 +34,11 @@ def recommend_banners(events: DataFrame, train_until: int, places: int = 3) -> D
         .agg(F.sort_array(F.collect_list("banner_id")).alias("banners"))
         .withColumn("taste", F.unhex(F.sha2(F.to_json("banners"), 256)))
     )
-    tastes = users.select("taste", "banners").distinct()
+    tastes = materialize(users.groupBy("taste", "banners").agg(F.count("*").alias("n_users")))
     liked = tastes.select("taste", F.explode("banners").alias("liked"))
     popularity = clicked.groupBy("banner_id").agg(F.log(F.count("*")).alias("popularity"))
 
-    related = liked.join(_lifts(clicked), "liked").drop("liked")
+    related = liked.join(_lifts(tastes), "liked").drop("liked")
     own = liked.select("taste", F.col("liked").alias("banner_id"), F.lit(True).alias("is_own"))
     candidates = related.unionByName(_most_popular(tastes, popularity, places))
     score = F.col("lift") + F.col("popularity")
@@ -76,16 +72,18 @@ def _most_popular(tastes: DataFrame, popularity: DataFrame, places: int) -> Data
     )
 
 
-def _lifts(clicked: DataFrame) -> DataFrame:
-    """The positive log lift of each ``banner_id`` among the clickers of ``liked``."""
-    in_order = Window.partitionBy("user_id").orderBy("first_click", "banner_id")
-    following = F.collect_list("banner_id").over(in_order.rowsBetween(1, CONTEXT))
+def _lifts(tastes: DataFrame) -> DataFrame:
+    """The positive log lift of each ``banner_id`` among the clickers of ``liked``.
+
+    Every pair of a taste counts, once for all its users. A wide taste is spread over tasks.
+    """
     together = materialize(
-        clicked.withColumn("next", following)
-        .withColumn("next", F.explode("next"))
-        .select(F.expr("stack(2, banner_id, next, next, banner_id)").alias("liked", "banner_id"))
+        tastes.select("banners", "n_users", F.explode("banners").alias("liked"))
+        .hint("rebalance", "liked")
+        .withColumn("banner_id", F.explode("banners"))
+        .where(F.col("banner_id") != F.col("liked"))
         .groupBy("liked", "banner_id")
-        .count()
+        .agg(F.sum("n_users").alias("count"))
     )
     n_pairs = together.agg(F.sum("count")).first()[0] or 1
     of_liked, of_banner = (

@@ -21,20 +21,21 @@ def day_part_shares(events: DataFrame) -> DataFrame:
     return events.dropna(subset=["user_id", "timestamp"]).groupBy("user_id").agg(*shares)
 
 
-def segment_users(events: DataFrame, tolerance: float = 1e-3, max_steps: int = 50) -> DataFrame:
+def segment_users(events: DataFrame, tolerance: float = 1e-3, max_steps: int = 500) -> DataFrame:
     """:func:`day_part_shares` with a ``segment`` from 0 to 3, found by k-means.
 
     Each centre starts at "only this part of the day", which makes the result repeatable and the
     numbers meaningful: segment 0 grows out of the night, segment 3 out of the evening. A step is
-    one aggregation to four rows; steps end when no centre moves by more than ``tolerance``.
+    one aggregation to four rows; steps end when no centre moves by more than ``tolerance``. If
+    that takes over ``max_steps``, ``RuntimeError`` is raised.
     """
     shares = materialize(day_part_shares(events))
     centres = np.eye(len(DAY_PARTS))
     for _ in range(max_steps):
         previous, centres = centres, _move_centres(shares, centres)
         if np.abs(centres - previous).max() <= tolerance:
-            break
-    return shares.withColumn("segment", _nearest(centres))
+            return shares.withColumn("segment", _nearest(centres))
+    raise RuntimeError(f"The segments have not settled after {max_steps} steps")
 
 
 def _move_centres(shares: DataFrame, centres: np.ndarray) -> np.ndarray:

@@ -89,6 +89,11 @@ def test_segments_are_tight_and_settled(spark, data_dir):
     assert (distances.argmin(axis=1) == users.segment).mean() >= 0.98
 
 
+def test_segments_do_not_stop_unsettled_in_silence(awkward_events):
+    with pytest.raises(RuntimeError, match="not settled"):
+        segment_users(awkward_events, max_steps=1)
+
+
 def test_segments_of_fewer_users_than_segments(spark):
     times = {"owl": [-1, 0], "twin": [86399, 21599], "lark": [21600, None], "x": [None], None: [0]}
     events = [Event(time, user_id=user) for user in times for time in times[user]]
