@@ -3,11 +3,13 @@
 A *spot* is a banner on a page in one minute. Two users are linked if they clicked in at least
 three of the same spots, and a ring is a connected set of linked users.
 
-Pairing all users of a spot would explode on popular spots, so links are counted without being
-listed. Spots are ordered from quiet to crowded, and a user's *tail* at a spot is that spot with
-the user's more crowded ones. Two linked users have exactly one spot at which their tails have
-just three spots in common. Users with equal tails are therefore merged and weighed by their
-number, which collapses the crowded spots, and two tails are compared only if they share two spots.
+Pairing all users of a spot would explode on popular spots. So spots are ordered from quiet to
+crowded, and a user's *tail* at a spot is that spot with the user's more crowded ones. Users with
+equal tails are merged and weighed by their number, which collapses the crowded spots.
+
+Rings need no pairs: all tails with the same three spots are tied to one of them. Counting a user's
+links does, since two linked users have exactly one spot at which their tails have just three spots
+in common. Tails that share two spots are compared in tiles, and only the sums are stored.
 
 Tails cover a user's most crowded spots up to a fixed length. A busy user's further, quieter spots
 are matched one by one, so the result is exact for any length.
@@ -22,6 +24,7 @@ from adtally.operators.graphs import connected_components
 from adtally.workspace import materialize
 
 SHARED_SPOTS = 3
+TAILS_PER_TILE = 512
 
 
 def click_rings(events: DataFrame, longest_tail: int = 32) -> DataFrame:
@@ -82,26 +85,48 @@ def _ties_by_tails(lists: DataFrame) -> DataFrame:
     tails = lists.withColumn("start", F.explode(starts)).select(
         "user_id", F.slice(spots, "start", F.size(spots)).alias("tail")
     )
-    groups = tails.groupBy(tail).agg(F.min("user_id").alias("leader"), F.count("*").alias("size"))
-
-    signed = groups.select(
-        "*", tail[0].alias("first"), F.explode(F.slice(tail, 2, F.size(tail) - 2)).alias("second")
+    groups = materialize(
+        tails.groupBy(tail).agg(F.min("user_id").alias("leader"), F.count("*").alias("size"))
     )
-    shared = F.array_intersect("one.tail", "other.tail")
-    between_groups = (
-        signed.alias("one")
-        .join(signed.alias("other").hint("merge"), ["first", "second"])
+    seconds = F.posexplode(F.slice(tail, 2, F.size(tail) - 2)).alias("skipped", "second")
+    signed = groups.select("*", tail[0].alias("first"), seconds)
+    crowds = materialize(signed.groupBy("first", "second").count().where(F.col("count") > 1))
+    signed = materialize(signed.join(crowds, ["first", "second"]))
+
+    own_links = F.when(F.size(tail) == SHARED_SPOTS, F.col("size") - 1).otherwise(0)
+    within_groups = groups.where(F.col("size") > 1).select(tail, "leader", own_links)
+    per_tail = _links_between(signed).union(within_groups).groupBy(tail, "leader")
+    of_members = tails.join(materialize(per_tail.agg(*totals("n_links"))), "tail")
+    return of_members.selectExpr("user_id AS a", "leader AS b", "n_links").union(_stars(signed))
+
+
+def _links_between(signed: DataFrame) -> DataFrame:
+    """For each ``tail``, the ``n_links`` that it owes to each other tail, to be summed at once."""
+    n_stripes = F.ceil(F.col("count") / TAILS_PER_TILE)
+    own = F.pmod(F.xxhash64("tail"), n_stripes).alias("own")
+    striped = signed.select("*", own, F.explode(F.sequence(F.lit(0), n_stripes - 1)).alias("met"))
+    one = striped.withColumnsRenamed({"own": "row", "met": "column"}).alias("one")
+    other = striped.withColumnsRenamed({"met": "row", "own": "column"}).alias("other")
+    tile, shared = ["first", "second", "row", "column"], F.array_intersect("one.tail", "other.tail")
+    # A tile is little input and much work, so Spark must not merge partitions by their size.
+    n_tasks = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        one.repartition(n_tasks, *tile)
+        .join(other.hint("merge"), tile)
         .where(F.col("one.leader") != F.col("other.leader"))
         .where((F.size(shared) == SHARED_SPOTS) & (F.get(shared, 1) == F.col("second")))
-        .selectExpr("one.tail", "one.leader AS a", "other.leader AS b", "other.size AS n_links")
+        .selectExpr("one.tail", "one.leader", "other.size AS n_links")
     )
-    shortest = groups.where((F.size(tail) == SHARED_SPOTS) & (F.col("size") > 1))
-    within_groups = shortest.selectExpr("tail", "leader AS a", "leader AS b", "size - 1 AS n_links")
-    matches = materialize(between_groups.unionByName(within_groups))
 
-    per_tail = matches.groupBy(tail, F.col("a").alias("b")).agg(*totals("n_links"))
-    of_members = tails.join(per_tail, "tail").selectExpr("user_id AS a", "b", "n_links")
-    return of_members.unionByName(matches.select("a", "b", F.lit(0).alias("n_links")))
+
+def _stars(signed: DataFrame) -> DataFrame:
+    """Tie the leader of each tail to the smallest leader with each three of its spots."""
+    triple = ["first", "second", "third"]
+    thirds = F.explode(F.slice("tail", F.col("skipped") + SHARED_SPOTS, F.size("tail")))
+    members = signed.withColumn("third", thirds).select(*triple, "leader")
+    centres = members.groupBy(*triple).agg(F.min("leader").alias("centre"), F.count("*").alias("n"))
+    stars = members.join(materialize(centres.where(F.col("n") > 1)), triple)
+    return stars.select("leader", "centre", F.lit(0)).distinct()
 
 
 def _ties_by_quiet_spots(clicks: DataFrame, lists: DataFrame) -> DataFrame:

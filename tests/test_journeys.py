@@ -12,6 +12,7 @@ from adtally.operators.sizing import BROADCAST_LIMIT_BYTES, HOT_KEY_ROWS
 from adtally.operators.topic_audit import offset_gaps
 from adtally.plans import journeys_sql, streams_sql
 from adtally.sources.tables import event_messages
+from adtally.workspace import materialize
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
 from tests.support.tables import NOON, Event, bag, connect, events_frame, rows_of
@@ -61,7 +62,8 @@ def test_components_of_long_chains(spark):
 
 
 @pytest.mark.parametrize(("seed", "longest_tail"), [(1, 3), (2, 5), (3, 32)])
-def test_rings_with_crowded_spots_and_busy_users(spark, seed, longest_tail):
+def test_rings_with_crowded_spots_and_busy_users(spark, seed, longest_tail, monkeypatch):
+    monkeypatch.setattr("adtally.operators.rings.TAILS_PER_TILE", 4)
     random = Random(seed)
     minutes = range(120)
     crowds = [1 / (minute + 1) for minute in minutes]
@@ -88,6 +90,27 @@ def test_huge_ring_is_counted_without_listing_its_pairs(spark, size, n_spots):
     assert rows_of(click_rings(clicks).drop("user_id")) == {("user00000", size, size - 1): size}
 
 
+def test_rings_store_rows_in_proportion_to_their_users(spark, monkeypatch):
+    def stored_rows(n_users):
+        random, counts = Random(0), []
+
+        def counting(rows):
+            stored = materialize(rows)
+            counts.append(stored.count())
+            return stored
+
+        monkeypatch.setattr("adtally.operators.rings.materialize", counting)
+        clicks = [
+            Event(NOON + 60 * minute, 1, user_id=str(user))
+            for user in range(n_users)
+            for minute in random.sample(range(40), 8)
+        ]
+        click_rings(events_frame(spark, clicks))
+        return sum(counts)
+
+    assert stored_rows(4000) < 4.5 * stored_rows(1000)
+
+
 def test_offset_gaps_across_blocks(spark, awkward_dir):
     gaps = offset_gaps(event_messages(spark, awkward_dir), block_bits=2)
     database = connect(awkward_dir)
