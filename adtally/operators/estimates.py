@@ -13,6 +13,8 @@ from adtally.workspace import materialize
 
 BANNERS_PER_TILE = 16
 
+_BUCKETS_PER_SUSPECT = 64
+
 
 def approx_daily_stats(events: DataFrame, field: str) -> DataFrame:
     """The daily statistics with exact views and clicks and estimated users."""
@@ -95,24 +97,17 @@ def banner_overlap(events: DataFrame) -> DataFrame:
 def heavy_users(events: DataFrame, share: float = 0.001) -> DataFrame:
     """The users who hold more than ``share`` of the events that have a user.
 
-    A frequent-items summary of ``2 / share`` counters names every such user, and perhaps others.
-    A second scan counts only those suspects, so no task ever holds a counter per user.
+    A first scan counts the events in a fixed number of hash buckets, which are merged by bucket.
+    Such a user's bucket must hold that share too, and fewer than ``1 / share`` buckets can. A
+    second scan counts exactly, but only the users of those buckets: one in 64 at most.
     """
-    users = events.select("user_id").dropna()
-    suspects = users.freqItems(["user_id"], share / 2).select(
-        F.explode("user_id_freqItems").alias("suspect")
-    )
-    counts = (
-        users.join(F.broadcast(suspects), F.col("user_id") == F.col("suspect"), "left")
-        .groupBy(F.col("suspect").alias("user_id"))
-        .agg(F.count("*").alias("approx_events"))
-    )
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(math.ceil(_BUCKETS_PER_SUSPECT / share)))
+    users = events.select("user_id", bucket.alias("bucket")).dropna()
+    loads = materialize(users.groupBy("bucket").count())
+    total = loads.agg(F.sum("count")).first()[0] or 0
     return (
-        counts.agg(
-            F.collect_list(F.struct("user_id", "approx_events")).alias("suspects"),
-            F.sum("approx_events").alias("total_events"),
-        )
-        .select(F.inline("suspects"), "total_events")
-        .dropna(subset="user_id")
-        .where(F.col("approx_events") > F.col("total_events") * share)
+        users.join(F.broadcast(loads.where(F.col("count") > total * share)), "bucket", "left_semi")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("approx_events"), F.lit(total).cast("bigint").alias("total_events"))
+        .where(F.col("approx_events") > total * share)
     )
