@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.jobs.output import LOG_DAYS, Output
-from adtally.jobs.reports import CallRefused, ReportJobs
+from adtally.jobs.reports import DEFAULT_INPUT, CallRefused, ReportJobs
 from adtally.operators.run_history import report_states
 from adtally.plans.catalogue import all_queries
 from adtally.schemas import GROUPING_FIELDS, SUCCESS
@@ -47,23 +47,27 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _hourly(spark: SparkSession, arguments: Namespace) -> None:
-    output = Output(spark, arguments.output)
-    jobs = ReportJobs(spark, output, arguments.drop_incomplete)
+    jobs, output = _report_jobs(spark, arguments)
     _preview(output, jobs.hourly(arguments.input, arguments.grouping_field))
 
 
 def _daily(spark: SparkSession, arguments: Namespace) -> None:
-    output = Output(spark, arguments.output)
-    jobs = ReportJobs(spark, output, arguments.drop_incomplete)
-    _preview(output, jobs.daily(arguments.input, arguments.grouping_field, arguments.log_day))
+    jobs, output = _report_jobs(spark, arguments)
+    for report in jobs.daily(arguments.input, arguments.grouping_field, arguments.log_day):
+        _preview(output, report)
 
 
 def _backfill(spark: SparkSession, arguments: Namespace) -> None:
-    jobs = ReportJobs(spark, Output(spark, arguments.output), arguments.drop_incomplete)
+    jobs, _ = _report_jobs(spark, arguments)
     reports = jobs.every_batch(arguments.input) + jobs.every_day(arguments.input)
     logger.info("Published %d reports in %s", len(reports), arguments.output)
 
 
+def _report_jobs(spark: SparkSession, arguments: Namespace) -> tuple[ReportJobs, Output]:
+    output = Output(spark, arguments.output, arguments.single_file)
+    return ReportJobs(spark, output, arguments.drop_incomplete), output
+
+
 def _failures(spark: SparkSession, arguments: Namespace) -> None:
     states = report_states(Output(spark, arguments.output).log.lines())
     failing = states.where(states.last_status != SUCCESS).drop("last_line_id", "recovered")
@@ -72,14 +76,16 @@ def _failures(spark: SparkSession, arguments: Namespace) -> None:
 
 def _watch(spark: SparkSession, arguments: Namespace) -> None:
     job = FolderStats(spark, arguments.output, arguments.grouping_field)
-    _keep_current(job, landing.watch(spark, arguments.input), arguments)
+    limit = arguments.max_per_batch or topic.MAX_FILES
+    _keep_current(job, landing.watch(spark, arguments.input, limit), arguments)
 
 
 def _topic(spark: SparkSession, arguments: Namespace) -> None:
+    limit = arguments.max_per_batch or (topic.MAX_FILES if arguments.spool else topic.MAX_MESSAGES)
     if arguments.spool:
-        messages = topic.watch_spool(spark, arguments.spool)
+        messages = topic.watch_spool(spark, arguments.spool, limit)
     else:
-        messages = topic.subscribe(spark, arguments.servers, arguments.topic)
+        messages = topic.subscribe(spark, arguments.servers, arguments.topic, limit)
     if arguments.job in _TOPIC_JOBS:
         job = _TOPIC_JOBS[arguments.job](spark, arguments.output)
     else:
@@ -130,10 +136,10 @@ def _parser() -> ArgumentParser:
 def _add_report_commands(add_command: Callable[..., ArgumentParser]) -> None:
     hourly = add_command("hourly", _hourly, "publish the report of one CSV batch")
     hourly.add_argument("-i", "--input", required=True, help="the batch file")
-    daily = add_command("daily", _daily, "publish the report of one day's CSV batches")
-    daily.add_argument("-i", "--input", required=True, help="the day folder")
+    daily = add_command("daily", _daily, "publish the daily reports of one folder of CSV batches")
+    daily.add_argument("-i", "--input", default=DEFAULT_INPUT, help="a day folder or a flat one")
     backfill = add_command("backfill", _backfill, "publish all reports of a landing folder")
-    backfill.add_argument("-i", "--input", required=True, help="the folder of day folders")
+    backfill.add_argument("-i", "--input", default=DEFAULT_INPUT, help="the landing folder")
     failures = add_command("failures", _failures, "show the reports whose last run failed")
 
     # The jobs check these arguments themselves, so that a bad call reaches the run log.
@@ -144,6 +150,8 @@ def _add_report_commands(add_command: Callable[..., ArgumentParser]) -> None:
     for command in (hourly, daily, backfill):
         effect = "leave out events without user or key, and log the share that is kept"
         command.add_argument("--drop-incomplete", action="store_true", help=effect)
+        effect = "publish each report as one file instead of a folder of parts"
+        command.add_argument("--single-file", action="store_true", help=effect)
     for command in (hourly, daily, backfill, failures):
         command.add_argument("-o", "--output", default="data", help="the folder of stats and logs")
 
@@ -163,3 +171,5 @@ def _add_stream_commands(add_command: Callable[..., ArgumentParser]) -> None:
         command.add_argument("-o", "--output", required=True, help="the job's own folder")
         command.add_argument("--every", help="the time between micro-batches, such as '1 minute'")
         command.add_argument("--once", action="store_true", help="catch up, then stop")
+        limit = "the most files or Kafka messages in a micro-batch; the rest wait for the next"
+        command.add_argument("--max-per-batch", type=int, help=limit)

@@ -1,7 +1,7 @@
 """Serve operators' calls of the report jobs from loaded events, any number of calls in one pass.
 
-A call sees the deliveries that had arrived when it was made. Refused calls are logged and do not
-disturb the others. Where several calls ask for one report, the last call's version is published.
+A call sees the deliveries that had arrived when it was made. Refused calls are logged first and do
+not disturb the others. Where several calls ask for one report, the last one's version is published.
 """
 
 from datetime import UTC, datetime
@@ -46,11 +46,13 @@ class ReportService:
         The ``outcome`` is ``bad_field``, ``bad_name``, ``not_found`` or ``done``, and
         ``report_rows`` is the length of a done call's report.
         """
-        calls = materialize(self._judge_hourly(requests.where(F.col("batch_type") == HOURLY)))
+        with self._output.logging_failed_call(HOURLY, GROUPING_FIELDS, "the waiting calls"):
+            calls = materialize(self._judge_hourly(requests.where(F.col("batch_type") == HOURLY)))
         outcome = F.col("outcome")
         done = calls.where(outcome == "done")
+        self._log(calls.where(outcome != "done"))
         lengths = self._publish(HOURLY, done, done.select("version", "grouping_field", "file_id"))
-        self._log(calls)
+        self._log(done)
         return calls.join(lengths, "version", "left").select(
             "request_id",
             "outcome",
@@ -73,11 +75,11 @@ class ReportService:
             .agg(F.max("file_id").alias("file_id"))
             .select("request_id", "file_id", named_hour().isNotNull().alias("is_batch"))
         )
-        calls = materialize(_judge_daily(requests, seen))
+        with self._output.logging_failed_call(DAILY, GROUPING_FIELDS, "the waiting calls"):
+            calls = materialize(_judge_daily(requests, seen))
         accepted = calls.where(F.col("status") == SUCCESS)
         batches = seen.where("is_batch").join(accepted, "request_id")
         sources = batches.select("version", "grouping_field", "file_id")
-        lengths = self._publish(DAILY, accepted, sources)
         warnings = accepted.where(F.col("n_batches") != BATCHES_PER_DAY).withColumns(
             {
                 "status": F.lit(WARNING),
@@ -85,9 +87,10 @@ class ReportService:
                 "grouping_field": F.lit(None).cast("string"),
             }
         )
-        records = warnings.unionByName(calls)
-        self._log(records)
-        status = F.col("status")
+        records, status = warnings.unionByName(calls), F.col("status")
+        self._log(records.where(status != SUCCESS))
+        lengths = self._publish(DAILY, accepted, sources)
+        self._log(accepted)
         return records.join(lengths, "version", "left").select(
             "request_id",
             "status",
@@ -102,8 +105,8 @@ class ReportService:
         return local_table(self._spark, [request], REQUEST_SCHEMA)
 
     def _log(self, records: DataFrame) -> None:
-        """Log in the order of the calls, a call's warning before its success."""
-        in_order = records.orderBy("requested_at", "request_id", F.desc("status"))
+        """Log in the order of the calls."""
+        in_order = records.orderBy("requested_at", "request_id")
         self._output.log.append_frame(in_order.withColumnRenamed("grouping_field", "grouping_id"))
 
     def _seen_by(self, requests: DataFrame, path: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """Statistics that are kept current by merging increments, with exact distinct users."""
 
 from collections.abc import Callable, Sequence
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,9 @@ from adtally.functions import clock
 from adtally.functions.measures import DAILY_NAMES, is_view, one_if, totals
 from adtally.schemas import check_grouping_field
 from adtally.sinks.journal import Journal
+from adtally.sinks.periods import Period, periods_in
 from adtally.sinks.serving_table import ServingTable
-
-type Period = Literal["hour", "day"]
+from adtally.workspace import cached
 
 
 class Figure(NamedTuple):
@@ -34,9 +34,8 @@ class IncrementalStats:
 
     They cover the events where ``counted`` holds (by default all), and ``extras`` cover all.
 
-    Distinct users do not add up, so a merge first stores the increment as a row per group and
-    user. Those rows are added to the figures, less the users whom their group has met before.
-    A merge reads only the days that it touches, and never an earlier increment's events.
+    Distinct users do not add up, so a journal holds each group's users once. A merge adds those
+    whom their group has not met. It reads and rewrites only the hours or days that it touches.
 
     The figures are committed last, and users stored beyond their version are ignored. So a merge
     can be repeated, or broken off and redone, without counting anything twice.
@@ -59,20 +58,25 @@ class IncrementalStats:
         ]
         names = ["views", "clicks", "distinct_users", *(extra.name for extra in extras)]
         columns = ", ".join(f"{name} bigint" for name in names)
-        self.table = ServingTable(spark, f"{root}/figures", group_columns(field, period), columns)
-        self._users = Journal(spark, f"{root}/users")
+        keys = group_columns(field, period)
+        self.table = ServingTable(spark, f"{root}/figures", keys, columns, period)
+        self._users = Journal(spark, f"{root}/users", f"{keys}, user_id string", period)
 
     def merge(self, events: DataFrame, version: int) -> None:
         """Add an increment. Versions ascend; one that the table has reached changes nothing."""
         if self.table.has_reached(version):
             return
-        added, days, earlier = self._users.append(self._per_user(events), version)
-        known = earlier.where(F.col("version") <= self.table.version)
-        everyone = added.withColumn("distinct_users", one_if(F.col("user_id").isNotNull()))
-        returning = self._users_in_both(known, added).withColumn("distinct_users", F.lit(-1))
+        added = self._per_user(events)
         combine = [figure.combine(figure.name).alias(figure.name) for figure in self._figures]
-        changes = everyone.unionByName(returning, allowMissingColumns=True)
-        self.table.upsert(changes, days, [*combine, *totals("distinct_users")], version)
+        with cached(added):
+            periods = periods_in(added, self.table.period)
+            known = self._users.read(periods).where(F.col("version") <= self.table.version)
+            same = [known[key].eqNullSafe(added[key]) for key in (*self.table.keys, "user_id")]
+            unknown = added.dropna(subset="user_id").join(known, same, "left_anti")
+            new_users = self._users.append(unknown, version).withColumn("distinct_users", F.lit(1))
+            changes = added.withColumn("distinct_users", F.lit(0))
+            changes = changes.unionByName(new_users, allowMissingColumns=True)
+            self.table.upsert(changes, periods, [*combine, *totals("distinct_users")], version)
 
     def _per_user(self, events: DataFrame) -> DataFrame:
         user = F.when(self._counted, F.col("user_id")).alias("user_id")
@@ -82,12 +86,6 @@ class IncrementalStats:
             .agg(*(figure.combine(figure.amount).alias(figure.name) for figure in self._figures))
         )
 
-    def _users_in_both(self, known: DataFrame, added: DataFrame) -> DataFrame:
-        """Both sides are files, so Spark sees their size and spares the shuffle if one is small."""
-        same = [known[key].eqNullSafe(added[key]) for key in self.table.keys]
-        met_again = added.join(known, [*same, known.user_id == added.user_id])
-        return met_again.select(*(added[key] for key in self.table.keys), added.user_id).distinct()
-
 
 class DeliveredDailyStats:
     """A daily table that takes in whole deliveries, in the order of their ``file_id``."""

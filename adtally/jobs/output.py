@@ -1,13 +1,14 @@
 """The output folder of the report jobs: reports under ``stats``, the run log under ``logs``."""
 
 import traceback
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally import log_texts
+from adtally.operators.batches import BATCHES_PER_DAY
 from adtally.schemas import DAILY, ERROR, SUCCESS, WARNING
 from adtally.sinks.reports import Report, ReportFolder
 from adtally.sinks.run_log import LogRecord, RunLog
@@ -25,8 +26,8 @@ type LoggedReports = Mapping[Report, str | None]
 class Output:
     """The published reports and the log that accounts for them."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.reports = ReportFolder(spark, f"{root}/stats")
+    def __init__(self, spark: SparkSession, root: str, single_file: bool = False):
+        self.reports = ReportFolder(spark, f"{root}/stats", single_file)
         self.log = RunLog(spark, f"{root}/logs")
 
     @contextmanager
@@ -38,6 +39,13 @@ class Output:
             self._log_each(reports, ERROR, log_texts.CRASHED, traceback.format_exc())
             raise
 
+    def logging_failed_call(
+        self, batch_type: str, fields: Iterable[str], subject: str, logged_as: str | None = None
+    ) -> AbstractContextManager[None]:
+        """:meth:`logging_failure` for the steps that find out which reports ``subject`` needs."""
+        reports = (Report(batch_type, field, subject) for field in fields)
+        return self.logging_failure(dict.fromkeys(reports, logged_as))
+
     @contextmanager
     def logging_outcome(self, reports: LoggedReports) -> Iterator[None]:
         """:meth:`logging_failure`, and a SUCCESS record per report once the block has ended."""
@@ -49,6 +57,14 @@ class Output:
         """Warn of reports without rows: they are valid, but a busy site is seldom silent."""
         self._log_each(reports, WARNING, log_texts.EMPTY)
 
+    def log_incomplete(self, days: Iterable[tuple[str | None, int]]) -> None:
+        """Warn of each (``batch_timestamp``, number of batches) that is not a whole day."""
+        self.log.append(
+            LogRecord(WARNING, log_texts.INCOMPLETE_DAY % n_batches, DAILY, None, batch_timestamp)
+            for batch_timestamp, n_batches in days
+            if n_batches != BATCHES_PER_DAY
+        )
+
     def _log_each(
         self, reports: LoggedReports, status: str, texts: dict[str, str], *details: str
     ) -> None:

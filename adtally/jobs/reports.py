@@ -5,10 +5,10 @@ reports a run makes, it reads the CSV files once.
 """
 
 import posixpath
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
+from itertools import chain
 from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +21,8 @@ from adtally.functions.measures import report_measures
 from adtally.jobs.output import HOURLY_PERIOD_FORMAT, LOG_DAYS, Output, with_period_columns
 from adtally.jobs.upkeep import survival_records
 from adtally.operators import quality
-from adtally.operators.batches import BATCHES_PER_DAY
 from adtally.operators.traffic import stats_per_field
-from adtally.schemas import DAILY, ERROR, GROUPING_FIELDS, HOURLY, WARNING
+from adtally.schemas import DAILY, ERROR, GROUPING_FIELDS, HOURLY
 from adtally.sinks.reports import Report
 from adtally.sinks.run_log import LogRecord
 from adtally.sources import landing
@@ -32,10 +31,14 @@ from adtally.sources.tables import local_table
 from adtally.storage import Storage
 from adtally.workspace import materialize
 
+DEFAULT_INPUT = "data/sample_data/"
+
 _REJECTIONS = {BAD_NAME: log_texts.NOT_A_BATCH_NAME, BAD_HEADER: log_texts.NOT_THE_HEADER}
 
 # For each period that is reported, the batch_timestamp of its log records.
 type _LoggedAs = Mapping[str, str | None]
+# The files of each day that is reported, and under None those that belong to no report.
+type _Days = Mapping[str | None, list[LandedFile]]
 
 
 class CallRefused(ValueError):
@@ -65,19 +68,22 @@ class ReportJobs:
             refuse(log_texts.UNKNOWN_FIELD % field)
         if hour is None:
             refuse(log_texts.NOT_A_BATCH_NAME % input_file)
-        storage = Storage(self._spark, input_file)
-        if not storage.exists(input_file):
+        with self._output.logging_failed_call(HOURLY, [field], input_file, _time_text(hour)):
+            storage = Storage(self._spark, input_file)
+            entries = [storage.describe(input_file)] if storage.exists(input_file) else []
+            batches = landing.inspect(storage, entries)
+        if not batches:
             refuse(log_texts.FILE_NOT_FOUND % input_file)
-        batch = landing.inspect(storage, storage.describe(input_file))
-        if batch.fault:
-            refuse(_REJECTIONS[batch.fault] % input_file)
-        return self._report_hours([batch], [field])[0]
+        if fault := batches[0].fault:
+            refuse(_REJECTIONS[fault] % input_file)
+        return self._report_hours(batches, [field])[0]
 
-    def daily(self, input_folder: str, field: str, log_day: str = "today") -> Report:
-        """Publish the report of all batches in one folder by ``field``, logged under ``log_day``.
+    def daily(self, input_folder: str, field: str, log_day: str = "today") -> list[Report]:
+        """Publish the daily reports of one folder by ``field``, logged under ``log_day``.
 
-        The report's date is the folder's name. If that is no date, it is the day that most of the
-        batches are named for. Bad arguments and a missing folder raise :class:`CallRefused`.
+        A folder that is named for a date is one report. Any other gives one report for each day
+        that its batches are named for. Bad arguments and a missing folder raise
+        :class:`CallRefused`.
         """
         if log_day not in LOG_DAYS:
             self._refuse(DAILY, field, None, log_texts.UNKNOWN_LOG_DAY % log_day)
@@ -85,20 +91,27 @@ class ReportJobs:
         refuse = partial(self._refuse, DAILY, field, batch_timestamp)
         if field not in GROUPING_FIELDS:
             refuse(log_texts.UNKNOWN_FIELD % field)
-        storage = Storage(self._spark, input_folder)
-        if not (input_folder and storage.exists(input_folder)):
+        with self._output.logging_failed_call(DAILY, [field], input_folder, batch_timestamp):
+            days = self._days_in(input_folder)
+        if days is None:
             refuse(log_texts.FOLDER_NOT_FOUND % input_folder)
-        files = landing.list_day_folder(storage, input_folder)
-        day = storage.describe(input_folder).name
-        named_days = Counter(file.hour.date().isoformat() for file in files if not file.fault)
-        if named_days and _midnight(day) is None:
-            [(day, _)] = named_days.most_common(1)
-        return self._report_days({day: files}, {day: batch_timestamp}, [field])[0]
+        return list(self._report_days(days, [field], lambda _: batch_timestamp))
+
+    def named_days(
+        self, input_folder: str = DEFAULT_INPUT, fields: Sequence[str] = GROUPING_FIELDS
+    ) -> dict[Report, int]:
+        """Publish daily reports of each day that the batches of one flat folder are named for.
+
+        Each is logged under its day, and returned with the number of its batches.
+        """
+        with self._output.logging_failed_call(DAILY, fields, input_folder):
+            files = landing.list_folder(Storage(self._spark, input_folder), input_folder)
+        return self._report_days(landing.by_named_day(files), fields, _midnight)
 
     def every_batch(self, root: str, fields: Sequence[str] = GROUPING_FIELDS) -> list[Report]:
         """Publish hourly reports of all batches in a landing folder; other files are logged."""
-        folders = landing.list_landing(self._spark, root)
-        files = [file for folder in folders.values() for file in folder]
+        with self._output.logging_failed_call(HOURLY, fields, root):
+            files = list(chain(*landing.list_landing(self._spark, root).values()))
         rejection = partial(LogRecord, ERROR, batch_type=HOURLY)
         self._output.log.append(
             rejection(_REJECTIONS[file.fault] % file.label, batch_timestamp=_time_text(file.hour))
@@ -108,9 +121,17 @@ class ReportJobs:
         return self._report_hours([file for file in files if not file.fault], fields)
 
     def every_day(self, root: str, fields: Sequence[str] = GROUPING_FIELDS) -> list[Report]:
-        """Publish daily reports of all folders in a landing folder, each logged under its day."""
-        folders = landing.list_landing(self._spark, root)
-        return self._report_days(folders, {day: _midnight(day) for day in folders}, fields)
+        """Publish daily reports of all days in a landing folder, each logged under its day."""
+        with self._output.logging_failed_call(DAILY, fields, root):
+            days = landing.list_landing(self._spark, root)
+        return list(self._report_days(days, fields, _midnight))
+
+    def _days_in(self, folder: str) -> _Days | None:
+        storage = Storage(self._spark, folder)
+        if not (folder and storage.exists(folder)):
+            return None
+        files, name = landing.list_folder(storage, folder), storage.describe(folder).name
+        return {name: files} if _midnight(name) else landing.by_named_day(files) or {None: []}
 
     def _report_hours(self, batches: Sequence[LandedFile], fields: Sequence[str]) -> list[Report]:
         # Of two batches with one name, the one in the later day folder was delivered later.
@@ -120,23 +141,27 @@ class ReportJobs:
         return self._report(HOURLY, periods, logged_as, fields)
 
     def _report_days(
-        self, folders: Mapping[str, list[LandedFile]], logged_as: _LoggedAs, fields: Sequence[str]
-    ) -> list[Report]:
+        self, days: _Days, fields: Sequence[str], log_time: Callable[[str], str | None]
+    ) -> dict[Report, int]:
         """Strays are ignored. Bad headers and incomplete days are logged, and the job goes on."""
-        periods, findings = {}, []
-        for day, files in folders.items():
-            finding = partial(LogRecord, batch_type=DAILY, batch_timestamp=logged_as[day])
-            batches = [file for file in files if not file.fault]
-            periods |= dict.fromkeys(batches, day)
-            findings += [
-                finding(ERROR, log_texts.NOT_THE_HEADER % file.label)
-                for file in files
-                if file.fault == BAD_HEADER
-            ]
-            if len(batches) != BATCHES_PER_DAY:
-                findings.append(finding(WARNING, log_texts.INCOMPLETE_DAY % len(batches)))
-        self._output.log.append(findings)
-        return self._report(DAILY, periods, logged_as, fields)
+        self._output.log.append(
+            LogRecord(ERROR, log_texts.NOT_THE_HEADER % file.label, DAILY, None, log_time(named))
+            for day, files in days.items()
+            for file in files
+            if file.fault == BAD_HEADER
+            for named in [file.hour.date().isoformat() if day is None else day]
+        )
+        batches = {
+            day: {file.hour: file for file in files if not file.fault}.values()
+            for day, files in days.items()
+            if day is not None
+        }
+        if days and not batches:
+            self._output.log_incomplete([(log_time(""), 0)])
+        self._output.log_incomplete((log_time(day), len(own)) for day, own in batches.items())
+        periods = {batch: day for day, own in batches.items() for batch in own}
+        reports = self._report(DAILY, periods, {day: log_time(day) for day in batches}, fields)
+        return {report: len(batches[report.period]) for report in reports}
 
     def _report(
         self,

@@ -3,6 +3,8 @@
 The output's own log tells what is due. Successes are logged, so a second restart does nothing.
 """
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +49,12 @@ def _make_reports(
 ) -> DataFrame:
     """``due`` has a row per delivery to read, with its ``period`` and ``batch_timestamp``."""
     # The list of deliveries is fixed here, because the log that it comes from is about to change.
-    batches = due.orderBy("period").collect()
+    with output.logging_failed_call(batch_type, [field], "the restart"):
+        output.reports.recover(batch_type, field)
+        batches = due.orderBy("period").collect()
     due = local_table(events.sparkSession, batches, due.schema)
+    if batch_type == DAILY:
+        output.log_incomplete(Counter(batch.batch_timestamp for batch in batches).items())
 
     reports = {Report(batch_type, field, batch.period): batch.batch_timestamp for batch in batches}
     with output.logging_outcome(reports):

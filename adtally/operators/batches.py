@@ -130,6 +130,41 @@ def delivery_delays(files: DataFrame) -> DataFrame:
     )
 
 
+def closing_runs(files: DataFrame) -> DataFrame:
+    """The runs that close each named ``date``, with their ``n_batches`` and current ``file_ids``.
+
+    Run 1 comes at the first look after midnight that finds 24 batches, or else at the last, after
+    so many ``retries``. If anything arrives later, run 2 sees it all.
+    """
+    arrived = clock.epoch_seconds("arrived_at")
+    arrived += (F.col("arrived_at") > clock.clock_time(arrived)).cast("int")
+    delay = arrived - (F.col("day") + 1) * clock.DAY
+    deliveries = (
+        named_batches(files)
+        .select("*", clock.day_of_hour())
+        .withColumn("look", F.greatest(F.ceil((delay - FIRST_TRY) / RETRY_PAUSE), F.lit(0)))
+    )
+    complete_at = F.when(F.count("*") == BATCHES_PER_DAY, F.max("first_look"))
+    days = (
+        deliveries.groupBy("day", "hour")
+        .agg(F.min("look").alias("first_look"), F.max("look").alias("last_look"))
+        .groupBy("day")
+        .agg(F.least(complete_at, F.lit(MAX_RETRIES)), F.max("last_look"))
+        .toDF("day", "retries", "last_look")
+    )
+    n_runs = F.when(F.col("last_look") > F.col("retries"), 2).otherwise(1)
+    is_seen = (F.col("run_no") == 2) | (F.col("look") <= F.col("retries"))
+    retries = F.when(F.col("run_no") == 1, F.col("retries")).cast("int").alias("retries")
+    return (
+        days.withColumn("run_no", F.explode(F.sequence(F.lit(1), n_runs)))
+        .join(deliveries, "day")
+        .groupBy(clock.date_label().alias("date"), "run_no", retries, "hour")
+        .agg(F.max(F.when(is_seen, F.col("file_id"))).alias("file_id"))
+        .groupBy("date", "run_no", "retries")
+        .agg(F.count("file_id").alias("n_batches"), F.collect_list("file_id").alias("file_ids"))
+    )
+
+
 def validate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Check each delivery's name and header, and count its raw lines by what is wrong with them."""
     fault = F.col("fault")

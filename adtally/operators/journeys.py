@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from adtally.functions import clock
 from adtally.functions.measures import is_click, is_view, totals
 from adtally.operators.sizing import HOT_KEY_ROWS, split_hot_keys
+from adtally.schemas import VIEW
 
 # How long a user may pause within a visit, and how long after a view a click is credited to it.
 MAX_PAUSE = 1800
@@ -65,6 +66,22 @@ def attribute_clicks(events: DataFrame, max_wait: int = MAX_PAUSE) -> DataFrame:
     )
 
 
+def mark_repeats_and_earned_clicks(rows: DataFrame, max_wait: int = MAX_PAUSE) -> DataFrame:
+    """Add ``is_repeat`` and ``is_earned`` to whole views and clicks, no two alike in a file.
+
+    An event is a repeat in all but the first of its files. A click is earned if it is the first
+    after a view of the same ad, at most ``max_wait`` seconds later.
+    """
+    in_order = _per_slice(*AD_IDS).orderBy("timestamp", "event_type", "file_id")
+    pause = F.col("timestamp") - F.lag("timestamp").over(in_order)
+    type_before = F.lag("event_type").over(in_order)
+    marks = {
+        "is_repeat": ((pause == 0) & (type_before == F.col("event_type"))).eqNullSafe(True),
+        "is_earned": (is_click() & (type_before == VIEW) & (pause <= max_wait)).eqNullSafe(True),
+    }
+    return _in_slices(rows, max_wait).withColumns(marks).where(_in_own_slice()).drop("slice")
+
+
 def label_views(
     events: DataFrame, max_wait: int = MAX_PAUSE, hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.batch_names import batch_name, named_hour
 from adtally.jobs.calls import ReportService
+from adtally.jobs.day_close import close_days
 from adtally.jobs.history import publish_history
 from adtally.jobs.output import Output
 from adtally.jobs.redelivery import BatchReports
@@ -16,7 +17,14 @@ from adtally.operators.traffic import daily_stats, reconcile_reports
 from adtally.schemas import DAILY, HOURLY
 from adtally.sources import landing
 from adtally.sources.replay import land_deliveries
-from adtally.sources.tables import ad_events, batch_files, batch_lines, run_log_lines, run_requests
+from adtally.sources.tables import (
+    ad_events,
+    batch_files,
+    batch_lines,
+    local_table,
+    run_log_lines,
+    run_requests,
+)
 from adtally.workspace import new_folder
 
 
@@ -38,6 +46,27 @@ def filtered_daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily_rows(_run_daily_job(spark, data_dir, drop_incomplete=True))
 
 
+def flat_folder_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off one folder with the CSV batches of all days, and return the published rows."""
+    folder, output = new_folder(spark, "landing"), _new_output(spark)
+    current = latest_deliveries(batch_files(spark, data_dir), "file_name")
+    land_deliveries(current, batch_lines(spark, data_dir), folder, flat=True)
+    reports = ReportJobs(spark, output).named_days(folder)
+    sizes = ((report.period, report.grouping_field, n) for report, n in reports.items())
+    sizes = local_table(spark, sizes, "date string, grouping_field string, n_batches bigint")
+    rows = _daily_rows(output)
+    return (
+        sizes.join(rows, ["date", "grouping_field"], "left")
+        .select(*rows.columns[:3], "n_batches", *rows.columns[3:])
+        .fillna(0, ["n_views", "distinct_users"])
+    )
+
+
+def scheduled_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's reports as its run after midnight saw them, and again after later deliveries."""
+    return close_days(batch_files(spark, data_dir), ad_events(spark, data_dir), _new_output(spark))
+
+
 def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on the raw CSV batches and return what it logged, without the log time."""
     records = clean_records(_run_daily_job(spark, data_dir).log.lines())
@@ -48,7 +77,7 @@ def csv_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily placement figures by event time, straight from the raw CSV batches."""
     folders = landing.list_landing(spark, _restore_landing(spark, data_dir))
     batches = [file for files in folders.values() for file in files if not file.fault]
-    events = landing.read_events(spark, [part.path for batch in batches for part in batch.parts])
+    events = landing.read_events(spark, [part for batch in batches for part in batch.parts])
     return daily_stats(events, "placement_id")
 
 
@@ -118,7 +147,7 @@ def _service(spark: SparkSession, data_dir: str) -> ReportService:
 
 
 def _restore_landing(spark: SparkSession, data_dir: str) -> str:
-    """Rebuild the day folders whose raw lines are archived, as the last deliveries left them.
+    """Rebuild all day folders, as the last deliveries left them.
 
     A batch replaces its namesake in any folder; any other file only the one in its own folder.
     """

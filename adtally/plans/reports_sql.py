@@ -41,13 +41,46 @@ SELECT folder AS date, grouping_field, key_value, {DAILY_FIGURES}
 FROM {by_both_fields("accepted")}
 WHERE user_id IS NOT NULL AND key_value IS NOT NULL GROUP BY ALL"""
 
+FLAT_FOLDER_BACKFILL = f"""
+WITH {_ACCEPTED_ROWS},
+days AS (
+    SELECT file_name[:10] AS date, count(*) AS n_batches FROM batches
+    WHERE is_current AND header_line = {HEADER} GROUP BY ALL),
+dated AS (SELECT * FROM days LEFT JOIN accepted ON date = file_name[:10])
+SELECT date, grouping_field, key_value, n_batches, {DAILY_FIGURES}
+FROM {by_both_fields("dated")} GROUP BY ALL"""
+
+SCHEDULED_DAY_CLOSE = f"""
+WITH {BATCHES},
+checks AS (
+    SELECT *, arrived_at <= date::TIMESTAMP + to_seconds(86405 + 15 * k) AS is_seen
+    FROM (SELECT *, file_name[:10] AS date, unnest(range(11)) AS k FROM batches)),
+first_runs AS (
+    SELECT date, min(k) AS k FROM (
+        SELECT date, k FROM checks GROUP BY date, k
+        HAVING k = 10 OR count(DISTINCT file_name) FILTER (is_seen) = 24)
+    GROUP BY date),
+at_first_run AS (SELECT * FROM checks JOIN first_runs USING (date, k)),
+seen AS (
+    SELECT date, 1 AS run_no, k::INTEGER AS retries, file_name, file_id
+    FROM at_first_run WHERE is_seen
+    UNION ALL SELECT date, 2, NULL, file_name, file_id FROM at_first_run
+    WHERE date IN (SELECT date FROM at_first_run WHERE NOT is_seen)),
+sources AS (
+    SELECT date, run_no, retries, max(file_id) AS file_id,
+        nullif(count(*) OVER (PARTITION BY date, run_no), 24) || '/24 batch files found' AS warning
+    FROM seen GROUP BY date, run_no, retries, file_name),
+reported AS (SELECT * FROM ad_events JOIN sources USING (file_id))
+SELECT date, run_no, grouping_field, key_value, retries, warning, {DAILY_FIGURES}
+FROM {by_both_fields("reported")} GROUP BY ALL"""
+
 RUN_LOG = f"""
 WITH {_ACCEPTED_ROWS},
 landed AS (
     SELECT folder, file_id FROM batches WHERE is_current
     UNION ALL SELECT folder, max(file_id) FROM batch_files ANTI JOIN batches USING (file_id)
     GROUP BY folder, file_name),
-days AS (SELECT DISTINCT folder FROM landed SEMI JOIN batch_lines USING (file_id)),
+days AS (SELECT DISTINCT folder FROM landed),
 checked AS (
     SELECT folder, file_name, header_line IS NOT DISTINCT FROM {HEADER} AS sound
     FROM days LEFT JOIN (SELECT * FROM batches WHERE is_current) USING (folder)),
@@ -57,7 +90,8 @@ records (folder, status, message, grouping_id) AS (
     FROM days
     UNION ALL SELECT folder, 'WARNING', count(*) FILTER (sound) || '/24 batch files found', NULL
     FROM checked GROUP BY folder HAVING count(*) FILTER (sound) <> 24
-    UNION ALL SELECT folder, 'WARNING', 'Daily report for ' || folder || ': no events', NULL
+    UNION ALL SELECT folder, 'WARNING', 'Daily report for ' || folder || ': no events',
+        unnest(['placement_id', 'page_id'])
     FROM days ANTI JOIN accepted USING (folder)
     UNION ALL SELECT folder, 'ERROR',
         'Batch file ' || folder || '/' || file_name || ' rejected: not the standard header', NULL

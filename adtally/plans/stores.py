@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.jobs.incremental import DeliveredDailyStats
 from adtally.jobs.ingest import EventStore, LogStore
+from adtally.jobs.net_account import NetAccount
 from adtally.jobs.upkeep import list_removable
 from adtally.operators.run_history import report_states
 from adtally.sources.replay import replay_events
@@ -26,6 +27,13 @@ def daily_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def net_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each banner's daily account from gross to net, and set the deducted rows aside."""
+    account = NetAccount(spark, new_folder(spark, "net-account"))
+    account.publish(batch_files(spark, data_dir), ad_events(spark, data_dir))
+    return account.read()
+
+
 def run_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the JSON-lines log into a table, and return every line with its record."""
     store = LogStore(spark, new_folder(spark, "log-store"))

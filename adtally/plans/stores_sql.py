@@ -58,3 +58,35 @@ LEFT JOIN successes slots
     ON slots.grouping_id = 'placement_id' AND slots.batch_timestamp = folder || 'T00:00:00'
 LEFT JOIN successes pages
     ON pages.grouping_id = 'page_id' AND pages.batch_timestamp = folder || 'T00:00:00'"""
+
+NET_TRAFFIC_REPORT = f"""
+WITH {BATCHES},
+checked AS (
+    SELECT *, CASE
+        WHEN file_id NOT IN (SELECT file_id FROM batches WHERE is_current) THEN 'superseded'
+        WHEN timestamp || banner_id || placement_id || page_id || user_id IS NULL
+            OR (event_type IN (0, 1)) IS NOT TRUE THEN 'invalid' END AS defect,
+        [user_id, banner_id, placement_id, page_id] AS ids
+    FROM ad_events),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY defect, ids, timestamp, event_type) AS copy
+    FROM checked),
+remaining AS (SELECT * FROM numbered WHERE defect IS NULL AND copy = 1),
+earned AS (
+    SELECT ids, min(click.timestamp) AS timestamp, true AS is_earned
+    FROM (FROM remaining WHERE event_type = 1) click
+    ASOF JOIN (FROM remaining WHERE event_type = 0) viewed USING (ids, timestamp)
+    WHERE click.timestamp::BIGINT - viewed.timestamp <= 1800 GROUP BY ids, viewed.timestamp),
+classified AS (
+    SELECT *, coalesce(defect, CASE WHEN copy > 1 THEN 'repeated'
+        WHEN event_type = 0 OR is_earned THEN 'net' ELSE 'unearned' END) AS class
+    FROM numbered LEFT JOIN earned USING (ids, timestamp))
+SELECT banner_id, {DATE} AS date, count(*) AS n_rows,
+    count(*) FILTER (class = 'superseded') AS n_superseded,
+    count(*) FILTER (class = 'invalid') AS n_invalid,
+    count(*) FILTER (class = 'repeated') AS n_repeated,
+    count(*) FILTER (class = 'unearned') AS n_unearned,
+    count(*) FILTER (class = 'net' AND event_type = 0) AS net_views,
+    count(*) FILTER (class = 'net' AND event_type = 1) AS net_clicks,
+    count(DISTINCT user_id) FILTER (class = 'net') AS net_users
+FROM classified GROUP BY ALL"""

@@ -121,7 +121,8 @@ def _catch_up_after_each(job: StreamJob, source: DataFrame, increments: Iterator
 
 def _follow(job: StreamJob, data_dir: str) -> DataFrame:
     messages, increments = _replay_topic(job.spark, data_dir)
-    with job.running(messages, every="100 milliseconds") as [query]:
+    with job.running(messages, every="100 milliseconds") as queries:
         for _ in increments:
-            query.processAllAvailable()
+            for query in queries:
+                query.processAllAvailable()
     return job.read()

@@ -20,7 +20,8 @@ _TIMED_MESSAGES = f"""{MESSAGES},
 timed AS (
     SELECT *, date_trunc('hour', {TIME}) AS opens_at, opens_at + INTERVAL 4200 SECONDS AS closes_at
     FROM messages WHERE timestamp IS NOT NULL),
-timely AS (SELECT * FROM timed WHERE received_at >= opens_at AND received_at < closes_at)"""
+timely AS (
+    FROM timed WHERE received_at >= opens_at - INTERVAL 600 SECONDS AND received_at < closes_at)"""
 
 STREAM_EVENT_INGEST = f"""
 WITH {MESSAGES} SELECT partition_id, log_offset, readable, {EVENT_FIELDS} FROM messages"""
@@ -38,8 +39,9 @@ FROM timed GROUP BY ALL"""
 CLOSED_HOURS_STREAM = f"""
 WITH {_TIMED_MESSAGES}
 SELECT placement_id, {HOUR_COLUMNS}, {HOURLY_FIGURES} FROM timely
-WHERE closes_at + INTERVAL 600 SECONDS <= (
-    SELECT max(least(received_at, opens_at + INTERVAL 3599 SECONDS)) FROM timely)
+WHERE closes_at + INTERVAL 1200 SECONDS <= (
+    SELECT max(greatest(least(received_at, opens_at + INTERVAL 3599 SECONDS), opens_at))
+    FROM timely)
 GROUP BY ALL"""
 
 LIVE_PROVISIONAL_STATS = f"""

@@ -37,3 +37,10 @@ def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep all cores busy in a write whose cost lies in the number of its files, not their size."""
     return fallback_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+
+
+def listing_without_a_job(spark: SparkSession) -> AbstractContextManager[None]:
+    """List up to a few days' hourly paths directly, which is quicker than a task for each."""
+    return fallback_settings(
+        spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "200"}
+    )

@@ -1,42 +1,38 @@
-"""What each increment of a job brought, kept by day for comparison with later increments."""
+"""What was new in each increment of a job, kept by period for comparison with later ones."""
 
-from typing import NamedTuple
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from adtally.sinks.days import read_days, write_days
+from adtally.sinks.periods import Period, read_periods, write_periods
 from adtally.storage import Storage, in_parallel, unique_name
 
 
-class Increment(NamedTuple):
-    """Rows that were just stored, their days, and what those days held before."""
-
-    rows: DataFrame
-    days: list[str]
-    earlier: DataFrame
-
-
 class Journal:
-    """Parquet rows at ``<path>/<day>/<append>``, each with the ``version`` of its increment.
+    """Parquet rows at ``<path>/<period>/<append>``, each with the ``version`` of its increment.
 
     An increment that is tried again is stored again, so readers must treat the rows as a set.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, columns: str, period: Period):
         self._spark = spark
         self._storage = Storage(spark, path)
+        self._schema = StructType.fromDDL(f"{columns}, version bigint")
+        self._period = period
+
+    def read(self, periods: Collection[str]) -> DataFrame:
+        """What the named periods hold now; later appends do not show in the result."""
+        folders = (f"{self._storage.root}/{period}" for period in periods)
+        return read_periods(self._spark, list(filter(self._storage.exists, folders)), self._schema)
 
-    def append(self, rows: DataFrame, version: int) -> Increment:
-        """Compute and store ``rows``, which have a column ``day``."""
-        rows = rows.withColumn("version", F.lit(version).cast("bigint"))
+    def append(self, rows: DataFrame, version: int) -> DataFrame:
+        """Compute and store ``rows``, and return them as stored."""
+        rows = rows.withColumn("version", F.lit(version).cast("bigint")).select(*self._schema.names)
         storage, name = self._storage, unique_name()
         with storage.staging() as staging:
-            drafts = write_days(rows, staging)
-            folders = {day: f"{storage.root}/{day}" for day in drafts}
-            # Spark lists the files now, so the rows that are moved in below are not among them.
-            stored = list(filter(storage.exists, folders.values()))
-            earlier = read_days(self._spark, stored, rows.schema)
-            in_parallel(lambda day: storage.move(drafts[day], f"{folders[day]}/{name}"), drafts)
-        added = [f"{folder}/{name}" for folder in folders.values()]
-        return Increment(read_days(self._spark, added, rows.schema), list(drafts), earlier)
+            drafts = write_periods(rows, self._period, staging)
+            moves = {draft: f"{storage.root}/{period}/{name}" for period, draft in drafts.items()}
+            in_parallel(lambda move: storage.move(*move), moves.items())
+        return read_periods(self._spark, moves.values(), self._schema)

@@ -1,13 +1,15 @@
 """Published CSV reports, at ``<root>/<hourly|daily>/<grouping field>/<period>_stats.csv``.
 
-A report is one file with a header. Only a report too large for one task becomes a folder of that
-name, whose parts each have the header.
+A report is a folder of that name, at any size, with parts that each have the header. With
+``single_file`` it is always one file instead, which one task writes.
 """
 
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from operator import attrgetter
 from urllib.parse import unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +24,7 @@ from adtally.storage import Storage, in_parallel, literal_path, safe_name, uniqu
 REPORT_SUFFIX = "_stats.csv"
 
 _CSV_OPTIONS = {**CSV_DIALECT, "header": "true", "lineSep": "\n"}
+_KIND = attrgetter("batch_type", "grouping_field")
 
 
 @dataclass(frozen=True)
@@ -32,20 +35,38 @@ class Report:
     grouping_field: str
     period: str
 
+    @property
+    def name(self) -> str:
+        return safe_name(self.period) + REPORT_SUFFIX
+
 
 class ReportFolder:
     """Reports are written aside and moved into place whole, so a failure damages none.
 
-    A report that is replaced moves to ``<root>/replaced``; nothing published is ever deleted.
+    An earlier version waits under ``<root>/replacing`` until its successor is in place, and then
+    moves to ``<root>/replaced``; nothing published is ever deleted. The reports of one type and
+    field have one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, single_file: bool = False):
         self._spark = spark
         self._storage = Storage(spark, root)
+        self._single_file = single_file
 
     def path(self, report: Report) -> str:
         """Where the report lies once it is published."""
-        return f"{self._storage.root}/{_relative_path(report)}"
+        return f"{self._storage.root}/{report.batch_type}/{report.grouping_field}/{report.name}"
+
+    def recover(self, batch_type: str, field: str) -> None:
+        """Settle the swaps of a run: a report that was set aside but not replaced comes back."""
+        storage, kind = self._storage, f"{batch_type}/{field}"
+        if not storage.exists(pending := f"{storage.root}/replacing/{kind}"):
+            return
+        for swap in storage.entries(pending):
+            for earlier in storage.entries(swap.path):
+                if not storage.exists(target := f"{storage.root}/{kind}/{earlier.name}"):
+                    storage.move(earlier.path, target)
+            storage.move(swap.path, f"{storage.root}/replaced/{kind}/{swap.name}")
 
     def publish(self, reports: Collection[Report], rows: DataFrame) -> list[Report]:
         """Replace ``reports``, and no others, with their ``rows``. Returns those that have none.
@@ -53,22 +74,18 @@ class ReportFolder:
         The rows hold ``period``, ``grouping_field``, ``key_value`` and the report's figures, and
         are computed once per grouping field. A report without rows is a header alone.
         """
-        kinds = {(report.batch_type, report.grouping_field) for report in reports}
-        drafts = {}
-        with self._storage.staging() as staging:
-            for batch_type, field in sorted(kinds):
-                own = rows.where(F.col("grouping_field") == field)
-                own = own.withColumnRenamed("key_value", field)
-                drafts |= self._write_drafts(batch_type, field, own, F.col("period"), staging)
-            self._put_in_place({report: drafts.get(report) for report in reports})
-        return [report for report in reports if report not in drafts]
+        filled = set()
+        for (batch_type, field), own in groupby(sorted(reports, key=_KIND), _KIND):
+            stats = rows.where(F.col("grouping_field") == field)
+            stats = stats.withColumnRenamed("key_value", field)
+            filled |= self._replace(batch_type, field, stats, F.col("period"), list(own))
+        return [report for report in reports if report not in filled]
 
     def publish_periods(
         self, batch_type: str, field: str, stats: DataFrame, period: Column
     ) -> None:
         """Publish ``stats``, which have a report's columns, as one report per ``period``."""
-        with self._storage.staging() as staging:
-            self._put_in_place(self._write_drafts(batch_type, field, stats, period, staging))
+        self._replace(batch_type, field, stats, period, [])
 
     def read(self, batch_type: str, field: str) -> DataFrame:
         """The rows of all published reports of one type and grouping field."""
@@ -99,35 +116,46 @@ class ReportFolder:
             literal_path(path), nullValue=uuid.uuid4().hex, multiLine=True, recursiveFileLookup=True
         )
 
+    def _replace(
+        self, batch_type: str, field: str, stats: DataFrame, period: Column, due: list[Report]
+    ) -> set[Report]:
+        """Publish the reports ``due``, or else all that have rows. Returns those with rows."""
+        storage = self._storage
+        aside = f"{storage.root}/replacing/{batch_type}/{field}/{unique_name()}"
+        header = ",".join(report_schema(batch_type, field).names) + "\n"
+
+        def put(report: Report) -> None:
+            if (draft := drafts.get(report)) is None:
+                draft = f"{staging}/{report.name}"
+                storage.create(f"{draft}/part-00000.csv", header)
+            if self._single_file:
+                [draft] = (part.path for part in storage.entries(draft))
+            if storage.exists(target := self.path(report)):
+                storage.move(target, f"{aside}/{report.name}")
+            storage.move(draft, target)
+
+        self.recover(batch_type, field)
+        with storage.staging() as staging:
+            drafts = self._write_drafts(batch_type, field, stats, period, staging)
+            try:
+                in_parallel(put, due or drafts)
+            finally:
+                self.recover(batch_type, field)
+        return set(drafts)
+
     def _write_drafts(
-        self, batch_type: str, field: str, stats: DataFrame, period: Column, staging: str
+        self, batch_type: str, field: str, stats: DataFrame, period: Column, folder: str
     ) -> dict[Report, str]:
         """Rebalancing gathers a small report in one task and spreads a large one over many."""
-        folder = f"{staging}/{batch_type}/{field}"
         name = F.concat(F.url_encode(period), F.lit(REPORT_SUFFIX)).alias("report")
         rows = stats.select(*report_schema(batch_type, field).names, name)
-        writer = rows.hint("rebalance", "report").write.partitionBy("report")
+        if self._single_file:
+            writer = rows.repartition("report").write.option("maxRecordsPerFile", 0)
+        else:
+            writer = rows.hint("rebalance", "report").write
         with many_small_files(self._spark):
-            writer.options(**_CSV_OPTIONS).csv(folder)
+            writer.partitionBy("report").options(**_CSV_OPTIONS).csv(folder)
         return {
-            Report(batch_type, field, unquote_plus(report.removesuffix(REPORT_SUFFIX))): draft.whole
+            Report(batch_type, field, unquote_plus(report.removesuffix(REPORT_SUFFIX))): draft
             for report, draft in self._storage.partitions(folder).items()
         }
-
-    def _put_in_place(self, drafts: Mapping[Report, str | None]) -> None:
-        archive = f"{self._storage.root}/replaced/{unique_name()}"
-
-        def put(report: Report) -> None:
-            target = self.path(report)
-            with self._storage.set_aside(target, f"{archive}/{_relative_path(report)}"):
-                if draft := drafts[report]:
-                    self._storage.move(draft, target)
-                else:
-                    header = report_schema(report.batch_type, report.grouping_field).names
-                    self._storage.write_text(target, ",".join(header) + "\n")
-
-        in_parallel(put, drafts)
-
-
-def _relative_path(report: Report) -> str:
-    return f"{report.batch_type}/{report.grouping_field}/{safe_name(report.period)}{REPORT_SUFFIX}"

@@ -1,12 +1,13 @@
-"""A Parquet table of figures per key and day that takes each upsert whole and exactly once.
+"""A Parquet table of figures per key and period that takes each upsert whole and exactly once.
 
-Overwriting partitions in place would lose a day if the job stopped midway, and would not tell
-whether an upsert was applied. So the touched days are written to a new folder, followed by one
-small commit file that names every day's current folder. There must be one writer at a time.
+Overwriting partitions in place would lose a period if the job stopped midway, and would not tell
+whether an upsert was applied. So the touched periods are written to a new folder, followed by one
+small commit file that names every period's current folder. There must be one writer at a time.
 """
 
 import json
 import posixpath
+from collections import deque
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
@@ -14,8 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adtally.sinks.days import read_days, write_days
-from adtally.storage import Storage, unique_name
+from adtally.sinks.periods import Period, read_periods, write_periods
+from adtally.storage import Storage
+
+# For so many commits a superseded folder stays, for the readers that have listed it.
+COMMITS_OF_GRACE = 12
 
 
 class _Commit(NamedTuple):
@@ -25,13 +29,20 @@ class _Commit(NamedTuple):
 
 
 class ServingTable:
-    """``keys`` and ``figures`` declare the columns; one key is ``day``, an epoch day or null."""
+    """``keys`` and ``figures`` declare the columns. One key is the ``period``, which may be null.
+
+    The table removes the superseded folders that it wrote itself, but none of an earlier run.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: str, figures: str):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: str, figures: str, period: Period = "day"
+    ):
         self._spark = spark
         self._storage = Storage(spark, path)
         self._schema = StructType.fromDDL(f"{keys}, {figures}")
         self.keys = StructType.fromDDL(keys).names
+        self.period = period
+        self._superseded = deque()
 
     @property
     def version(self) -> int | None:
@@ -43,42 +54,47 @@ class ServingTable:
         reached = self.version
         return reached is not None and version <= reached
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The current rows of all days, or of the named ones without touching the others."""
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The current rows of all periods, or of the named ones without touching the others."""
         paths = [
             f"{self._storage.root}/{folder}"
-            for day, folder in self._last_commit().folders.items()
-            if days is None or day in days
+            for period, folder in self._last_commit().folders.items()
+            if periods is None or period in periods
         ]
-        return read_days(self._spark, paths, self._schema)
+        return read_periods(self._spark, paths, self._schema)
 
     def upsert(
-        self, changes: DataFrame, days: Collection[str], combine: Sequence[Column], version: int
+        self, changes: DataFrame, periods: Collection[str], combine: Sequence[Column], version: int
     ) -> None:
-        """Merge ``changes``, which lie on ``days``, unless the table has reached ``version``.
+        """Merge ``changes``, which lie in ``periods``, unless the table has reached ``version``.
 
         The aggregates ``combine`` make a key's new figures of its stored row and its changes.
         """
         if not self.has_reached(version):
-            both = self.read(days).unionByName(changes, allowMissingColumns=True)
+            both = self.read(periods).unionByName(changes, allowMissingColumns=True)
             written = self._write(both.groupBy(*self.keys).agg(*combine))
             self._commit(self._last_commit().folders | written, version)
 
-    def replace(self, rows: DataFrame, days: Collection[str] | None = None) -> None:
-        """Put ``rows`` in place of the whole table, or of the named days."""
+    def replace(self, rows: DataFrame, periods: Collection[str] | None = None) -> None:
+        """Put ``rows`` in place of the whole table, or of the named periods."""
         folders = self._last_commit().folders
-        kept = {} if days is None else {day: folders[day] for day in folders.keys() - set(days)}
-        self._commit(kept | self._write(rows), self.version)
+        kept = () if periods is None else folders.keys() - set(periods)
+        self._commit({name: folders[name] for name in kept} | self._write(rows), self.version)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"data/{unique_name()}"
+        folder = self._storage.new_folder("data")
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        written = write_days(typed, f"{self._storage.root}/{folder}")
-        return {day: f"{folder}/{posixpath.basename(path)}" for day, path in written.items()}
+        written = write_periods(typed, self.period, f"{self._storage.root}/{folder}")
+        return {name: f"{folder}/{posixpath.basename(path)}" for name, path in written.items()}
 
     def _commit(self, folders: dict[str, str], version: int | None) -> None:
-        commit = _Commit(self._last_commit().number + 1, version, folders)
+        last = self._last_commit()
+        commit = _Commit(last.number + 1, version, folders)
         self._storage.write_text(self._commit_path(commit.number), json.dumps(commit._asdict()))
+        self._superseded.append({*last.folders.values()} - {*folders.values()})
+        if len(self._superseded) > COMMITS_OF_GRACE:
+            for folder in self._superseded.popleft():
+                self._storage.discard(folder)
 
     def _last_commit(self) -> _Commit:
         """Commits are numbered without gaps, so the last is found by doubling and halving."""

@@ -1,78 +1,116 @@
-"""The landing folder, where hourly CSV batches arrive as ``<root>/<day folder>/<batch name>``.
+"""The landing folder, where hourly CSV batches arrive.
 
-A batch is one file, or a folder of that name with parts that each start with the header.
+A batch lies at ``<root>/<day folder>/<batch name>``, or without day folders at
+``<root>/<batch name>``. It is one file, or a folder of that name with parts that each start with
+the header. A batch that is delivered again goes to a numbered folder of its own, at
+``<day folder>/<number>/<batch name>``, so that no file changes under a job that reads it.
 """
 
 import re
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.batch_names import parse_batch_name
-from adtally.functions.decoding import CSV_DIALECT
-from adtally.schemas import EVENT_HEADER, EVENT_SCHEMA
+from adtally.functions.decoding import decode_lines
+from adtally.schemas import EVENT_FIELDS, EVENT_HEADER
+from adtally.session import listing_without_a_job
 from adtally.sources.tables import local_table
+from adtally.sources.topic import ANY_AGE, MAX_FILES
 from adtally.storage import Entry, Storage, in_parallel, literal_path, plain_name
 
 BAD_NAME = "bad_name"
 BAD_HEADER = "bad_header"
 
-# Day folder, batch name and part: this many trailing segments of a path identify a file.
+_HEADER_LINE = re.compile(re.escape(EVENT_HEADER) + r"(\r\n|\r|\n|\Z)")
+# Folder, batch name and part: this many trailing segments of a path identify a file.
 _LOCATION_DEPTH = 3
+_MIN_SPLIT_BYTES, _MAX_SPLIT_BYTES = 4 * 2**20, 128 * 2**20
+
+
+class Part(NamedTuple):
+    """A file with the standard header. Its lines end as the header does."""
+
+    file: Entry
+    line_end: str
 
 
 @dataclass(frozen=True)
 class LandedFile:
-    """An entry of a day folder. ``fault`` tells why it is not a batch, and is None if it is one."""
+    """An entry of a folder. ``fault`` tells why it is not a batch, and is None if it is one."""
 
     path: str
     hour: datetime | None
-    parts: tuple[Entry, ...]
+    parts: tuple[Part, ...]
     fault: str | None
 
     @property
     def label(self) -> str:
-        """``<day folder>/<name>``, as operators know the file."""
+        """``<folder>/<name>``, as operators know the file."""
         return "/".join(plain_name(name) for name in self.path.split("/")[-2:])
 
 
-def inspect(storage: Storage, entry: Entry) -> LandedFile:
-    """Check an entry's name and header. No more than the header's length is read of a file."""
-    hour = parse_batch_name(entry.name)
-    if hour is None:
-        return LandedFile(entry.path, None, (), BAD_NAME)
-    inside = storage.entries(entry.path) if entry.is_folder else [entry]
-    parts = tuple(part for part in inside if not part.is_folder and part.name[0] not in "._")
-    sound = parts and all(starts_with_header(storage, part.path) for part in parts)
-    return LandedFile(entry.path, hour, parts, None if sound else BAD_HEADER)
+def check_header(storage: Storage, file: Entry) -> Part | None:
+    """The file as a part, if its first line is the standard header. No more of it is read."""
+    header = _HEADER_LINE.match(storage.read_text(file.path, max_bytes=len(EVENT_HEADER) + 2))
+    return header and Part(file, header[1] or "\n")
+
+
+def inspect(storage: Storage, entries: Sequence[Entry]) -> list[LandedFile]:
+    """Check the name of each entry, and the headers of all their parts side by side."""
+
+    def files_of(entry: Entry) -> list[Entry]:
+        inside = storage.entries(entry.path) if entry.is_folder else [entry]
+        return [file for file in inside if not file.is_folder and not file.is_hidden]
+
+    def judge(entry: Entry) -> LandedFile:
+        if entry not in files:
+            return LandedFile(entry.path, None, (), BAD_NAME)
+        hour, own = parse_batch_name(entry.name), tuple(parts[file] for file in files[entry])
+        if own and all(own):
+            return LandedFile(entry.path, hour, own, None)
+        return LandedFile(entry.path, hour, (), BAD_HEADER)
+
+    named = [entry for entry in entries if parse_batch_name(entry.name)]
+    files = dict(zip(named, in_parallel(files_of, named)))
+    every_file = [file for some in files.values() for file in some]
+    parts = dict(zip(every_file, in_parallel(lambda file: check_header(storage, file), every_file)))
+    return list(map(judge, entries))
 
 
-def starts_with_header(storage: Storage, path: str) -> bool:
-    """Whether a file's first line is the standard header. Columns bind by position."""
-    start = storage.read_text(path, max_bytes=len(EVENT_HEADER) + 1)
-    return re.split("[\r\n]", start)[0] == EVENT_HEADER
+def list_folder(storage: Storage, folder: str) -> list[LandedFile]:
+    """The last delivery of every name in a folder of batches, strays included."""
+    return inspect(storage, _last_deliveries(storage, folder))
 
 
-def list_day_folder(storage: Storage, folder: str) -> list[LandedFile]:
-    """Every entry of a day folder, strays included."""
-    return in_parallel(lambda entry: inspect(storage, entry), storage.entries(folder))
+def by_named_day(files: Iterable[LandedFile]) -> dict[str | None, list[LandedFile]]:
+    """Group files by the date in their name. Strays and dates without a batch go under None."""
+    files, days = list(files), defaultdict(list)
+    reported = {file.hour.date() for file in files if not file.fault}
+    for file in files:
+        has_report = file.hour and file.hour.date() in reported
+        days[file.hour.date().isoformat() if has_report else None].append(file)
+    return days
 
 
-def list_landing(spark: SparkSession, root: str) -> dict[str, list[LandedFile]]:
-    """The entries of all day folders, by the folder's name."""
+def list_landing(spark: SparkSession, root: str) -> dict[str | None, list[LandedFile]]:
+    """The files of each day folder by its name, and those beside them :func:`by_named_day`."""
     storage = Storage(spark, root)
-    return {
-        plain_name(entry.name): list_day_folder(storage, entry.path)
-        for entry in storage.entries(root)
-        if entry.is_folder and entry.name[0] not in "._"
-    }
+    entries = [entry for entry in _last_deliveries(storage, root) if not entry.is_hidden]
+    folders = [entry for entry in entries if entry.is_folder and not parse_batch_name(entry.name)]
+    days = by_named_day(inspect(storage, sorted({*entries} - {*folders})))
+    for folder in folders:
+        days.setdefault(plain_name(folder.name), []).extend(list_folder(storage, folder.path))
+    return days
 
 
-def watch(spark: SparkSession, root: str, max_files: int = 10_000) -> DataFrame:
-    """A stream of the ``path`` of every file that appears under ``root``, each once.
+def watch(spark: SparkSession, root: str, max_files: int = MAX_FILES) -> DataFrame:
+    """A stream of the ``uri`` and ``length`` of every file that appears under ``root``, each once.
 
     A micro-batch takes at most ``max_files``; the others wait for the next one.
     """
@@ -83,36 +121,68 @@ def watch(spark: SparkSession, root: str, max_files: int = 10_000) -> DataFrame:
         schema="path string, modificationTime timestamp, length bigint, content binary",
         recursiveFileLookup=True,
         maxFilesPerTrigger=max_files,
-        # By default Spark ignores a file whose time is a week older than the newest one's.
-        maxFileAge="36500d",
+        maxFileAge=ANY_AGE,
     )
-    return files.select("path")
+    return files.select(F.col("_metadata.file_path").alias("uri"), "length")
 
 
-def read_events(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read CSV files with the declared event schema, skipping their header and blank lines.
+def read_events(spark: SparkSession, parts: Collection[Part]) -> DataFrame:
+    """The events of CSV files, in the declared schema, without their header and blank lines.
 
-    A damaged line stays an event: missing fields and invalid integers are null, and extra fields
-    are dropped. A file whose header names other columns fails the read.
+    The rules are those of :func:`adtally.functions.decoding.decode_lines`, so a damaged line stays
+    an event and no line can fail the read.
     """
-    if not paths:
-        return local_table(spark, [], EVENT_SCHEMA)
-    reader = spark.read.schema(EVENT_SCHEMA).options(**CSV_DIALECT)
-    return reader.csv([literal_path(path) for path in paths], header=True, enforceSchema=False)
+    return decode_lines(_lines(spark, parts)).select(*EVENT_FIELDS)
 
 
 def read_batches(spark: SparkSession, periods: Mapping[LandedFile, str]) -> DataFrame:
     """The events of the given batches in one scan, each with its batch's ``period``."""
     parts = {part: period for batch, period in periods.items() for part in batch.parts}
-    events = read_events(spark, [part.path for part in parts])
     if len(set(parts.values())) <= 1:
-        return events.withColumn("period", F.lit(next(iter(parts.values()), "")))
+        return read_events(spark, parts).withColumn("period", F.lit(next(iter(parts.values()), "")))
     locations = (
-        ("/".join(part.uri.split("/")[-_LOCATION_DEPTH:]), period) for part, period in parts.items()
+        ("/".join(part.file.uri.split("/")[-_LOCATION_DEPTH:]), period)
+        for part, period in parts.items()
     )
-    location = F.substring_index("_metadata.file_path", "/", -_LOCATION_DEPTH)
     return (
-        events.withColumn("location", location)
+        decode_lines(_lines(spark, parts))
         .join(local_table(spark, locations, "location string, period string"), "location")
-        .drop("location")
+        .select(*EVENT_FIELDS, "period")
     )
+
+
+def _last_deliveries(storage: Storage, folder: str) -> list[Entry]:
+    entries = storage.entries(folder)
+    numbered = [entry for entry in entries if entry.is_folder and entry.name.isdecimal()]
+    for delivery in sorted(numbered, key=lambda entry: int(entry.name)):
+        entries.remove(delivery)
+        entries += storage.entries(delivery.path)
+    return list({entry.name: entry for entry in entries}.values())
+
+
+def _lines(spark: SparkSession, parts: Collection[Part]) -> DataFrame:
+    """Each ``line`` of the files that is neither their first nor blank, with its ``location``.
+
+    Only its place tells a header from a copy of it further down, which is an event. So the files
+    are read by a session that packs no two splits into one task: a file's header is then the first
+    row of the task that starts at its byte 0.
+    """
+    paths, n_bytes = defaultdict(list), 0
+    for file, line_end in parts:
+        if file.n_bytes > len(EVENT_HEADER + line_end):
+            paths[line_end].append(literal_path(file.path))
+            n_bytes += file.n_bytes
+    reading, per_core = spark.newSession(), n_bytes // spark.sparkContext.defaultParallelism
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        reading.conf.set(setting, min(max(per_core + 1, _MIN_SPLIT_BYTES), _MAX_SPLIT_BYTES))
+    reading.conf.unset("spark.sql.files.maxPartitionNum")
+
+    row_in_task = F.monotonically_increasing_id() % 2**33
+    location = F.substring_index("_metadata.file_path", "/", -_LOCATION_DEPTH)
+    lines = local_table(spark, [], "line string, location string, place bigint")
+    for line_end, files in paths.items():
+        with listing_without_a_job(reading):
+            text = reading.read.text(files, lineSep=line_end)
+        place = row_in_task + F.col("_metadata.file_block_start")
+        lines = lines.union(text.select("value", location, place))
+    return lines.where((F.col("place") > 0) & (F.trim("line") != "")).drop("place")

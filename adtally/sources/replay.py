@@ -1,8 +1,8 @@
 """Feed archived deliveries and messages to the jobs again, for backfills and rehearsals.
 
 Rows are passed on exactly as archived. They are written aside once and then moved into the
-watched folder, so that a job never sees half a file. A day folder of which no line is archived is
-left out, since its files would wrongly land as empty ones.
+watched folder, so that a job never sees half a file. Every delivery lands, as a folder of
+parts that each start with its header; one without archived lines is its header alone.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from adtally.session import many_small_files
 from adtally.sources.tables import local_table
 from adtally.storage import Storage, in_parallel, safe_name, unique_name
 
-# About 128 MB of text. A longer delivery lands as a folder of parts, written by several tasks.
+# About 128 MB of text, which one task writes.
 LINES_PER_PART = 2_500_000
 
 MIN_MESSAGES_PER_FILE = 10_000
@@ -48,13 +48,17 @@ def replay_messages(messages: DataFrame, spool: str, increments: int = INCREMENT
         writer.option("maxRecordsPerFile", per_file).parquet(staging)
         written = storage.partitions(staging)
         for number in sorted(map(int, written)):
-            storage.move(written[str(number)].folder, f"{storage.root}/{unique_name()}")
+            storage.move(written[str(number)], f"{storage.root}/{unique_name()}")
             yield number
 
 
-def land_deliveries(files: DataFrame, lines: DataFrame, root: str) -> None:
-    """Lay deliveries out as ``<root>/<folder>/<file name>``; no two may share that path."""
-    for _ in _land(files, lines, root, waves=1, segments=("folder", "file_name")):
+def land_deliveries(files: DataFrame, lines: DataFrame, root: str, flat: bool = False) -> None:
+    """Lay deliveries out as ``<root>/<folder>/<file name>``; no two may share that path.
+
+    A ``flat`` layout has no day folders.
+    """
+    segments = ("file_name",) if flat else ("folder", "file_name")
+    for _ in _land(files, lines, root, waves=1, segments=segments):
         pass
 
 
@@ -77,26 +81,21 @@ def _land(
     n_parts = F.greatest(F.ceil(F.col("n_lines") / LINES_PER_PART), F.lit(1))
     sizes = lines.groupBy("file_id").agg(F.count("*").alias("n_lines"))
     sized = files.join(sizes, "file_id", "left").select(
-        "file_id", "folder", "file_name", "header_line", "n_lines", n_parts.alias("n_parts")
+        "file_id", "folder", "file_name", "header_line", n_parts.alias("n_parts")
     )
-    catalogue = sized.collect()
-    archived = {delivery.folder for delivery in catalogue if delivery.n_lines}
-    deliveries = sorted(delivery for delivery in catalogue if delivery.folder in archived)
+    deliveries = sorted(sized.collect())
     with storage.staging() as staging:
         _write_parts(local_table(files.sparkSession, deliveries, sized.schema), lines, staging)
         written = storage.partitions(staging)
 
         def land(delivery: Row) -> None:
-            names = (safe_name(str(delivery[segment])) for segment in segments)
-            target = "/".join([storage.root, *names])
-            parts = [written[f"{delivery.file_id}.{part}"] for part in range(delivery.n_parts)]
-            if len(parts) == 1:
-                storage.move(parts[0].whole, target)
-                return
-            gathered = f"{staging}/{delivery.file_id}"
-            for number, part in enumerate(parts):
-                storage.move(part.whole, f"{gathered}/part-{number:05d}.csv")
-            storage.move(gathered, target)
+            values = (delivery[segment] for segment in segments)
+            names = (safe_name(value) if isinstance(value, str) else str(value) for value in values)
+            first, *further = (written[f"{delivery.file_id}.{n}"] for n in range(delivery.n_parts))
+            for number, folder in enumerate(further, start=1):
+                [part] = storage.entries(folder)
+                storage.move(part.path, f"{first}/part-{number:05d}.txt")
+            storage.move(first, "/".join([storage.root, *names]))
 
         for number, wave in enumerate(_cut(deliveries, waves)):
             in_parallel(land, wave)

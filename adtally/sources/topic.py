@@ -2,20 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adtally.functions import clock
 from adtally.schemas import MESSAGE_SCHEMA
 from adtally.storage import Storage, literal_path
 
+# How much one micro-batch takes by default. The rest waits for the next.
+MAX_MESSAGES = 100_000_000
+MAX_FILES = 10_000
 
-def subscribe(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
+# Without this, Spark skips a file whose time is a week older than the newest one's.
+ANY_AGE = "36500d"
+
+
+def subscribe(
+    spark: SparkSession, servers: str, topic: str, max_messages: int = MAX_MESSAGES, **options: str
+) -> DataFrame:
     """Messages from a Kafka broker. Needs the ``spark-sql-kafka-0-10`` package.
 
-    ``options`` go to Spark's Kafka source, for example ``maxOffsetsPerTrigger``.
+    Further ``options`` go to Spark's Kafka source.
     """
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-    reader = reader.options(subscribe=topic, startingOffsets="earliest").options(**options)
-    return from_kafka_records(reader.load())
+    reader = reader.options(subscribe=topic, startingOffsets="earliest")
+    return from_kafka_records(reader.option("maxOffsetsPerTrigger", max_messages).load(**options))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -28,8 +38,15 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def watch_spool(spark: SparkSession, folder: str) -> DataFrame:
+def watch_spool(spark: SparkSession, folder: str, max_files: int = MAX_FILES) -> DataFrame:
     """Messages from a folder to which Parquet files of messages keep being added."""
+    return watch_parquet(spark, folder, MESSAGE_SCHEMA, maxFilesPerTrigger=max_files)
+
+
+def watch_parquet(
+    spark: SparkSession, folder: str, schema: StructType | str, **options: int
+) -> DataFrame:
+    """The rows of every Parquet file that appears under ``folder``, however old it is."""
     Storage(spark, folder).make_folder(folder)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(schema).options(maxFileAge=ANY_AGE, **options)
     return reader.parquet(literal_path(folder), recursiveFileLookup=True)

@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -26,6 +25,7 @@ class Entry(NamedTuple):
 
     uri: str
     is_folder: bool
+    n_bytes: int
 
     @property
     def path(self) -> str:
@@ -35,23 +35,15 @@ class Entry(NamedTuple):
     def name(self) -> str:
         return posixpath.basename(self.path)
 
-
-class Partition(NamedTuple):
-    """A folder that Spark has written, and its part files."""
-
-    folder: str
-    parts: list[str]
-
     @property
-    def whole(self) -> str:
-        """The smallest path that holds all rows: a lone part, or else the folder."""
-        return self.parts[0] if len(self.parts) == 1 else self.folder
+    def is_hidden(self) -> bool:
+        return self.name[0] in "._"
 
 
 def safe_name(text: str) -> str:
-    """Encode any text as one path segment that Spark does not take for a hidden file."""
+    """Encode any text as one path segment that passes neither for hidden nor for a number."""
     name = quote(text, safe="") or _EMPTY_NAME
-    return f"%{ord(name[0]):02X}{name[1:]}" if name[0] in "._" else name
+    return f"%{ord(name[0]):02X}{name[1:]}" if name[0] in "._" or name.isdecimal() else name
 
 
 def plain_name(name: str) -> str:
@@ -85,6 +77,7 @@ class Storage:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._known_folders = set()
+        self._own_folders = set()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -113,14 +106,18 @@ class Storage:
             stream.close()
         return bytes(content).decode("utf-8", errors="replace")
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a file that appears under ``path`` only once it is whole."""
-        draft = f"{posixpath.dirname(path)}/_{unique_name()}"
-        stream = self._files.create(self._path(draft), False)
+    def create(self, path: str, text: str) -> None:
+        """Create a file where no reader looks yet."""
+        stream = self._files.create(self._path(path), False)
         try:
             stream.write(text.encode("utf-8", errors="replace"))
         finally:
             stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a file that appears under ``path`` only once it is whole."""
+        draft = f"{posixpath.dirname(path)}/_{unique_name()}"
+        self.create(draft, text)
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
@@ -131,19 +128,6 @@ class Storage:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
-    @contextmanager
-    def set_aside(self, path: str, aside: str) -> Iterator[None]:
-        """Move what is at ``path``, if anything, to ``aside``; move it back if the block fails."""
-        was_there = self.exists(path)
-        if was_there:
-            self.move(path, aside)
-        try:
-            yield
-        except Exception:
-            if was_there:
-                self.move(aside, path)
-            raise
-
     @contextmanager
     def staging(self) -> Iterator[str]:
         """A new hidden folder under the root. What is left in it after the block is removed."""
@@ -153,6 +137,16 @@ class Storage:
         finally:
             self._files.delete(self._path(folder), True)
 
+    def new_folder(self, parent: str) -> str:
+        """An unused path under ``parent``, both relative to the root."""
+        self._own_folders.add(folder := f"{parent}/{unique_name()}")
+        return folder
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder inside a :meth:`new_folder` of this object. Any other is left alone."""
+        if posixpath.dirname(folder) in self._own_folders:
+            self._files.delete(self._path(f"{self.root}/{folder}"), True)
+
     def temporary_folder(self) -> str:
         """Make a new folder under the root, which is removed when the application ends."""
         folder = f"{self.root}/table-{unique_name()}"
@@ -160,15 +154,12 @@ class Storage:
         self._files.deleteOnExit(self._path(folder))
         return folder
 
-    def partitions(self, folder: str) -> dict[str, Partition]:
-        """What a ``partitionBy`` write has made in ``folder``, by partition value."""
-        statuses = self._files.globStatus(self._path(f"{literal_path(folder)}/*=*/part-*"))
-        files = sorted(status.getPath().toString() for status in statuses)
-        return {
-            unquote(parent.rpartition("=")[2]): Partition(parent, list(parts))
-            for parent, parts in groupby(files, posixpath.dirname)
-        }
+    def partitions(self, folder: str) -> dict[str, str]:
+        """The folders that a ``partitionBy`` write has made in ``folder``, by partition value."""
+        statuses = self._files.globStatus(self._path(f"{literal_path(folder)}/*=*"))
+        paths = (status.getPath().toString() for status in statuses)
+        return {unquote(path.rpartition("=")[2]): path for path in paths}
 
 
 def _entry(status) -> Entry:
-    return Entry(status.getPath().toUri().toString(), status.isDirectory())
+    return Entry(status.getPath().toUri().toString(), status.isDirectory(), status.getLen())

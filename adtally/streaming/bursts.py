@@ -8,16 +8,23 @@ from adtally.functions import clock
 from adtally.functions.measures import is_click
 from adtally.schemas import MESSAGE_ID
 from adtally.sinks.journal import Journal
+from adtally.sinks.periods import periods_in
 from adtally.sinks.serving_table import ServingTable
 from adtally.streaming.events import timed_events
 from adtally.streaming.job import StreamJob
+from adtally.workspace import cached
+
+_CLICK_COLUMNS = (
+    "partition_id bigint, log_offset bigint, user_id string, banner_id string,"
+    " first_start bigint, last_start bigint, hour bigint"
+)
 
 
 class ClickBursts(StreamJob):
     """One alert per user and sliding window of ``minutes`` with at least ``min_clicks`` clicks.
 
     A window starts at every minute. Clicks are few, so they are stored with their message ids,
-    and the windows of a micro-batch's users and days are counted anew. No click is too late.
+    by hour, and only the windows that new clicks lie in are counted anew. No click is too late.
     Counts only grow, so an alert is updated but never withdrawn.
     """
 
@@ -25,19 +32,20 @@ class ClickBursts(StreamJob):
         super().__init__(spark, root)
         self._minutes = minutes
         self._min_clicks = min_clicks
-        self._clicks = Journal(spark, f"{root}/clicks")
+        self._clicks = Journal(spark, f"{root}/clicks", _CLICK_COLUMNS, "hour")
         self._alerts = ServingTable(
             spark,
             f"{root}/alerts",
-            keys="user_id string, start bigint, day bigint",
+            keys="user_id string, start bigint, hour bigint",
             figures="click_events bigint, n_banners bigint",
+            period="hour",
         )
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         last_start = clock.whole_periods("timestamp", clock.MINUTE) * clock.MINUTE
         first_start = last_start - (self._minutes - 1) * clock.MINUTE
-        # A click just after midnight is also filed under the day before, whose windows reach it.
-        days = F.sequence(clock.epoch_day(first_start), clock.epoch_day(last_start))
+        # A click early in an hour is also filed under the hour before, whose windows reach it.
+        hours = F.sequence(clock.epoch_hour(first_start), clock.epoch_hour(last_start))
         clicks = (
             timed_events(source)
             .where(is_click() & F.col("user_id").isNotNull())
@@ -47,7 +55,7 @@ class ClickBursts(StreamJob):
                 "banner_id",
                 first_start.alias("first_start"),
                 last_start.alias("last_start"),
-                F.explode(days).alias("day"),
+                F.explode(hours).alias("hour"),
             )
         )
         return {"alerts": clicks.writeStream.foreachBatch(self._raise_alerts)}
@@ -58,22 +66,27 @@ class ClickBursts(StreamJob):
         )
 
     def _raise_alerts(self, clicks: DataFrame, number: int) -> None:
-        added, days, earlier = self._clicks.append(clicks.distinct(), number)
-        touched = added.select("day", "user_id").distinct()
-        starts = F.sequence("first_start", "last_start", F.lit(clock.MINUTE))
-        alerts = (
-            earlier.join(touched, touched.columns, "left_semi")
-            .unionByName(added)
-            .drop("version")
-            .distinct()
-            .withColumn("start", F.explode(starts))
-            .where(clock.epoch_day("start") == F.col("day"))
-            .groupBy(*self._alerts.keys)
-            .agg(
-                F.count("*").alias("click_events"),
-                F.count_distinct("banner_id").alias("n_banners"),
+        added = clicks.distinct()
+        with cached(added):
+            hours = periods_in(added, "hour")
+            self._clicks.append(added, number)
+            touched = _in_windows(added).select("user_id", "start").distinct()
+            alerts = (
+                _in_windows(self._clicks.read(hours).drop("version"))
+                .join(touched, touched.columns, "left_semi")
+                .distinct()
+                .groupBy(*self._alerts.keys)
+                .agg(
+                    F.count("*").alias("click_events"),
+                    F.count_distinct("banner_id").alias("n_banners"),
+                )
+                .where(F.col("click_events") >= self._min_clicks)
             )
-            .where(F.col("click_events") >= self._min_clicks)
-        )
-        newest = [F.max(name).alias(name) for name in ("click_events", "n_banners")]
-        self._alerts.upsert(alerts, days, newest, number)
+            newest = [F.max(name).alias(name) for name in ("click_events", "n_banners")]
+            self._alerts.upsert(alerts, hours, newest, number)
+
+
+def _in_windows(clicks: DataFrame) -> DataFrame:
+    """Each click once for the ``start`` of every window of its ``hour`` that holds it."""
+    starts = F.explode(F.sequence("first_start", "last_start", F.lit(clock.MINUTE)))
+    return clicks.withColumn("start", starts).where(clock.epoch_hour("start") == F.col("hour"))

@@ -2,7 +2,6 @@
 
 import logging
 from functools import partial
-from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,8 +10,8 @@ from adtally import log_texts
 from adtally.functions import clock
 from adtally.functions.batch_names import parse_batch_name
 from adtally.jobs.incremental import IncrementalStats
-from adtally.sources.landing import read_events, starts_with_header
-from adtally.storage import Storage, in_parallel
+from adtally.sources.landing import Part, check_header, read_events
+from adtally.storage import Entry, Storage, in_parallel
 from adtally.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
@@ -23,7 +22,8 @@ class FolderStats(StreamJob):
 
     The stream carries paths instead of rows, so that a file's name and header are checked before
     any of it is read. Batches are large and rare; they are aggregated first and merged into
-    stored tables, with no state per event. No event is too late.
+    stored tables, with no state per event. No event is too late. A batch that is delivered again,
+    in a numbered folder, adds to the first.
     """
 
     def __init__(self, spark: SparkSession, root: str, field: str):
@@ -37,16 +37,15 @@ class FolderStats(StreamJob):
         return clock.label_hours(self._stats.table.read().drop("day"))
 
     def _merge_files(self, arrivals: DataFrame, number: int) -> None:
-        paths = [row.path for row in arrivals.collect()]
-        if paths:
-            accepted = in_parallel(partial(_accepts, Storage(self.spark, paths[0])), paths)
-            self._stats.merge(read_events(self.spark, list(compress(paths, accepted))), number)
-
-
-def _accepts(storage: Storage, path: str) -> bool:
-    """Whether a file has the standard header, and it or its folder of parts a batch name."""
-    is_named = any(parse_batch_name(name) for name in path.split("/")[-2:])
-    if is_named and starts_with_header(storage, path):
-        return True
-    logger.warning(log_texts.NOT_THE_HEADER if is_named else log_texts.NOT_A_BATCH_NAME, path)
-    return False
+        if files := [Entry(row.uri, False, row.length) for row in arrivals.collect()]:
+            parts = in_parallel(partial(_accept, Storage(self.spark, files[0].path)), files)
+            self._stats.merge(read_events(self.spark, list(filter(None, parts))), number)
+
+
+def _accept(storage: Storage, file: Entry) -> Part | None:
+    """A file, if it has the standard header and it or its folder of parts a batch name."""
+    is_named = any(parse_batch_name(name) for name in file.path.split("/")[-2:])
+    if is_named and (part := check_header(storage, file)):
+        return part
+    logger.warning(log_texts.NOT_THE_HEADER if is_named else log_texts.NOT_A_BATCH_NAME, file.path)
+    return None

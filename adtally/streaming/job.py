@@ -7,7 +7,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from adtally.session import fallback_settings, is_local
+from adtally.session import fallback_settings
 
 # State is kept on the executors' disks instead of their heaps, and each micro-batch uploads only
 # its changes to the checkpoint. A session that sets any of these keeps its own value.
@@ -19,16 +19,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Hadoop already keeps a checksum of every local file, and Spark's default checkpoint writer starts
-# several processes for each local rename. Together they nearly double the time of a micro-batch.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 class StreamJob(ABC):
     """A job that keeps its tables and checkpoints in ``root``, and resumes from there."""
@@ -52,30 +42,25 @@ class StreamJob(ABC):
         self, source: DataFrame, every: str | None = None
     ) -> AbstractContextManager[list[StreamingQuery]]:
         """Keep the job's queries running in the background for the length of a block."""
-        return self._running(source, processingTime=every or self.interval)
+        return self._running(self.writers(source), processingTime=every or self.interval)
 
     def catch_up(self, source: DataFrame) -> None:
-        """Process what has arrived since the last run, then stop."""
-        with self._running(source, availableNow=True) as queries:
-            for query in queries:
+        """Process what has arrived since the last run, then stop. A query may feed the next."""
+        for name, writer in self.writers(source).items():
+            with self._running({name: writer}, availableNow=True) as [query]:
                 query.awaitTermination()
 
     @contextmanager
-    def _running(self, source: DataFrame, **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
+    def _running(
+        self, writers: dict[str, DataStreamWriter], **trigger: str | bool
+    ) -> Iterator[list[StreamingQuery]]:
         queries = []
         try:
-            with fallback_settings(self.spark, self._settings()):
-                for name, writer in self.writers(source).items():
+            with fallback_settings(self.spark, _STATE_SETTINGS):
+                for name, writer in writers.items():
                     location = f"{self.root}/checkpoints/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=location))
             yield queries
         finally:
             for query in queries:
                 query.stop()
-
-    def _settings(self) -> dict[str, str]:
-        if not is_local(self.spark):
-            return _STATE_SETTINGS
-        # Each shuffle partition opens stores of its own; one machine has no use for 200 of them.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        return _STATE_SETTINGS | _LOCAL_DISK_SETTINGS | {"spark.sql.shuffle.partitions": cores}

@@ -2,13 +2,16 @@
 
 ``dropDuplicates`` on a stream needs a state row per message, and either keeps it for ever or
 loses what comes after the watermark. Offsets are dense, so here 64 of them share one number.
-A copy has its original's time of receipt, so a micro-batch consults only its own days of receipt.
+A copy has its original's time of receipt, so a micro-batch consults only its own hours of receipt.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions import clock
 from adtally.sinks.journal import Journal
+from adtally.sinks.periods import periods_in
+from adtally.workspace import cached
 
 _WORD = "shiftright(log_offset, 6)"
 _BIT = "shiftleft(1L, int(log_offset & 63))"
@@ -18,7 +21,8 @@ class OffsetLedger:
     """The consumed offsets of one streaming query, by the number of their micro-batch."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._journal = Journal(spark, path)
+        columns = "hour bigint, partition_id bigint, word bigint, bits bigint"
+        self._journal = Journal(spark, path, columns, "hour")
 
     def admit(self, messages: DataFrame, events: DataFrame, number: int) -> DataFrame:
         """Record a micro-batch and return, once each, its events that no earlier one held.
@@ -26,11 +30,13 @@ class OffsetLedger:
         ``events`` derive from ``messages`` and still have their ids. A micro-batch that is
         repeated after a failure gets the same answer again.
         """
-        day = F.unix_date(F.col("received_at").cast("date")).alias("day")
-        words = messages.groupBy(day, "partition_id", F.expr(_WORD).alias("word")).agg(
+        hour = clock.epoch_hour(clock.epoch_seconds("received_at"))
+        words = messages.groupBy(hour, "partition_id", F.expr(_WORD).alias("word")).agg(
             F.bit_or(F.expr(_BIT)).alias("bits")
         )
-        seen = self._journal.append(words, number).earlier.where(F.col("version") < number)
+        with cached(words):
+            seen = self._journal.read(periods_in(words, "hour")).where(F.col("version") < number)
+            self._journal.append(words, number)
         was_seen = [
             events.partition_id == seen.partition_id,
             F.expr(_WORD) == seen.word,

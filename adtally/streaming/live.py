@@ -1,57 +1,142 @@
 """Statistics from the event topic within seconds, in bounded state.
 
-Only events that the broker received during their own hour, or within the grace period after it,
-take part. No wrong client clock can therefore run ahead of the broker's, which makes a watermark
-on event time safe, and the state of an hour is dropped soon after the hour is over.
+Each job is two queries in a row. The first keeps no state on the executors. It removes copies,
+sets aside the events that cannot take part, and reduces the rest to a row per hour, key and user,
+so that neither a crawler nor a repeated message burdens one task. The second adds those rows up
+under a watermark, and drops an hour's state soon after the hour is over.
+
+An event is set aside as ``early`` or ``late`` if the broker received it too long before or after
+its hour; no wrong client clock can thus run far ahead of the broker's. It is set aside as
+``closed`` if it is read when the watermark may have passed its hour. The watermark itself therefore
+drops nothing: every timed event is counted, still open, or in the side table.
 """
 
+from abc import abstractmethod
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from adtally.functions import clock
 from adtally.functions.measures import hourly_measures, totals
-from adtally.schemas import GROUPING_FIELDS, MESSAGE_ID, check_grouping_field
+from adtally.schemas import EVENT_SCHEMA, GROUPING_FIELDS, MESSAGE_SCHEMA, check_grouping_field, ddl
 from adtally.sources.tables import read_stored
+from adtally.sources.topic import watch_parquet
+from adtally.storage import Storage
 from adtally.streaming.events import GRACE, after_closing, received_from, timed_events
 from adtally.streaming.job import StreamJob
+from adtally.streaming.ledger import OffsetLedger
+from adtally.workspace import cached
 
-# By how many seconds one partition of the topic may be read behind another without losing events.
+# By how many seconds a client's clock may be ahead when its hour has not yet begun.
+HEAD_START = 600
+# By how many seconds one partition of the topic may be read behind another.
 READ_LAG = 600
 
 _FIGURES = ("views", "clicks", "distinct_users")
 _HOURLY_COLUMNS = ", ".join(f"{name} bigint" for name in ("hour", "day", *_FIGURES))
+_BEFORE_ALL_EVENTS = -(2**32)
 
 
-class ProvisionalStats(StreamJob):
-    """Figures by placement and by page for the running hour, published with every micro-batch.
-
-    Only the changed rows are appended, and readers take each key's newest. Past hours keep their
-    last figures, until the batch reports give the final ones.
-    """
+class LiveJob(StreamJob):
+    """A job whose figures by ``fields`` are computed from the reduced, timely events."""
 
     interval = "5 seconds"
 
     def __init__(
-        self, spark: SparkSession, root: str, grace: int = GRACE, read_lag: int = READ_LAG
+        self,
+        spark: SparkSession,
+        root: str,
+        fields: Sequence[str],
+        grace: int = GRACE,
+        head_start: int = HEAD_START,
+        read_lag: int = READ_LAG,
     ):
         super().__init__(spark, root)
-        self._grace = grace
-        self._open_for = clock.HOUR + grace + read_lag
+        self._fields = fields
+        self._grace, self._head_start = grace, head_start
+        self._delay = grace + head_start + read_lag
         self._path = f"{root}/figures"
+        self._storage = Storage(spark, root)
+        self._ledger = OffsetLedger(spark, f"{root}/offsets")
+
+    @abstractmethod
+    def figures(self, reduced: DataFrame) -> DataStreamWriter:
+        """The query over rows of ``hour``, the fields, ``user_id``, ``views`` and ``clicks``.
+
+        Their ``second`` is the broker's time, held within the hour that the client's clock chose.
+        """
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        keys = F.create_map(*(part for name in GROUPING_FIELDS for part in (F.lit(name), name)))
-        events = (
-            _timely_events(source, self._grace)
-            .select("*", F.explode(keys).alias("grouping_field", "key_value"))
-            .withColumn("hour_start", F.timestamp_seconds(clock.epoch_hour() * clock.HOUR))
-            .withWatermark("hour_start", f"{self._open_for} seconds")
+        keys = ", ".join(f"{name} string" for name in (*self._fields, "user_id"))
+        schema = f"hour bigint, {keys}, views bigint, clicks bigint, second bigint"
+        return {
+            "reduced": source.writeStream.foreachBatch(self._reduce),
+            "figures": self.figures(watch_parquet(self.spark, f"{self.root}/reduced", schema)),
+        }
+
+    def excluded(self) -> DataFrame:
+        """The events that were set aside, each once, with their ``reason``."""
+        schema = f"{ddl(MESSAGE_SCHEMA[:-1])}, {ddl(EVENT_SCHEMA)}, reason string"
+        return read_stored(self.spark, f"{self.root}/excluded", schema)
+
+    def _reduce(self, messages: DataFrame, number: int) -> None:
+        """Store a micro-batch as two folders, each of which appears whole and only once."""
+        storage, start = self._storage, clock.epoch_hour() * clock.HOUR
+        previous = f"{self.root}/reduced/batch={number - 1}/_latest"
+        latest = int(storage.read_text(previous)) if number else _BEFORE_ALL_EVENTS
+        reason = (
+            F.when(~received_from(-self._head_start), "early")
+            .when(after_closing(self._grace), "late")
+            .when(start + clock.HOUR + self._delay <= latest, "closed")
+        )
+        received = clock.epoch_seconds("received_at")
+        second = F.greatest(F.least(received, start + (clock.HOUR - 1)), start)
+        events = self._ledger.admit(messages, timed_events(messages), number)
+        events = events.withColumn("reason", reason)
+        timely, (views, clicks, _) = events.where("reason IS NULL"), hourly_measures()
+        reduced = timely.groupBy(clock.epoch_hour(), *self._fields, "user_id").agg(
+            views, clicks, F.max(second).alias("second")
+        )
+        with cached(events), storage.staging() as staging:
+            events.dropna(subset="reason").hint("rebalance").write.parquet(f"{staging}/excluded")
+            reduced.write.parquet(f"{staging}/reduced")
+            [latest] = timely.agg(F.greatest(F.max(second), F.lit(latest))).first()
+            storage.write_text(f"{staging}/reduced/_latest", str(latest))
+            for table in ("excluded", "reduced"):
+                if not storage.exists(target := f"{self.root}/{table}/batch={number}"):
+                    storage.move(f"{staging}/{table}", target)
+
+
+class ProvisionalStats(LiveJob):
+    """Figures by placement and by page for the running hour, published with every micro-batch.
+
+    Only the changed rows are appended, and readers take each key's newest. Past hours keep their
+    last figures, until the batch reports give the final ones.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, **tolerances: int):
+        super().__init__(spark, root, GROUPING_FIELDS, **tolerances)
+
+    def figures(self, reduced: DataFrame) -> DataStreamWriter:
+        """Streams have no distinct count, so a deduplication lets each group's new users pass."""
+        values = F.create_map(*(part for name in GROUPING_FIELDS for part in (F.lit(name), name)))
+        keys = ["grouping_field", "key_value", "hour", "hour_start"]
+        rows = (
+            reduced.select("*", F.explode(values).alias("grouping_field", "key_value"))
+            .withColumn("hour_start", F.timestamp_seconds(F.col("hour") * clock.HOUR))
+            .withWatermark("hour_start", f"{clock.HOUR + self._delay} seconds")
         )
-        stats = _running_stats(events, ["grouping_field", "key_value", "hour_start"])
-        start = F.unix_seconds("hour_start")
-        rows = stats.select("*", clock.epoch_hour(start), clock.epoch_day(start)).drop("hour_start")
-        return {"figures": rows.writeStream.outputMode("update").foreachBatch(self._publish)}
+        new_users = rows.select(*keys, "user_id").dropDuplicates()
+        stats = (
+            rows.select(*keys, "views", "clicks")
+            .unionByName(new_users, allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(*totals("views", "clicks"), F.count("user_id").alias("distinct_users"))
+        )
+        changed = stats.select("*", clock.day_of_hour()).drop("hour_start")
+        return changed.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def read(self, hour: int | None = None) -> DataFrame:
         """The newest figures of all hours, or of one epoch ``hour`` without reading other days."""
@@ -67,82 +152,28 @@ class ProvisionalStats(StreamJob):
         rows.write.parquet(self._path, mode="append", partitionBy="day")
 
 
-class ClosedHours(StreamJob):
-    """Appends each hour's statistics by ``field`` once, when the watermark has passed the hour.
-
-    Distinct users are exact: a first aggregation keeps a row per user in the open hours, and a
-    second counts those rows when their hour closes. Events that are read after that are dropped,
-    and show in the query's ``numRowsDroppedByWatermark``.
-    """
-
-    interval = "5 seconds"
+class ClosedHours(LiveJob):
+    """Appends each hour's statistics by ``field`` once, when the watermark has passed the hour."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        field: str,
-        grace: int = GRACE,
-        read_lag: int = READ_LAG,
-    ):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, field: str, **tolerances: int):
         self._field = check_grouping_field(field)
-        self._grace = grace
-        self._delay = grace + read_lag
-        self._path = f"{root}/figures"
+        super().__init__(spark, root, [field], **tolerances)
 
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        # The client's clock chooses the hour. Within the hour the broker's clock stands in for it,
-        # so that neither a fast clock nor a slow network moves an event against the watermark.
-        last_second = (clock.epoch_hour() + 1) * clock.HOUR - 1
-        event_time = F.timestamp_seconds(F.least(clock.epoch_seconds("received_at"), last_second))
-        views, clicks, _ = hourly_measures()
+    def figures(self, reduced: DataFrame) -> DataStreamWriter:
+        """One aggregation keeps a row per user of the open hours, and a second counts them."""
         start = F.unix_seconds("window.start")
         closed = (
-            _timely_events(source, self._grace)
-            .withColumn("event_time", event_time)
+            reduced.withColumn("event_time", F.timestamp_seconds("second"))
             .withWatermark("event_time", f"{self._delay} seconds")
-            .dropDuplicates([*MESSAGE_ID, "event_time"])
             .groupBy(F.window("event_time", "1 hour"), self._field, "user_id")
-            .agg(views, clicks)
+            .agg(*totals("views", "clicks"))
             .groupBy("window", self._field)
             .agg(*totals("views", "clicks"), F.count("user_id").alias("distinct_users"))
             .select("*", clock.epoch_hour(start), clock.epoch_day(start))
             .drop("window")
         )
-        writer = closed.writeStream.format("parquet").partitionBy("day")
-        return {"figures": writer.option("path", self._path)}
+        return closed.writeStream.format("parquet").partitionBy("day").option("path", self._path)
 
     def read(self) -> DataFrame:
         stored = read_stored(self.spark, self._path, f"{self._field} string, {_HOURLY_COLUMNS}")
         return clock.label_hours(stored.drop("day"))
-
-
-def _timely_events(messages: DataFrame, grace: int) -> DataFrame:
-    return timed_events(messages).where(received_from(0) & ~after_closing(grace))
-
-
-def _running_stats(events: DataFrame, keys: list[str]) -> DataFrame:
-    """The three figures per group of ``keys`` over a stream in which messages may come twice.
-
-    Spark has no distinct count on streams, and a set per group would put a hot group's users
-    into a single state row. So each event becomes two small facts, "this message has this type"
-    and "this user was seen". One deduplication lets only new facts through, spread evenly over
-    the state store, and an ordinary aggregation adds them up.
-    """
-    of_message = F.col("of_message")
-    facts = (
-        events.withColumn("of_message", F.explode(F.array(F.lit(True), F.lit(False))))
-        .where(of_message | F.col("user_id").isNotNull())
-        .select(
-            *keys,
-            *(F.when(of_message, F.col(name)).alias(name) for name in (*MESSAGE_ID, "event_type")),
-            F.when(~of_message, F.col("user_id")).alias("user_id"),
-        )
-    )
-    views, clicks, _ = hourly_measures()
-    return (
-        facts.dropDuplicates([*keys, *MESSAGE_ID, "user_id"])
-        .groupBy(*keys)
-        .agg(views, clicks, F.count("user_id").alias("distinct_users"))
-    )

@@ -3,7 +3,7 @@
 These jobs set no watermark: one on event time would let a single far-future clock close every
 open hour, and would make results depend on how the stream is cut. Nor do they keep state on the
 executors, which would grow with the history. Each micro-batch is aggregated like a batch and
-merged into tables by day. :mod:`adtally.streaming.live` has the jobs that answer within seconds.
+merged into the periods that it touches. :mod:`adtally.streaming.live` answers within seconds.
 """
 
 from abc import abstractmethod
@@ -20,7 +20,7 @@ from adtally.jobs.incremental import Figure, IncrementalStats, group_columns
 from adtally.operators.quality import is_complete, survival_rate
 from adtally.schemas import EVENT_SCHEMA, MESSAGE_ID, MESSAGE_SCHEMA, check_grouping_field, ddl
 from adtally.sinks.append_table import AppendTable
-from adtally.sinks.days import days_in
+from adtally.sinks.periods import periods_in
 from adtally.sinks.serving_table import ServingTable
 from adtally.streaming.events import GRACE, after_closing, timed_events, topic_events
 from adtally.streaming.job import StreamJob
@@ -105,7 +105,8 @@ class ApproxHourlyStats(TopicStats):
     def __init__(self, spark: SparkSession, root: str, field: str):
         super().__init__(spark, root, field)
         figures = "views bigint, clicks bigint, users binary"
-        self.table = ServingTable(spark, f"{root}/figures", group_columns(field, "hour"), figures)
+        keys = group_columns(field, "hour")
+        self.table = ServingTable(spark, f"{root}/figures", keys, figures, "hour")
 
     def merge(self, events: DataFrame, number: int) -> None:
         views, clicks, _ = hourly_measures()
@@ -116,7 +117,7 @@ class ApproxHourlyStats(TopicStats):
         )
         combine = [*totals("views", "clicks"), F.hll_union_agg("users").alias("users")]
         with cached(changes):
-            self.table.upsert(changes, days_in(changes), combine, number)
+            self.table.upsert(changes, periods_in(changes, "hour"), combine, number)
 
     def read(self) -> DataFrame:
         return self.table.read().select(

@@ -10,6 +10,15 @@ from adtally.sources.tables import ad_events
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
+# On a local disk, Spark's default checkpoint writer starts several processes for each rename.
+QUICK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,6 +34,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.checkpoint.dir", str(scratch / "shared"))
+        .config(map=QUICK_CHECKPOINTS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -35,6 +45,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables():
     """The folder that holds ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -11,10 +11,10 @@ def stopped_at(owner, method, only_if=lambda *arguments: True):
     """Make calls of ``owner.method`` fail during the block, which must fail because of it."""
     working = getattr(owner, method)
 
-    def failing(*arguments):
+    def failing(*arguments, **options):
         if only_if(*arguments):
             raise OSError("made-up outage")
-        return working(*arguments)
+        return working(*arguments, **options)
 
     with patch.object(owner, method, failing), pytest.raises(Exception, match="made-up outage"):
         yield

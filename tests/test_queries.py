@@ -1,5 +1,6 @@
 """Every ready-made query against its plain SQL, on sample, awkward and empty tables."""
 
+import os
 import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
@@ -11,6 +12,8 @@ from adtally.plans.catalogue import all_queries
 from tests.support.tables import bag, connect, write_tables
 
 QUERIES = all_queries()
+HAS_SAMPLES = "TEST_DATA_DIR" in os.environ
+SAMPLE = pytest.param("sample", marks=pytest.mark.skipif(not HAS_SAMPLES, reason="no samples"))
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -29,9 +32,9 @@ def sql_of(name):
 
 
 @pytest.fixture(scope="module")
-def folders(sample_tables, awkward_dir, tmp_path_factory):
-    empty = write_tables(tmp_path_factory.mktemp("empty"), {})
-    return {"sample": str(sample_tables / "sf0.001"), "awkward": awkward_dir, "empty": empty}
+def folders(awkward_dir, tmp_path_factory):
+    made = {"awkward": awkward_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"), {})}
+    return made | ({"sample": f"{os.environ['TEST_DATA_DIR']}/sf0.001"} if HAS_SAMPLES else {})
 
 
 @pytest.fixture(scope="module")
@@ -47,11 +50,11 @@ def results(request, spark, folders):
     selected = (item for item in request.session.items if "results" in item.fixturenames)
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases if case[1] in folders}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("tables", [SAMPLE, "awkward"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
 def test_query_equals_its_sql(results, folders, name, tables):
     columns, rows = results[name, tables].result()

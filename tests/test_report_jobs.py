@@ -11,9 +11,11 @@ from adtally.jobs.output import Output
 from adtally.jobs.reports import CallRefused, ReportJobs
 from adtally.schemas import EVENT_HEADER, LOG_FIELDS
 from adtally.sources import replay
+from adtally.sources.landing import list_folder, read_events
 from adtally.storage import Storage
 from tests.support.failures import stopped_at
 from tests.support.tables import NOON, bag, batch_name, delivery, frame, rows_of
+from tests.test_functions import LINES
 
 MIDNIGHT = NOON - 12 * 3600
 VIEW = f"{NOON},0,b,p0,g0,u1"
@@ -68,7 +70,8 @@ def logged(output, *fields):
     return [tuple(record[field] for field in fields) for record in records]
 
 
-def test_hourly_report_is_one_csv_file_over_all_events(jobs, output, land, root):
+def test_hourly_report_is_one_csv_file_over_all_events(spark, output, land, root):
+    jobs = ReportJobs(spark, Output(spark, root, single_file=True))
     jobs.hourly(land(DAMAGED_LINES), "placement_id")
     report = Path(root, "stats/hourly/placement_id/2024-03-01T12-00-00_stats.csv")
     header, *rows = report.read_text().splitlines()
@@ -99,7 +102,8 @@ def test_rerun_replaces_its_own_report_only(jobs, output, land):
 def test_batch_without_events_gives_a_header_and_a_warning(jobs, output, land):
     jobs.hourly(land([VIEW]), "page_id")
     report = jobs.hourly(land([]), "page_id")
-    assert Path(output.reports.path(report)).read_text().count("\n") == 1
+    [part] = Path(output.reports.path(report)).glob("part-*")
+    assert part.read_text().count("\n") == 1
     assert logged(output, "status") == [("SUCCESS",), ("WARNING",), ("SUCCESS",)]
 
 
@@ -133,7 +137,7 @@ def test_whole_day_counts_a_user_once_and_ignores_strays(jobs, output, land, lan
     for hour in range(24):
         land([VIEW], MIDNIGHT + hour * 3600)
     land([VIEW], name=f"{batch_name(NOON)}.tmp")
-    report = jobs.daily(f"{landing}/2024-03-01", "page_id")
+    [report] = jobs.daily(f"{landing}/2024-03-01", "page_id")
     assert rows_of(output.reports.read_report(report)) == bag([("g0", "2024-03-01", 24, 0, 1)])
     assert logged(output, "status", "message") == [("SUCCESS", "Daily report for 2024-03-01: DONE")]
 
@@ -142,7 +146,7 @@ def test_incomplete_day_is_reported_with_a_warning(jobs, output, land, landing):
     land([VIEW], folder="inbox")
     land([VIEW], MIDNIGHT, SWAPPED_HEADER, folder="inbox")
     day_before = datetime.now(UTC) - timedelta(days=1)
-    report = jobs.daily(f"{landing}/inbox/", "page_id", "yesterday")
+    [report] = jobs.daily(f"{landing}/inbox/", "page_id", "yesterday")
     assert rows_of(output.reports.read_report(report)) == bag([("g0", "2024-03-01", 1, 0, 1)])
     assert logged(output, "status", "message") == [
         ("ERROR", f"Batch file inbox/{batch_name(MIDNIGHT)} rejected: not the standard header"),
@@ -175,6 +179,74 @@ def test_long_delivery_lands_in_parts_of_one_batch(spark, jobs, output, landing,
     assert rows_of(output.reports.read("hourly", "page_id"), "views") == bag([(35,), (1,)])
 
 
+@pytest.mark.parametrize("single_file", [False, True])
+def test_a_report_has_one_shape_at_any_size(spark, land, root, single_file):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 2)
+    output = Output(session, root, single_file)
+    for n_pages in (0, 1, 7):
+        lines = [f"{NOON},0,b,p0,g{page},u1" for page in range(n_pages)]
+        report = ReportJobs(session, output).hourly(land(lines), "page_id")
+        assert Path(output.reports.path(report)).is_file() == single_file
+        assert output.reports.read_report(report).count() == n_pages
+
+
+def test_the_next_run_repairs_a_stop_between_the_two_moves(jobs, output, land):
+    report = jobs.hourly(land([VIEW]), "page_id")
+    target = output.reports.path(report)
+    with stopped_at(Storage, "move", only_if=lambda _, source, to: to == target):
+        jobs.hourly(land([VIEW, VIEW]), "page_id")
+    assert not Path(target).exists()
+    jobs.hourly(land([VIEW], NOON + 3600), "page_id")
+    assert rows_of(output.reports.read_report(report), "views") == bag([(1,)])
+
+
+@pytest.mark.parametrize("step", ["entries", "read_text"])
+def test_a_failing_listing_or_header_is_logged_by_every_entry(jobs, output, land, landing, step):
+    batch = Path(land([VIEW], name=f"{batch_name(NOON)}/part-0")).parent
+    calls = [
+        (jobs.hourly, batch, "page_id"),
+        (jobs.daily, batch.parent, "page_id"),
+        (jobs.named_days, batch.parent, ["page_id"]),
+        (jobs.every_batch, landing, ["page_id"]),
+        (jobs.every_day, landing, ["page_id"]),
+    ]
+    for job, path, fields in calls:
+        with stopped_at(Storage, step):
+            job(str(path), fields)
+    records = logged(output, "status", "message")
+    assert [(status, "Traceback" in text) for status, text in records] == [("ERROR", True)] * 5
+
+
+def test_flat_folder_gives_a_report_per_named_day(jobs, output, land, landing):
+    for hour in (NOON, NOON + 3600, NOON + 86400):
+        land([VIEW], hour, folder=".")
+    jobs.daily(str(landing), "page_id")
+    jobs.every_day(str(landing), ["placement_id"])
+    days = rows_of(output.reports.read_all_fields("daily"), "date", "n_views")
+    assert days == bag([("2024-03-01", 2), ("2024-03-02", 1)] * 2)
+    warnings = [text for status, text in logged(output, "status", "message") if status == "WARNING"]
+    assert warnings == ["2/24 batch files found", "1/24 batch files found"] * 2
+    assert len(jobs.every_batch(str(landing), ["page_id"])) == 3
+
+
+def test_the_delivery_with_the_highest_number_replaces_the_others(jobs, output, land, landing):
+    for n_views, folder in enumerate(["2024-03-01", "2024-03-01/9", "2024-03-01/10"], start=1):
+        land([VIEW] * n_views, folder=folder)
+    [report] = jobs.every_day(str(landing), ["page_id"])
+    assert rows_of(output.reports.read_report(report), "n_views") == bag([(3,)])
+
+
+def test_files_are_read_by_the_rules_for_single_lines(spark, land, landing):
+    for hour in range(20):
+        land(LINES, MIDNIGHT + hour * 3600)
+    land([f"{line}\r" for line in LINES], MIDNIGHT + 20 * 3600, header=f"{EVENT_HEADER}\r")
+    land([*LINES] * 300, MIDNIGHT + 21 * 3600)
+    files = list_folder(Storage(spark, str(landing)), f"{landing}/2024-03-01")
+    events = read_events(spark, [part for file in files for part in file.parts])
+    assert rows_of(events) == bag([row[:6] for row in LINES.values() if row[6] != "blank"] * 321)
+
+
 @pytest.mark.usefixtures("spark")
 def test_command_line(land, landing, root, capsys):
     batch = land([VIEW])

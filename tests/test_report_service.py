@@ -6,11 +6,13 @@ import pytest
 
 from adtally.jobs import redelivery
 from adtally.jobs.calls import ReportService
+from adtally.jobs.day_close import close_days
 from adtally.jobs.history import publish_history
 from adtally.jobs.output import Output
 from adtally.jobs.restart import restart_daily, restart_hourly
 from adtally.jobs.upkeep import list_removable, log_survival
 from adtally.operators.run_history import clean_records
+from adtally.sinks.reports import ReportFolder
 from adtally.sinks.run_log import LogRecord
 from adtally.sources.tables import batch_files, run_log_lines
 from tests.support.awkward import ODD_IDS
@@ -78,6 +80,22 @@ def test_single_calls(files, events, output):
     assert statuses(output) == ["ERROR", "WARNING", "SUCCESS"]
 
 
+def test_refused_calls_are_logged_even_if_publishing_fails(spark, files, events, output):
+    late = clock_time(NOON + 86400)
+    requests = [(n, late, "hourly", PATH, field, None) for n, field in enumerate(["page_id", "x"])]
+    with stopped_at(ReportFolder, "publish"):
+        ReportService(files, events, output).serve_hourly(frame(spark, "run_requests", requests))
+    logged = rows_of(clean_records(output.log.lines()), "status", "grouping_id")
+    assert logged == bag([("ERROR", "x"), ("ERROR", "page_id")])
+
+
+def test_every_closing_run_warns_and_the_second_replaces_the_first(spark, events, output):
+    files = frame(spark, "batch_files", [delivery(1), delivery(3, delay=86400)])
+    close_days(files, events, output)
+    assert rows_of(output.reports.read("daily", "page_id"), "page_id") == bag([("kept",)])
+    assert statuses(output) == ["WARNING", "SUCCESS", "SUCCESS"] * 2
+
+
 def test_restart_makes_what_is_missing_and_then_nothing(spark, files, events, output):
     def record(status, hour):
         subject = {"batch_type": "hourly", "grouping_id": "page_id"}
@@ -100,7 +118,7 @@ def test_daily_restart_redoes_an_outdated_day_and_waits_for_an_unloaded_one(spar
     made = restart_daily(files, events, "page_id", output)
     assert rows_of(made) == bag([("2024-03-01", "kept", "outdated", 1, 0, 1)])
     assert restart_daily(files, events, "page_id", output).isEmpty()
-    assert statuses(output) == ["SUCCESS", "SUCCESS"]
+    assert statuses(output) == ["SUCCESS", "WARNING", "SUCCESS"]
 
 
 def test_second_delivery_replaces_a_report_whole_or_not_at_all(spark, files, events, root):

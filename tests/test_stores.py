@@ -2,14 +2,17 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import totals
-from adtally.jobs.incremental import DeliveredDailyStats
+from adtally.jobs.incremental import DeliveredDailyStats, IncrementalStats
 from adtally.jobs.ingest import EventStore, LogStore
+from adtally.jobs.net_account import NetAccount
 from adtally.jobs.reach import ReachStore
 from adtally.operators.traffic import daily_stats
+from adtally.sinks import serving_table
 from adtally.sinks.serving_table import ServingTable
 from adtally.storage import Storage, plain_name, safe_name
 from tests.support.failures import stopped_at
@@ -52,6 +55,31 @@ def test_upsert_rewrites_only_its_days_and_applies_once(spark, root):
     assert rows_of(table.read()) == bag([("a", 1, 1), ("a", None, 1), (None, None, 6), ("b", 2, 5)])
 
 
+def test_a_merge_stores_only_new_users_and_touches_only_its_hour(spark, root, monkeypatch):
+    monkeypatch.setattr(serving_table, "COMMITS_OF_GRACE", 1)
+    stats, noon = IncrementalStats(spark, root, "page_id", "hour"), NOON // 3600
+    stats.merge(events_frame(spark, [Event(NOON + 3600)]), version=0)
+    other_hour = [file for file in Path(root).rglob("*.parquet") if str(noon + 1) in str(file)]
+    for file in other_hour:
+        file.write_text("damaged on purpose, so that reading it would fail")
+    for version in range(1, 6):
+        stats.merge(events_frame(spark, [Event(user_id=str(n)) for n in range(1000)]), version)
+    assert rows_of(stats.table.read([str(noon)]), "views", "distinct_users") == bag([(5000, 1000)])
+    journal = Path(root, "users", str(noon)).rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in journal) == 1000
+    assert len(other_hour) == 2 and all(file.exists() for file in other_hour)
+    assert len(list(Path(root, "figures").rglob(f"of_period={noon}"))) == 2
+
+
+def test_a_rerun_replaces_the_net_account_and_its_quarantine(spark, root):
+    account, files = NetAccount(spark, root), frame(spark, "batch_files", [delivery(1)])
+    account.publish(files, events_frame(spark, [Event(NOON - 86400, file_id=7)]))
+    account.publish(files, events_frame(spark, [Event()] * 3 + [Event(page_id=None)]))
+    assert rows_of(account.read(), "date", "n_rows", "net_views") == bag([("2024-03-01", 4, 1)])
+    deducted = rows_of(account.quarantine(), "page_id", "class", "copies")
+    assert deducted == bag([("page0", "repeated", 2), (None, "invalid", 1)])
+
+
 def test_event_store_quarantines_with_reasons_and_loads_once(spark, root):
     stray = (3, "2024-03-01", "notes.txt", *delivery(3)[3:])
     files = frame(spark, "batch_files", [delivery(1), delivery(2, header="a,b"), stray])

@@ -1,5 +1,6 @@
 """The streaming jobs under disorder, copies, stops and failures."""
 
+import os
 import uuid
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -20,6 +21,7 @@ from adtally.streaming.ingest import TopicIngest
 from adtally.streaming.ledger import OffsetLedger
 from adtally.streaming.live import ClosedHours, ProvisionalStats
 from adtally.streaming.stats import ApproxHourlyStats, HourlyStats, HourlyStatsWithCutoff
+from tests.conftest import QUICK_CHECKPOINTS
 from tests.support.awkward import awkward_tables
 from tests.support.failures import stopped_at
 from tests.support.tables import (
@@ -156,10 +158,11 @@ def test_batch_figures_can_be_rebuilt_for_some_days(spark, root):
 
 def test_provisional_figures_appear_while_the_job_runs_and_state_is_dropped(spark, topic, root):
     job = ProvisionalStats(spark, root)
-    with job.running(topic.stream, every="0 seconds") as [query]:
+    with job.running(topic.stream, every="0 seconds") as [reducing, query]:
 
         def published_after(*messages):
             topic.send(*messages)
+            reducing.processAllAvailable()
             query.processAllAvailable()
             return rows_of(job.read().where("grouping_field = 'page_id'"), *FIGURES)
 
@@ -183,6 +186,34 @@ def test_closed_hour_is_written_once_and_never_changes(spark, topic, root):
     assert closed == bag([("2024-03-01T12:00:00", 1, 1, 1)])
 
 
+def test_every_timed_event_is_counted_or_set_aside_once(spark, tmp_path, root):
+    session = spark.newSession()
+    for setting in QUICK_CHECKPOINTS:
+        session.conf.unset(setting)
+    topic, job = Topic(session, tmp_path / "spool"), ClosedHours(session, root, "page_id")
+    delays = {0: -600, 1: -600.5, 2: 4199.5, 3: 4200}
+    first = [message(offset, Event(), delay) for offset, delay in delays.items()]
+    topic.feed(job, *first, message(4, Event(NOON + 5399), delay=0))
+    topic.feed(job, message(5, Event()), message(6, Event(NOON + 5400), delay=0))
+    forget_last_commit(root)
+    topic.feed(job, *first, message(7, Event()))
+    assert rows_of(job.read(), "start_time_utc", "views") == bag([("2024-03-01T12:00:00", 3)])
+    reasons = rows_of(job.excluded(), "log_offset", "reason")
+    assert reasons == bag([(1, "early"), (3, "late"), (7, "closed")])
+
+
+def test_old_spool_files_are_read_and_a_limit_only_defers(spark, topic, root):
+    job = TopicIngest(spark, root)
+    topic.feed(job, message(0, Event()))
+    topic.send(message(1, Event()))
+    topic.send(message(2, Event()))
+    for file in topic.folder.glob("*.parquet"):
+        os.utime(file, (0, file.stat().st_mtime - 8 * 86400))
+    job.catch_up(watch_spool(spark, str(topic.folder), max_files=1))
+    assert rows_of(job.read(), "log_offset") == bag([(0,), (1,), (2,)])
+    assert Path(root, "checkpoints/messages/commits/2").exists()
+
+
 def test_watched_folder_takes_each_sound_batch_once(spark, tmp_path, root):
     inbox = tmp_path / "inbox [50%]"
     arrivals = landing.watch(spark, str(inbox))
@@ -199,6 +230,10 @@ def test_watched_folder_takes_each_sound_batch_once(spark, tmp_path, root):
     job = FolderStats(spark, root, "page_id")
     job.catch_up(arrivals)
     assert rows_of(job.read(), *FIGURES) == bag([(2, 0, 1)])
+    (inbox / "2").mkdir()
+    land(f"2/{batch_name(NOON)}", "delivered again")
+    job.catch_up(arrivals)
+    assert rows_of(job.read(), *FIGURES) == bag([(3, 0, 2)])
 
 
 def test_kafka_records_become_messages(spark):
