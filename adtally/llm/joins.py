@@ -7,6 +7,7 @@ from adtally.operators import sizing
 from adtally.workspace import materialize
 
 SALTS = 1024
+KEY_TYPE = "struct<doc_id: bigint, content: bigint>"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -22,10 +23,10 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 def row_key(*further: str) -> Column:
     """Tell rows apart by id and content, so that null and repeated ids need no special care.
 
-    The key is never null. Rows with equal keys are repeats of one another.
+    The key is never null. Rows with equal keys are repeats of one another. It has the very type
+    that it has when read from a table; otherwise a join would shuffle grouped rows once more.
     """
-    content = F.xxhash64(whole_text(), *further)
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), content.alias("content"))
+    return F.struct("doc_id", F.xxhash64(whole_text(), *further)).cast(KEY_TYPE)
 
 
 def whole_rows(frame: DataFrame, key: Column) -> DataFrame:

@@ -25,17 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.arrays import Ragged, distinct, scramble
-from adtally.llm.joins import attach, keep_once, measured, row_key, whole_text
+from adtally.llm.joins import KEY_TYPE, attach, keep_once, measured, row_key, whole_text
 from adtally.llm.tiles import TILE_SIDE, deal_into_tiles, gather_tiles
 from adtally.llm.words import extend, shingles, spaced_words
 from adtally.llm.workers import map_batches, map_partitions
 from adtally.operators.graphs import connected_components
 from adtally.workspace import materialize
 
-_SIGNATURE_SCHEMA = (
-    "key struct<doc_id: bigint, content: bigint>, n_shingles bigint, digest binary,"
-    " half_bands array<bigint>"
-)
+_SIGNATURE_SCHEMA = f"key {KEY_TYPE}, n_shingles bigint, digest binary, half_bands array<bigint>"
 _SKETCH_BITS_PER_SHINGLE = 4
 _SKETCH_WORDS_AT_ONCE = 2**20
 
