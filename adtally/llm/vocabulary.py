@@ -17,9 +17,9 @@ from adtally.llm.arrays import Ragged
 from adtally.llm.words import WHITE_SPACE, hash_spans
 
 ID_TYPE = np.dtype("<u4")
-MEMO_BYTES = 64 * 2**20
+MEMO_BYTES = 48 * 2**20
 
-_MEMO_SLOTS = 2**23
+_MEMO_SLOTS = 2**22
 _TEXTS_PER_CALL = 64
 _MARKS = ".,;:!?"
 _PROBE_WORDS = ("Of", "the", "It's", "42", "7", "(naïve),", "日本語", "!", "?")
@@ -38,7 +38,6 @@ class Vocabulary:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._memo: _WordMemo | None = None
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text.
@@ -48,12 +47,11 @@ class Vocabulary:
         """
         if not self._drops_white_space:
             return self.encode_directly(texts.to_pylist())
-        if self._memo is None or self._memo.n_bytes > MEMO_BYTES:
-            self._memo = _WordMemo()
         texts = _in_plain_form(texts) if self._ignores_form else texts.cast(pa.string())
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        ids = self._memo.ids_of(words.dictionary, self).take(words.indices.to_numpy())
+        ids = self._memo.ids_of(words.dictionary, self).take(words.indices)
+        ids = Ragged.from_binary(ids, ID_TYPE)
         return Ragged(ids.values, ids.offsets[split.offsets.to_numpy()])
 
     def encode_directly(self, texts: list[str]) -> Ragged:
@@ -82,6 +80,10 @@ class Vocabulary:
     def longest_special_token(self) -> int:
         return max(map(len, self._special_tokens), default=0)
 
+    @cached_property
+    def _memo(self) -> "_WordMemo":
+        return _WordMemo()
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # A task has one core.
@@ -149,26 +151,46 @@ def _in_plain_form(texts: pa.Array) -> pa.Array:
     return Ragged(np.insert(data, marks, ord(" ")), offsets).to_binary().view(pa.string())
 
 
+class _Shelf:
+    """Byte strings in a space of fixed size, which is filled in place. Entry 0 is empty."""
+
+    def __init__(self, n_bytes: int):
+        self._data = np.zeros(n_bytes, np.uint8)
+        self._offsets = np.zeros(n_bytes // 8, np.int32)
+        self.n_entries = 1
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.n_entries, buffers).take(entries)
+
+    def add(self, strings: pa.Array) -> bool:
+        """Append ``strings`` if there is room for them."""
+        new, used = Ragged.from_binary(strings, np.uint8), self._offsets[self.n_entries]
+        data, offsets = self._data[used:], self._offsets[self.n_entries :]
+        if len(new.values) > len(data) or len(new.offsets) > len(offsets):
+            return False
+        data[: len(new.values)], offsets[: len(new.offsets)] = new.values, used + new.offsets
+        self.n_entries += len(new)
+        return True
+
+
 class _WordMemo:
-    """The ids of words met so far. A hash finds an entry, and the stored word confirms it."""
+    """The ids of words met since it was last full. A hash finds an entry; its word confirms it."""
 
     def __init__(self):
         self._slots = np.zeros(_MEMO_SLOTS, np.int32)
-        self._words = pa.array([""], pa.string())
-        self._ids = pa.array([b""], pa.binary())
-
-    @property
-    def n_bytes(self) -> int:
-        return self._words.nbytes + self._ids.nbytes
+        self._words, self._ids = _Shelf(MEMO_BYTES // 3), _Shelf(2 * MEMO_BYTES // 3)
 
-    def ids_of(self, words: pa.Array, vocabulary: Vocabulary) -> Ragged:
+    def ids_of(self, words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
         spans = Ragged.from_binary(words, np.uint8)
         slots = hash_spans(spans.values, spans.offsets[:-1], spans.lengths) % _MEMO_SLOTS
-        entries = self._slots[slots]
-        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
+        entries, first_new = self._slots[slots], self._words.n_entries
+        is_new = pc.not_equal(self._words.take(entries), words.view(pa.binary()))
         new = words.filter(is_new)
-        entries[is_new] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, vocabulary.encode_words(new)])
-        self._words = pa.concat_arrays([self._words, new])
-        self._slots[slots[is_new]] = entries[is_new]
-        return Ragged.from_binary(self._ids.take(entries), ID_TYPE)
+        new_ids = vocabulary.encode_words(new)
+        ids = pc.replace_with_mask(self._ids.take(entries), is_new, new_ids)
+        if self._words.add(new) and self._ids.add(new_ids):
+            self._slots[slots[np.asarray(is_new)]] = first_new + np.arange(len(new))
+        else:
+            self._slots[:], self._words.n_entries, self._ids.n_entries = 0, 1, 1
+        return ids

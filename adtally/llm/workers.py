@@ -16,16 +16,19 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Give the session the two defaults that Python steps need, unless it has its own.
+    """Give the session the defaults that Python steps need, unless it has its own.
 
-    A step works in some tens of times the bytes of its batch, so batches are kept small. Workers
-    on this machine are told where the library lies; on a cluster it must be installed or sent
-    with ``--py-files``.
+    A step works in some tens of times the bytes of its batch, so batches are kept small, and Arrow
+    shares numpy's allocator instead of holding freed memory in a second one. Workers on this
+    machine are told where the library lies; on a cluster it must be installed or sent with
+    ``--py-files``.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    environment = spark.sparkContext.environment
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     if is_local(spark):
-        spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
+        environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
 
 
 def map_partitions(
