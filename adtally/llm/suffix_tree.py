@@ -38,6 +38,8 @@ ADDED_COUNT = 0.1
 # Stands for the end of a text, and for what lies before its start.
 _BOUNDARY = 0xFFFFFFFFFFFFFFFF
 _ROOT = 0
+# The more text a batch has, the more of its words repeat and the less is shuffled.
+_BATCHES_AT_ONCE = 4
 _STATISTICS = ("n", "n_followers", "n_once", "n_twice", "log_ratio")
 _SCORES = ("n_tokens", "n_known", "base_score", "score")
 
@@ -110,7 +112,9 @@ class SuffixTreeModel:
         spark_context = docs.sparkSession.sparkContext
         tree, layout = spark_context.broadcast(self.tree), spark_context.broadcast(self.layout)
         ask = partial(_request_cells, tree=tree, layout=layout)
-        requests = map_batches(id_and_text(docs), ask, "lane int, cell binary, ids array<bigint>")
+        requests = map_batches(
+            id_and_text(docs), ask, "lane int, cell binary, ids array<bigint>", _BATCHES_AT_ONCE
+        )
         counts = self.counts.select(F.explode("lanes").alias("lane"), "cell")
         cells = (
             requests.unionByName(counts, allowMissingColumns=True)
@@ -186,7 +190,8 @@ def _candidates(
     context is then under half the share of the corpus, so no frequent one is missed.
     """
     report = partial(_frequent_in_batches, max_depth=max_depth, share=min_share / 2)
-    reports = map_partitions(texts, report, "depth int, hash bigint, parent bigint, n bigint")
+    schema = "depth int, hash bigint, parent bigint, n bigint"
+    reports = map_partitions(texts, report, schema, _BATCHES_AT_ONCE)
     summed = materialize(reports.groupBy("depth", "hash", "parent").agg(*totals("n")))
     n_tokens = summed.where("depth = 0").agg(F.sum("n")).first()[0] or 0
     least = max(min_count, min_share * n_tokens) - min_share / 2 * n_tokens
@@ -235,7 +240,7 @@ def _count(texts: DataFrame, contexts: Broadcast, layout: Broadcast) -> DataFram
             lanes = list(range(*layout.value.lanes[shard : shard + 2]))
             yield [[lanes], [Entries.total(_in_suffixes(counts, contexts.value)).pack()]]
 
-    cells = map_batches(texts, in_batch, "lane int, cell binary")
+    cells = map_batches(texts, in_batch, "lane int, cell binary", _BATCHES_AT_ONCE)
     cells = cells.repartitionById(layout.value.n_lanes, "lane")
     cells = map_partitions(cells, in_lane, "shard int, cell binary")
     cells = cells.repartitionById(layout.value.n_shards, "shard")

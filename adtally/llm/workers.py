@@ -1,6 +1,7 @@
 """Run vectorised Python steps on Arrow batches of a bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from adtally.session import is_local
 
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -35,21 +36,31 @@ def map_partitions(
     frame: DataFrame,
     step: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],
     schema: StructType | str,
+    at_once: int = 1,
 ) -> DataFrame:
-    """Apply ``step`` to the batches of each partition. It yields lists of ``schema``'s columns."""
+    """Apply ``step`` to the batches of each partition. It yields lists of ``schema``'s columns.
+
+    A step that gains from larger batches gets them joined, ``at_once`` at a time.
+    """
     prepare_workers(frame.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in step(batch for batch in batches if batch.num_rows):
+        # A worker outlives its task, so what earlier tasks freed goes back to the machine.
+        pa.default_memory_pool().release_unused()
+        groups = batched((batch for batch in batches if batch.num_rows), at_once)
+        for columns in step(map(pa.concat_batches, groups)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
     return frame.mapInArrow(run, schema)
 
 
 def map_batches(
-    frame: DataFrame, step: Callable[[pa.RecordBatch], Sequence], schema: StructType | str
+    frame: DataFrame,
+    step: Callable[[pa.RecordBatch], Sequence],
+    schema: StructType | str,
+    at_once: int = 1,
 ) -> DataFrame:
     """Apply ``step`` to each batch. It returns a list of ``schema``'s columns."""
-    return map_partitions(frame, lambda batches: map(step, batches), schema)
+    return map_partitions(frame, lambda batches: map(step, batches), schema, at_once)
