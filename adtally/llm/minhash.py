@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.measures import totals
 from adtally.llm.arrays import Ragged, distinct, scramble
 from adtally.llm.joins import KEY_TYPE, attach, keep_once, measured, row_key, whole_text
 from adtally.llm.tiles import TILE_SIDE, deal_into_tiles, gather_tiles
@@ -186,13 +187,33 @@ def _pairs_across(
         .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("n_components"))
         .where("n_components > 1")
     )
-    settled = (F.col("component") == F.col("largest")).alias("settled")
-    open_members = labelled.join(mixed, "bucket").select("bucket", "node", "component", settled)
+    open_members = materialize(_pooled(materialize(labelled.join(mixed, "bucket"))))
     schema = "node bigint, size bigint, sketch binary, halves binary"
     sketches = map_batches(texts, partial(_sketch, minhash=minhash), schema)
-    dealt = deal_into_tiles(materialize(open_members), "node", minhash.tile_side)
+    dealt = deal_into_tiles(open_members, "node", minhash.tile_side)
     tiles = gather_tiles(dealt.join(sketches, "node"), F.struct("component", *sketches.columns))
-    return map_partitions(tiles, partial(_compare_tiles, minhash=minhash), "a bigint, b bigint")
+    compare = partial(_compare_tiles, minhash=minhash)
+    return map_partitions(tiles, compare, "a bigint, b bigint").distinct()
+
+
+def _pooled(members: DataFrame) -> DataFrame:
+    """Make one pool of the buckets with the same ``largest`` component, if that saves comparisons.
+
+    A crowd of copies and the few texts that just miss it meet again in hundreds of tables.
+    """
+    settled, is_pool = F.col("component") == F.col("largest"), F.col("saving").isNotNull()
+    comparisons = F.count_if(~settled) * F.count("*")
+    apart = members.groupBy("largest", "bucket").agg(comparisons.alias("saving")).drop("bucket")
+    together = members.select("largest", "node", "component").distinct()
+    savings = apart.union(together.groupBy("largest").agg(-comparisons))
+    pools = materialize(savings.groupBy("largest").agg(*totals("saving")).where("saving > 0"))
+    key = F.when(is_pool, F.col("largest")).otherwise(F.col("bucket"))
+    bucket = F.struct(is_pool.alias("is_pool"), key.alias("key"))
+    return (
+        members.join(pools, "largest", "left")
+        .select(bucket.alias("bucket"), "node", "component", settled.alias("settled"))
+        .distinct()
+    )
 
 
 def _sign(batch: pa.RecordBatch, minhash: MinHash) -> list:
@@ -242,7 +263,7 @@ def _compare_tiles(batches: Iterable[pa.RecordBatch], minhash: MinHash) -> Itera
         second += skipped
         fit = minhash.is_link(sizes[first] + sizes[second], np.abs(sizes[first] - sizes[second]))
         fit &= first < second
-        fit[fit] = _first_buckets(halves, first[fit], second[fit]) == bucket.as_py() % 2**32
+        fit[fit] = _belong_here(halves, first[fit], second[fit], **bucket.as_py())
         if fit.any():
             first, second = first[fit], second[fit]
             distances = _sketch_distances(sketches, first, second)
@@ -252,13 +273,17 @@ def _compare_tiles(batches: Iterable[pa.RecordBatch], minhash: MinHash) -> Itera
             yield [np.maximum(*ends), np.minimum(*ends)]
 
 
-def _first_buckets(halves: pa.Array, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The low bits of the first of the many buckets that a pair may share. Only that one counts."""
+def _belong_here(
+    halves: pa.Array, first: np.ndarray, second: np.ndarray, is_pool: bool, key: int
+) -> np.ndarray:
+    """A pool takes the pairs that share any bucket; a bucket only those that share none earlier."""
     halves = Ragged.from_binary(halves, np.uint32).values.reshape(len(halves), -1)
     is_shared = halves[first] == halves[second]
     earliest = is_shared.argmax(axis=1)
     is_shared[np.arange(len(first)), earliest] = False
-    return halves[first, earliest] ^ halves[first, is_shared.argmax(axis=1)]
+    if is_pool:
+        return is_shared.any(axis=1)
+    return halves[first, earliest] ^ halves[first, is_shared.argmax(axis=1)] == key % 2**32
 
 
 def _sketch_distances(sketches: pa.Array, first: np.ndarray, second: np.ndarray) -> np.ndarray:
