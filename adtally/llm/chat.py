@@ -105,8 +105,9 @@ def format_turns(
     """Check and format each row of (``conv_id``, ``turn``, ``role``, ``text``).
 
     Returns ``conv_id``, ``position`` (from 0), ``in_order`` (the machine allows this role here),
-    ``may_end`` (it accepts after this turn) and ``segments``. No turn is dropped: one out of order
-    is flagged, and the machine goes on from its role.
+    ``may_end`` (it accepts after this turn), ``segments``, the ``slice`` in which it was checked
+    and its conversation's ``n_slices``. No turn is dropped: one out of order is flagged, and the
+    machine goes on from its role.
 
     A null role or text is empty, and rows without ``conv_id`` are one conversation. Turns without
     a number come last, ties go by role and then text, and a repeated row is a turn of its own.
@@ -125,9 +126,12 @@ def format_turns(
             "slice",
             (F.sum("n_turns").over(in_chat) - F.col("n_turns")).alias("n_before"),
             F.lag("last_role").over(in_chat).alias("first_state"),
+            F.count("*").over(Window.partitionBy("slice.conv_id")).alias("n_slices"),
         )
     )
-    in_slice, role = Window.partitionBy("slice").orderBy("rank", "text"), F.col("rank.role")
+    # As a part of the key, n_slices can be filtered on before any text is sorted.
+    in_slice = Window.partitionBy("slice", "n_slices").orderBy("rank", "text")
+    role = F.col("rank.role")
     state = F.coalesce(F.lag(role).over(in_slice), "first_state")
     return turns.join(slices, "slice").select(
         "slice.conv_id",
@@ -135,6 +139,8 @@ def format_turns(
         template.allows(state, role).alias("in_order"),
         role.isin(*template.last_roles).alias("may_end"),
         template.segments(role, F.col("text")).alias("segments"),
+        "slice",
+        "n_slices",
     )
 
 
@@ -144,18 +150,22 @@ def assemble(formatted: DataFrame, max_turns: int | None = TURNS_PER_SLICE) -> D
     A conversation of over ``max_turns`` turns goes on in a further ``part``; None keeps it in one
     row, which must then fit a task. Returns ``conv_id``, ``part``, ``text``, its ``segments``,
     ``first_violation`` (the position of the first turn out of order, or null) and ``complete``.
+
+    A conversation of one slice is put together where it was checked; only longer ones move again.
     """
     part = F.lit(0) if max_turns is None else F.floor(F.col("position") / max_turns)
     ordered = F.sort_array(F.collect_list(F.struct("position", "segments")))
-    return (
-        formatted.groupBy("conv_id", part.cast("bigint").alias("part"))
-        .agg(
+
+    def gather(turns: DataFrame, *place: str) -> DataFrame:
+        chats = turns.groupBy(*place, "conv_id", part.cast("bigint").alias("part")).agg(
             F.flatten(ordered["segments"]).alias("segments"),
             F.min(F.when(~F.col("in_order"), F.col("position"))).alias("first_violation"),
             F.max_by("may_end", "position").alias("complete"),
         )
-        .withColumn("text", F.array_join("segments.text", ""))
-    )
+        return chats.drop(*place).withColumn("text", F.array_join("segments.text", ""))
+
+    is_short = F.col("n_slices") == 1
+    return gather(formatted.where(is_short), "slice").union(gather(formatted.where(~is_short)))
 
 
 def parse_turns(text: Column, template: ChatTemplate = CHATML) -> Column:

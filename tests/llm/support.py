@@ -47,6 +47,11 @@ def in_order(rows):
     return sorted(map(tuple, rows), key=repr)
 
 
+def final_plan(frame):
+    """The plan by which a collected ``frame`` really ran."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def uses_python(frame):
     plan = frame._jdf.queryExecution().executedPlan().toString()
     return bool(re.search("Python|Pandas|InArrow", plan))

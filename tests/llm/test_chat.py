@@ -1,6 +1,7 @@
 """Chats are checked, formatted and read back. All turns here are made up."""
 
 import random
+import re
 from dataclasses import replace
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.chat import CHATML, assemble, format_turns, loss_text, parse_turns
 from adtally.sources.tables import local_table
-from tests.llm.support import uses_python, with_clashing_columns
+from tests.llm.support import final_plan, uses_python, with_clashing_columns
 
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": "narrator"}
 
@@ -81,6 +82,16 @@ def test_a_very_long_conversation_comes_in_parts(spark):
     assert list(map(tuple, figures)) == [(1024, None), (1024, None), (452, None)]
 
 
+@pytest.mark.parametrize(("n_turns", "moves_again"), [(4, False), (6, True)])
+def test_only_a_conversation_of_several_slices_is_shuffled_again(spark, n_turns, moves_again):
+    lengths = {1: 2, 2: n_turns}
+    rows = [(chat, n, ROLES["ua"[n % 2]], str(n)) for chat in lengths for n in range(lengths[chat])]
+    chats = assemble(format_turns(turns_of(spark, rows), turns_per_slice=4))
+    said = chats.select("conv_id", parse_turns(F.col("text"))["text"])
+    assert dict(said.collect()) == {chat: list(map(str, range(n))) for chat, n in lengths.items()}
+    assert bool(re.search(r"Exchange hashpartitioning\(conv_id", final_plan(said))) == moves_again
+
+
 @pytest.mark.parametrize("change", [{"turn_end": "###"}, {"escape": "|"}, {"turn_start": ""}])
 def test_a_template_that_could_not_be_read_back_is_refused(change):
     with pytest.raises(ValueError):
