@@ -1,5 +1,6 @@
 """Write web pages as WARC archives, and read archives in splits of any size."""
 
+import math
 import string
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -22,7 +23,9 @@ from adtally.storage import Storage, literal_path
 from adtally.workspace import materialize
 
 SPLIT_BYTES = 4 * 2**20
+TASK_BYTES = 128 * 2**20
 
+_TASKS_PER_CORE = 4
 # The standard's name for a revisit whose payload equals an earlier one.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = (
@@ -90,9 +93,10 @@ def read_warc(
     )
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     n_splits, most_splits = files.agg(F.sum(F.size(starts)), F.max(F.size(starts))).first()
+    n_tasks = task_count(n_splits or 1, split_bytes, spark.sparkContext.defaultParallelism)
     splits = files.select("file", F.explode(starts).alias("start"))
     scan = partial(_scan_splits, split_bytes=split_bytes)
-    scanned = materialize(map_partitions(_one_per_task(splits, n_splits), scan, _SCAN_SCHEMA))
+    scanned = materialize(map_partitions(_in_runs(splits, n_tasks), scan, _SCAN_SCHEMA))
 
     hops = scanned.selectExpr("file", "inline(arrays_zip(offsets, exits)) AS (offset, exit)")
     entries = boundary_chain.entries(hops, most_splits or 1)
@@ -100,7 +104,16 @@ def read_warc(
         _require_whole(files, entries)
     start = (F.col("offset") - F.col("offset") % split_bytes).alias("start")
     entered = scanned.join(entries.select("*", start), ["file", "start"]).drop("exits")
-    return map_partitions(_one_per_task(entered, n_splits), _read_splits, _RECORD_SCHEMA)
+    return map_partitions(_in_runs(entered, n_tasks), _read_splits, _RECORD_SCHEMA)
+
+
+def task_count(n_splits: int, split_bytes: int, n_cores: int) -> int:
+    """Tasks of about ``TASK_BYTES``, or smaller ones if that keeps all cores busy.
+
+    A task holds one split at a time, so splits bound its memory without setting the task count.
+    """
+    by_size = math.ceil(n_splits * split_bytes / TASK_BYTES)
+    return min(n_splits, max(by_size, _TASKS_PER_CORE * n_cores))
 
 
 def page_index(records: DataFrame) -> DataFrame:
@@ -189,8 +202,8 @@ def _record(page: dict, date: str) -> tuple[dict, bytes]:
     return fields | reference, _HTTP_HEADER % len(payload)
 
 
-def _one_per_task(splits: DataFrame, n_splits: int | None) -> DataFrame:
-    return splits.repartitionByRange(n_splits or 1, "file", "start")
+def _in_runs(splits: DataFrame, n_tasks: int) -> DataFrame:
+    return splits.repartitionByRange(n_tasks, "file", "start")
 
 
 def _scan_splits(batches: Iterable[pa.RecordBatch], split_bytes: int) -> Iterator[list]:

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from adtally.llm.warc import page_index, read_warc, write_warc
+from adtally.llm.warc import SPLIT_BYTES, page_index, read_warc, task_count, write_warc
 from adtally.llm.warc_records import serialise
 from adtally.sources.tables import local_table
 from tests.llm.support import in_order, prose, with_clashing_columns
@@ -85,6 +85,11 @@ def test_a_cut_file_is_refused_or_read_as_far_as_it_is_whole(spark, root, name,
     assert [row.fields["note"] for row in read] == ["folded line"] * 2
 
 
+@pytest.mark.parametrize(("n_splits", "n_tasks"), [(3, 3), (500, 32), (32_000_000, 1_000_000)])
+def test_tasks_follow_the_cores_and_then_the_bytes(n_splits, n_tasks):
+    assert task_count(n_splits, SPLIT_BYTES, n_cores=8) == n_tasks
+
+
 def test_an_empty_table_stays_empty(spark, root):
     write_warc(pages_of(spark, []), root)
     assert page_index(read_warc(spark, root)).collect() == []
