@@ -116,11 +116,12 @@ def banner_frequency(events: DataFrame) -> DataFrame:
     )
 
 
-def placement_overlap(events: DataFrame) -> DataFrame:
+def placement_overlap(events: DataFrame, tile_side: int = 256) -> DataFrame:
     """The users that two placements share per day, with the Jaccard index of their audiences.
 
     Users are counted by the set of placements they met. Pairs are formed from the different
-    sets, whose number depends on the page layout and not on traffic.
+    sets, whose number depends on the page layout and not on traffic. A large set, such as that of
+    a client that invents placements, is cut into blocks of ``tile_side``, paired by many tasks.
     """
     sets = (
         _user_days(events.dropna(subset="placement_id"), "placement_id")
@@ -129,14 +130,27 @@ def placement_overlap(events: DataFrame) -> DataFrame:
         .groupBy("day", "met")
         .count()
     )
+
+    def block_starts(start: Column) -> Column:
+        return F.explode(F.sequence(start, F.size("met"), F.lit(tile_side)))
+
+    # The number of tasks is stated, or Spark would merge tiles by their size before pairing.
+    n_tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = (
+        sets.withColumn("left", block_starts(F.lit(1)))
+        .withColumn("right", block_starts(F.col("left")))
+        .withColumns({side: F.slice("met", F.col(side), tile_side) for side in ("left", "right")})
+        .drop("met")
+        .repartition(n_tasks, "day", "left", "right")
+    )
     first, second, shared = F.col("placement_a"), F.col("placement_b"), F.col("shared_users")
 
     def audience_of(placement: Column) -> Column:
         return F.max(F.when(first == second, shared)).over(Window.partitionBy("day", placement))
 
     return (
-        sets.withColumn("placement_a", F.explode("met"))
-        .withColumn("placement_b", F.explode("met"))
+        tiles.withColumn("placement_a", F.explode("left"))
+        .withColumn("placement_b", F.explode("right"))
         .where(first <= second)
         .groupBy("day", first, second)
         .agg(F.sum("count").alias("shared_users"))

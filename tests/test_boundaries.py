@@ -1,7 +1,11 @@
 """Queries against rows worked out by hand, at the edges of their rules."""
 
+import json
+from itertools import combinations
+
 import pytest
 
+from adtally.operators.audience import placement_overlap
 from adtally.plans import audience, batches, quality, reports, stores, streams, traffic
 from tests.support.tables import (
     NOON,
@@ -10,6 +14,7 @@ from tests.support.tables import (
     batch_name,
     clock_time,
     delivery,
+    events_frame,
     message,
     rows_of,
     write_tables,
@@ -172,3 +177,144 @@ def test_each_row_is_deducted_for_its_first_fault_only(run):
     files = [delivery(1), delivery(2), delivery(3, NOON + HOUR)]
     result = run(stores.net_traffic_report, batch_files=files, ad_events=clicks + views + others)
     assert rows_of(result) == bag([("banner0", "2024-03-01", 12, 1, 1, 2, 3, 3, 2, 1)])
+
+
+def test_weeks_turn_on_monday_and_months_after_the_leap_day(run):
+    monday = MIDNIGHT + 3 * DAY
+    events = [Event(time) for time in (MIDNIGHT - 1, MIDNIGHT, monday, None)]
+    events.append(Event(monday - 1, 1, user_id="bob"))
+    assert rows_of(run(traffic.weekly_monthly_stats, ad_events=events).drop("page_id")) == bag(
+        [("week", "2024-02-26", 2, 1, 2, 3), ("week", "2024-03-04", 1, 0, 1, 1)]
+        + [("month", "2024-02-01", 1, 0, 1, 1), ("month", "2024-03-01", 2, 1, 2, 3)]
+    )
+
+
+def test_the_level_tells_a_null_banner_from_a_subtotal(run):
+    result = run(traffic.traffic_cube, ad_events=[Event(), Event(event_type=1, banner_id=None)])
+    day, slot = "2024-03-01", "placement0"
+    groups = {0: (day, slot), 2: (day, None), 4: (None, slot), 6: (None, None)}.items()
+    assert rows_of(result) == bag(
+        [(level, *group, "banner0", 1, 0, 1) for level, group in groups]
+        + [(level, *group, None, 0, 1, 1) for level, group in groups]
+        + [(level + 1, *group, None, 1, 1, 1) for level, group in groups]
+    )
+
+
+def test_a_rate_needs_views_and_a_lift_needs_clicks(run):
+    types = {"a": [0, 1, 1], "b": [0] * 7, "c": [1, 1], "d": [2, None]}
+    events = [Event(None, kind, banner) for banner, kinds in types.items() for kind in kinds]
+    result = run(traffic.banner_click_rates, ad_events=[*events, Event(placement_id=None)])
+    assert rows_of(result) == bag(
+        [("placement0", "a", 1, 2, 2.0, 0.5, 4.0), ("placement0", "b", 7, 0, 0.0, 0.5, 0.0)]
+        + [("placement0", "c", 0, 2, None, 0.5, None), (None, "banner0", 1, 0, 0.0, 0.0, None)]
+    )
+
+
+def test_the_newest_batch_has_the_latest_hour_with_rows_and_then_the_highest_id(run):
+    files = [delivery(1), delivery(2), delivery(3, NOON + HOUR), delivery(4, MIDNIGHT)]
+    events = [Event(time, file_id=2) for time in (NOON, NOON - 1, None)]
+    events += [Event(event_type=1, file_id=file_id) for file_id in (1, 4)]
+    result = run(batches.batch_stats_placement, batch_files=files, ad_events=events)
+    assert rows_of(result.drop("placement_id", "end_time_utc")) == bag(
+        (batch_name(NOON), start, 1, 0, 1)
+        for start in ("2024-03-01T12:00:00", "2024-03-01T11:00:00", None)
+    )
+
+
+def test_a_line_counts_under_its_first_fault(run):
+    # Made-up lines: blank, short, long, with too large a number, and two good ones.
+    texts = [" ", "x,0", "x,0,b,s,p,u,", "2147483648,0,b,s,p,u", '-1,0,"b,c",s,p,u', ",,,,,"]
+    lines = [(number, 1, text) for number, text in enumerate(texts)] + [(9, 9, "unlisted")]
+    files = [delivery(1), (2, "2024-03-01", "notes.txt", clock_time(NOON), None)]
+    assert rows_of(run(batches.batch_validation, batch_files=files, batch_lines=lines)) == bag(
+        [(1, True, True, 6, 1, 1, 1, 1, 2), (2, False, False, 0, 0, 0, 0, 0, 0)]
+    )
+
+
+def test_only_null_is_missing_to_the_filter(run):
+    events = [Event(user_id=""), Event(user_id=None), Event(user_id=None, page_id=None)]
+    events.append(Event(event_type=None, page_id=None, user_id="null"))
+    assert rows_of(run(quality.qc_survival, ad_events=events).drop("start_time_utc")) == bag(
+        [("placement_id", 4, 2, 0, 2, 0.5), ("page_id", 4, 2, 2, 1, 0.25)]
+    )
+    assert rows_of(run(quality.qc_filtered_stats, ad_events=events).drop("date")) == bag(
+        [("placement_id", "placement0", 1, 0, 2, 0.5), ("page_id", "page0", 1, 0, 1, 0.5)]
+    )
+
+
+def test_a_value_is_usual_only_if_all_of_it_follows_the_convention(run):
+    events = [
+        Event(placement_id="placement4", user_id="a" * 10),
+        Event(NOON, 2, "banner", "placement5", "page\N{ARABIC-INDIC DIGIT ONE}", "a" * 10 + "\n"),
+        Event(NOON, None, None, None, "", None),
+    ]
+    assert rows_of(run(quality.event_field_profile, ad_events=events).drop("date")) == bag(
+        [(name, 3, 1, 2, 1) for name in ("event_type", "banner_id", "placement_id", "user_id")]
+        + [("page_id", 3, 0, 3, 2)]
+    )
+
+
+def test_a_view_without_user_counts_as_a_view_but_not_as_a_viewer(run):
+    events = [Event(user_id=user) for user in ("ann", "cem", None)]
+    events += [Event(event_type=1, user_id=user) for user in ("ann", "bob")]
+    events += [Event(placement_id=None), Event(event_type=1, page_id="unseen")]
+    assert rows_of(run(audience.page_slot_audience, ad_events=events)) == bag(
+        [("page0", "placement0", 3, 2, 2, 1, 3, 0.75), ("page0", None, 1, 1, 0, 0, 1, 0.25)]
+        + [("unseen", "placement0", 0, 0, 1, 0, 1, None)]
+    )
+
+
+def test_a_clicker_without_a_view_has_no_frequency(run):
+    events = [Event(user_id=user) for user in ("ann", "ann", "ann", "bob", "cem", None)]
+    events += [Event(event_type=1, user_id=user) for user in ("ann", "dan")]
+    assert rows_of(run(audience.banner_frequency, ad_events=events)) == bag(
+        [("banner0", 3, 1, 1, 1), ("banner0", 1, 2, 0, 3)]
+    )
+
+
+def test_placements_overlap_within_a_day_in_code_point_order(run):
+    visits = [(0, "a", "ann"), (0, "B", "ann"), (0, "a", "bob"), (0, "c", "cem"), (1, "c", "ann")]
+    events = [Event(NOON + day * DAY, placement_id=slot, user_id=who) for day, slot, who in visits]
+    result = run(audience.placement_audience_overlap, ad_events=events * 2)
+    assert rows_of(result) == bag([("2024-03-01", "B", "a", 1, 2, 1, 0.5)])
+
+
+@pytest.mark.parametrize("tile_side", [1, 3])
+def test_a_set_of_placements_that_is_cut_into_tiles_gives_each_pair_once(spark, tile_side):
+    events = [Event(placement_id=slot, user_id=user) for slot in "abcdefg" for user in "xy"]
+    result = placement_overlap(events_frame(spark, events), tile_side).drop("date")
+    assert rows_of(result) == bag((*pair, 2, 2, 2, 1.0) for pair in combinations("abcdefg", 2))
+
+
+def test_the_two_roads_are_compared_only_on_days_with_messages(run):
+    filed = [Event(user_id=None)] * 2 + [Event(user_id="bob"), Event(NOON + DAY)]
+    sent = [Event(user_id=None), Event(user_id="cem"), Event(NOON + HOUR)]
+    messages = [message(offset, event) for offset, event in enumerate(sent)]
+    result = run(streams.stream_batch_reconciliation, ad_events=filed, event_messages=messages)
+    assert rows_of(result.drop("placement_id")) == bag(
+        [("2024-03-01T12:00:00", 1, 1, 1, 0.5), ("2024-03-01T13:00:00", 0, 0, 1, None)]
+    )
+
+
+def test_a_user_of_two_hours_counts_twice_in_their_sum_and_once_in_the_day(run):
+    events = [Event(), Event(NOON + HOUR), Event(NOON + HOUR, 1, user_id="bob"), Event(None)]
+    result = run(reports.hourly_daily_reconciliation, ad_events=events)
+    assert rows_of(result) == bag([("page0", "2024-03-01", 2, 2, 1, 3, 2, 2, 1, 2)])
+
+
+def test_a_group_that_the_filter_empties_stays_in_the_serving_table(run):
+    sent = [Event(), Event(), Event(user_id=None), Event(user_id=None), Event(page_id=None)]
+    messages = [message(offset, event) for offset, event in enumerate(sent)] * 2
+    assert rows_of(run(streams.daily_stats_stream_upsert, event_messages=messages)) == bag(
+        [("page0", "2024-03-01", 4, 0.5, 2, 0, 1), (None, "2024-03-01", 1, 0.0, 0, None, 0)]
+    )
+
+
+def test_a_repeated_log_line_counts_once_at_its_last_place(run):
+    records = [("a", "SUCCESS"), ("a", "ERROR"), ("a", "SUCCESS"), ("a", "WARNING")]
+    records += [(None, "SUCCESS"), (7, "FAILED")]
+    lines = [json.dumps({"grouping_id": field, "status": status}) for field, status in records]
+    result = run(stores.run_log_status, run_log_lines=list(enumerate(lines)))
+    assert rows_of(result.drop("batch_type", "batch_timestamp")) == bag(
+        [("a", 1, 1, 2, "SUCCESS", True), (None, 1, 1, 5, "FAILED", False)]
+    )
