@@ -39,8 +39,11 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     return fallback_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
 
 
-def listing_without_a_job(spark: SparkSession) -> AbstractContextManager[None]:
-    """List up to a few days' hourly paths directly, which is quicker than a task for each."""
-    return fallback_settings(
-        spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "200"}
-    )
+def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List a few days' hourly paths directly, and more in a task per core, not one per path."""
+    n_cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_cores),
+    }
+    return fallback_settings(spark, settings)

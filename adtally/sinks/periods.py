@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adtally.session import listing_without_a_job, many_small_files
+from adtally.session import many_small_files, quick_listing
 from adtally.sources.tables import local_table
 from adtally.storage import Storage, literal_path
 
@@ -37,7 +37,7 @@ def read_periods(spark: SparkSession, paths: Collection[str], schema: StructType
     """The rows under ``paths``, of which there may be none. The files are listed now."""
     if not paths:
         return local_table(spark, [], schema)
-    with listing_without_a_job(spark):
+    with quick_listing(spark):
         reader = spark.read.schema(schema)
         return reader.parquet(*map(literal_path, paths), recursiveFileLookup=True)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.decoding import CSV_DIALECT
 from adtally.schemas import GROUPING_FIELDS, report_schema
-from adtally.session import many_small_files
+from adtally.session import many_small_files, quick_listing
 from adtally.sources.tables import local_table
 from adtally.storage import Storage, in_parallel, literal_path, safe_name, unique_name
 
@@ -111,10 +111,10 @@ class ReportFolder:
     def _read(self, path: str, batch_type: str, field: str) -> DataFrame:
         # An empty cell is null in any case. A null marker that no id can equal keeps Spark from
         # also reading a quoted empty id as null.
-        reader = self._spark.read.schema(report_schema(batch_type, field)).options(**_CSV_OPTIONS)
-        return reader.csv(
-            literal_path(path), nullValue=uuid.uuid4().hex, multiLine=True, recursiveFileLookup=True
-        )
+        options = {**_CSV_OPTIONS, "nullValue": uuid.uuid4().hex}
+        reader = self._spark.read.schema(report_schema(batch_type, field)).options(**options)
+        with quick_listing(self._spark):
+            return reader.csv(literal_path(path), multiLine=True, recursiveFileLookup=True)
 
     def _replace(
         self, batch_type: str, field: str, stats: DataFrame, period: Column, due: list[Report]

@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import chain, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from adtally.functions.batch_names import parse_batch_name
 from adtally.functions.decoding import decode_lines
 from adtally.schemas import EVENT_FIELDS, EVENT_HEADER
-from adtally.session import listing_without_a_job
+from adtally.session import quick_listing
 from adtally.sources.tables import local_table
 from adtally.sources.topic import ANY_AGE, MAX_FILES
 from adtally.storage import Entry, Storage, in_parallel, literal_path, plain_name
@@ -103,9 +104,12 @@ def list_landing(spark: SparkSession, root: str) -> dict[str | None, list[Landed
     storage = Storage(spark, root)
     entries = [entry for entry in _last_deliveries(storage, root) if not entry.is_hidden]
     folders = [entry for entry in entries if entry.is_folder and not parse_batch_name(entry.name)]
-    days = by_named_day(inspect(storage, sorted({*entries} - {*folders})))
-    for folder in folders:
-        days.setdefault(plain_name(folder.name), []).extend(list_folder(storage, folder.path))
+    loose = sorted({*entries} - {*folders})
+    contents = in_parallel(lambda folder: _last_deliveries(storage, folder.path), folders)
+    files = iter(inspect(storage, list(chain(loose, *contents))))
+    days = by_named_day(islice(files, len(loose)))
+    for folder, own in zip(folders, contents):
+        days.setdefault(plain_name(folder.name), []).extend(islice(files, len(own)))
     return days
 
 
@@ -181,7 +185,7 @@ def _lines(spark: SparkSession, parts: Collection[Part]) -> DataFrame:
     location = F.substring_index("_metadata.file_path", "/", -_LOCATION_DEPTH)
     lines = local_table(spark, [], "line string, location string, place bigint")
     for line_end, files in paths.items():
-        with listing_without_a_job(reading):
+        with quick_listing(reading):
             text = reading.read.text(files, lineSep=line_end)
         place = row_in_task + F.col("_metadata.file_block_start")
         lines = lines.union(text.select("value", location, place))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from adtally.schemas import EVENT_SCHEMA, MESSAGE_SCHEMA
+from adtally.session import quick_listing
 from adtally.storage import Storage, literal_path
 
 REQUEST_SCHEMA = (
@@ -64,7 +65,8 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     empty = local_table(spark, [], schema)
     if not Storage(spark, path).exists(path):
         return empty
-    return spark.read.schema(schema).parquet(literal_path(path)).select(*empty.columns)
+    with quick_listing(spark):
+        return spark.read.schema(schema).parquet(literal_path(path)).select(*empty.columns)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
