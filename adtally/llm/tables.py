@@ -30,16 +30,21 @@ def conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def numbered(rows: DataFrame, name: str) -> DataFrame:
     """Set the column ``name`` to each row's place, from 0, in the order in which it was written.
 
-    Spark reads the files of a table in any order, so a table's rows go by file name and row index.
-    Rows that come from elsewhere go by partition, and must come in the same order each time.
+    Spark reads the files of a table in any order, so a table's rows go by the numbers in the file
+    name and by row index. Rows that come from elsewhere go by partition, and must come in the same
+    order each time.
     """
     try:
         origin = rows.metadataColumn("_metadata")
         part, index = origin["file_path"], origin["row_index"]
+        # Names are padded to five digits only, so as text "part-100000" precedes "part-99999".
+        task = F.regexp_extract("part", r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
+        order = Window.orderBy(task, F.length("part"), "part")
     except AnalysisException:
         part, index = F.spark_partition_id(), F.monotonically_increasing_id() % 2**33
+        order = Window.orderBy("part")
     placed = rows.select(part.alias("part"), index.alias("index"), F.struct("*").alias("row"))
-    before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+    before = F.sum("count").over(order) - F.col("count")
     parts = measured(placed.groupBy("part").count().withColumn("before", before), "part")
     row = F.col("row").withField(name, F.col("before") + F.col("index"))
     return placed.join(parts, "part").select(row.alias("row")).select("row.*")

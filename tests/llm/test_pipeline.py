@@ -1,6 +1,8 @@
 """Each stage's decisions reach the token ids. The corpus is made up."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -64,3 +66,11 @@ def test_rows_are_numbered_in_their_written_order(spark):
     for rows in (uneven, materialize(uneven)):
         numbers = tables.numbered(rows, "number").orderBy("id").collect()
         assert [row.number for row in numbers] == list(range(len(numbers)))
+
+
+def test_numbering_holds_where_file_names_outgrow_their_padding(spark, tmp_path):
+    files = [(9, 999), (9, 1000), (10_001, 0), (99_999, 0), (100_000, 0)]
+    for place, (task, file) in enumerate(files):
+        pq.write_table(pa.table({"id": [place]}), tmp_path / f"part-{task:05}-c{file:03}.parquet")
+    numbers = tables.numbered(spark.read.parquet(str(tmp_path)), "number")
+    assert in_order(numbers.collect()) == [(place, place) for place in range(len(files))]
