@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.arrays import Ragged, offsets_of
+from adtally.llm.bpe import id_count
+from adtally.llm.cuts import range_cuts
 from adtally.llm.files import claim_folder, new_file, open_file
 from adtally.llm.huffman import HuffmanCode
-from adtally.llm.joins import range_starts
 from adtally.llm.vocabulary import ID_TYPE
 from adtally.llm.workers import map_batches, map_partitions
 from adtally.storage import Storage, literal_path
@@ -37,7 +38,11 @@ MAX_ID = 2**24 - 1
 
 _HEADER = struct.Struct("<8sII")
 _FRAME_HEADER = struct.Struct("<QQQ")
-_PACKED_SCHEMA = "file int, doc_id bigint, n_tokens bigint, payload binary, checkpoints binary"
+_PACKED_SCHEMA = (
+    "file int, doc_id bigint, content bigint, n_tokens bigint, payload binary, checkpoints binary"
+)
+# The last key tells repeated rows apart, so that a file may end among them.
+_ORDER = ("doc_id", "content", "place")
 
 
 def write_token_files(
@@ -51,14 +56,21 @@ def write_token_files(
     """Write the binary ``ids`` of each ``doc_id``, and ``end_id`` after them, to a new ``folder``.
 
     Every row is written. Null ids count as none; a null ``doc_id`` comes first; rows that share
-    one stand in the order of their coded bytes. No code word has over ``max_bits`` bits, and no
-    id may exceed ``MAX_ID``. ``encoded`` is computed once, and shuffled only in coded form.
+    one stand in the order of a hash of their ids. A file holds whole rows, with up to about
+    ``tokens_per_file`` ids even where rows are long or share a ``doc_id``. No code word has over
+    ``max_bits`` bits, and no id may exceed ``MAX_ID``. ``encoded`` is computed once, and shuffled
+    only in coded form.
     """
     spark = encoded.sparkSession
     folder = claim_folder(spark, folder)
     ending = b"" if end_id is None else np.array([end_id], ID_TYPE).tobytes()
     ids = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(ending))
-    rows = encoded.select(F.col("doc_id").cast("bigint"), ids.alias("ids"))
+    rows = encoded.select(F.col("doc_id").cast("bigint"), ids.alias("ids")).select(
+        "*",
+        id_count("ids").alias("n_tokens"),
+        F.xxhash64("ids").alias("content"),
+        F.monotonically_increasing_id().alias("place"),
+    )
     with Storage(spark, shared_root(spark)).staging() as staging:
         rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(
             staging, compression="zstd"
@@ -67,11 +79,11 @@ def write_token_files(
         counted = map_partitions(rows.select("ids"), _count_ids, "id bigint, n bigint")
         counts = dict(counted.groupBy("id").sum("n").collect())
         code = HuffmanCode.from_counts(counts, max_bits, block_tokens)
-        cuts = range_starts(rows, 1 + sum(counts.values()) // tokens_per_file)[1:]
+        cuts = _file_cuts(rows, sum(counts.values()), tokens_per_file)
         packed = (
             map_batches(rows, partial(_pack, code=code, cuts=cuts), _PACKED_SCHEMA)
             .repartitionById(len(cuts) + 1, "file")
-            .sortWithinPartitions("doc_id", "payload", "n_tokens")
+            .sortWithinPartitions("doc_id", "content")
         )
         write = partial(_write_file, code=code, folder=folder)
         files = map_partitions(packed, write, "name string, n_tokens bigint")
@@ -107,12 +119,24 @@ def _count_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
     yield [np.flatnonzero(totals), totals[totals > 0]]
 
 
-def _pack(batch: pa.RecordBatch, code: HuffmanCode, cuts: list[int]) -> list:
-    ids = Ragged.from_binary(batch["ids"], ID_TYPE)
-    payloads, checkpoints = code.encode(ids)
-    doc_ids = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
-    files = np.searchsorted(np.array(cuts, np.int64), doc_ids, side="right")
-    return [files, batch["doc_id"], ids.lengths, payloads.to_binary(), checkpoints.to_binary()]
+def _file_cuts(rows: DataFrame, n_tokens: int, tokens_per_file: int) -> np.ndarray:
+    """Where further files start. No row weighs under the mean, or short ones would crowd a file."""
+    mean = max(n_tokens / max(rows.count(), 1), 1)
+    weight = F.greatest("n_tokens", F.lit(mean))
+    return _sort_keys(range_cuts(rows, _ORDER, weight, tokens_per_file).toArrow())
+
+
+def _sort_keys(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """Records that numpy orders as Spark does the rows."""
+    doc_ids, *further = rows.select(_ORDER).columns
+    return np.rec.fromarrays([doc_ids.is_valid(), doc_ids.fill_null(0), *further])
+
+
+def _pack(batch: pa.RecordBatch, code: HuffmanCode, cuts: np.ndarray) -> list:
+    payloads, checkpoints = code.encode(Ragged.from_binary(batch["ids"], ID_TYPE))
+    files = np.searchsorted(cuts, _sort_keys(batch), side="right")
+    carried = batch.select(["doc_id", "content", "n_tokens"]).columns
+    return [files, *carried, payloads.to_binary(), checkpoints.to_binary()]
 
 
 def _write_file(

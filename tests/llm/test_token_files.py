@@ -4,6 +4,7 @@ from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from adtally.llm.arrays import Ragged
 from adtally.llm.huffman import HuffmanCode, code_lengths
 from adtally.llm.token_files import read_token_files, write_token_files
 from adtally.sources.tables import local_table
+from tests.llm.support import in_order
 
 
 def encoded(spark, rows):
@@ -72,6 +74,18 @@ def test_files_hold_every_row_in_the_order_of_its_id(spark, root):
     ]
 
 
+def test_files_stay_even_among_long_rows_shared_ids_and_repeated_rows(spark, root):
+    rows = [(None, [9] * 10)] * 1000 + [(0, [n] * 10) for n in range(1000)]
+    rows += [(key, [key] * (200 if key <= 50 else 2)) for key in range(1, 3000)]
+    write_token_files(encoded(spark, rows), root, tokens_per_file=2000)
+    sizes = pq.read_table(Path(root, "_manifest"))["n_tokens"].to_pylist()
+    assert max(sizes) < 3200
+    stored = read_token_files(spark, root).orderBy("start").collect()
+    assert [row.doc_id for row in stored] == [key for key, _ in rows]
+    found = ((row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in stored)
+    assert in_order(found) == in_order(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [])], [(1, [4, 4, 4]), (2, [])]])
 def test_no_row_no_id_and_a_single_id_survive(spark, root, rows):
     write_token_files(encoded(spark, rows), root)
