@@ -68,11 +68,3 @@ def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     if not repeated.isEmpty():
         staying = staying.union(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
     return staying.select("row.*")
-
-
-def range_starts(docs: DataFrame, n_ranges: int) -> list[int]:
-    """The first ``doc_id`` of up to ``n_ranges`` ascending ranges with about equally many rows."""
-    shares = [rank / n_ranges for rank in range(n_ranges)]
-    cuts = F.percentile_approx("doc_id", shares, max(10_000, 4 * n_ranges))
-    smallest, starts = docs.agg(F.min("doc_id"), cuts).first()
-    return [] if smallest is None else sorted({smallest, *starts[1:]})
