@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import lru_cache
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -18,6 +19,7 @@ from pyspark.sql import SparkSession
 _GLOB_ESCAPES = str.maketrans({char: "\\" + char for char in "\\*?[]{}"})
 _EMPTY_NAME = "%"
 _PARALLEL_OPERATIONS = 8
+_REMEMBERED_PATHS = 64
 
 
 class Entry(NamedTuple):
@@ -70,11 +72,15 @@ def in_parallel[Item, Result](
 
 
 class Storage:
-    """The file system that holds ``root``."""
+    """The file system that holds ``root``.
+
+    Each call into the JVM is a round trip, so recent paths are reused and lists come as one text.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/") or "/"
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = lru_cache(_REMEMBERED_PATHS)(getattr(self._jvm, "org.apache.hadoop.fs.Path"))
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._known_folders = set()
         self._own_folders = set()
@@ -157,8 +163,9 @@ class Storage:
     def partitions(self, folder: str) -> dict[str, str]:
         """The folders that a ``partitionBy`` write has made in ``folder``, by partition value."""
         statuses = self._files.globStatus(self._path(f"{literal_path(folder)}/*=*"))
-        paths = (status.getPath().toString() for status in statuses)
-        return {unquote(path.rpartition("=")[2]): path for path in paths}
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        text = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return {unquote(path.rpartition("=")[2]): path for path in text.split("\0") if path}
 
 
 def _entry(status) -> Entry:
