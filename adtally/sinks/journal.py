@@ -1,6 +1,7 @@
 """What was new in each increment of a job, kept by period for comparison with later ones."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,24 @@ class Journal:
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Compute and store ``rows``, and return them as stored."""
+        with self._drafts(rows, version) as drafts:
+            return read_periods(self._spark, self._move_in(drafts), self._schema)
+
+    def exchange(self, rows: DataFrame, version: int) -> DataFrame:
+        """Compute and store ``rows``, and return what their periods held before."""
+        with self._drafts(rows, version) as drafts:
+            earlier = self.read(drafts)
+            self._move_in(drafts)
+        return earlier
+
+    @contextmanager
+    def _drafts(self, rows: DataFrame, version: int) -> Iterator[dict[str, str]]:
         rows = rows.withColumn("version", F.lit(version).cast("bigint")).select(*self._schema.names)
+        with self._storage.staging() as staging:
+            yield write_periods(rows, self._period, staging)
+
+    def _move_in(self, drafts: dict[str, str]) -> list[str]:
         storage, name = self._storage, unique_name()
-        with storage.staging() as staging:
-            drafts = write_periods(rows, self._period, staging)
-            moves = {draft: f"{storage.root}/{period}/{name}" for period, draft in drafts.items()}
-            in_parallel(lambda move: storage.move(*move), moves.items())
-        return read_periods(self._spark, moves.values(), self._schema)
+        moves = {draft: f"{storage.root}/{period}/{name}" for period, draft in drafts.items()}
+        in_parallel(lambda move: storage.move(*move), moves.items())
+        return list(moves.values())

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from adtally.functions import clock
 from adtally.sinks.journal import Journal
-from adtally.sinks.periods import periods_in
-from adtally.workspace import cached
 
 _WORD = "shiftright(log_offset, 6)"
 _BIT = "shiftleft(1L, int(log_offset & 63))"
@@ -34,9 +32,7 @@ class OffsetLedger:
         words = messages.groupBy(hour, "partition_id", F.expr(_WORD).alias("word")).agg(
             F.bit_or(F.expr(_BIT)).alias("bits")
         )
-        with cached(words):
-            seen = self._journal.read(periods_in(words, "hour")).where(F.col("version") < number)
-            self._journal.append(words, number)
+        seen = self._journal.exchange(words, number).where(F.col("version") < number)
         was_seen = [
             events.partition_id == seen.partition_id,
             F.expr(_WORD) == seen.word,

@@ -13,6 +13,7 @@ from adtally.jobs.net_account import NetAccount
 from adtally.jobs.reach import ReachStore
 from adtally.operators.traffic import daily_stats
 from adtally.sinks import serving_table
+from adtally.sinks.journal import Journal
 from adtally.sinks.serving_table import ServingTable
 from adtally.storage import Storage, plain_name, safe_name
 from tests.support.failures import stopped_at
@@ -71,6 +72,15 @@ def test_a_merge_stores_only_new_users_and_touches_only_its_hour(spark, root, mo
     assert len(list(Path(root, "figures").rglob(f"of_period={noon}"))) == 2
 
 
+def test_a_journal_hands_back_only_the_earlier_rows_of_the_touched_hours(spark, root):
+    columns = "hour bigint, n bigint"
+    journal = Journal(spark, root, columns, "hour")
+    first = journal.exchange(spark.createDataFrame([(1, 10), (2, 20), (None, 30)], columns), 0)
+    second = journal.exchange(spark.createDataFrame([(2, 21), (3, 31), (None, 32)], columns), 1)
+    assert rows_of(first) == rows_of(journal.exchange(first, 2)) == bag([])
+    assert rows_of(second) == bag([(2, 20, 0), (None, 30, 0)])
+
+
 def test_a_rerun_replaces_the_net_account_and_its_quarantine(spark, root):
     account, files = NetAccount(spark, root), frame(spark, "batch_files", [delivery(1)])
     account.publish(files, events_frame(spark, [Event(NOON - 86400, file_id=7)]))
