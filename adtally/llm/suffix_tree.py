@@ -5,18 +5,19 @@ retained if it is frequent and what follows it diverges from what follows its sh
 token is scored in the longest retained context, whose counts are smoothed towards those of its
 suffixes.
 
-Frequent means a least share of all tokens, which bounds the number of contexts at any corpus size;
-the tree is therefore broadcast. What follows each context is counted in full, grows with the corpus
-and stays sharded by word. All counts that one token needs are in one shard.
+Frequent means a fixed least count, so the tree grows with the corpus and stays in tables. A token's
+log probability is a sum: each retained context before it adds the log of the mass that it hands to
+its parent, and a bonus if the token has followed it in training. The model is thus a weight per
+phrase, sharded by the phrase's hash, and scoring joins the phrases of the texts to it.
 
 Words stand between ASCII white space, A to Z count as lower case, and each text has one more token
-for its end. Words are told apart by 64-bit hashes.
+for its end. Words and phrases are told apart by 64-bit hashes.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import chain
+from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 
 from adtally.functions.measures import totals
 from adtally.llm.arrays import Ragged, distinct, run_offsets
-from adtally.llm.joins import id_and_text, whole_text
+from adtally.llm.contexts import ROOT, Followers, Sieve
+from adtally.llm.joins import attach, id_and_text, whole_text
 from adtally.llm.word_shards import Entries, Layout
 from adtally.llm.words import extend, spaced_words
 from adtally.llm.workers import map_batches, map_partitions
@@ -35,72 +37,35 @@ from adtally.workspace import materialize
 
 ADDED_COUNT = 0.1
 
-# Stands for the end of a text, and for what lies before its start.
-_BOUNDARY = 0xFFFFFFFFFFFFFFFF
-_ROOT = 0
+# Stand for what lies before the start of a text, and for its end.
+_START = 0x6A09E667F3BCC909
+_END = 0xFFFFFFFFFFFFFFFF
 # The more text a batch has, the more of its words repeat and the less is shuffled.
 _BATCHES_AT_ONCE = 4
+# A word or phrase with this share of a shard's tokens is spread over several tasks.
+_HOT_SHARE = 1 / 16
+# Shards are worked off in so many passes, and only one pass has its shuffle on disk at a time.
+_WEIGHING_PASSES = 3
+_SCORING_PASSES = 6
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STATISTICS = ("n", "n_followers", "n_once", "n_twice", "log_ratio")
 _SCORES = ("n_tokens", "n_known", "base_score", "score")
 
 
-@dataclass(frozen=True)
-class Contexts:
-    """Contexts by length, from the empty one. A context's parent lacks its oldest word."""
-
-    hashes: np.ndarray
-    parents: np.ndarray
-    depths: np.ndarray
-
-    def longest(self, tokens: Ragged) -> np.ndarray:
-        """For each token, the longest of these contexts that precedes it."""
-        states, at = np.zeros(len(tokens.values), np.int64), np.arange(len(tokens.values))
-        for hashes in _histories(tokens, self.depths[-1]):
-            found = self._index.get_indexer(hashes[at])
-            at = at[found >= 0]
-            states[at] = found[found >= 0]
-        return states
-
-    @cached_property
-    def suffixes(self) -> np.ndarray:
-        """Per length from 1 on, each context's suffix of that length, or else the root."""
-        table = np.zeros((self.depths[-1] + 1, len(self.hashes)), np.int64)
-        everyone = nodes = np.arange(len(self.hashes))
-        while nodes.any():
-            table[self.depths[nodes], everyone] = nodes
-            nodes = self.parents[nodes]
-        return table[1:]
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.hashes)
-
-
-@dataclass(frozen=True)
-class Tree:
-    """Per context: whether it is retained, its count, its different followers and its discount."""
-
-    contexts: Contexts
-    retained: np.ndarray
-    n: np.ndarray
-    n_followers: np.ndarray
-    discounts: np.ndarray
-
-    def states(self, tokens: Ragged) -> np.ndarray:
-        """For each token, the longest retained context that precedes it."""
-        states = self.contexts.longest(tokens)
-        while not (is_retained := self.retained[states]).all():
-            states = np.where(is_retained, states, self.contexts.parents[states])
-        return states
-
-
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A ``tree``, and in ``counts`` one packed row per shard of the ``layout``."""
+    """A row per retained context, and the phrases' ``weights`` packed by shard of the ``layout``.
 
-    tree: Tree
+    ``unknown_score`` is the log probability of an unseen word without context.
+    """
+
+    contexts: DataFrame
+    weights: DataFrame
     layout: Layout
-    counts: DataFrame
+    sieve: Broadcast
+    max_depth: int
+    n_tokens: int
+    unknown_score: float
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per ``doc_id``, the common logarithm of the probability of its whole text.
@@ -109,65 +74,93 @@ class SuffixTreeModel:
         ``base_score``, which uses no context. A null or empty text is just its end. Rows that share
         a ``doc_id``, null too, are the texts of one document and add up.
         """
-        spark_context = docs.sparkSession.sparkContext
-        tree, layout = spark_context.broadcast(self.tree), spark_context.broadcast(self.layout)
-        ask = partial(_request_cells, tree=tree, layout=layout)
-        requests = map_batches(
-            id_and_text(docs), ask, "lane int, cell binary, ids array<bigint>", _BATCHES_AT_ONCE
+        texts = id_and_text(docs)
+        sums = [_stored(self._sums(texts, shards)) for shards in self.layout.split(_SCORING_PASSES)]
+        return (
+            reduce(DataFrame.union, sums)
+            .groupBy("doc_id")
+            .agg(*totals(*_SCORES))
+            .withColumn("train_tokens", F.lit(self.n_tokens).cast("bigint"))
         )
-        counts = self.counts.select(F.explode("lanes").alias("lane"), "cell")
+
+    def _sums(self, texts: DataFrame, shards: range) -> DataFrame:
+        """What the phrases of these ``shards`` add to each document."""
+        ask = partial(_request_cells, self.sieve, self.layout, shards, self.max_depth)
+        schema = "lane int, cell binary, ids array<bigint>"
+        requests = map_batches(texts, ask, schema, _BATCHES_AT_ONCE)
+        first, beyond = self.layout.lanes[[shards.start, shards.stop]].tolist()
+        weights = self.weights.select(F.explode("lanes").alias("lane"), "cell")
         cells = (
-            requests.unionByName(counts, allowMissingColumns=True)
-            .repartitionById(self.layout.n_lanes, "lane")
+            weights.where(F.col("lane").between(first, beyond - 1))
+            .unionByName(requests, allowMissingColumns=True)
+            .repartitionById(beyond - first, F.col("lane") - first)
             .sortWithinPartitions(F.col("ids").isNotNull())
         )
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-        return (
-            map_partitions(cells, partial(_answer, tree=tree), schema)
-            .groupBy("doc_id")
-            .agg(*totals(*_SCORES))
-            .withColumn("train_tokens", F.lit(int(self.tree.n[_ROOT])).cast("bigint"))
-        )
+        answers = map_partitions(cells, partial(_answer, unknown_score=self.unknown_score), schema)
+        return answers.groupBy("doc_id").agg(*totals(*_SCORES))
 
 
 def fit_suffix_tree(
     docs: DataFrame,
     max_depth: int = 3,
-    min_share: float = 2e-5,
     min_count: int = 20,
     penalty: float = 1.0,
     tokens_per_shard: int = 2**22,
 ) -> SuffixTreeModel:
     """Learn from every whole ``text`` of ``docs``; a repeated row counts each time.
 
-    A context has up to ``max_depth`` words and must precede ``min_share`` of all tokens, and
-    ``min_count`` at least. Its count times its Kullback-Leibler divergence from its parent must
+    A context has up to ``max_depth`` words and must precede ``min_count`` tokens, however large
+    the corpus is. Its count times its Kullback-Leibler divergence from its parent must
     exceed ``penalty`` times what the Bayesian information criterion charges for its followers.
     The suffixes of a retained context are retained too. Without rows, every token is unknown.
     """
+    broadcast = docs.sparkSession.sparkContext.broadcast
     texts = docs.select(whole_text().alias("text"))
-    contexts, seen = _candidates(texts, max_depth, min_share, min_count)
-    is_word = contexts.depths == 1
-    layout = Layout.balanced(
-        int(seen[_ROOT]), tokens_per_shard, contexts.hashes[is_word], seen[is_word]
-    )
-    spark_context = docs.sparkSession.sparkContext
-    shared_contexts, shared_layout = map(spark_context.broadcast, (contexts, layout))
-    counts = materialize(_count(texts, shared_contexts, shared_layout))
-
-    measure = partial(_statistics, contexts=shared_contexts)
-    schema = ", ".join(["context int", *(f"{name} double" for name in _STATISTICS)])
-    statistics = np.zeros((len(seen), len(_STATISTICS)))
-    summed = map_partitions(counts, measure, schema).groupBy("context").agg(*totals(*_STATISTICS))
-    for context, *values in summed.collect():
-        statistics[context] = values
-    tree = _prune(contexts, statistics, max(min_count, min_share * seen[_ROOT]), penalty)
-    return SuffixTreeModel(tree, layout, counts)
+    sizes = map_batches(texts, lambda batch: [_tokens(batch["text"]).lengths], "n bigint")
+    n_texts, n_tokens = (total or 0 for total in sizes.agg(F.count("n"), F.sum("n")).first())
+    shards = Layout.even(n_tokens, tokens_per_shard)
+    hot_count = max(min_count, _HOT_SHARE * n_tokens / shards.n_shards)
+
+    by_context = Layout.even(max_depth * n_tokens, tokens_per_shard)
+    frequent = _stored(_frequent(texts, max_depth, min_count, by_context))
+    hot = frequent.where(F.col("n") >= hot_count)
+    words, n = _numbers(hot.where("is_word"))
+    hot_words = pd.Series(n, np.where(words == _START, np.uint64(_END), words))
+    counts = _stored(_count(texts, broadcast(Sieve.of(frequent)), max_depth, hot_words, shards))
+    candidates = _stored(_statistics(counts, hot_words, min_count))
+    contexts = _stored(_prune(candidates, max_depth, penalty))
+
+    n_words = len(hot_words) + sum(row.n_followers for row in contexts.where("hash = 0").collect())
+    unknown_score = float(np.log10(ADDED_COUNT / (n_tokens + ADDED_COUNT * (n_words + 1))))
+    hot_phrases = hot.select("hash", "n").union(_longest_phrases(counts, max_depth, hot_count))
+    (phrases, n), per_token = _numbers(hot_phrases), max_depth + 1
+    loads = np.insert(phrases, 0, ROOT), np.insert(np.minimum(n, n_texts), 0, n_texts)
+    lanes = Layout.balanced(per_token * n_tokens, per_token * tokens_per_shard, *loads)
+    weights = _weigh(counts, contexts, hot_words, unknown_score, lanes)
+    sieve = broadcast(Sieve.of(contexts))
+    return SuffixTreeModel(contexts, weights, lanes, sieve, max_depth, n_tokens, unknown_score)
+
+
+def _stored(frame: DataFrame) -> DataFrame:
+    """Store ``frame``, and have Spark free the shuffles that led to it at once."""
+    settings = frame.sparkSession.conf
+    before = settings.get(_CLEANUP_SETTING)
+    settings.set(_CLEANUP_SETTING, "true")
+    try:
+        return materialize(frame)
+    finally:
+        settings.set(_CLEANUP_SETTING, before)
+
+
+def _numbers(phrases: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    hashes, n = (column.to_numpy() for column in phrases.select("hash", "n").toArrow().columns)
+    return hashes.view(np.uint64), n
 
 
 def _tokens(texts: pa.Array) -> Ragged:
     words = spaced_words(texts)
-    ended = np.insert(words.values, words.offsets[1:], _BOUNDARY)
+    ended = np.insert(words.values, words.offsets[1:], _END)
     return Ragged(ended, words.offsets + np.arange(len(words) + 1))
 
 
@@ -176,176 +169,287 @@ def _histories(tokens: Ragged, max_depth: int) -> Iterator[np.ndarray]:
     hashes, earlier = np.zeros_like(tokens.values), tokens.values
     for _ in range(max_depth):
         earlier = np.roll(earlier, 1)
-        earlier[tokens.offsets[:-1]] = _BOUNDARY
+        earlier[tokens.offsets[:-1]] = _START
         hashes = extend(hashes, earlier)
         yield hashes
 
 
-def _candidates(
-    texts: DataFrame, max_depth: int, min_share: float, min_count: int
-) -> tuple[Contexts, np.ndarray]:
-    """All frequent contexts among at most ``2 / min_share`` per length, and their least counts.
-
-    Each batch reports only the contexts with half the share in it. What goes unreported of a
-    context is then under half the share of the corpus, so no frequent one is missed.
-    """
-    report = partial(_frequent_in_batches, max_depth=max_depth, share=min_share / 2)
-    schema = "depth int, hash bigint, parent bigint, n bigint"
-    reports = map_partitions(texts, report, schema, _BATCHES_AT_ONCE)
-    summed = materialize(reports.groupBy("depth", "hash", "parent").agg(*totals("n")))
-    n_tokens = summed.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    least = max(min_count, min_share * n_tokens) - min_share / 2 * n_tokens
-    rows = summed.where((F.col("depth") > 0) & (F.col("n") >= least)).collect()
-    depths, hashes, parents, seen = np.array([(0, 0, 0, n_tokens), *sorted(rows)]).T.copy()
-    return Contexts(hashes.view(np.uint64), pd.Index(hashes).get_indexer(parents), depths), seen
-
-
-def _frequent_in_batches(
-    batches: Iterable[pa.RecordBatch], max_depth: int, share: float
-) -> Iterator[list]:
-    for batch in batches:
-        tokens = _tokens(batch["text"])
-        n_tokens = len(tokens.values)
-        yield [[0], [0], [0], [n_tokens]]
-        at, shorter = np.arange(n_tokens), np.zeros(n_tokens, np.int64)
-        for depth, history in enumerate(_histories(tokens, max_depth), start=1):
-            history = history.view(np.int64)
-            hashes, counts = distinct(history[at])
-            is_frequent = counts >= share * n_tokens
-            hashes, counts = hashes[is_frequent], counts[is_frequent]
-            found = pd.Index(hashes).get_indexer(history[at])
-            at, parents = at[found >= 0], np.zeros_like(hashes)
-            parents[found[found >= 0]] = shorter[at]
-            yield [np.full(len(hashes), depth), hashes, parents, counts]
-            shorter = history
-
-
-def _count(texts: DataFrame, contexts: Broadcast, layout: Broadcast) -> DataFrame:
-    """Count each word in its longest context per batch, then per lane, then per shard."""
-
-    def in_batch(batch: pa.RecordBatch) -> list:
-        tokens = _tokens(batch["text"])
-        states = contexts.value.longest(tokens)
-        counts = Entries.total([Entries(tokens.values, states, np.ones_like(states))])
-        pieces = dict(layout.value.deal(counts, TaskContext.get().partitionId()))
-        return [list(pieces), [piece.pack() for piece in pieces.values()]]
-
-    def in_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        if counts := _received(batches):
-            yield [[layout.value.shard_of(TaskContext.get().partitionId())], [counts.pack()]]
-
-    def in_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        if counts := _received(batches):
-            shard = TaskContext.get().partitionId()
-            lanes = list(range(*layout.value.lanes[shard : shard + 2]))
-            yield [[lanes], [Entries.total(_in_suffixes(counts, contexts.value)).pack()]]
+def _phrases(contexts: np.ndarray, depths: np.ndarray | int, words: np.ndarray) -> np.ndarray:
+    """The hash of each context with a word after it, as the next token has it for its history."""
+    factors = [np.ones(1, np.uint64)]
+    for _ in range(np.max(depths, initial=0)):
+        factors.append(extend(factors[-1], np.uint64(0)))
+    return words * np.concatenate(factors)[depths] + contexts
 
-    cells = map_batches(texts, in_batch, "lane int, cell binary", _BATCHES_AT_ONCE)
-    cells = cells.repartitionById(layout.value.n_lanes, "lane")
-    cells = map_partitions(cells, in_lane, "shard int, cell binary")
-    cells = cells.repartitionById(layout.value.n_shards, "shard")
-    return map_partitions(cells, in_shard, "lanes array<int>, cell binary")
 
+def _summed(hashes: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """The different ``hashes`` in ascending order, and each column's sums for them."""
+    order = np.argsort(hashes)
+    firsts = run_offsets(hashes[order])[:-1]
+    return [hashes[order[firsts]], *(np.add.reduceat(one[order], firsts) for one in columns)]
 
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Entries]:
-    return (Entries.unpack(cell.as_py()) for batch in batches for cell in batch["cell"])
 
+def _joined(cells: Iterable[pa.Scalar]) -> Entries | None:
+    parts = [Entries.unpack(cell.as_py()) for cell in cells]
+    return Entries(*map(np.concatenate, zip(*parts, strict=True))) if parts else None
 
-def _received(batches: Iterable[pa.RecordBatch]) -> Entries | None:
-    cells = _unpacked(batches)
-    first = next(cells, None)
-    return first and Entries.total(chain([first], cells))
 
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Followers]:
+    for batch in batches:
+        for counts, contexts in zip(batch["counts"], batch["contexts"], strict=True):
+            yield Followers.unpack(counts.as_py(), contexts.as_py())
+
+
+def _frequent(texts: DataFrame, max_depth: int, min_count: int, shards: Layout) -> DataFrame:
+    """Every context that precedes ``min_count`` tokens, with its exact count ``n``."""
+
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            for depth, history in enumerate(_histories(_tokens(batch["text"]), max_depth), 1):
+                hashes, n = distinct(history)
+                pieces = dict(shards.deal(Entries(hashes, np.full_like(n, depth == 1), n), 0))
+                yield [list(pieces), [piece.pack() for piece in pieces.values()]]
+
+    def in_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+        if received := _joined(cell for batch in batches for cell in batch["cell"]):
+            hashes, as_word, n = _summed(*received)
+            chosen = n >= min_count
+            yield [hashes[chosen].view(np.int64), as_word[chosen] > 0, n[chosen]]
+
+    cells = map_partitions(texts, in_batches, "shard int, cell binary", _BATCHES_AT_ONCE)
+    cells = cells.repartitionById(shards.n_shards, "shard")
+    return map_partitions(cells, in_shard, "hash bigint, is_word boolean, n bigint")
+
+
+def _in_longest_contexts(tokens: Ragged, sieve: Sieve, max_depth: int) -> Followers:
+    """Count each token in the longest context that passes the ``sieve`` with all its suffixes."""
+    states, at = np.zeros(len(tokens.values), np.int64), np.arange(len(tokens.values))
+    levels, n_contexts = [(np.zeros(1, np.uint64), [ROOT], [0])], 1
+    for depth, history in enumerate(_histories(tokens, max_depth), start=1):
+        at = at[sieve.passes(history[at])]
+        numbers, hashes = pd.factorize(history[at])
+        parents = np.zeros(len(hashes), np.int64)
+        parents[numbers] = states[at]
+        states[at] = n_contexts + numbers
+        levels.append((hashes, parents, np.full_like(parents, depth)))
+        n_contexts += len(hashes)
+    ones = Entries(tokens.values, states, np.ones_like(states))
+    return Followers.total([Followers(ones, *map(np.concatenate, zip(*levels, strict=True)))])
+
+
+def _count(
+    texts: DataFrame, sieve: Broadcast, max_depth: int, hot_words: pd.Series, shards: Layout
+) -> DataFrame:
+    """One row of :class:`Followers` per shard of words. A hot word is salted by the one before it.
+
+    Either way, a word's counts in a context and in all its suffixes but the root are in one shard.
+    """
 
-def _in_suffixes(counts: Entries, contexts: Contexts) -> Iterator[Entries]:
-    """What is counted in a context also counts in each of its suffixes."""
-    while len(counts.words):
-        yield counts
-        counts = counts.take(counts.contexts != _ROOT)
-        counts = counts._replace(contexts=contexts.parents[counts.contexts])
+    def in_batch(batch: pa.RecordBatch) -> list:
+        followers = _in_longest_contexts(_tokens(batch["text"]), sieve.value, max_depth)
+        words = followers.counts.words
+        is_hot = hot_words.index.get_indexer(words) >= 0
+        routes = np.where(is_hot, extend(words, followers.newest_words()), words)
+        order = np.argsort(routes)
+        rows = [
+            (shard, *followers.take(np.sort(piece.values)).pack())
+            for shard, piece in shards.deal(Entries(routes[order], order, order), 0)
+        ]
+        return list(map(list, zip(*rows, strict=True)))
+
+    def in_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+        if followers := Followers.total(_unpacked(batches)):
+            row = (TaskContext.get().partitionId(), *followers.with_suffixes().pack())
+            yield [[value] for value in row]
+
+    schema = "shard int, counts binary, contexts binary"
+    cells = map_batches(texts, in_batch, schema, _BATCHES_AT_ONCE)
+    return map_partitions(cells.repartitionById(shards.n_shards, "shard"), in_shard, schema)
+
+
+def _whole_counts(counts: Entries, hot_words: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's counts with the totals of the hot words at the root, and the places of those."""
+    roots = np.flatnonzero(counts.contexts == ROOT)
+    found = hot_words.index.get_indexer(counts.words[roots])
+    whole, places = counts.values.copy(), roots[found >= 0]
+    whole[places] = hot_words.to_numpy()[found[found >= 0]]
+    return whole, places
+
+
+def _statistics(counts: DataFrame, hot_words: pd.Series, min_count: int) -> DataFrame:
+    """The sums of each frequent context, and of the root, whose followers omit the hot words."""
+
+    def in_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+        for followers in _unpacked(batches):
+            (_, contexts, n), hashes = followers.counts, followers.hashes.view(np.int64)
+            whole, hot_places = _whole_counts(followers.counts, hot_words)
+            terms = (n, n > 0, n == 1, n == 2, n * np.log(n / whole[followers.parent_places()]))
+            sums = [np.bincount(contexts, term) for term in terms]
+            sums[_STATISTICS.index("n_followers")][ROOT] -= len(hot_places)
+            yield [hashes, hashes[followers.parents], *sums]
+
+    schema = ", ".join(["hash bigint, parent bigint", *(f"{name} double" for name in _STATISTICS)])
+    return (
+        map_partitions(counts, in_shard, schema)
+        .groupBy("hash", "parent")
+        .agg(*totals(*_STATISTICS))
+        .where((F.col("n") >= min_count) | (F.col("hash") == ROOT))
+    )
 
 
-class _Shard:
-    """Looks up how often words follow contexts."""
+def _prune(candidates: DataFrame, max_depth: int, penalty: float) -> DataFrame:
+    """Apply the divergence test, and estimate discounts as Ney, Essen and Kneser (1994) do."""
+    n, n_followers, n_once, n_twice, log_ratio = map(F.col, _STATISTICS)
+    parents = candidates.select(F.col("hash").alias("parent"), n.alias("in_parent"))
+    gain = log_ratio + n * (F.log("in_parent") - F.log(n))
+    retained = level = materialize(
+        attach(candidates, parents, "parent", spread_by="hash")
+        .where((gain > penalty * n_followers * F.log(n) / 2) | (F.col("hash") == ROOT))
+        .select(*candidates.columns)
+    )
+    for _ in range(max_depth - 1):
+        level = candidates.join(level.select(F.col("parent").alias("hash")).distinct(), "hash")
+        retained = retained.unionByName(level)
+    discount = (n_once + 1) / (n_once + 2 * n_twice + 2)
+    return retained.select("hash", n, n_followers, discount.alias("discount")).distinct()
 
-    def __init__(self, counts: Entries, n_contexts: int):
-        runs = run_offsets(counts.words)
-        self._words, self._n_contexts = pd.Index(counts.words[runs[:-1]]), n_contexts
-        self._keys = self.rows_of(counts.words) + counts.contexts
-        self._counts = counts.values
 
-    def rows_of(self, words: np.ndarray) -> np.ndarray:
-        return self._words.get_indexer(words) * self._n_contexts
+def _longest_phrases(counts: DataFrame, max_depth: int, least: float) -> DataFrame:
+    """The phrases that are too long for a context and occur at ``least`` so often."""
 
-    def counts(self, rows: np.ndarray, contexts: np.ndarray | int) -> np.ndarray:
-        keys = rows + contexts
-        places = np.searchsorted(self._keys, keys, side="right") - 1
-        return np.where(self._keys[places] == keys, self._counts[places], 0)
+    def in_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+        for entries, hashes, _, depths in _unpacked(batches):
+            is_chosen = (entries.values >= least) & (depths[entries.contexts] == max_depth)
+            words, contexts, n = entries.take(is_chosen)
+            yield [_phrases(hashes[contexts], max_depth, words).view(np.int64), n]
 
+    return map_partitions(counts, in_shard, "hash bigint, n bigint")
 
-def _statistics(batches: Iterable[pa.RecordBatch], contexts: Broadcast) -> Iterator[list]:
-    parents = contexts.value.parents
-    for counts in _unpacked(batches):
-        shard, n = _Shard(counts, len(parents)), counts.values
-        in_parent = shard.counts(shard.rows_of(counts.words), parents[counts.contexts])
-        terms = (n, n > 0, n == 1, n == 2, n * np.log(n / in_parent))
-        sums = np.array([np.bincount(counts.contexts, term) for term in terms])
-        present = np.flatnonzero(sums[0])
-        yield [present, *sums[:, present]]
 
+def _weigh(
+    counts: DataFrame,
+    contexts: DataFrame,
+    hot_words: pd.Series,
+    unknown_score: float,
+    layout: Layout,
+) -> DataFrame:
+    """Join each shard of ``counts`` to its retained ``contexts``, and deal out the weights.
 
-def _prune(contexts: Contexts, statistics: np.ndarray, least: float, penalty: float) -> Tree:
-    """Apply the divergence test, and estimate discounts as Ney, Essen and Kneser (1994) do."""
-    n, n_followers, n_once, n_twice, log_ratio = statistics.T
-    log_n = np.log(np.maximum(n, 1))
-    gain = log_ratio + n * (log_n[contexts.parents] - log_n)
-    retained = (n >= least) & (gain > penalty * n_followers * log_n / 2)
-    retained[contexts.suffixes[:, retained]] = True
-    retained[_ROOT] = True
-    return Tree(contexts, retained, n, n_followers, (n_once + 1) / (n_once + 2 * n_twice + 2))
+    An entry is a phrase, its count if it is a single word, and the bits of its weight.
+    """
 
+    def dealt(phrases: np.ndarray, n: np.ndarray, weights: np.ndarray) -> list:
+        entries = Entries(phrases, n, weights.view(np.int64)).take(np.argsort(phrases))
+        pieces = dict(layout.deal(entries, 0))
+        lanes = [list(range(*layout.lanes[at : at + 2])) for at in map(layout.shard_of, pieces)]
+        return [lanes, [piece.pack() for piece in pieces.values()]]
+
+    def of_contexts(batch: pa.RecordBatch) -> list:
+        hashes, n, n_followers, discounts = (column.to_numpy() for column in batch.columns)
+        handed_down = np.log10(discounts * n_followers / n)
+        return dealt(hashes.view(np.uint64), np.zeros_like(hashes), handed_down)
+
+    def members(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            hashes = Entries.unpack(row["contexts"]).words.view(np.int64)
+            yield [np.full(len(hashes), row["shard"], np.int32), hashes]
+
+    def of_followers(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+        shards, facts = [], []
+        for batch in batches:
+            shards.append(batch.select(["counts", "contexts"]).drop_null())
+            facts.append(batch.select(["hash", "n", "n_followers", "discount"]).drop_null())
+        for followers in _unpacked(shards):
+            table = pa.concat_batches(facts)
+            yield dealt(*_bonuses(followers, table, hot_words, unknown_score))
+
+    longer = contexts.where(F.col("hash") != ROOT)
+    wanted = map_partitions(counts.drop("counts"), members, "shard int, hash bigint")
+    rows = counts.unionByName(_stored(wanted.join(longer, "hash")), allowMissingColumns=True)
+    schema = "lanes array<int>, cell binary"
+    parts = [map_batches(longer, of_contexts, schema, _BATCHES_AT_ONCE)]
+    for shards in layout.split(_WEIGHING_PASSES):
+        chosen = rows.where(F.col("shard").between(shards[0], shards[-1]))
+        chosen = chosen.repartitionById(len(shards), F.col("shard") - shards[0])
+        parts.append(map_partitions(chosen, of_followers, schema))
+    return reduce(DataFrame.union, map(_stored, parts))
+
+
+def _bonuses(
+    followers: Followers, retained: pa.RecordBatch, hot_words: pd.Series, unknown_score: float
+) -> tuple[np.ndarray, ...]:
+    """Per follower of the root or of a ``retained`` context: its phrase, word count and bonus.
 
-def _request_cells(batch: pa.RecordBatch, tree: Broadcast, layout: Broadcast) -> list:
-    """Per lane: each token with its state and its place in the list of documents."""
+    The root adds a constant to the count of each word and of the unknown. Each longer context
+    takes its discount off every follower and hands that mass to its parent's distribution. The
+    bonus is the log of a follower's probability over what it gets from that mass.
+    """
+    words, contexts, counts = followers.counts
+    hashes, n, n_followers, discounts = (column.to_numpy() for column in retained.columns)
+    rows = pd.Index(hashes.view(np.uint64)).get_indexer(followers.hashes)[contexts]
+    depths, parent_places = followers.depths[contexts], followers.parent_places()
+    chances = (_whole_counts(followers.counts, hot_words)[0] / ADDED_COUNT + 1) * 10**unknown_score
+    bonuses = np.zeros(len(words))
+    for depth in range(1, depths.max() + 1):
+        at = np.flatnonzero((depths == depth) & (rows >= 0))
+        own = counts[at] - discounts[rows[at]]
+        handed_down = (discounts * n_followers)[rows[at]] * chances[parent_places[at]]
+        chances[at] = (own + handed_down) / n[rows[at]]
+        bonuses[at] = np.log10(1 + own / handed_down)
+    at = np.flatnonzero((depths == 0) | (rows >= 0))
+    phrases = _phrases(followers.hashes[contexts[at]], depths[at], words[at])
+    return phrases, counts[at] * (depths[at] == 0), bonuses[at]
+
+
+def _request_cells(
+    sieve: Broadcast, layout: Layout, shards: range, max_depth: int, batch: pa.RecordBatch
+) -> list:
+    """Per lane of the ``shards``: how often each listed document has each phrase that may weigh.
+
+    The root's phrase counts the tokens.
+    """
     tokens = _tokens(batch["text"])
-    requests = Entries(tokens.values, tree.value.states(tokens), tokens.owners).ordered()
-    lanes, cells, ids = [], [], []
-    for lane, piece in layout.value.deal(requests, TaskContext.get().partitionId()):
-        places, rows = pd.factorize(piece.values, sort=True)
+    words, owners, texts = tokens.values, tokens.owners, np.arange(len(tokens))
+    at = layout.places_in(shards, words)
+    parts = [(words[at], owners[at])]
+    for depth, history in enumerate(_histories(tokens, max_depth), start=1):
+        phrases = _phrases(history, depth, words)
+        at = layout.places_in(shards, phrases)
+        may_weigh = sieve.value.passes(history[at])
+        if depth < max_depth:
+            may_weigh |= sieve.value.passes(phrases[at])
+        at = at[may_weigh]
+        parts += [(history[tokens.offsets[:-1]], texts), (phrases[at], owners[at])]
+    phrases, owners = map(np.concatenate, zip(*parts, strict=True))
+    phrases, numbers = np.unique(phrases, return_inverse=True)
+    pairs, n = distinct(numbers * len(texts) + owners)
+    numbers, owners = np.divmod(pairs, len(texts))
+    roots = (np.full(len(texts), ROOT, np.uint64), texts, tokens.lengths)
+    requests = Entries(*map(np.concatenate, zip(roots, (phrases[numbers], owners, n), strict=True)))
+    requests = requests.take(layout.places_in(shards, requests.words))
+    lanes, cells, ids = [], [], [pa.array([], pa.list_(pa.int64()))]
+    for lane, piece in layout.deal(requests, TaskContext.get().partitionId()):
+        places, rows = pd.factorize(piece.contexts, sort=True)
         lanes.append(lane)
-        cells.append(piece._replace(values=places).pack())
+        cells.append(piece._replace(contexts=places).pack())
         ids.append(pa.ListArray.from_arrays([0, len(rows)], batch["doc_id"].take(rows)))
     return [lanes, cells, pa.concat_arrays(ids)]
 
 
-def _answer(batches: Iterable[pa.RecordBatch], tree: Broadcast) -> Iterator[list]:
-    """Load the lane's counts, which come first, and sum up the requests per document."""
-    nothing = Entries(np.zeros(1, np.uint64), *np.zeros((2, 1), np.int64))
-    shard = _Shard(nothing, len(tree.value.n))
-    for batch in batches:
-        for entries, ids in zip(_unpacked([batch]), batch["ids"], strict=True):
-            if not ids.is_valid:
-                shard = _Shard(entries, len(tree.value.n))
-                continue
-            terms = (None, *_judge(entries, shard, tree.value))
-            yield [ids.values, *(np.bincount(entries.values, term) for term in terms)]
-
-
-def _judge(requests: Entries, shard: _Shard, tree: Tree) -> tuple[np.ndarray, ...]:
-    """Per token: whether it is known, and its log probability without and with context.
-
-    The root adds a constant to the count of each word and of the unknown. Each longer context
-    takes its discount off every follower and hands that mass to its parent's distribution.
-    """
-    rows = shard.rows_of(requests.words)
-    counts = shard.counts(rows, _ROOT)
-    base = (counts + ADDED_COUNT) / (tree.n[_ROOT] + ADDED_COUNT * (tree.n_followers[_ROOT] + 1))
-    chances = base.copy()
-    for suffixes in tree.contexts.suffixes:
-        at = np.flatnonzero(suffixes[requests.contexts])
-        contexts = suffixes[requests.contexts[at]]
-        discounts = tree.discounts[contexts]
-        own = np.maximum(shard.counts(rows[at], contexts) - discounts, 0)
-        handed_down = discounts * tree.n_followers[contexts] * chances[at]
-        chances[at] = (own + handed_down) / tree.n[contexts]
-    return counts > 0, np.log10(base), np.log10(chances)
+def _answer(batches: Iterable[pa.RecordBatch], unknown_score: float) -> Iterator[list]:
+    """Load the lane's weights, which come first, and sum up the requests per document."""
+    phrases, counts, weights = np.zeros(1, np.uint64), np.zeros(1), np.zeros(1)
+    rows = (row for batch in batches for row in zip(batch["cell"], batch["ids"], strict=True))
+    for are_requests, group in groupby(rows, lambda row: row[1].is_valid):
+        if not are_requests:
+            phrases, counts, weights = _joined(cell for cell, _ in group)
+            phrases, counts, weights = _summed(phrases, counts, weights.view(np.float64))
+            continue
+        word_scores = np.log10(1 + counts / ADDED_COUNT)
+        for cell, ids in group:
+            asked, places, n = Entries.unpack(cell.as_py())
+            at = np.searchsorted(phrases, asked, side="right") - 1
+            n_tokens, n_found = n * (asked == ROOT), n * (phrases[at] == asked)
+            base = n_tokens * unknown_score + n_found * word_scores[at]
+            terms = (n_tokens, n_found * (counts[at] > 0), base, base + n_found * weights[at])
+            yield [ids.values, *(np.bincount(places, term) for term in terms)]

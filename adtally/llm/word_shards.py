@@ -33,8 +33,9 @@ class Entries(NamedTuple):
     @classmethod
     def unpack(cls, cell: bytes) -> Self:
         n_words, width = _CELL_HEADER.unpack_from(cell)
-        words = np.frombuffer(cell, "<u8", n_words, _CELL_HEADER.size)
-        planes = np.frombuffer(zstandard.decompress(cell[_CELL_HEADER.size + words.nbytes :]), "u1")
+        planes = np.frombuffer(zstandard.decompress(cell[_CELL_HEADER.size :]), "u1")
+        steps, planes = np.split(planes, [8 * n_words])
+        words = steps.reshape(8, -1).T.copy().view("<u8").cumsum()
         numbers = sum(
             plane.astype(np.int64) << 8 * place
             for place, plane in enumerate(planes.reshape(width, -1))
@@ -70,13 +71,22 @@ class Entries(NamedTuple):
         return self.take(np.argsort(ranks * (self.contexts.max() + 1) + self.contexts))
 
     def pack(self) -> bytes:
-        """Each run of a word once, then the other numbers compressed by byte planes."""
+        """The step to each run of a word, then the other numbers, compressed by byte planes."""
         runs = run_offsets(self.words)
         numbers = np.concatenate([np.diff(runs), self.contexts, self.values], dtype="<i8")
-        width = (int(numbers.max()).bit_length() + 7) // 8
+        width = (int(numbers.view("<u8").max()).bit_length() + 7) // 8
         planes = numbers.view(np.uint8).reshape(-1, 8).T[:width].copy()
         header = _CELL_HEADER.pack(len(runs) - 1, width)
-        return header + self.words[runs[:-1]].tobytes() + zstandard.compress(planes.tobytes(), 1)
+        steps = np.diff(self.words[runs[:-1]], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+        stream = zstandard.ZstdCompressor(1).compressobj(steps.size + planes.size)
+        # A block has one code table, so each plane of each column gets its own block.
+        ends = np.cumsum([len(runs) - 1, len(self.words)])
+        parts = [*steps, *(part for plane in planes for part in np.split(plane, ends))]
+        blocks = [
+            stream.compress(part.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            for part in parts
+        ]
+        return b"".join([header, *blocks, stream.flush()])
 
 
 @dataclass(frozen=True)
@@ -98,6 +108,11 @@ class Layout:
         loads = shares * n_shards + 1 - shares.sum()
         return cls(offsets_of(1 + (loads / _LANE_LOAD).astype(np.int64)))
 
+    @classmethod
+    def even(cls, n_tokens: int, tokens_per_shard: int) -> Self:
+        """One lane per shard, for keys of which none is very common."""
+        return cls.balanced(n_tokens, tokens_per_shard, np.zeros(0, np.uint64), np.zeros(0))
+
     @property
     def n_shards(self) -> int:
         return len(self.lanes) - 1
@@ -109,6 +124,16 @@ class Layout:
     def shard_of(self, lane: int) -> int:
         return int(np.searchsorted(self.lanes, lane, side="right")) - 1
 
+    def split(self, n_parts: int) -> list[range]:
+        """All shards, in up to ``n_parts`` ranges of about equal length."""
+        ends = sorted({self.n_shards * part // n_parts for part in range(n_parts + 1)})
+        return [range(start, end) for start, end in pairwise(ends)]
+
+    def places_in(self, shards: range, words: np.ndarray) -> np.ndarray:
+        """The places of those ``words`` that belong to one of the ``shards``."""
+        own = _shards_of(words, self.n_shards)
+        return np.flatnonzero((own >= shards.start) & (own < shards.stop))
+
     def deal(self, entries: Entries, sender: int) -> Iterator[tuple[int, Entries]]:
         """Cut ordered ``entries`` by shard, each piece with the lane that ``sender`` uses."""
         shards = _shards_of(entries.words, self.n_shards)

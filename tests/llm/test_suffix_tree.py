@@ -9,7 +9,7 @@ import pytest
 
 from adtally.llm.suffix_tree import fit_suffix_tree
 from adtally.llm.word_shards import Entries, Layout
-from tests.llm.support import docs_of, words
+from tests.llm.support import docs_of, prose, words
 
 END = None
 
@@ -64,27 +64,47 @@ class PlainTree:
 
 
 TRAINING = [None, "", phrases(40_000, 0), *(phrases(seed % 40, seed // 2) for seed in range(400))]
+LEAST = math.ceil(0.002 * sum(len(steps(text)) for text in TRAINING))
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_suffix_tree(docs_of(spark, enumerate(TRAINING)), min_share=0.002)
+    return fit_suffix_tree(docs_of(spark, enumerate(TRAINING)), min_count=LEAST)
 
 
 def test_scores_equal_those_of_a_plain_tree(spark, model):
-    plain = PlainTree(TRAINING, least=0.002 * sum(len(steps(text)) for text in TRAINING))
+    plain = PlainTree(TRAINING, least=LEAST)
     rows = [(1, None), (2, ""), (3, "unseen A b y"), (4, phrases(30_000, -1)), (None, "x b")]
     result = model.score(docs_of(spark, [*rows, (5, "a b"), (5, "a b"), (5, "the")])).collect()
     expected = {key: plain.row(text) for key, text in rows} | {5: plain.row("a b", "a b", "the")}
     assert {row.doc_id: row[1:] for row in result} == {
         key: pytest.approx(row, rel=1e-9) for key, row in expected.items()
     }
-    assert model.tree.retained.sum() == 1 + len(plain.retained)
+    assert model.contexts.count() == 1 + len(plain.retained)
     assert ("a", "b") in plain.retained and ("b", "c") not in plain.retained
     *_, base_score, score, _ = expected[4]
     assert score > 0.7 * base_score
 
 
+def test_a_rare_context_is_retained_however_large_the_corpus(spark):
+    texts = ["the " * 100_000] * 12 + ["a b c", "x b y"] * 20 + ["too rare"] * 19
+    plain, asked = PlainTree(texts, least=20), ["a b c", "a b y", "too rare"]
+    model = fit_suffix_tree(docs_of(spark, enumerate(texts)))
+    result = sorted(model.score(docs_of(spark, enumerate(asked))).collect())
+    assert [row[1:] for row in result] == [pytest.approx(plain.row(one), rel=1e-9) for one in asked]
+    assert ("a", "b") in plain.retained and ("too",) not in plain.retained
+    assert model.contexts.count() == 1 + len(plain.retained)
+
+
+def test_a_full_sieve_changes_no_score(spark, monkeypatch):
+    monkeypatch.setattr("adtally.llm.contexts._MOST_SLOT_BITS", 6)
+    texts = [*TRAINING, *[prose(500, 1, 100)] * 20]
+    plain, asked = PlainTree(texts, least=20), [phrases(500, -1), texts[-1], prose(500, 2, 100)]
+    model = fit_suffix_tree(docs_of(spark, enumerate(texts)))
+    result = sorted(model.score(docs_of(spark, enumerate(asked))).collect())
+    assert [row[1:] for row in result] == [pytest.approx(plain.row(one), rel=1e-9) for one in asked]
+
+
 def test_the_chances_of_all_next_tokens_add_up_to_one():
     plain = PlainTree(TRAINING[3:], least=20)
     for history in [("c", "a", "b"), (END, END, END), ("no", "such", "words")]:
