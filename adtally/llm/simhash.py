@@ -8,6 +8,7 @@ other blocks. The search is exact.
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,22 @@ from pyspark.sql import functions as F
 
 from adtally.llm.arrays import distinct
 from adtally.llm.joins import attach, whole_text
-from adtally.llm.tiles import TILE_SIDE, deal_into_tiles, gather_tiles
+from adtally.llm.tiles import deal_into_tiles, gather_tiles
 from adtally.llm.words import shingles, spaced_words
 from adtally.llm.workers import map_partitions, prepare_workers
 from adtally.operators.graphs import connected_components
 from adtally.workspace import materialize
 
 BITS = 64
-
+# Reaches over nine in ten pairs of texts whose 5-word shingles have a Jaccard index from 0.75 on.
+# Two unrelated fingerprints lie this close once in 10**8 pairs.
+RADIUS = 10
+TILE_SIDE = 4096
+
+_STRIP_ROWS = 128
+# Beyond so many tables, more of them only pay where they part buckets of over 2**15 fingerprints.
+_FEW_TABLES = 64
+_BUCKET_BITS = 15
 # For each byte value, the vote of its eight bits.
 _SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little") * 2.0 - 1
 _BYTE_PLACES = 256 * np.arange(8)
@@ -54,7 +63,7 @@ def likeness(first: Column, second: Column) -> Column:
     return 1 - F.bit_count(first.bitwiseXOR(second)) / BITS
 
 
-def near_pairs(prints: DataFrame, radius: int = 3, tile_side: int = TILE_SIDE) -> DataFrame:
+def near_pairs(prints: DataFrame, radius: int = RADIUS, tile_side: int = TILE_SIDE) -> DataFrame:
     """Each pair ``a`` < ``b`` of ``fingerprint`` values that differ in at most ``radius`` bits.
 
     Null fingerprints are left out.
@@ -62,7 +71,7 @@ def near_pairs(prints: DataFrame, radius: int = 3, tile_side: int = TILE_SIDE) -
     return _search(prints, radius, tile_side, _as_pairs, "a bigint, b bigint")
 
 
-def near_classes(prints: DataFrame, radius: int = 3, tile_side: int = TILE_SIDE) -> DataFrame:
+def near_classes(prints: DataFrame, radius: int = RADIUS, tile_side: int = TILE_SIDE) -> DataFrame:
     """Set ``class_id`` and ``n_links`` on each row of (``doc_id``, ``fingerprint``).
 
     The class is the smallest ``doc_id`` that steps of at most ``radius`` bits lead to. The links
@@ -92,11 +101,17 @@ def near_classes(prints: DataFrame, radius: int = 3, tile_side: int = TILE_SIDE)
 
 
 def table_masks(radius: int, n_fingerprints: int) -> np.ndarray:
-    """The key bits of each table, with keys long enough to part that many random fingerprints."""
+    """The key bits of each table, with keys long enough to part that many random fingerprints.
+
+    A wide radius would need thousands of such tables. It gets shorter keys, which leave more pairs
+    to compare and find the same ones.
+    """
     if not 0 <= radius < BITS // 4:
         raise ValueError(f"The radius must be from 0 to {BITS // 4 - 1}")
     n_blocks = radius + 1
-    while BITS * (n_blocks - radius) / n_blocks < n_fingerprints.bit_length():
+    while (lacking := n_fingerprints.bit_length() - BITS * (n_blocks - radius) / n_blocks) > 0:
+        if comb(n_blocks + 1, radius) > _FEW_TABLES and lacking <= _BUCKET_BITS:
+            break
         n_blocks += 1
     blocks = [sum(1 << bit for bit in range(first, BITS, n_blocks)) for first in range(n_blocks)]
     masks = [sum(chosen) for chosen in combinations(blocks, n_blocks - radius)]
@@ -131,13 +146,18 @@ def _search(
         for tile in (tile for batch in batches for tile in batch.to_pylist()):
             left = np.array(tile["left"], np.int64)
             right = left if tile["right"] is None else np.array(tile["right"], np.int64)
-            flipped = left[:, None] ^ right
-            first, second = np.nonzero(np.bitwise_count(flipped.view(np.uint64)) <= radius)
-            is_new = (flipped[first, second, None] & masks[: tile["bucket"]["table"]]).all(axis=1)
-            if right is left:
-                is_new &= first < second
-            if is_new.any():
-                yield report(left[first[is_new]], right[second[is_new]])
+            earlier_masks = masks[: tile["bucket"]["table"]]
+            for start in range(0, len(left), _STRIP_ROWS):
+                strip = left[start : start + _STRIP_ROWS]
+                others = left[start:] if right is left else right
+                flipped = (strip[:, None] ^ others).ravel()
+                near = np.flatnonzero(np.bitwise_count(flipped.view(np.uint64)) <= radius)
+                for mask in earlier_masks:
+                    near = near[flipped[near] & mask != 0]
+                first, second = np.divmod(near, len(others))
+                is_new = (first < second) | (right is not left)
+                if is_new.any():
+                    yield report(strip[first[is_new]], others[second[is_new]])
 
     return map_partitions(tiles, compare, schema)
 

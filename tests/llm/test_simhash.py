@@ -59,27 +59,45 @@ def test_likeness_falls_with_the_share_of_edits(spark):
     assert 1 == means[0] > means[10] > 0.9 > means[200] > 0.6 > means[1000] > 0.4
 
 
-@pytest.mark.parametrize(("radius", "tile_side"), [(0, 256), (3, 10), (8, 30)])
+@pytest.mark.parametrize(("radius", "tile_side"), [(0, 256), (3, 10), (8, 30), (10, 4096)])
 def test_each_near_pair_is_found_once(spark, radius, tile_side):
     prints = clustered_prints()
     result = near_pairs(table_of(spark, enumerate([None, *prints])), radius, tile_side)
     assert sorted(map(tuple, result.collect())) == within(prints, radius)
 
 
-def test_classes_and_link_counts_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("radius", [3, 10])
+def test_classes_and_link_counts_equal_those_of_all_pairs(spark, radius):
     prints = clustered_prints()
-    pairs, groups = within(prints, 3), {one: {one} for one in prints}
+    pairs, groups = within(prints, radius), {one: {one} for one in prints}
     for a, b in pairs:
         groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
     links = Counter(one for pair in pairs for one in pair)
     rows = [*enumerate(prints), (0, prints[0]), (None, prints[1])]
     expected = [(key, min(map(prints.index, groups[one])), links[one]) for key, one in rows]
-    result = near_classes(table_of(spark, [*rows, (-1, None), (-2, None)]), tile_side=10)
+    result = near_classes(table_of(spark, [*rows, (-1, None), (-2, None)]), radius, tile_side=10)
     assert in_order(result.select("doc_id", "class_id", "n_links").collect()) == in_order(
         [*expected, (-1, -1, 0), (-2, -2, 0)]
     )
 
 
+@pytest.mark.parametrize("tile_side", [200, 4096])
+def test_a_crowded_bucket_loses_no_pair(spark, tile_side):
+    prints = random.Random(0).sample(range(2**30), 600)
+    prints = [one & ~int(table_masks(10, len(prints))[0]) for one in prints]
+    result = near_pairs(table_of(spark, enumerate(prints)), 10, tile_side)
+    assert sorted(map(tuple, result.collect())) == within(prints, 10)
+
+
+def test_near_copies_share_a_class_and_other_texts_do_not(spark):
+    texts = [prose(500, seed) for seed in range(100)]
+    copies = [edited(text, 8, seed) for seed, text in enumerate(texts)]
+    prints = with_fingerprint(docs_of(spark, enumerate(texts + copies)))
+    classes = dict(near_classes(prints).select("doc_id", "class_id").collect())
+    assert all(classes[key] == key for key in range(100))
+    assert sum(classes[100 + key] == key for key in range(100)) >= 90
+
+
 def test_keys_grow_with_the_number_of_fingerprints():
     assert [len(table_masks(3, n)) for n in (10**4, 10**7, 10**9, 3 * 10**10)] == [4, 10, 20, 35]
 
