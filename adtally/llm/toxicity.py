@@ -148,7 +148,6 @@ def fit_toxicity(
     labels: DataFrame,
     k: int = 15,
     min_significance: float = 20.0,
-    min_lift: float = 20.0,
     max_examples: int = 50_000,
     max_terms: int = 100_000,
     max_postings: int = 2_000_000,
@@ -157,8 +156,8 @@ def fit_toxicity(
 
     The examples are a hash sample of at most ``max_examples`` labelled rows, indexed as far as
     ``max_postings`` allows; with ``max_terms`` this bounds the model that is broadcast. A term
-    needs a G statistic of ``min_significance``, and must be ``min_lift`` times as common in toxic
-    examples as in clean ones. Document frequencies come from all ``docs``.
+    needs a G statistic of ``min_significance``, whichever label it leans to. Document frequencies
+    come from all ``docs``.
 
     Labels with a null are ignored. Equal texts are one example, which is toxic if any of its
     labels says so. Without a toxic example every score is 0.
@@ -176,7 +175,7 @@ def fit_toxicity(
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     )
-    terms = _weigh(_select_terms(examples, min_significance, min_lift, max_terms), texts)
+    terms = _weigh(_select_terms(examples, min_significance, max_terms), texts)
     voters = _index_examples(examples, terms, max_postings, k)
     vote = voters.as_udf(docs.sparkSession)("text", "doc_id")["vote"]
     votes = examples.groupBy(F.round(vote, 3), "toxic").count().collect()
@@ -215,10 +214,8 @@ def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners, hash_spans(words.data, starts, np.full_like(lengths, n_bytes))
 
 
-def _select_terms(
-    examples: DataFrame, min_significance: float, min_lift: float, max_terms: int
-) -> np.ndarray:
-    """The terms whose weight leans to the toxic examples more than that of all terms does."""
+def _select_terms(examples: DataFrame, min_significance: float, max_terms: int) -> np.ndarray:
+    """The terms whose weight leans to either label more than that of all terms does."""
     schema = "term bigint, in_toxic bigint, in_clean bigint"
     sums = totals("in_toxic", "in_clean")
     weights = materialize(map_batches(examples, _weigh_by_label, schema).groupBy("term").agg(*sums))
@@ -229,8 +226,7 @@ def _select_terms(
         F.when(seen > 0, seen * F.log(seen / (share * (in_toxic + in_clean)))).otherwise(0)
         for seen, share in ((in_toxic, toxic_share), (in_clean, 1 - toxic_share))
     )
-    is_lifted = in_toxic * (1 - toxic_share) >= in_clean * toxic_share * min_lift
-    chosen = weights.where(is_lifted & (g >= min_significance)).orderBy(g.desc(), "term")
+    chosen = weights.where(g >= min_significance).orderBy(g.desc(), "term")
     terms = [row.term for row in chosen.limit(max_terms).collect()]
     return np.array(terms, np.int64).view(np.uint64)
 

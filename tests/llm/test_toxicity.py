@@ -81,6 +81,17 @@ def test_only_toxic_rows_go_whatever_else_is_odd(spark, model):
     assert model.score(docs_of(spark, [])).collect() == []
 
 
+def test_a_word_of_clean_examples_speaks_for_a_text(spark):
+    # Made up: "zonk" is an insult, except as the name of a card game.
+    endings = ["zonk", "zonk", "card game", "card game", "card game", "", "", ""]
+    rows = [(key, f"{prose(80, key)} {endings[key % 8]}") for key in range(800)]
+    games = [(key, f"{prose(80, key)} zonk card game") for key in range(802, 962, 8)]
+    labels = labels_of(spark, [(key, int(key % 8 < 2)) for key, _ in rows + games])
+    model = fit_toxicity(docs_of(spark, rows + games), labels)
+    scores = model.score(docs_of(spark, [(1, "you zonk"), (2, "the card game zonk")]))
+    assert dict(scores.select("doc_id", "predicted").collect()) == {1: 1, 2: 0}
+
+
 def test_the_sample_and_the_postings_are_bounded(docs, labels):
     assert len(fit_toxicity(docs, labels, max_examples=200, max_postings=60).voters.doc_ids) < 15
 
