@@ -57,6 +57,12 @@ def report_measures(batch_type: str, only: Column | None = None) -> list[Column]
     return hourly_measures(only) if batch_type == HOURLY else daily_measures(only)
 
 
+def report_sums(batch_type: str, only: Column | None = None) -> list[Column]:
+    """A report's views and clicks, which unlike its users add up over any parts of the events."""
+    views, clicks, _ = report_measures(batch_type, only)
+    return [views, clicks]
+
+
 def totals(*names: str) -> list[Column]:
     """The sums of the named columns, each keeping its name."""
     return [F.sum(name).alias(name) for name in names]

@@ -12,10 +12,13 @@ from adtally.workspace import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 HOT_KEY_ROWS = 100_000
+# So many rows fit a task that holds them all, in a sort or in a hash table.
+HELD_ROWS = 500_000
 
 _ROW_OVERHEAD_BYTES = 96
 _MIN_ROWS_PER_TASK = 100_000
 _MAX_ROWS_PER_TASK = 2_000_000
+_MOST_TASKS = 2**18
 
 
 def split_hot_keys(rows: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame, DataFrame]:
@@ -42,3 +45,15 @@ def spread_by(frame: DataFrame, key: str, n_rows: int) -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), n_rows // _MAX_ROWS_PER_TASK, 2)
     return frame.repartition(n_tasks, key)
+
+
+def in_bounded_tasks(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Partition up to ``n_rows`` by ``keys``, so that more rows make more tasks, not larger ones.
+
+    Groups and windows whose keys include these need no further shuffle. That pays where most
+    groups have a row or two: aggregating before the shuffle would save little, and would hold a
+    whole input split in memory, which in Parquet is many millions of events.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), -(-n_rows // HELD_ROWS), 2)
+    return rows.repartition(min(n_tasks, _MOST_TASKS), *keys)

@@ -10,8 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions import clock
-from adtally.functions.measures import daily_measures, hourly_measures, is_click, is_view, totals
-from adtally.schemas import GROUPING_FIELDS, check_grouping_field
+from adtally.functions.measures import (
+    daily_measures,
+    hourly_measures,
+    is_click,
+    is_view,
+    report_sums,
+    totals,
+)
+from adtally.operators.sizing import in_bounded_tasks
+from adtally.operators.user_load import UserLoad
+from adtally.schemas import DAILY, GROUPING_FIELDS, check_grouping_field
 
 WHOLE_SITE = "all"
 
@@ -83,21 +92,25 @@ def traffic_cube(events: DataFrame) -> DataFrame:
 
     ``DataFrame.cube`` would shuffle every user once per level. Here events are reduced to a row
     per user and finest group, a user's rows are brought together, and the eight levels are
-    deduplicated where they lie. A crawler has no more such rows than the result has.
+    deduplicated where they lie. Those tasks are sized for all eight, so that they do not spill.
     """
     flags = {"day": 4, "placement_id": 2, "banner_id": 1}
     level = F.col("level")
     kept = {name: F.when(level.bitwiseAND(flag) == 0, F.col(name)) for name, flag in flags.items()}
-    views, clicks, users = daily_measures()
+    load, sums = UserLoad.of(events), totals("n_views", "n_clicks")
+    finest = (
+        load.spread(events.select("*", clock.epoch_day()), "day")
+        .groupBy("user_id", "salt", *flags)
+        .agg(*report_sums(DAILY))
+    )
     return (
-        events.select("*", clock.epoch_day())
-        .groupBy("user_id", *flags)
-        .agg(views, clicks)
-        .repartition("user_id")
+        in_bounded_tasks(finest, load.n_rows * 2 ** len(flags), "user_id", "salt")
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(sum(flags.values())))))
         .withColumns(kept)
+        .groupBy(level, *flags, "user_id", "salt")
+        .agg(*sums)
         .groupBy(level, *flags)
-        .agg(*totals("n_views", "n_clicks"), users)
+        .agg(*sums, load.users_who().alias("distinct_users"))
         .transform(clock.label_days)
     )
 
