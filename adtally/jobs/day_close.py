@@ -1,17 +1,18 @@
 """Close each day on schedule, and once more if batches come after that.
 
 After midnight the schedule looks for the day's 24 batches, tries again a few times, and reports in
-any case. However many days and runs are due, the events are read once.
+any case. However many days and runs are due, the events are measured once and aggregated once.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally import log_texts
-from adtally.functions.measures import daily_measures
+from adtally.functions.measures import report_sums
 from adtally.jobs.output import Output
 from adtally.operators.batches import BATCHES_PER_DAY, closing_runs
 from adtally.operators.traffic import stats_per_field
+from adtally.operators.user_load import UserLoad
 from adtally.schemas import DAILY, GROUPING_FIELDS
 from adtally.sinks.reports import Report
 from adtally.workspace import materialize
@@ -24,10 +25,11 @@ def close_days(files: DataFrame, events: DataFrame, output: Output) -> DataFrame
     a warning, which its rows repeat beside ``run_no`` and the ``retries`` that it waited for.
     """
     with output.logging_failed_call(DAILY, GROUPING_FIELDS, "the scheduled days"):
-        runs = materialize(closing_runs(files).withColumn("run", F.struct("date", "run_no")))
+        runs = materialize(closing_runs(files).withColumn("run", F.monotonically_increasing_id()))
         due = runs.drop("file_ids").orderBy("date").collect()
         seen = events.join(runs.select("run", F.explode("file_ids").alias("file_id")), "file_id")
-        stats = materialize(stats_per_field(seen, GROUPING_FIELDS, "run", daily_measures()))
+        sums, load = report_sums(DAILY), UserLoad.of(events)
+        stats = materialize(stats_per_field(seen, GROUPING_FIELDS, "run", sums, load=load))
     rows = stats.join(runs, "run")
 
     for run_no in (1, 2):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from adtally import log_texts
 from adtally.functions.batch_names import parse_batch_name
 from adtally.functions.clock import TIME_FORMAT
-from adtally.functions.measures import report_measures
+from adtally.functions.measures import report_sums
 from adtally.jobs.output import HOURLY_PERIOD_FORMAT, LOG_DAYS, Output, with_period_columns
 from adtally.jobs.upkeep import survival_records
 from adtally.operators import quality
@@ -180,7 +180,7 @@ class ReportJobs:
             if self._drop_incomplete:
                 stats = self._stats_of_survivors(events, batch_type, logged_as, fields)
             else:
-                stats = stats_per_field(events, fields, "period", report_measures(batch_type))
+                stats = stats_per_field(events, fields, "period", report_sums(batch_type))
                 stats = materialize(stats) if len(fields) > 1 else stats
             empty = self._output.reports.publish(reports, with_period_columns(stats, batch_type))
             self._output.log_empty({report: reports[report] for report in empty})

@@ -8,11 +8,12 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.measures import report_measures
+from adtally.functions.measures import report_sums
 from adtally.jobs.output import Output, hourly_period, with_period_columns
 from adtally.operators.batches import rows_of_files
 from adtally.operators.run_history import batches_of_unsettled_days, unreported_batches
 from adtally.operators.traffic import stats_per_field
+from adtally.operators.user_load import UserLoad
 from adtally.schemas import DAILY, HOURLY
 from adtally.sinks.reports import Report
 from adtally.sources.tables import local_table
@@ -59,7 +60,8 @@ def _make_reports(
     reports = {Report(batch_type, field, batch.period): batch.batch_timestamp for batch in batches}
     with output.logging_outcome(reports):
         rows = rows_of_files(events, [batch.file_id for batch in batches]).join(due, "file_id")
-        stats = materialize(stats_per_field(rows, [field], "period", report_measures(batch_type)))
+        sums, load = report_sums(batch_type), UserLoad.of(rows)
+        stats = materialize(stats_per_field(rows, [field], "period", sums, load=load))
         output.reports.publish(reports, with_period_columns(stats, batch_type))
     periods = due.drop("file_id").distinct()
     return stats.join(periods, "period").withColumnRenamed("key_value", field)

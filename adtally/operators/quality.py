@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions import clock
-from adtally.functions.measures import is_view, one_if, report_measures, totals
+from adtally.functions.measures import is_view, one_if, report_sums, totals
 from adtally.operators.traffic import stats_per_field
 from adtally.schemas import DAILY, EVENT_FIELDS, GROUPING_FIELDS, check_grouping_field
 from adtally.workspace import materialize
@@ -61,7 +61,7 @@ def stats_with_survival(
     """
     has_user = F.col("user_id").isNotNull()
     counts = [F.count("*").alias("n_events"), F.count_if(has_user).alias("n_kept")]
-    stats = stats_per_field(events, fields, period, report_measures(batch_type, has_user) + counts)
+    stats = stats_per_field(events, fields, period, report_sums(batch_type, has_user) + counts)
     return stats.withColumn("n_kept", F.nvl2("key_value", "n_kept", F.lit(0)))
 
 

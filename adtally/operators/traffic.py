@@ -41,28 +41,39 @@ def stats_per_field(
     events: DataFrame,
     fields: Sequence[str],
     period: str,
-    aggregates: Sequence[Column],
+    sums: Sequence[Column],
     with_site_total: bool = False,
+    load: UserLoad | None = None,
 ) -> DataFrame:
     """Aggregate by the column ``period`` with each of ``fields`` in turn, in one scan.
 
-    Returns ``grouping_field``, ``key_value``, the period and the aggregates.
+    Returns ``grouping_field``, ``key_value``, the period, the ``sums`` and ``distinct_users``.
+    Given their ``load``, the events first go to bounded tasks by user and period. Events from text
+    files do without: a split of those holds few rows, and measuring would parse them again.
     """
-    sets = [[period, check_grouping_field(field)] for field in fields]
-    if with_site_total:
-        sets.append([period])
-    names = [F.when(F.grouping(field) == 0, field) for field in fields]
-    stats = events.groupingSets(sets, period, *fields).agg(
-        F.coalesce(*names, F.lit(WHOLE_SITE)).alias("grouping_field"), *aggregates
+    names = [*map(check_grouping_field, fields), *[WHOLE_SITE] * with_site_total]
+    values = F.array(*(F.lit(None) if name == WHOLE_SITE else F.col(name) for name in names))
+    if load:
+        rows, visitor, users = load.spread(events, period), ["user_id", "salt"], load.users_who()
+    else:
+        rows, visitor, users = events, ["user_id"], F.count("user_id")
+    keys = ["grouping_field", "key_value", period]
+    per_user = (
+        rows.select("*", F.posexplode(values).alias("grouping_field", "key_value"))
+        .groupBy(*keys, *visitor)
+        .agg(*sums)
+    )
+    return (
+        per_user.groupBy(*keys)
+        .agg(*totals(*per_user.columns[-len(sums) :]), users.alias("distinct_users"))
+        .withColumn("grouping_field", F.lit(names)[F.col("grouping_field")])
     )
-    figures = stats.columns[-len(aggregates) :]
-    return stats.select("grouping_field", F.coalesce(*fields).alias("key_value"), period, *figures)
 
 
 def daily_stats_all_fields(events: DataFrame) -> DataFrame:
     """The daily statistics by placement, by page and for the whole site."""
     dated = events.select("*", clock.epoch_day())
-    stats = stats_per_field(dated, GROUPING_FIELDS, "day", daily_measures(), with_site_total=True)
+    stats = stats_per_field(dated, GROUPING_FIELDS, "day", report_sums(DAILY), with_site_total=True)
     return clock.label_days(stats)
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from adtally.operators import sizing
 from adtally.plans import (
+    reports_sql,
     traffic_sql,
 )
 from adtally.plans.catalogue import all_queries
@@ -83,3 +84,7 @@ def agrees_with_sql(in_small_tasks, one_file):
 
 def test_cube(agrees_with_sql):
     agrees_with_sql("traffic_cube", traffic_sql.TRAFFIC_CUBE)
+
+
+def test_day_close(agrees_with_sql):
+    agrees_with_sql("scheduled_day_close", reports_sql.SCHEDULED_DAY_CLOSE)
