@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions import clock
 from adtally.functions.measures import is_click, is_view, totals
-from adtally.operators.sizing import HOT_KEY_ROWS, split_hot_keys
+from adtally.operators.sizing import HOT_KEY_ROWS, in_bounded_tasks, split_hot_keys
 from adtally.schemas import VIEW
 
 # How long a user may pause within a visit, and how long after a view a click is credited to it.
@@ -31,10 +31,11 @@ def user_sessions(
     are found among the buckets' first and last times and then joined back to the events.
     """
     time = F.col("timestamp").cast("bigint")
-    spans = events.dropna(subset=["user_id", "timestamp"]).withColumns(
-        {"start_ts": time, "end_ts": time, "bucket": clock.whole_periods(time, max_pause)}
-    )
-    usual, busy = split_hot_keys(spans, "user_id", hot_rows)
+    span = {"start_ts": time, "end_ts": time, "bucket": clock.whole_periods(time, max_pause)}
+    timed = events.dropna(subset=["user_id", "timestamp"])
+    usual, busy = split_hot_keys(timed, "user_id", hot_rows)
+    usual = in_bounded_tasks(usual, events.count(), "user_id").withColumns(span)
+    busy = busy.withColumns(span)
     buckets = _number_visits(busy.groupBy("user_id", "bucket").agg(*_extent()), max_pause)
     busy = busy.join(buckets.drop("start_ts", "end_ts"), ["user_id", "bucket"])
     return _summarise_visits(_number_visits(usual, max_pause)).unionByName(_summarise_visits(busy))

@@ -8,6 +8,7 @@ import pytest
 
 from adtally.operators import sizing
 from adtally.plans import (
+    journeys_sql,
     reports_sql,
     traffic_sql,
 )
@@ -88,3 +89,7 @@ def test_cube(agrees_with_sql):
 
 def test_day_close(agrees_with_sql):
     agrees_with_sql("scheduled_day_close", reports_sql.SCHEDULED_DAY_CLOSE)
+
+
+def test_sessions(agrees_with_sql):
+    agrees_with_sql("user_sessions", journeys_sql.USER_SESSIONS)
