@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from adtally.functions import clock
 from adtally.functions.measures import is_click, is_view, totals
 from adtally.operators.sizing import HOT_KEY_ROWS, in_bounded_tasks, split_hot_keys
+from adtally.operators.user_load import UserLoad
 from adtally.schemas import VIEW
 
 # How long a user may pause within a visit, and how long after a view a click is credited to it.
@@ -67,8 +68,10 @@ def attribute_clicks(events: DataFrame, max_wait: int = MAX_PAUSE) -> DataFrame:
     )
 
 
-def mark_repeats_and_earned_clicks(rows: DataFrame, max_wait: int = MAX_PAUSE) -> DataFrame:
-    """Add ``is_repeat`` and ``is_earned`` to whole views and clicks, no two alike in a file.
+def mark_repeats_and_earned_clicks(
+    rows: DataFrame, load: UserLoad, max_wait: int = MAX_PAUSE
+) -> DataFrame:
+    """Each different whole view or click of a file, with ``count``, ``is_repeat``, ``is_earned``.
 
     An event is a repeat in all but the first of its files. A click is earned if it is the first
     after a view of the same ad, at most ``max_wait`` seconds later.
@@ -80,7 +83,15 @@ def mark_repeats_and_earned_clicks(rows: DataFrame, max_wait: int = MAX_PAUSE) -
         "is_repeat": ((pause == 0) & (type_before == F.col("event_type"))).eqNullSafe(True),
         "is_earned": (is_click() & (type_before == VIEW) & (pause <= max_wait)).eqNullSafe(True),
     }
-    return _in_slices(rows, max_wait).withColumns(marks).where(_in_own_slice()).drop("slice")
+    usual = rows.where(~load.is_busy()).withColumn("count", F.lit(1))
+    busy = rows.where(load.is_busy()).groupBy(*rows.columns).count()
+    sliced = _in_slices(usual.unionByName(busy), max_wait)
+    counted = (
+        in_bounded_tasks(sliced, load.n_rows, *AD_IDS, "slice")
+        .groupBy(*rows.columns, "slice")
+        .agg(*totals("count"))
+    )
+    return counted.withColumns(marks).where(_in_own_slice()).drop("slice")
 
 
 def label_views(

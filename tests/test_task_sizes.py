@@ -10,6 +10,7 @@ from adtally.operators import sizing
 from adtally.plans import (
     journeys_sql,
     reports_sql,
+    stores_sql,
     traffic_sql,
 )
 from adtally.plans.catalogue import all_queries
@@ -93,3 +94,7 @@ def test_day_close(agrees_with_sql):
 
 def test_sessions(agrees_with_sql):
     agrees_with_sql("user_sessions", journeys_sql.USER_SESSIONS)
+
+
+def test_net_traffic(agrees_with_sql):
+    agrees_with_sql("net_traffic_report", stores_sql.NET_TRAFFIC_REPORT)
