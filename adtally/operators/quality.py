@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adtally.functions import clock
 from adtally.functions.measures import is_view, one_if, report_sums, totals
 from adtally.operators.traffic import stats_per_field
+from adtally.operators.user_load import UserLoad
 from adtally.schemas import DAILY, EVENT_FIELDS, GROUPING_FIELDS, check_grouping_field
 from adtally.workspace import materialize
 
@@ -52,16 +53,21 @@ def hourly_survival(events: DataFrame) -> DataFrame:
 
 
 def stats_with_survival(
-    events: DataFrame, fields: Sequence[str], period: str, batch_type: str
+    events: DataFrame,
+    fields: Sequence[str],
+    period: str,
+    batch_type: str,
+    load: UserLoad | None = None,
 ) -> DataFrame:
     """Per field, key and ``period``: a report's figures over the complete events, in one scan.
 
     ``n_events`` counts all events and ``n_kept`` the complete ones. Rows in which none is kept
-    serve only for these two counts.
+    serve only for these two counts. ``load`` sizes the tasks, as in :func:`stats_per_field`.
     """
     has_user = F.col("user_id").isNotNull()
     counts = [F.count("*").alias("n_events"), F.count_if(has_user).alias("n_kept")]
-    stats = stats_per_field(events, fields, period, report_sums(batch_type, has_user) + counts)
+    sums = report_sums(batch_type, has_user) + counts
+    stats = stats_per_field(events, fields, period, sums, load=load)
     return stats.withColumn("n_kept", F.nvl2("key_value", "n_kept", F.lit(0)))
 
 
@@ -73,8 +79,9 @@ def survival_per_field(stats: DataFrame, period: str) -> DataFrame:
 
 def filtered_daily_stats(events: DataFrame) -> DataFrame:
     """Daily statistics for both fields over the complete events, with the share that was kept."""
+    dated = events.select("*", clock.epoch_day())
     return (
-        stats_with_survival(events.select("*", clock.epoch_day()), GROUPING_FIELDS, "day", DAILY)
+        stats_with_survival(dated, GROUPING_FIELDS, "day", DAILY, UserLoad.of(events))
         .where(F.col("n_kept") > 0)
         .select("*", survival_rate())
         .drop("n_events", "n_kept")

@@ -9,6 +9,7 @@ import pytest
 from adtally.operators import sizing
 from adtally.plans import (
     journeys_sql,
+    quality_sql,
     reports_sql,
     stores_sql,
     traffic_sql,
@@ -98,3 +99,7 @@ def test_sessions(agrees_with_sql):
 
 def test_net_traffic(agrees_with_sql):
     agrees_with_sql("net_traffic_report", stores_sql.NET_TRAFFIC_REPORT)
+
+
+def test_filtered_statistics(agrees_with_sql):
+    agrees_with_sql("qc_filtered_stats", quality_sql.QC_FILTERED_STATS)
