@@ -72,8 +72,10 @@ def stats_per_field(
 
 def daily_stats_all_fields(events: DataFrame) -> DataFrame:
     """The daily statistics by placement, by page and for the whole site."""
-    dated = events.select("*", clock.epoch_day())
-    stats = stats_per_field(dated, GROUPING_FIELDS, "day", report_sums(DAILY), with_site_total=True)
+    dated, sums = events.select("*", clock.epoch_day()), report_sums(DAILY)
+    stats = stats_per_field(
+        dated, GROUPING_FIELDS, "day", sums, with_site_total=True, load=UserLoad.of(events)
+    )
     return clock.label_days(stats)
 
 

@@ -103,3 +103,7 @@ def test_net_traffic(agrees_with_sql):
 
 def test_filtered_statistics(agrees_with_sql):
     agrees_with_sql("qc_filtered_stats", quality_sql.QC_FILTERED_STATS)
+
+
+def test_daily_statistics(agrees_with_sql):
+    agrees_with_sql("daily_stats_both", traffic_sql.DAILY_STATS_BOTH)
