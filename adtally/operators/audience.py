@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions import clock
 from adtally.functions.measures import is_click, is_view, totals
+from adtally.operators.user_load import UserLoad
 from adtally.schemas import check_grouping_field
 from adtally.workspace import materialize
 
@@ -52,25 +53,22 @@ def top_pages(events: DataFrame, places: int = 10) -> DataFrame:
 def slot_audience(events: DataFrame) -> DataFrame:
     """Split the audience of each placement on each page into viewers, clickers and both."""
     slot = ("page_id", "placement_id")
+    load = UserLoad.of(events)
     per_user = (
-        events.where(is_view() | is_click())
-        .groupBy(*slot, "user_id")
+        load.spread(events.where(is_view() | is_click()), "page_id")
+        .groupBy(*slot, "user_id", "salt")
         .agg(F.count_if(is_view()).alias("views"), F.bool_or(is_click()).alias("clicked"))
     )
     viewed, clicked = F.col("views") > 0, F.col("clicked")
-
-    def users_who(condition: Column) -> Column:
-        return F.count(F.when(condition, F.col("user_id")))
-
     page_views = F.sum("views").over(Window.partitionBy("page_id"))
     return (
         per_user.groupBy(*slot)
         .agg(
             *totals("views"),
-            users_who(viewed).alias("viewers"),
-            users_who(clicked).alias("clickers"),
-            users_who(viewed & clicked).alias("both_users"),
-            F.count("user_id").alias("distinct_users"),
+            load.users_who(viewed).alias("viewers"),
+            load.users_who(clicked).alias("clickers"),
+            load.users_who(viewed, clicked).alias("both_users"),
+            load.users_who().alias("distinct_users"),
         )
         .withColumn("view_share", F.try_divide("views", page_views))
     )

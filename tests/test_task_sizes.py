@@ -8,6 +8,7 @@ import pytest
 
 from adtally.operators import sizing
 from adtally.plans import (
+    audience_sql,
     journeys_sql,
     quality_sql,
     reports_sql,
@@ -107,3 +108,7 @@ def test_filtered_statistics(agrees_with_sql):
 
 def test_daily_statistics(agrees_with_sql):
     agrees_with_sql("daily_stats_both", traffic_sql.DAILY_STATS_BOTH)
+
+
+def test_slot_audience(agrees_with_sql):
+    agrees_with_sql("page_slot_audience", audience_sql.PAGE_SLOT_AUDIENCE)
