@@ -86,12 +86,19 @@ def calendar_stats(events: DataFrame, field: str) -> DataFrame:
     )
     # A bit per day of the period avoids a second distinct count, which would triple the shuffle.
     days_seen = F.bit_or(F.expr("shiftleft(1L, int(day - first_day))"))
+    dated = events.dropna(subset="timestamp").select("*", clock.epoch_day())
+    field, load = check_grouping_field(field), UserLoad.of(events)
     return (
-        events.dropna(subset="timestamp")
-        .select("*", clock.epoch_day())
+        load.spread(dated, field)
         .select("*", periods.alias("period", "first_day"))
-        .groupBy("period", "first_day", check_grouping_field(field))
-        .agg(*daily_measures(), F.bit_count(days_seen).cast("bigint").alias("active_days"))
+        .groupBy("period", "first_day", field, "user_id", "salt")
+        .agg(*report_sums(DAILY), days_seen.alias("days_seen"))
+        .groupBy("period", "first_day", field)
+        .agg(
+            *totals("n_views", "n_clicks"),
+            load.users_who().alias("distinct_users"),
+            F.bit_count(F.bit_or("days_seen")).cast("bigint").alias("active_days"),
+        )
         .withColumn("first_day", clock.date_label("first_day"))
         .withColumnRenamed("first_day", "period_start")
     )

@@ -112,3 +112,7 @@ def test_daily_statistics(agrees_with_sql):
 
 def test_slot_audience(agrees_with_sql):
     agrees_with_sql("page_slot_audience", audience_sql.PAGE_SLOT_AUDIENCE)
+
+
+def test_calendar_statistics(agrees_with_sql):
+    agrees_with_sql("weekly_monthly_stats", traffic_sql.WEEKLY_MONTHLY_STATS)
