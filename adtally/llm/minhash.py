@@ -199,21 +199,22 @@ def _pairs_across(
 def _pooled(members: DataFrame) -> DataFrame:
     """Make one pool of the buckets with the same ``largest`` component, if that saves comparisons.
 
-    A crowd of copies and the few texts that just miss it meet again in hundreds of tables.
+    A crowd of copies and the few texts that just miss it meet again in hundreds of tables. A pool
+    is filled from one row per node, not from one per node and table.
     """
-    settled, is_pool = F.col("component") == F.col("largest"), F.col("saving").isNotNull()
+    settled = F.col("component") == F.col("largest")
     comparisons = F.count_if(~settled) * F.count("*")
     apart = members.groupBy("largest", "bucket").agg(comparisons.alias("saving")).drop("bucket")
-    together = members.select("largest", "node", "component").distinct()
+    together = materialize(members.select("largest", "node", "component").distinct())
     savings = apart.union(together.groupBy("largest").agg(-comparisons))
     pools = materialize(savings.groupBy("largest").agg(*totals("saving")).where("saving > 0"))
-    key = F.when(is_pool, F.col("largest")).otherwise(F.col("bucket"))
-    bucket = F.struct(is_pool.alias("is_pool"), key.alias("key"))
-    return (
-        members.join(pools, "largest", "left")
-        .select(bucket.alias("bucket"), "node", "component", settled.alias("settled"))
-        .distinct()
-    )
+
+    def placed(rows: DataFrame, is_pool: bool, key: str) -> DataFrame:
+        bucket = F.struct(F.lit(is_pool).alias("is_pool"), F.col(key).alias("key"))
+        return rows.select(bucket.alias("bucket"), "node", "component", settled.alias("settled"))
+
+    pooled = placed(together.join(pools, "largest", "left_semi"), True, "largest")
+    return pooled.union(placed(members.join(pools, "largest", "left_anti"), False, "bucket"))
 
 
 def _sign(batch: pa.RecordBatch, minhash: MinHash) -> list:

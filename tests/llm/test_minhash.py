@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from adtally.llm.minhash import MinHash, drop_near_copies, near_groups
+from adtally.llm.minhash import MinHash, _pooled, drop_near_copies, near_groups
 from tests.llm.support import docs_of, edited, in_order, prose, words
 
 
@@ -47,6 +47,19 @@ def test_the_threshold_is_inclusive_and_odd_ids_are_ranked(spark):
     assert in_order(kept.select("doc_id").collect()) == in_order(ids)
 
 
+def test_a_crowd_enters_its_pool_once_and_not_once_per_bucket(spark, capsys):
+    crowd = [(bucket, node, node // 9, 0) for bucket in range(50) for node in range(10)]
+    members = [*crowd, (99, 20, 20, 20), (99, 21, 21, 20)]
+    schema = "bucket bigint, node bigint, component bigint, largest bigint"
+    placed = _pooled(spark.createDataFrame(members, schema))
+    expected = [((False, 99), 20, 20, True), ((False, 99), 21, 21, False)]
+    expected += [((True, 0), node, node // 9, node < 9) for node in range(10)]
+    assert sorted(placed.collect()) == expected
+    # No aggregation follows the joins, so these make no more rows than the result has.
+    placed.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
 def test_a_link_is_hardly_ever_missed():
     assert MinHash().miss_probability(0.75) == pytest.approx(4.6e-6, rel=0.05)
     assert MinHash().miss_probability(0.1) > 0.999
