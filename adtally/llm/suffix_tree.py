@@ -45,6 +45,7 @@ _BATCHES_AT_ONCE = 4
 # A word or phrase with this share of a shard's tokens is spread over several tasks.
 _HOT_SHARE = 1 / 16
 # Shards are worked off in so many passes, and only one pass has its shuffle on disk at a time.
+_COUNTING_PASSES = 2
 _WEIGHING_PASSES = 3
 _SCORING_PASSES = 6
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -114,12 +115,16 @@ def fit_suffix_tree(
     the corpus is. Its count times its Kullback-Leibler divergence from its parent must
     exceed ``penalty`` times what the Bayesian information criterion charges for its followers.
     The suffixes of a retained context are retained too. Without rows, every token is unknown.
+
+    A task holds a token once for each depth of context, the root's too, and so often it counts
+    towards ``tokens_per_shard``.
     """
     broadcast = docs.sparkSession.sparkContext.broadcast
     texts = docs.select(whole_text().alias("text"))
     sizes = map_batches(texts, lambda batch: [_tokens(batch["text"]).lengths], "n bigint")
     n_texts, n_tokens = (total or 0 for total in sizes.agg(F.count("n"), F.sum("n")).first())
-    shards = Layout.even(n_tokens, tokens_per_shard)
+    n_held = (max_depth + 1) * n_tokens
+    shards = Layout.even(n_held, tokens_per_shard)
     hot_count = max(min_count, _HOT_SHARE * n_tokens / shards.n_shards)
 
     by_context = Layout.even(max_depth * n_tokens, tokens_per_shard)
@@ -127,16 +132,16 @@ def fit_suffix_tree(
     hot = frequent.where(F.col("n") >= hot_count)
     words, n = _numbers(hot.where("is_word"))
     hot_words = pd.Series(n, np.where(words == _START, np.uint64(_END), words))
-    counts = _stored(_count(texts, broadcast(Sieve.of(frequent)), max_depth, hot_words, shards))
+    counts = _count(texts, broadcast(Sieve.of(frequent)), max_depth, hot_words, shards)
     candidates = _stored(_statistics(counts, hot_words, min_count))
     contexts = _stored(_prune(candidates, max_depth, penalty))
 
     n_words = len(hot_words) + sum(row.n_followers for row in contexts.where("hash = 0").collect())
     unknown_score = float(np.log10(ADDED_COUNT / (n_tokens + ADDED_COUNT * (n_words + 1))))
     hot_phrases = hot.select("hash", "n").union(_longest_phrases(counts, max_depth, hot_count))
-    (phrases, n), per_token = _numbers(hot_phrases), max_depth + 1
+    phrases, n = _numbers(hot_phrases)
     loads = np.insert(phrases, 0, ROOT), np.insert(np.minimum(n, n_texts), 0, n_texts)
-    lanes = Layout.balanced(per_token * n_tokens, per_token * tokens_per_shard, *loads)
+    lanes = Layout.balanced(n_held, tokens_per_shard, *loads)
     weights = _weigh(counts, contexts, hot_words, unknown_score, lanes)
     sieve = broadcast(Sieve.of(contexts))
     return SuffixTreeModel(contexts, weights, lanes, sieve, max_depth, n_tokens, unknown_score)
@@ -221,11 +226,11 @@ def _frequent(texts: DataFrame, max_depth: int, min_count: int, shards: Layout)
     return map_partitions(cells, in_shard, "hash bigint, is_word boolean, n bigint")
 
 
-def _in_longest_contexts(tokens: Ragged, sieve: Sieve, max_depth: int) -> Followers:
-    """Count each token in the longest context that passes the ``sieve`` with all its suffixes."""
-    states, at = np.zeros(len(tokens.values), np.int64), np.arange(len(tokens.values))
+def _in_longest_contexts(words: np.ndarray, histories: list[np.ndarray], sieve: Sieve) -> Followers:
+    """Count each word in the longest context that passes the ``sieve`` with all its suffixes."""
+    states, at = np.zeros(len(words), np.int64), np.arange(len(words))
     levels, n_contexts = [(np.zeros(1, np.uint64), [ROOT], [0])], 1
-    for depth, history in enumerate(_histories(tokens, max_depth), start=1):
+    for depth, history in enumerate(histories, start=1):
         at = at[sieve.passes(history[at])]
         numbers, hashes = pd.factorize(history[at])
         parents = np.zeros(len(hashes), np.int64)
@@ -233,7 +238,7 @@ def _in_longest_contexts(tokens: Ragged, sieve: Sieve, max_depth: int) -> Follow
         states[at] = n_contexts + numbers
         levels.append((hashes, parents, np.full_like(parents, depth)))
         n_contexts += len(hashes)
-    ones = Entries(tokens.values, states, np.ones_like(states))
+    ones = Entries(words, states, np.ones_like(states))
     return Followers.total([Followers(ones, *map(np.concatenate, zip(*levels, strict=True)))])
 
 
@@ -245,11 +250,18 @@ def _count(
     Either way, a word's counts in a context and in all its suffixes but the root are in one shard.
     """
 
-    def in_batch(batch: pa.RecordBatch) -> list:
-        followers = _in_longest_contexts(_tokens(batch["text"]), sieve.value, max_depth)
-        words = followers.counts.words
-        is_hot = hot_words.index.get_indexer(words) >= 0
-        routes = np.where(is_hot, extend(words, followers.newest_words()), words)
+    def routed(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+        return np.where(hot_words.index.get_indexer(words) >= 0, extend(words, before), words)
+
+    def in_batch(chosen: range, batch: pa.RecordBatch) -> list:
+        tokens = _tokens(batch["text"])
+        before = next(_histories(tokens, 1))
+        at = shards.places_in(chosen, routed(tokens.values, before * sieve.value.passes(before)))
+        if not len(at):
+            return [[], [], []]
+        histories = [history[at] for history in _histories(tokens, max_depth)]
+        followers = _in_longest_contexts(tokens.values[at], histories, sieve.value)
+        routes = routed(followers.counts.words, followers.newest_words())
         order = np.argsort(routes)
         rows = [
             (shard, *followers.take(np.sort(piece.values)).pack())
@@ -257,14 +269,18 @@ def _count(
         ]
         return list(map(list, zip(*rows, strict=True)))
 
-    def in_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+    def in_shard(first: int, batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
         if followers := Followers.total(_unpacked(batches)):
-            row = (TaskContext.get().partitionId(), *followers.with_suffixes().pack())
+            row = (first + TaskContext.get().partitionId(), *followers.with_suffixes().pack())
             yield [[value] for value in row]
 
-    schema = "shard int, counts binary, contexts binary"
-    cells = map_batches(texts, in_batch, schema, _BATCHES_AT_ONCE)
-    return map_partitions(cells.repartitionById(shards.n_shards, "shard"), in_shard, schema)
+    def counted(chosen: range) -> DataFrame:
+        schema = "shard int, counts binary, contexts binary"
+        cells = map_batches(texts, partial(in_batch, chosen), schema, _BATCHES_AT_ONCE)
+        cells = cells.repartitionById(len(chosen), F.col("shard") - chosen.start)
+        return _stored(map_partitions(cells, partial(in_shard, chosen.start), schema))
+
+    return reduce(DataFrame.union, map(counted, shards.split(_COUNTING_PASSES)))
 
 
 def _whole_counts(counts: Entries, hot_words: pd.Series) -> tuple[np.ndarray, np.ndarray]:

@@ -105,6 +105,14 @@ def test_a_full_sieve_changes_no_score(spark, monkeypatch):
     assert [row[1:] for row in result] == [pytest.approx(plain.row(one), rel=1e-9) for one in asked]
 
 
+def test_shards_leave_room_for_a_token_at_every_depth(spark):
+    texts = [prose(99, seed % 2, 50) for seed in range(40)]
+    model = fit_suffix_tree(docs_of(spark, enumerate(texts)), tokens_per_shard=400)
+    assert model.layout.n_shards * 400 >= 4 * model.n_tokens > 32 * 400
+    (row,) = model.score(docs_of(spark, [(1, texts[0])])).collect()
+    assert row[1:] == pytest.approx(PlainTree(texts, least=20).row(texts[0]), rel=1e-9)
+
+
 def test_the_chances_of_all_next_tokens_add_up_to_one():
     plain = PlainTree(TRAINING[3:], least=20)
     for history in [("c", "a", "b"), (END, END, END), ("no", "such", "words")]:
