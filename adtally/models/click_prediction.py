@@ -8,12 +8,14 @@ model hold one for each of billions of users.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate, zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import totals
 from adtally.operators.journeys import label_views
+from adtally.operators.sizing import table_bytes
 from adtally.workspace import materialize
 
 # The effects in the order in which they are fitted, each with the weight of its prior in clicks.
@@ -24,13 +26,23 @@ EFFECTS = {
     ("user_id",): 5.0,
 }
 
+# A summary by one of these fields would be nearly as large as the examples.
+_MANY_VALUED = {"page_id", "user_id"}
+# So much of a larger table is broadcast, if that spares this share of the views a shuffle.
+_COMMON_BYTES = 16 * 2**20
+_LEAST_COMMON_SHARE = 1 / 3
+
 
 @dataclass(frozen=True)
 class ClickModel:
-    """A base rate and tables of a ``factor`` per combination of their other columns."""
+    """A base rate and tables of a ``factor`` per combination of their other columns.
+
+    ``common`` repeats the most viewed rows of each large table. It changes no score.
+    """
 
     base_rate: float
     factors: tuple[DataFrame, ...] = ()
+    common: tuple[DataFrame | None, ...] = ()
 
     @classmethod
     def fit(
@@ -38,27 +50,29 @@ class ClickModel:
     ) -> "ClickModel":
         """Learn from views with a boolean column ``clicked``.
 
-        Effects that do not involve the user are fitted on a summary, without a further scan.
+        Effects that involve neither user nor page are fitted on a summary, without a further scan.
         """
         counted = examples.withColumns({"views": F.lit(1), "clicks": F.col("clicked").cast("int")})
-        ad_fields = sorted({field for fields in effects for field in fields} - {"user_id"})
+        ad_fields = sorted({field for fields in effects for field in fields} - _MANY_VALUED)
         summary = materialize(counted.groupBy(*ad_fields).agg(*totals("views", "clicks")))
         model = cls(summary.agg(F.sum("clicks") / F.sum("views")).first()[0] or 0.0)
         expected = F.sum(F.col("views") * F.col("probability"))
         for fields, prior in effects.items():
-            scored = model.score(counted if "user_id" in fields else summary)
+            scored = model.score(summary if _MANY_VALUED.isdisjoint(fields) else counted)
             ratio = (F.sum("clicks") + prior) / (expected + prior)
-            factor = materialize(scored.groupBy(*fields).agg(ratio.alias("factor")))
-            model = cls(model.base_rate, (*model.factors, factor))
+            table = scored.groupBy(*fields).agg(ratio.alias("factor"), *totals("views"))
+            table = materialize(table)
+            factors = (*model.factors, table.drop("views"))
+            common = None if _MANY_VALUED.isdisjoint(fields) else _most_viewed(table, fields)
+            model = cls(model.base_rate, factors, (*model.common, common))
         return model
 
     def score(self, views: DataFrame) -> DataFrame:
         """Add the ``probability`` of a click to each view."""
         scored = views.withColumn("probability", F.lit(self.base_rate))
         adjusted = F.col("probability") * F.coalesce("factor", F.lit(1.0))
-        for table in self.factors:
-            fields = [name for name in table.columns if name != "factor"]
-            scored = scored.join(table, fields, "left").withColumn("probability", adjusted)
+        for table, common in zip_longest(self.factors, self.common):
+            scored = _with_factor(scored, table, common).withColumn("probability", adjusted)
             scored = scored.drop("factor")
         probability = F.least("probability", F.lit(1.0)).alias("probability")
         return scored.select(*views.columns, probability)
@@ -69,3 +83,26 @@ def predict_later_views(events: DataFrame, train_until: int) -> DataFrame:
     examples = materialize(label_views(events))
     is_training = F.col("view_ts") < train_until
     return ClickModel.fit(examples.where(is_training)).score(examples.where(~is_training))
+
+
+def _most_viewed(table: DataFrame, fields: tuple[str, ...]) -> DataFrame | None:
+    """The part of a large table of factors that is worth a broadcast, if there is one."""
+    grade = F.floor(F.log2("views"))
+    sizes = table.groupBy(grade.alias("grade")).agg(
+        table_bytes(*fields).alias("n_bytes"), *totals("views")
+    )
+    grades = sorted(sizes.collect(), reverse=True)
+    n_fitting = sum(n <= _COMMON_BYTES for n in accumulate(row.n_bytes for row in grades))
+    views = [row.views for row in grades]
+    if n_fitting == len(grades) or sum(views[:n_fitting]) < _LEAST_COMMON_SHARE * sum(views):
+        return None
+    return materialize(table.where(grade >= grades[n_fitting - 1].grade).drop("views"))
+
+
+def _with_factor(views: DataFrame, table: DataFrame, common: DataFrame | None) -> DataFrame:
+    """Left-join ``table``. Only the views that its ``common`` part does not serve are shuffled."""
+    fields = [name for name in table.columns if name != "factor"]
+    if common is None:
+        return views.join(table, fields, "left")
+    rest = views.join(F.broadcast(common), fields, "left_anti").join(table, fields, "left")
+    return views.join(F.broadcast(common), fields).unionByName(rest)

@@ -97,13 +97,21 @@ def mark_repeats_and_earned_clicks(
 def label_views(
     events: DataFrame, max_wait: int = MAX_PAUSE, hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """The different views, each ``clicked`` if a click on it follows within ``max_wait``."""
+    """The different views, each ``clicked`` if a click on it follows within ``max_wait``.
+
+    A user's rows of one slice stay side by side, so they compress well when shuffled or stored.
+    Only those of a busy user are spread by ad.
+    """
     usual, busy = split_hot_keys(_ad_events(events), "user_id", hot_rows)
     time, kind = F.col("timestamp"), F.col("event_type")
-    backwards = _per_slice(*AD_IDS).orderBy(time.desc(), kind.desc())
+    together = ("user_id", "slice", "salt")
+    per_ad = Window.partitionBy(F.xxhash64(*together), *AD_IDS, "slice", "salt")
+    backwards = per_ad.orderBy(time.desc(), kind.desc())
     from_now = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     next_click = F.min(F.when(is_click(), time)).over(from_now)
-    timeline = _in_slices(usual.unionByName(busy.distinct()), -max_wait).withColumns(
+    busy = busy.distinct().withColumn("salt", F.hash(*AD_IDS))
+    sliced = _in_slices(usual.withColumn("salt", F.lit(0)).unionByName(busy), -max_wait)
+    timeline = in_bounded_tasks(sliced, events.count(), *together).withColumns(
         {
             "clicked": (next_click - time <= max_wait).eqNullSafe(True),
             "is_copy": F.lead(time).over(backwards).eqNullSafe(time),

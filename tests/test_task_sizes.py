@@ -102,6 +102,13 @@ def test_net_traffic(agrees_with_sql):
     agrees_with_sql("net_traffic_report", stores_sql.NET_TRAFFIC_REPORT)
 
 
+def test_click_prediction(spark, in_small_tasks, one_file, monkeypatch):
+    plain = all_queries()["click_prediction"](spark, one_file)
+    expected = bag(plain.collect())
+    monkeypatch.setattr("adtally.models.click_prediction._COMMON_BYTES", 350)
+    assert expected and in_small_tasks("click_prediction", plain.columns) == expected
+
+
 def test_filtered_statistics(agrees_with_sql):
     agrees_with_sql("qc_filtered_stats", quality_sql.QC_FILTERED_STATS)
 
