@@ -88,6 +88,34 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[offsets[:-1]], offsets[1:] - offsets[:-1]
 
 
+def ascending(values: np.ndarray) -> np.ndarray:
+    """The stable order of 64-bit integers, taken as unsigned.
+
+    Sorting is much faster than ``argsort``, so each value carries its place in its low bits. Where
+    that pushed out bits that mattered, a second sort finds little left to do.
+    """
+    values, n_bits = values.view(np.uint64), len(values).bit_length()
+    n_lost = max(int(values.max(initial=0)).bit_length() + n_bits - 64, 0)
+    tagged = values >> n_lost
+    tagged <<= n_bits
+    tagged |= np.arange(len(values), dtype=np.uint64)
+    tagged.sort()
+    tagged &= (1 << n_bits) - 1
+    order = tagged.view(np.int64)
+    return order[np.argsort(values[order], kind="stable")] if n_lost else order
+
+
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in :func:`ascending` order, and each value's place among them."""
+    order = ascending(values)
+    values, is_new = values[order], np.zeros(len(values), bool)
+    is_new[1:] = values[1:] != values[:-1]
+    ranks = np.empty_like(order)
+    ranks[order] = is_new.cumsum()
+    is_new[:1] = True
+    return values.compress(is_new), ranks
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of unsigned 64-bit integers one to one, as the SplitMix64 generator does."""
     values = values ^ (values >> 30)

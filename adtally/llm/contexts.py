@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.arrays import distinct, offsets_of, run_offsets
+from adtally.llm.arrays import Ragged, ascending, offsets_of, ranges, ranked, run_offsets
+from adtally.llm.cells import COUNT, HASH, pack, running_sums, steps, unpack
 from adtally.llm.word_shards import Entries
 
 # The hash of the empty context, and its number in every piece.
@@ -42,7 +43,7 @@ class Sieve:
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         slots = (hashes >> self.shift).view(np.int64)
-        return (self.bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).view(bool)
+        return (self.bits.take(slots >> 3) >> (slots.astype(np.uint8) & 7) & 1).view(bool)
 
 
 class Followers(NamedTuple):
@@ -60,6 +61,17 @@ class Followers(NamedTuple):
     def unpack(cls, counts: bytes, contexts: bytes) -> Self:
         return cls(Entries.unpack(counts), *Entries.unpack(contexts))
 
+    @classmethod
+    def from_cells(cls, cells: pa.Array) -> Self:
+        """What :meth:`to_cells` made, end to end. Contexts repeat until the :meth:`total`."""
+        kinds = HASH, COUNT, COUNT, COUNT, HASH, COUNT, COUNT
+        words, runs, contexts, n, hashes, parents, depths = unpack(cells, *kinds)
+        starts = hashes.offsets[:-1]
+        numbers = running_sums(Ragged(contexts.values, offsets_of(runs.values))).values
+        numbers += starts.repeat(contexts.lengths)
+        counts = Entries(words.values.repeat(runs.values), numbers, n.values)
+        return cls(counts, hashes.values, parents.values + starts[hashes.owners], depths.values)
+
     @classmethod
     def total(cls, parts: Iterable[Self]) -> Self | None:
         """Add up the counts per word and context, in a few times the memory of the result."""
@@ -74,7 +86,7 @@ class Followers(NamedTuple):
 
     @classmethod
     def _merge(cls, parts: list[Self]) -> Self:
-        numbers, hashes = pd.factorize(np.concatenate([part.hashes for part in parts]), sort=True)
+        hashes, numbers = ranked(np.concatenate([part.hashes for part in parts]))
         parents, depths = np.zeros((2, len(hashes)), np.int64)
         starts, counts = offsets_of([len(part.hashes) for part in parts]), []
         for part, new in zip(parts, np.split(numbers, starts[1:-1]), strict=True):
@@ -85,16 +97,34 @@ class Followers(NamedTuple):
     def pack(self) -> tuple[bytes, bytes]:
         return self.counts.pack(), Entries(self.hashes, self.parents, self.depths).pack()
 
-    def take(self, chosen: np.ndarray) -> Self:
-        """The ``chosen`` counts, with only their contexts and the suffixes of those."""
-        counts = self.counts.take(chosen)
-        levels = [counts.contexts]
-        while levels[-1].any():
-            levels.append(distinct(self.parents[levels[-1]])[0])
-        used, numbers = np.unique(np.concatenate(levels), return_inverse=True)
-        counts = counts._replace(contexts=numbers[: len(counts.words)])
-        parents = np.searchsorted(used, self.parents[used])
-        return Followers(counts, self.hashes[used], parents, self.depths[used])
+    def to_cells(self, shards: np.ndarray) -> list:
+        """The different ``shards`` of the counts, and for each a cell.
+
+        It holds that shard's counts, with only their contexts and the suffixes of those.
+        """
+        order, n_bits = ascending(shards), len(self.hashes).bit_length()
+        (words, contexts, n), shards = self.counts.take(order), shards[order]
+        pieces, low_bits = run_offsets(shards), (1 << n_bits) - 1
+        levels, is_longer = [shards << n_bits | contexts], self.depths > 1
+        while len(longer := levels[-1].compress(is_longer[levels[-1] & low_bits])):
+            levels.append(longer & ~low_bits | self.parents[longer & low_bits])
+        nodes = np.concatenate([*levels, shards[pieces[:-1]] << n_bits | ROOT])
+        used, ranks = ranked(nodes)
+        trees, parents = run_offsets(used >> n_bits), np.full_like(used, ROOT)
+        numbers, of_parents = np.split(ranges(0, np.diff(trees))[ranks], [len(words)])
+        children = ranks.compress(is_longer[nodes & low_bits])
+        parents[children] = of_parents[: len(children)]
+        is_edge = np.zeros(len(words) + 1, bool)
+        is_edge[run_offsets(words)] = is_edge[pieces] = True
+        runs = np.flatnonzero(is_edge)
+        by_word = words[runs[:-1]], np.diff(runs)
+        by_context = self.hashes[used & low_bits], parents, self.depths[used & low_bits]
+        cells = pack(
+            *(Ragged(column, np.searchsorted(runs, pieces)) for column in by_word),
+            *(Ragged(column, pieces) for column in (steps(Ragged(numbers, runs)).values, n)),
+            *(Ragged(column, trees) for column in by_context),
+        )
+        return [shards[pieces[:-1]], cells]
 
     def with_suffixes(self) -> Self:
         """What is counted in a context also counts in each of its suffixes."""

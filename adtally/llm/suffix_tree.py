@@ -14,10 +14,10 @@ Words stand between ASCII white space, A to Z count as lower case, and each text
 for its end. Words and phrases are told apart by 64-bit hashes.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,13 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import totals
-from adtally.llm.arrays import Ragged, distinct, run_offsets
+from adtally.llm.arrays import Ragged, ascending, distinct, offsets_of, ranges, ranked, run_offsets
+from adtally.llm.cells import CELL_TYPE, COUNT, HASH, REAL, pack, running_sums, steps, unpack
 from adtally.llm.contexts import ROOT, Followers, Sieve
 from adtally.llm.joins import attach, id_and_text, whole_text
 from adtally.llm.word_shards import Entries, Layout
 from adtally.llm.words import extend, spaced_words
 from adtally.llm.workers import map_batches, map_partitions
-from adtally.workspace import materialize
+from adtally.workspace import materialize, scratch_tables
 
 ADDED_COUNT = 0.1
 
@@ -42,27 +43,35 @@ _START = 0x6A09E667F3BCC909
 _END = 0xFFFFFFFFFFFFFFFF
 # The more text a batch has, the more of its words repeat and the less is shuffled.
 _BATCHES_AT_ONCE = 4
+# Hashes are made and sifted for so many bytes of text at a time, which fits a processor's cache.
+_SLICE_BYTES = 2**18
 # A word or phrase with this share of a shard's tokens is spread over several tasks.
 _HOT_SHARE = 1 / 16
 # Shards are worked off in so many passes, and only one pass has its shuffle on disk at a time.
 _COUNTING_PASSES = 2
 _WEIGHING_PASSES = 3
-_SCORING_PASSES = 6
+_SCORING_PASSES = 4
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STATISTICS = ("n", "n_followers", "n_once", "n_twice", "log_ratio")
 _SCORES = ("n_tokens", "n_known", "base_score", "score")
+_SHARD_CELLS = f"shard int, cell {CELL_TYPE}"
+_DOCUMENT_CELLS = f"block bigint, ids array<bigint>, cell {CELL_TYPE}"
+
+type _Store = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A row per retained context, and the phrases' ``weights`` packed by shard of the ``layout``.
+    """A row per retained context, and the phrases' ``weights`` packed by ``weight_layout``.
 
-    ``unknown_score`` is the log probability of an unseen word without context.
+    The tokens were counted in the shards of ``layout``. ``unknown_score`` is the log probability
+    of an unseen word without context.
     """
 
     contexts: DataFrame
     weights: DataFrame
     layout: Layout
+    weight_layout: Layout
     sieve: Broadcast
     max_depth: int
     n_tokens: int
@@ -75,8 +84,8 @@ class SuffixTreeModel:
         ``base_score``, which uses no context. A null or empty text is just its end. Rows that share
         a ``doc_id``, null too, are the texts of one document and add up.
         """
-        texts = id_and_text(docs)
-        sums = [_stored(self._sums(texts, shards)) for shards in self.layout.split(_SCORING_PASSES)]
+        texts, passes = id_and_text(docs), self.weight_layout.split(_SCORING_PASSES)
+        sums = [_stored(self._sums(texts, shards)) for shards in passes]
         return (
             reduce(DataFrame.union, sums)
             .groupBy("doc_id")
@@ -85,21 +94,26 @@ class SuffixTreeModel:
         )
 
     def _sums(self, texts: DataFrame, shards: range) -> DataFrame:
-        """What the phrases of these ``shards`` add to each document."""
-        ask = partial(_request_cells, self.sieve, self.layout, shards, self.max_depth)
-        schema = "lane int, cell binary, ids array<bigint>"
-        requests = map_batches(texts, ask, schema, _BATCHES_AT_ONCE)
-        first, beyond = self.layout.lanes[[shards.start, shards.stop]].tolist()
-        weights = self.weights.select(F.explode("lanes").alias("lane"), "cell")
+        """What the phrases of these ``shards`` add to each document.
+
+        A text has a part of its sum in nearly every shard. The parts stay packed until those of a
+        block of texts have come together, so the rows made do not multiply with the shards.
+        """
+        ask = partial(_requests, self.sieve, self.weight_layout, shards, self.max_depth)
+        requests = map_partitions(texts, ask, f"lane int, {_DOCUMENT_CELLS}", _BATCHES_AT_ONCE)
+        first, beyond = self.weight_layout.lanes[[shards.start, shards.stop]].tolist()
+        weights = self.weights.select(F.explode(F.sequence("first", "last")).alias("lane"), "cell")
         cells = (
             weights.where(F.col("lane").between(first, beyond - 1))
             .unionByName(requests, allowMissingColumns=True)
             .repartitionById(beyond - first, F.col("lane") - first)
             .sortWithinPartitions(F.col("ids").isNotNull())
         )
+        answer = partial(_answers, unknown_score=self.unknown_score)
+        answers = map_partitions(cells, answer, _DOCUMENT_CELLS)
+        answers = answers.repartition("block").sortWithinPartitions("block")
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-        answers = map_partitions(cells, partial(_answer, unknown_score=self.unknown_score), schema)
-        return answers.groupBy("doc_id").agg(*totals(*_SCORES))
+        return map_batches(answers, _per_document, schema, _BATCHES_AT_ONCE)
 
 
 def fit_suffix_tree(
@@ -117,11 +131,11 @@ def fit_suffix_tree(
     The suffixes of a retained context are retained too. Without rows, every token is unknown.
 
     A task holds a token once for each depth of context, the root's too, and so often it counts
-    towards ``tokens_per_shard``.
+    towards ``tokens_per_shard``. In scoring, its weights count, and each token once.
     """
     broadcast = docs.sparkSession.sparkContext.broadcast
     texts = docs.select(whole_text().alias("text"))
-    sizes = map_batches(texts, lambda batch: [_tokens(batch["text"]).lengths], "n bigint")
+    sizes = map_batches(texts, _lengths, "n bigint")
     n_texts, n_tokens = (total or 0 for total in sizes.agg(F.count("n"), F.sum("n")).first())
     n_held = (max_depth + 1) * n_tokens
     shards = Layout.even(n_held, tokens_per_shard)
@@ -132,28 +146,35 @@ def fit_suffix_tree(
     hot = frequent.where(F.col("n") >= hot_count)
     words, n = _numbers(hot.where("is_word"))
     hot_words = pd.Series(n, np.where(words == _START, np.uint64(_END), words))
-    counts = _count(texts, broadcast(Sieve.of(frequent)), max_depth, hot_words, shards)
-    candidates = _stored(_statistics(counts, hot_words, min_count))
-    contexts = _stored(_prune(candidates, max_depth, penalty))
-
-    n_words = len(hot_words) + sum(row.n_followers for row in contexts.where("hash = 0").collect())
-    unknown_score = float(np.log10(ADDED_COUNT / (n_tokens + ADDED_COUNT * (n_words + 1))))
-    hot_phrases = hot.select("hash", "n").union(_longest_phrases(counts, max_depth, hot_count))
-    phrases, n = _numbers(hot_phrases)
-    loads = np.insert(phrases, 0, ROOT), np.insert(np.minimum(n, n_texts), 0, n_texts)
-    lanes = Layout.balanced(n_held, tokens_per_shard, *loads)
-    weights = _weigh(counts, contexts, hot_words, unknown_score, lanes)
+    with scratch_tables(docs.sparkSession) as scratch:
+        counts = _count(texts, broadcast(Sieve.of(frequent)), max_depth, hot_words, shards, scratch)
+        candidates = _stored(_statistics(counts, hot_words, min_count, by_context), scratch)
+        contexts = _stored(_prune(candidates.drop("holders"), max_depth, penalty))
+
+        at_root = F.sum(F.when(F.col("hash") == ROOT, F.col("n_followers")))
+        sums = contexts.agg(at_root, F.sum(F.col("n_followers") + 1)).first()
+        n_words, n_weights = (len(hot_words) + int(total or 0) for total in sums)
+        unknown_score = float(np.log10(ADDED_COUNT / (n_tokens + ADDED_COUNT * (n_words + 1))))
+        hot_phrases = hot.select("hash", "n").union(_longest_phrases(counts, max_depth, hot_count))
+        phrases, n = _numbers(hot_phrases)
+        loads = np.insert(phrases, 0, ROOT), np.insert(np.minimum(n, n_texts), 0, n_texts)
+        lanes = Layout.balanced(n_weights + n_tokens, tokens_per_shard, *loads)
+        holders = candidates.where(F.col("hash") != ROOT).select("hash", "holders")
+        longer = _stored(contexts.join(holders, "hash"), scratch)
+        weights = _weigh(counts, longer, hot_words, unknown_score, shards, lanes)
     sieve = broadcast(Sieve.of(contexts))
-    return SuffixTreeModel(contexts, weights, lanes, sieve, max_depth, n_tokens, unknown_score)
+    return SuffixTreeModel(
+        contexts, weights, shards, lanes, sieve, max_depth, n_tokens, unknown_score
+    )
 
 
-def _stored(frame: DataFrame) -> DataFrame:
+def _stored(frame: DataFrame, store: _Store = materialize) -> DataFrame:
     """Store ``frame``, and have Spark free the shuffles that led to it at once."""
     settings = frame.sparkSession.conf
     before = settings.get(_CLEANUP_SETTING)
     settings.set(_CLEANUP_SETTING, "true")
     try:
-        return materialize(frame)
+        return store(frame)
     finally:
         settings.set(_CLEANUP_SETTING, before)
 
@@ -169,6 +190,21 @@ def _tokens(texts: pa.Array) -> Ragged:
     return Ragged(ended, words.offsets + np.arange(len(words) + 1))
 
 
+def _slices(texts: pa.Array) -> Iterator[Ragged]:
+    """The tokens of all ``texts``, a few whole texts at a time."""
+    starts = Ragged.from_binary(texts, np.uint8).offsets[:-1]
+    for first, beyond in pairwise(run_offsets(starts // _SLICE_BYTES)):
+        yield _tokens(texts[first:beyond])
+
+
+def _lengths(batch: pa.RecordBatch) -> list:
+    return [np.concatenate([tokens.lengths for tokens in _slices(batch["text"])])]
+
+
+def _end_to_end(parts: Iterable[Iterable[np.ndarray]]) -> list[np.ndarray]:
+    return list(map(np.concatenate, zip(*parts, strict=True)))
+
+
 def _histories(tokens: Ragged, max_depth: int) -> Iterator[np.ndarray]:
     """For each length from 1 on, the hash of so many words before each token."""
     hashes, earlier = np.zeros_like(tokens.values), tokens.values
@@ -189,14 +225,14 @@ def _phrases(contexts: np.ndarray, depths: np.ndarray | int, words: np.ndarray)
 
 def _summed(hashes: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     """The different ``hashes`` in ascending order, and each column's sums for them."""
-    order = np.argsort(hashes)
+    order = ascending(hashes)
     firsts = run_offsets(hashes[order])[:-1]
     return [hashes[order[firsts]], *(np.add.reduceat(one[order], firsts) for one in columns)]
 
 
-def _joined(cells: Iterable[pa.Scalar]) -> Entries | None:
-    parts = [Entries.unpack(cell.as_py()) for cell in cells]
-    return Entries(*map(np.concatenate, zip(*parts, strict=True))) if parts else None
+def _joined(cells: Iterable[pa.Array], *kinds: type) -> list[np.ndarray]:
+    """The columns of all ``cells`` end to end. Without cells there are no columns."""
+    return _end_to_end([one.values for one in unpack(some, *kinds)] for some in cells if len(some))
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Followers]:
@@ -210,18 +246,18 @@ def _frequent(texts: DataFrame, max_depth: int, min_count: int, shards: Layout)
 
     def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            for depth, history in enumerate(_histories(_tokens(batch["text"]), max_depth), 1):
+            parts = (list(_histories(tokens, max_depth)) for tokens in _slices(batch["text"]))
+            for depth, history in enumerate(_end_to_end(parts), start=1):
                 hashes, n = distinct(history)
-                pieces = dict(shards.deal(Entries(hashes, np.full_like(n, depth == 1), n), 0))
-                yield [list(pieces), [piece.pack() for piece in pieces.values()]]
+                yield shards.packed(hashes, np.full_like(n, depth == 1), n)
 
     def in_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
-        if received := _joined(cell for batch in batches for cell in batch["cell"]):
+        if received := _joined((batch["cell"] for batch in batches), HASH, COUNT, COUNT):
             hashes, as_word, n = _summed(*received)
             chosen = n >= min_count
             yield [hashes[chosen].view(np.int64), as_word[chosen] > 0, n[chosen]]
 
-    cells = map_partitions(texts, in_batches, "shard int, cell binary", _BATCHES_AT_ONCE)
+    cells = map_partitions(texts, in_batches, _SHARD_CELLS, _BATCHES_AT_ONCE)
     cells = cells.repartitionById(shards.n_shards, "shard")
     return map_partitions(cells, in_shard, "hash bigint, is_word boolean, n bigint")
 
@@ -231,8 +267,8 @@ def _in_longest_contexts(words: np.ndarray, histories: list[np.ndarray], sieve:
     states, at = np.zeros(len(words), np.int64), np.arange(len(words))
     levels, n_contexts = [(np.zeros(1, np.uint64), [ROOT], [0])], 1
     for depth, history in enumerate(histories, start=1):
-        at = at[sieve.passes(history[at])]
-        numbers, hashes = pd.factorize(history[at])
+        at = at.compress(sieve.passes(history[at]))
+        hashes, numbers = ranked(history[at])
         parents = np.zeros(len(hashes), np.int64)
         parents[numbers] = states[at]
         states[at] = n_contexts + numbers
@@ -243,7 +279,12 @@ def _in_longest_contexts(words: np.ndarray, histories: list[np.ndarray], sieve:
 
 
 def _count(
-    texts: DataFrame, sieve: Broadcast, max_depth: int, hot_words: pd.Series, shards: Layout
+    texts: DataFrame,
+    sieve: Broadcast,
+    max_depth: int,
+    hot_words: pd.Series,
+    shards: Layout,
+    store: _Store,
 ) -> DataFrame:
     """One row of :class:`Followers` per shard of words. A hot word is salted by the one before it.
 
@@ -253,32 +294,29 @@ def _count(
     def routed(words: np.ndarray, before: np.ndarray) -> np.ndarray:
         return np.where(hot_words.index.get_indexer(words) >= 0, extend(words, before), words)
 
-    def in_batch(chosen: range, batch: pa.RecordBatch) -> list:
-        tokens = _tokens(batch["text"])
+    def in_slice(chosen: range, tokens: Ragged) -> list[np.ndarray]:
         before = next(_histories(tokens, 1))
         at = shards.places_in(chosen, routed(tokens.values, before * sieve.value.passes(before)))
-        if not len(at):
-            return [[], [], []]
-        histories = [history[at] for history in _histories(tokens, max_depth)]
-        followers = _in_longest_contexts(tokens.values[at], histories, sieve.value)
+        return [column[at] for column in (tokens.values, *_histories(tokens, max_depth))]
+
+    def in_batch(chosen: range, batch: pa.RecordBatch) -> list:
+        words, *histories = _end_to_end(in_slice(chosen, one) for one in _slices(batch["text"]))
+        if not len(words):
+            return [[], []]
+        followers = _in_longest_contexts(words, histories, sieve.value)
         routes = routed(followers.counts.words, followers.newest_words())
-        order = np.argsort(routes)
-        rows = [
-            (shard, *followers.take(np.sort(piece.values)).pack())
-            for shard, piece in shards.deal(Entries(routes[order], order, order), 0)
-        ]
-        return list(map(list, zip(*rows, strict=True)))
+        return followers.to_cells(shards.shards_of(routes))
 
     def in_shard(first: int, batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
-        if followers := Followers.total(_unpacked(batches)):
+        if followers := Followers.total(Followers.from_cells(batch["cell"]) for batch in batches):
             row = (first + TaskContext.get().partitionId(), *followers.with_suffixes().pack())
             yield [[value] for value in row]
 
     def counted(chosen: range) -> DataFrame:
         schema = "shard int, counts binary, contexts binary"
-        cells = map_batches(texts, partial(in_batch, chosen), schema, _BATCHES_AT_ONCE)
+        cells = map_batches(texts, partial(in_batch, chosen), _SHARD_CELLS, _BATCHES_AT_ONCE)
         cells = cells.repartitionById(len(chosen), F.col("shard") - chosen.start)
-        return _stored(map_partitions(cells, partial(in_shard, chosen.start), schema))
+        return _stored(map_partitions(cells, partial(in_shard, chosen.start), schema), store)
 
     return reduce(DataFrame.union, map(counted, shards.split(_COUNTING_PASSES)))
 
@@ -292,25 +330,44 @@ def _whole_counts(counts: Entries, hot_words: pd.Series) -> tuple[np.ndarray, np
     return whole, places
 
 
-def _statistics(counts: DataFrame, hot_words: pd.Series, min_count: int) -> DataFrame:
-    """The sums of each frequent context, and of the root, whose followers omit the hot words."""
+def _statistics(
+    counts: DataFrame, hot_words: pd.Series, min_count: int, by_context: Layout
+) -> DataFrame:
+    """The sums of each frequent context, and of the root, whose followers omit the hot words.
+
+    The cell ``holders`` lists the shards of ``counts`` in which the context has followers.
+    """
+
+    def of_shard(shard: int, followers: Followers) -> list:
+        (_, contexts, n), hashes = followers.counts, followers.hashes
+        whole, hot_places = _whole_counts(followers.counts, hot_words)
+        sums = [np.bincount(contexts, term).astype(COUNT) for term in (n, None, n == 1, n == 2)]
+        sums[_STATISTICS.index("n_followers")][ROOT] -= len(hot_places)
+        sums.append(np.bincount(contexts, n * np.log(n / whole[followers.parent_places()])))
+        parents = hashes[followers.parents].view(REAL)
+        return by_context.packed(hashes, parents, np.full(len(hashes), shard), *sums)
 
     def in_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
-        for followers in _unpacked(batches):
-            (_, contexts, n), hashes = followers.counts, followers.hashes.view(np.int64)
-            whole, hot_places = _whole_counts(followers.counts, hot_words)
-            terms = (n, n > 0, n == 1, n == 2, n * np.log(n / whole[followers.parent_places()]))
-            sums = [np.bincount(contexts, term) for term in terms]
-            sums[_STATISTICS.index("n_followers")][ROOT] -= len(hot_places)
-            yield [hashes, hashes[followers.parents], *sums]
-
-    schema = ", ".join(["hash bigint, parent bigint", *(f"{name} double" for name in _STATISTICS)])
-    return (
-        map_partitions(counts, in_shard, schema)
-        .groupBy("hash", "parent")
-        .agg(*totals(*_STATISTICS))
-        .where((F.col("n") >= min_count) | (F.col("hash") == ROOT))
-    )
+        for batch in batches:
+            yield from map(of_shard, batch["shard"].tolist(), _unpacked([batch]))
+
+    def in_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+        kinds = HASH, REAL, *[COUNT] * 5, REAL
+        if received := _joined((batch["cell"] for batch in batches), *kinds):
+            hashes, parents, shards, *terms = received
+            order = ascending(hashes)
+            holders = Ragged(shards[order], run_offsets(hashes[order]))
+            firsts = order[holders.offsets[:-1]]
+            sums = [np.add.reduceat(term[order], holders.offsets[:-1]) for term in terms]
+            at = np.flatnonzero((sums[0] >= min_count) | (hashes[firsts] == ROOT))
+            keys = (column[firsts[at]].view(np.int64) for column in (hashes, parents))
+            yield [*keys, pack(holders.take(at)), *(column[at].astype(REAL) for column in sums)]
+
+    cells = map_partitions(counts, in_shard, _SHARD_CELLS)
+    cells = cells.repartitionById(by_context.n_shards, "shard")
+    sums = ", ".join(f"{name} double" for name in _STATISTICS)
+    schema = f"hash bigint, parent bigint, holders {CELL_TYPE}, {sums}"
+    return map_partitions(cells, in_contexts, schema)
 
 
 def _prune(candidates: DataFrame, max_depth: int, penalty: float) -> DataFrame:
@@ -342,57 +399,66 @@ def _longest_phrases(counts: DataFrame, max_depth: int, least: float) -> DataFra
     return map_partitions(counts, in_shard, "hash bigint, n bigint")
 
 
+def _facts(chosen: range, contexts: pa.RecordBatch) -> list:
+    """For each of the ``chosen`` shards, a cell with those ``contexts`` of which it is a holder."""
+    (holders,) = unpack(contexts["holders"], COUNT)
+    at = np.flatnonzero((holders.values >= chosen.start) & (holders.values < chosen.stop))
+    if not len(at):
+        return [[], []]
+    at = at[ascending(holders.values[at])]
+    shards, rows = holders.values[at], holders.owners[at]
+    hashes, n, n_followers, discounts = (one.to_numpy()[rows] for one in contexts.columns[:-1])
+    columns = hashes.view(HASH), n.astype(COUNT), n_followers.astype(COUNT), discounts
+    pieces = run_offsets(shards)
+    return [shards[pieces[:-1]], pack(*(Ragged(column, pieces) for column in columns))]
+
+
 def _weigh(
     counts: DataFrame,
     contexts: DataFrame,
     hot_words: pd.Series,
     unknown_score: float,
-    layout: Layout,
+    shards: Layout,
+    lanes: Layout,
 ) -> DataFrame:
     """Join each shard of ``counts`` to its retained ``contexts``, and deal out the weights.
 
-    An entry is a phrase, its count if it is a single word, and the bits of its weight.
+    A cell serves the lanes ``first`` to ``last``. It holds phrases, the counts of those that are
+    single words, and their weights.
     """
 
     def dealt(phrases: np.ndarray, n: np.ndarray, weights: np.ndarray) -> list:
-        entries = Entries(phrases, n, weights.view(np.int64)).take(np.argsort(phrases))
-        pieces = dict(layout.deal(entries, 0))
-        lanes = [list(range(*layout.lanes[at : at + 2])) for at in map(layout.shard_of, pieces)]
-        return [lanes, [piece.pack() for piece in pieces.values()]]
+        entries = Entries(phrases, n, weights).take(ascending(phrases))
+        return [*lanes.packed(*entries), lanes.deal(entries, -1)[:, 0]]
 
     def of_contexts(batch: pa.RecordBatch) -> list:
         hashes, n, n_followers, discounts = (column.to_numpy() for column in batch.columns)
         handed_down = np.log10(discounts * n_followers / n)
         return dealt(hashes.view(np.uint64), np.zeros_like(hashes), handed_down)
 
-    def members(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            hashes = Entries.unpack(row["contexts"]).words.view(np.int64)
-            yield [np.full(len(hashes), row["shard"], np.int32), hashes]
-
     def of_followers(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
-        shards, facts = [], []
+        held, cells = [], []
         for batch in batches:
-            shards.append(batch.select(["counts", "contexts"]).drop_null())
-            facts.append(batch.select(["hash", "n", "n_followers", "discount"]).drop_null())
-        for followers in _unpacked(shards):
-            table = pa.concat_batches(facts)
-            yield dealt(*_bonuses(followers, table, hot_words, unknown_score))
-
-    longer = contexts.where(F.col("hash") != ROOT)
-    wanted = map_partitions(counts.drop("counts"), members, "shard int, hash bigint")
-    rows = counts.unionByName(_stored(wanted.join(longer, "hash")), allowMissingColumns=True)
-    schema = "lanes array<int>, cell binary"
-    parts = [map_batches(longer, of_contexts, schema, _BATCHES_AT_ONCE)]
-    for shards in layout.split(_WEIGHING_PASSES):
-        chosen = rows.where(F.col("shard").between(shards[0], shards[-1]))
-        chosen = chosen.repartitionById(len(shards), F.col("shard") - shards[0])
+            held.append(batch.select(["counts", "contexts"]).drop_null())
+            cells.append(batch["cell"].drop_null())
+        kinds = HASH, COUNT, COUNT, REAL
+        retained = _joined(cells, *kinds) or [np.zeros(0, kind) for kind in kinds]
+        for followers in _unpacked(held):
+            yield dealt(*_bonuses(followers, retained, hot_words, unknown_score))
+
+    schema = f"first int, cell {CELL_TYPE}, last int"
+    parts = [map_batches(contexts.drop("holders"), of_contexts, schema, _BATCHES_AT_ONCE)]
+    for some in shards.split(_WEIGHING_PASSES):
+        facts = map_batches(contexts, partial(_facts, some), _SHARD_CELLS)
+        chosen = counts.where(F.col("shard").between(some[0], some[-1]))
+        chosen = chosen.unionByName(facts, allowMissingColumns=True)
+        chosen = chosen.repartitionById(len(some), F.col("shard") - some[0])
         parts.append(map_partitions(chosen, of_followers, schema))
     return reduce(DataFrame.union, map(_stored, parts))
 
 
 def _bonuses(
-    followers: Followers, retained: pa.RecordBatch, hot_words: pd.Series, unknown_score: float
+    followers: Followers, retained: list[np.ndarray], hot_words: pd.Series, unknown_score: float
 ) -> tuple[np.ndarray, ...]:
     """Per follower of the root or of a ``retained`` context: its phrase, word count and bonus.
 
@@ -401,8 +467,8 @@ def _bonuses(
     bonus is the log of a follower's probability over what it gets from that mass.
     """
     words, contexts, counts = followers.counts
-    hashes, n, n_followers, discounts = (column.to_numpy() for column in retained.columns)
-    rows = pd.Index(hashes.view(np.uint64)).get_indexer(followers.hashes)[contexts]
+    hashes, n, n_followers, discounts = retained
+    rows = pd.Index(hashes).get_indexer(followers.hashes)[contexts]
     depths, parent_places = followers.depths[contexts], followers.parent_places()
     chances = (_whole_counts(followers.counts, hot_words)[0] / ADDED_COUNT + 1) * 10**unknown_score
     bonuses = np.zeros(len(words))
@@ -417,55 +483,105 @@ def _bonuses(
     return phrases, counts[at] * (depths[at] == 0), bonuses[at]
 
 
-def _request_cells(
-    sieve: Broadcast, layout: Layout, shards: range, max_depth: int, batch: pa.RecordBatch
-) -> list:
-    """Per lane of the ``shards``: how often each listed document has each phrase that may weigh.
+def _asked(
+    tokens: Ragged, sieve: Sieve, layout: Layout, shards: range, max_depth: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each occurrence of a phrase of the ``shards`` that may weigh, and the number of its text."""
+
+    def in_shards(phrases: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = layout.places_in(shards, phrases)
+        return phrases[at], texts[at]
 
-    The root's phrase counts the tokens.
-    """
-    tokens = _tokens(batch["text"])
     words, owners, texts = tokens.values, tokens.owners, np.arange(len(tokens))
-    at = layout.places_in(shards, words)
-    parts = [(words[at], owners[at])]
+    yield in_shards(np.full(len(texts), ROOT, np.uint64), texts)
+    yield in_shards(words, owners)
     for depth, history in enumerate(_histories(tokens, max_depth), start=1):
         phrases = _phrases(history, depth, words)
         at = layout.places_in(shards, phrases)
-        may_weigh = sieve.value.passes(history[at])
+        may_weigh = sieve.passes(history[at])
         if depth < max_depth:
-            may_weigh |= sieve.value.passes(phrases[at])
-        at = at[may_weigh]
-        parts += [(history[tokens.offsets[:-1]], texts), (phrases[at], owners[at])]
-    phrases, owners = map(np.concatenate, zip(*parts, strict=True))
-    phrases, numbers = np.unique(phrases, return_inverse=True)
-    pairs, n = distinct(numbers * len(texts) + owners)
-    numbers, owners = np.divmod(pairs, len(texts))
-    roots = (np.full(len(texts), ROOT, np.uint64), texts, tokens.lengths)
-    requests = Entries(*map(np.concatenate, zip(roots, (phrases[numbers], owners, n), strict=True)))
-    requests = requests.take(layout.places_in(shards, requests.words))
-    lanes, cells, ids = [], [], [pa.array([], pa.list_(pa.int64()))]
-    for lane, piece in layout.deal(requests, TaskContext.get().partitionId()):
-        places, rows = pd.factorize(piece.contexts, sort=True)
-        lanes.append(lane)
-        cells.append(piece._replace(contexts=places).pack())
-        ids.append(pa.ListArray.from_arrays([0, len(rows)], batch["doc_id"].take(rows)))
-    return [lanes, cells, pa.concat_arrays(ids)]
-
-
-def _answer(batches: Iterable[pa.RecordBatch], unknown_score: float) -> Iterator[list]:
-    """Load the lane's weights, which come first, and sum up the requests per document."""
-    phrases, counts, weights = np.zeros(1, np.uint64), np.zeros(1), np.zeros(1)
-    rows = (row for batch in batches for row in zip(batch["cell"], batch["ids"], strict=True))
-    for are_requests, group in groupby(rows, lambda row: row[1].is_valid):
-        if not are_requests:
-            phrases, counts, weights = _joined(cell for cell, _ in group)
-            phrases, counts, weights = _summed(phrases, counts, weights.view(np.float64))
+            may_weigh |= sieve.passes(phrases[at])
+        at = at.compress(may_weigh)
+        yield phrases[at], owners[at]
+        yield in_shards(history[tokens.offsets[:-1]], texts)
+
+
+def _requests(
+    sieve: Broadcast,
+    layout: Layout,
+    shards: range,
+    max_depth: int,
+    blocks: Iterable[pa.RecordBatch],
+) -> Iterator[list]:
+    """Per block of texts and lane of the ``shards``: the ids of the texts that ask, and a cell.
+
+    It lists the phrases, how many of them each text has, which, and how often. The root's phrase
+    counts the tokens.
+    """
+    sender = TaskContext.get().partitionId()
+    for number, block in enumerate(blocks, start=sender << 32):
+        parts, n_tokens, n_texts = [], [], 0
+        for tokens in _slices(block["text"]):
+            phrases, owners = _end_to_end(_asked(tokens, sieve.value, layout, shards, max_depth))
+            parts.append((phrases, n_texts + owners))
+            n_tokens.append(tokens.lengths)
+            n_texts += len(tokens)
+        phrases, owners = _end_to_end(parts)
+        if not len(phrases):
+            continue
+        phrases, ranks = ranked(phrases)
+        lanes, lengths = layout.deal([phrases], sender).T
+        listed, n_bits = Ragged(phrases, offsets_of(lengths)), int(lengths.max()).bit_length()
+        keys = listed.owners * n_texts << n_bits | ranges(0, lengths)
+        keys, n = distinct(keys[ranks] + (owners << n_bits))
+        places = Ragged(keys & (1 << n_bits) - 1, run_offsets(keys >> n_bits))
+        pieces, texts = np.divmod(keys[places.offsets[:-1]] >> n_bits, n_texts)
+        if phrases[0] == ROOT:
+            n[places.offsets[:n_texts]] = np.concatenate(n_tokens)
+        by_text = run_offsets(pieces)
+        ids = pa.ListArray.from_arrays(by_text.astype(np.int32), block["doc_id"].take(texts))
+        found = (Ragged(column, places.offsets[by_text]) for column in (steps(places).values, n))
+        cells = pack(listed, Ragged(places.lengths, by_text), *found)
+        yield [lanes, np.full(len(lanes), number), ids, cells]
+
+
+def _terms(cells: list[pa.Array], unknown_score: float) -> tuple[np.ndarray, np.ndarray]:
+    """The root and the phrases of a lane's ``cells``, and what each adds to a text's scores.
+
+    A last row of zeros stands for every other phrase.
+    """
+    root = np.full(1, ROOT, HASH), np.zeros(1, COUNT), np.zeros(1, REAL)
+    columns = _end_to_end([root, _joined(cells, HASH, COUNT, REAL)]) if cells else root
+    phrases, counts, weights = _summed(*columns)
+    base = np.where(phrases == ROOT, unknown_score, np.log10(1 + counts / ADDED_COUNT))
+    terms = np.zeros((len(phrases) + 1, len(_SCORES)))
+    np.stack([phrases == ROOT, counts > 0, base, base + weights], axis=1, out=terms[:-1])
+    return phrases, terms
+
+
+def _answers(batches: Iterable[pa.RecordBatch], unknown_score: float) -> Iterator[list]:
+    """Load the lane's weights, which come first, and answer each request with its texts' sums."""
+    weights, phrases = [], None
+    for batch in batches:
+        if n_weights := batch["ids"].null_count:
+            weights.append(batch["cell"][:n_weights])
+        if not len(requests := batch[n_weights:]):
             continue
-        word_scores = np.log10(1 + counts / ADDED_COUNT)
-        for cell, ids in group:
-            asked, places, n = Entries.unpack(cell.as_py())
-            at = np.searchsorted(phrases, asked, side="right") - 1
-            n_tokens, n_found = n * (asked == ROOT), n * (phrases[at] == asked)
-            base = n_tokens * unknown_score + n_found * word_scores[at]
-            terms = (n_tokens, n_found * (counts[at] > 0), base, base + n_found * weights[at])
-            yield [ids.values, *(np.bincount(places, term) for term in terms)]
+        if phrases is None:
+            phrases, terms = _terms(weights, unknown_score)
+            weights.clear()
+        asked, lengths, places, n = unpack(requests["cell"], HASH, COUNT, COUNT, COUNT)
+        at = np.searchsorted(phrases, asked.values, side="right") - 1
+        found = terms.take(np.where(phrases[at] == asked.values, at, len(phrases)), axis=0)
+        texts = running_sums(Ragged(places.values, offsets_of(lengths.values)))
+        parts = found.take(texts.values + asked.offsets[:-1].repeat(places.lengths), axis=0)
+        parts *= n.values.astype(REAL)[:, None]
+        sums = np.add.reduceat(parts, texts.offsets[:-1]).T.copy()
+        columns = (Ragged(one, lengths.offsets) for one in (*sums[:2].astype(COUNT), *sums[2:]))
+        yield [requests["block"], requests["ids"], pack(*columns)]
+
+
+def _per_document(answers: pa.RecordBatch) -> list:
+    ids = answers["ids"].flatten().dictionary_encode("encode")
+    rows, terms = ids.indices.to_numpy(), _joined([answers["cell"]], COUNT, COUNT, REAL, REAL)
+    return [ids.dictionary, *(np.bincount(rows, term).astype(term.dtype) for term in terms)]

@@ -1,20 +1,20 @@
-"""Numbers per word and context, sharded by word and packed for the shuffle.
+"""Numbers per word and context, sharded by word.
 
 One Spark row per number would cost several times the corpus. A batch instead sends each shard one
-compressed cell, of about three bytes an entry.
+cell, and a shard is stored as one compressed value, of about three bytes an entry.
 """
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
-import pandas as pd
 import zstandard
 
-from adtally.llm.arrays import offsets_of, run_offsets
+from adtally.llm import cells
+from adtally.llm.arrays import Ragged, ascending, offsets_of, ranked, run_offsets
 
 _CELL_HEADER = struct.Struct("<QB")
 _FEWEST_SHARDS = 32
@@ -60,15 +60,17 @@ class Entries(NamedTuple):
         is_first = np.ones(len(words), bool)
         is_first[1:] = (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])
         firsts = np.flatnonzero(is_first)
-        return cls(words[firsts], contexts[firsts], np.add.reduceat(values, firsts))
+        sums = np.diff(offsets_of(values)[np.append(firsts, len(values))])
+        return cls(words[firsts], contexts[firsts], sums)
 
     def take(self, chosen: np.ndarray | slice) -> Self:
         return Entries(*(column[chosen] for column in self))
 
     def ordered(self) -> Self:
         """Sorted by word and then by context."""
-        ranks, _ = pd.factorize(self.words, sort=True)
-        return self.take(np.argsort(ranks * (self.contexts.max() + 1) + self.contexts))
+        runs = run_offsets(self.words)
+        ranks = ranked(self.words[runs[:-1]])[1].repeat(np.diff(runs))
+        return self.take(ascending(ranks * (self.contexts.max() + 1) + self.contexts))
 
     def pack(self) -> bytes:
         """The step to each run of a word, then the other numbers, compressed by byte planes."""
@@ -104,7 +106,7 @@ class Layout:
     ) -> Self:
         n_shards = max(_FEWEST_SHARDS, -(-n_tokens // tokens_per_shard))
         shares = np.bincount(_shards_of(common_words, n_shards), counts, n_shards)
-        shares = shares / max(n_tokens, 1)
+        shares = shares / max(n_tokens, shares.sum(), 1)
         loads = shares * n_shards + 1 - shares.sum()
         return cls(offsets_of(1 + (loads / _LANE_LOAD).astype(np.int64)))
 
@@ -121,8 +123,8 @@ class Layout:
     def n_lanes(self) -> int:
         return int(self.lanes[-1])
 
-    def shard_of(self, lane: int) -> int:
-        return int(np.searchsorted(self.lanes, lane, side="right")) - 1
+    def shards_of(self, words: np.ndarray) -> np.ndarray:
+        return _shards_of(words, self.n_shards)
 
     def split(self, n_parts: int) -> list[range]:
         """All shards, in up to ``n_parts`` ranges of about equal length."""
@@ -131,15 +133,24 @@ class Layout:
 
     def places_in(self, shards: range, words: np.ndarray) -> np.ndarray:
         """The places of those ``words`` that belong to one of the ``shards``."""
-        own = _shards_of(words, self.n_shards)
-        return np.flatnonzero((own >= shards.start) & (own < shards.stop))
-
-    def deal(self, entries: Entries, sender: int) -> Iterator[tuple[int, Entries]]:
-        """Cut ordered ``entries`` by shard, each piece with the lane that ``sender`` uses."""
-        shards = _shards_of(entries.words, self.n_shards)
-        for start, end in pairwise(run_offsets(shards)):
-            first, beyond = self.lanes[shards[start] : shards[start] + 2]
-            yield int(first + sender % (beyond - first)), entries.take(slice(start, end))
+        ends = shards.start, shards.stop
+        least, beyond = (-(-end * 2**32 // self.n_shards) << 32 for end in ends)
+        return np.flatnonzero((words >= least) & (words <= beyond - 1))
+
+    def deal(self, columns: Sequence[np.ndarray], sender: int) -> np.ndarray:
+        """Cut ``columns`` by the shards of the first, whose words ascend.
+
+        Returns a row per piece: the lane that ``sender`` uses, and the piece's length.
+        """
+        shards = self.shards_of(columns[0])
+        pieces = run_offsets(shards)
+        first, beyond = (self.lanes[shards[pieces[:-1]] + further] for further in (0, 1))
+        return np.column_stack([first + sender % (beyond - first), np.diff(pieces)])
+
+    def packed(self, *columns: np.ndarray) -> list:
+        """The pieces that :meth:`deal` cuts, as a column of first lanes and one of cells."""
+        lanes, lengths = self.deal(columns, 0).T
+        return [lanes, cells.pack(*(Ragged(column, offsets_of(lengths)) for column in columns))]
 
 
 def _shards_of(words: np.ndarray, n_shards: int) -> np.ndarray:

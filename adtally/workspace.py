@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,9 +55,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     when it chooses a join strategy. It lasts as long as the application.
     """
     spark = frame.sparkSession
-    path = Storage(spark, shared_root(spark)).temporary_folder()
+    return _written(frame, Storage(spark, shared_root(spark)).temporary_folder())
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` whose tables last only as long as the block."""
+    with Storage(spark, shared_root(spark)).staging() as folder:
+        yield lambda frame: _written(frame, f"{folder}/table-{uuid.uuid4().hex}")
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path, mode="append")
-    return spark.read.schema(frame.schema).parquet(literal_path(path))
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))
 
 
 @contextmanager

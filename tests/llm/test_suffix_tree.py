@@ -3,12 +3,15 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from adtally.llm.suffix_tree import fit_suffix_tree
 from adtally.llm.word_shards import Entries, Layout
+from adtally.workspace import shared_root
 from tests.llm.support import docs_of, prose, words
 
 END = None
@@ -113,6 +116,39 @@ def test_shards_leave_room_for_a_token_at_every_depth(spark):
     assert row[1:] == pytest.approx(PlainTree(texts, least=20).row(texts[0]), rel=1e-9)
 
 
+def test_scoring_makes_no_row_per_document_and_shard(spark, model, monkeypatch):
+    docs = docs_of(spark, enumerate(phrases(200, seed) for seed in range(1000)))
+    n_rows, map_in_arrow = spark.sparkContext.accumulator(0), type(docs).mapInArrow
+
+    def counting(frame, step, schema):
+        def run(batches):
+            for batch in step(batches):
+                n_rows.add(len(batch))
+                yield batch
+
+        return map_in_arrow(frame, run, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting)
+    assert model.score(docs.coalesce(2)).count() == 1000
+    assert 1000 <= n_rows.value < 5 * 1000
+
+
+def test_the_counts_leave_the_disk_with_the_fit(spark, model):
+    files = Path(shared_root(spark)).glob("**/table-*/*.parquet")
+    columns = [pq.read_schema(file).names for file in files if file.is_file()]
+    assert model.contexts.columns in columns
+    assert ["shard", "counts", "contexts"] not in columns
+
+
+def test_passes_take_the_words_of_their_shards_up_to_the_edges():
+    layout = Layout.even(37, 1)
+    edges = [(end * 2**32 // 37 + step << 32) for end in range(38) for step in (0, 1)]
+    hashes = np.array([(edge - less) % 2**64 for edge in edges for less in (0, 1)], np.uint64)
+    for shards in layout.split(37):
+        expected = np.flatnonzero(layout.shards_of(hashes) == shards.start)
+        assert np.array_equal(layout.places_in(shards, hashes), expected)
+
+
 def test_the_chances_of_all_next_tokens_add_up_to_one():
     plain = PlainTree(TRAINING[3:], least=20)
     for history in [("c", "a", "b"), (END, END, END), ("no", "such", "words")]:
